@@ -19,10 +19,10 @@ MICROS = 1_000_000
 FIRST_MONDAY = 4 * DAY
 
 # Spark's cast checks the calendar but accepts many more layouts, so the layout is matched first.
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_LOCAL_TIME = rf"{_DATE}[T ]{_CLOCK}(?:\.[0-9]{{1,6}})?"
-_ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = r"\d\d:\d\d:\d\d"
+_LOCAL_TIME = rf"{_DATE}[T ]{_CLOCK}(?:\.\d{{1,6}})?"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _BOUND = f"{_DATE} {_CLOCK}"
 
 
@@ -46,7 +46,7 @@ def read_bound(text: Column) -> Column:
 
 def parse_bound(text: str) -> datetime:
     """Parse a ``yyyy-MM-dd HH:mm:ss`` parameter as UTC; raise ``ValueError`` for other text."""
-    if not isinstance(text, str) or not re.fullmatch(_BOUND, text):
+    if not isinstance(text, str) or not re.fullmatch(_BOUND, text, re.ASCII):
         raise ValueError(f"{text!r} is not a time written as yyyy-MM-dd HH:mm:ss")
     return datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, StructField, StructType, VariantType
 
 from feedpulse.functions.columns import once
 from feedpulse.functions.times import read_time
@@ -14,12 +13,12 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
-_COUNT_TYPES = {field.name: field.dataType for field in POST if isinstance(field.dataType, IntegralType)}
+_TYPES = {field.name: field.dataType.simpleString() for field in POST}
+_COUNTS = ("likes", "comments", "followers")
+_TYPED_FIELDS = ", ".join(f"{name} {kind}" for name, kind in _TYPES.items())
 
-# Any JSON object fits this schema, so a fault under it can only be a fault of syntax.
-_LOOSE_POST = StructType(
-    [StructField(field.name, VariantType()) if field.name in _COUNT_TYPES else field for field in POST]
-)
+# Any JSON object fits these fields, so a fault under them can only be a fault of syntax.
+_LOOSE_FIELDS = ", ".join(f"{name} {'variant' if name in _COUNTS else 'string'}" for name in _TYPES)
 
 
 def encode_posts(posts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -38,20 +37,19 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     A value that is not exactly one JSON object in UTF-8 gives six nulls. In an object, a count that
     is not an integer of the right size makes only that field null.
 
-    Nearly all messages fit the post schema and are parsed once. The others are parsed again under
-    a loose schema, which tells a mistyped field from broken JSON.
+    Nearly all messages are flat objects that fit the post schema, and take one plain parse. The
+    rest take a slower one that tells a mistyped field from broken JSON.
     """
-    text = F.try_validate_utf8(F.col("value").cast("string"))
-    typed, loose = F.col("_typed"), F.col("_loose")
-    fits = typed["fault"].isNull()
-    parsed = messages.withColumn("_typed", once(_parse(text, POST))).withColumn(
-        "_loose", once(F.when(~fits, _parse(text, _LOOSE_POST)))
-    )
-    post = F.when(_holds_one_object(typed), typed["items"][0]).when(
-        _holds_one_object(loose), _narrow_counts(loose["items"][0])
-    )
-    return parsed.withColumn("_post", once(post)).select(
-        *messages.columns, "_post.*", F.col("_post").isNotNull().alias("is_object")
+    text, plain, careful = F.col("_text"), F.col("_plain"), F.col("_careful")
+    fits = plain.isNotNull() & plain["fault"].isNull()
+    post = F.when(fits, F.struct(*(plain[name].alias(name) for name in POST.names)))
+    post = post.when(_holds_one_object(careful), _narrow_counts(careful["items"][0]))
+    return (
+        messages.withColumn("_text", F.try_validate_utf8(F.col("value").cast("string")))
+        .withColumn("_plain", _parse_if_flat(text))
+        .withColumn("_careful", F.when(~fits, _parse_in_envelope(text)))
+        .withColumn("_post", once(post))
+        .select(*messages.columns, "_post.*", F.col("_post").isNotNull().alias("is_object"))
     )
 
 
@@ -70,12 +68,18 @@ def delivered_posts(messages: DataFrame) -> DataFrame:
     return timed_posts(decode_posts(messages))
 
 
-def _parse(text: Column, schema: StructType) -> Column:
-    # from_json stops at the end of the first value and would overlook anything after it. Inside
-    # an envelope, trailing text breaks the syntax, adds an item or hides the closing flag.
+def _parse_if_flat(text: Column) -> Column:
+    # from_json overlooks whatever follows the first value. Nothing can, if the first closing
+    # brace is also the last byte.
+    is_flat = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    return F.when(is_flat, F.from_json(text, f"{_TYPED_FIELDS}, fault string", _STRICT_JSON))
+
+
+def _parse_in_envelope(text: Column) -> Column:
+    # Inside the envelope, trailing text breaks the syntax, adds an item or hides the closing flag.
     wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    envelope = StructType().add("items", ArrayType(schema)).add("closed", "boolean")
-    return F.from_json(wrapped, envelope.add("fault", "string"), _STRICT_JSON)
+    envelope = f"items array<struct<{_LOOSE_FIELDS}>>, closed boolean, fault string"
+    return F.from_json(wrapped, envelope, _STRICT_JSON)
 
 
 def _holds_one_object(envelope: Column) -> Column:
@@ -86,7 +90,7 @@ def _holds_one_object(envelope: Column) -> Column:
 
 def _narrow_counts(post: Column) -> Column:
     fields = {name: post[name] for name in POST.names}
-    for name, count_type in _COUNT_TYPES.items():
-        count = F.try_variant_get(post[name], "$", count_type.simpleString())
-        fields[name] = F.when(F.schema_of_variant(post[name]) == "BIGINT", count)
+    for name in _COUNTS:
+        is_integer = F.schema_of_variant(fields[name]) == "BIGINT"
+        fields[name] = F.when(is_integer, F.try_variant_get(fields[name], "$", _TYPES[name]))
     return F.struct(*(value.alias(name) for name, value in fields.items()))
