@@ -10,6 +10,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedpulse.schemas import MESSAGE
 from feedpulse.sources.sinks import Run, append_stream
@@ -31,6 +32,11 @@ class FolderTopics:
     def __init__(self, spark: SparkSession, location: str):
         self._table = StoredTable(spark, location, key=["topic"], partition_by=["shard"])
 
+    def begin(self, run: Run) -> None:
+        """Set up the topics of ``run``, so that a consumer can subscribe before anything is sent."""
+        schema = StructType([MESSAGE["topic"], MESSAGE["value"]]).add("shard", "integer")
+        self._table.begin(run.name, schema, file_sink=True)
+
     def publish(self, messages: DataFrame) -> None:
         """Refill the topics with ``messages``, in place of what they held."""
         self._table.replace(self._sharded(messages).hint("rebalance", "shard"))

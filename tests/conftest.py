@@ -13,6 +13,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests run many plans over few rows, for which the optimizing compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone whose clocks change within the data's span shows any reliance on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -1,12 +1,15 @@
 """Builders for small inputs, and comparisons of results."""
 
+import itertools
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from importlib import import_module
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +21,7 @@ from pyspark.sql.types import StructType
 from feedpulse.catalog import JOBS
 from feedpulse.operators.messages import timed_posts
 from feedpulse.schemas import POST
+from feedpulse.sources.files import Folder
 from feedpulse.sources.tables import TABLE_SCHEMAS
 
 MIDNIGHT = datetime(2024, 3, 1)
@@ -115,3 +119,23 @@ def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return type(got) is type(wanted) and got == wanted
+
+
+class Crash(Exception):
+    """Stands in for a job that dies."""
+
+
+@contextmanager
+def crash_on_publish(survive: int = 0, published: bool = False) -> Iterator[None]:
+    """Let ``survive`` table versions appear, then crash just before or after the next one does."""
+    publish, calls = Folder.publish_text, itertools.count()
+
+    def faulty(folder: Folder, name: str, text: str) -> None:
+        doomed = next(calls) >= survive
+        if published or not doomed:
+            publish(folder, name, text)
+        if doomed:
+            raise Crash(name)
+
+    with mock.patch.object(Folder, "publish_text", faulty):
+        yield
