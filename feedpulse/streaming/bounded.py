@@ -11,7 +11,7 @@ from feedpulse.operators.messages import decode_posts, delivered_posts, with_eve
 from feedpulse.schemas import MESSAGE_KEY, TIMED_POST_COLUMNS
 from feedpulse.sources.sinks import Run, each_batch, upsert_stream
 from feedpulse.sources.stored import Load, StoredTable
-from feedpulse.streaming.windows import flatten_window, window_table
+from feedpulse.streaming.windows import window_table
 from feedpulse.workspace import cached
 
 GRACE_SECONDS = 10 * MINUTE
@@ -28,14 +28,18 @@ def start_watermarked_engagement(
     Posts for a forgotten window are dropped. So are posts from the future, which would otherwise
     push the watermark past everyone else's.
     """
+    # Spark's watermark starts at the epoch and would drop older windows even from the first batch.
+    progress = F.greatest(window_start(), F.timestamp_seconds(F.lit(1)))
     totals = (
         delivered_posts(messages)
         .where(F.col("event_time") <= add_seconds("received_at", CLOCK_SLACK_SECONDS))
-        .withWatermark("event_time", f"{grace_seconds} seconds")
-        .groupBy("team", F.window("event_time", f"{WINDOW_SECONDS} seconds"))
+        .withColumn("progress", progress)
+        .withWatermark("progress", f"{WINDOW_SECONDS + grace_seconds} seconds")
+        .groupBy("team", window_start(), "progress")
         .agg(*TOTALS.of_posts())
+        .drop("progress")
     )
-    return upsert_stream(with_rates(flatten_window(totals)), window_table(messages, output), run)
+    return upsert_stream(with_rates(totals), window_table(messages, output), run)
 
 
 def start_closed_windows(

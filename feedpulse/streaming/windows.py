@@ -40,10 +40,14 @@ def start_sliding_engagement(
 ) -> StreamingQuery:
     """Keep the rates of overlapping windows that last ``seconds`` and start every ``step_seconds``."""
     window = F.window("event_time", f"{seconds} seconds", f"{step_seconds} seconds")
-    totals = delivered_posts(messages).groupBy("team", window).agg(*TOTALS.of_posts())
-    windows = with_rates(flatten_window(totals), seconds)
+    totals = (
+        delivered_posts(messages)
+        .groupBy("team", window)
+        .agg(*TOTALS.of_posts())
+        .select("team", F.col("window.start").alias("window_start"), *TOTALS.names)
+    )
     notes = {"window_seconds": seconds, "step_seconds": step_seconds}
-    return upsert_stream(windows, window_table(messages, output), run, notes)
+    return upsert_stream(with_rates(totals, seconds), window_table(messages, output), run, notes)
 
 
 def start_late_revisions(
@@ -98,8 +102,3 @@ def start_deduplicated_engagement(messages: DataFrame, output: str, run: Run) ->
 def window_table(stream: DataFrame, location: str) -> StoredTable:
     """A table keyed by team and window, in the stream's session."""
     return StoredTable(stream.sparkSession, location, key=WINDOW_KEY)
-
-
-def flatten_window(totals: DataFrame) -> DataFrame:
-    """Replace the ``window`` struct of a windowed aggregate by its ``window_start``."""
-    return totals.select("team", F.col("window.start").alias("window_start"), *TOTALS.names)

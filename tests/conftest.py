@@ -47,3 +47,9 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """Each of the two data sets that results are checked on."""
+    return request.getfixturevalue(request.param)

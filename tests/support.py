@@ -12,6 +12,7 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +101,10 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return [tuple(row) for row in result]
 
 
+def pandas_of(result: DataFrame | pa.Table) -> pd.DataFrame:
+    return pd.DataFrame(rows_of(result), columns=result.schema.names)
+
+
 def assert_same_rows(actual, expected) -> None:
     """The same rows, each as often, in any order; floats may differ by rounding."""
     if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):

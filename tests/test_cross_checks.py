@@ -9,15 +9,10 @@ EXACT_JOBS = [name for name in JOBS if cross_check(name)]
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_sample_tables(spark, sample_dir, job):
-    assert_same_rows(JOBS[job](spark, sample_dir), run_sql(sample_dir, cross_check(job)))
-
-
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_awkward_tables(spark, awkward_dir, job):
-    expected = run_sql(awkward_dir, cross_check(job))
+def test_result_equals_its_sql(spark, data_dir, job):
+    expected = run_sql(data_dir, cross_check(job))
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[job](spark, awkward_dir), expected)
+    assert_same_rows(JOBS[job](spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("job", JOBS)
