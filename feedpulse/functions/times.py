@@ -56,6 +56,11 @@ def instant(text: str) -> Column:
     return F.timestamp_seconds(F.lit(int(parse_bound(text).timestamp())))
 
 
+def from_micros(micros: int | None) -> Column:
+    """Microseconds since the epoch as a timestamp literal, which is null for ``None``."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def floor_time(time: Column | str, seconds: Column | int, origin: int = 0) -> Column:
     """Start of the period of ``seconds`` holding ``time``; one starts at epoch second ``origin``."""
     if isinstance(seconds, int) and seconds < 1:

@@ -2,7 +2,7 @@
 
 Posts are first reduced to a histogram of distinct values per account. A histogram of bounded size
 is clipped to the end within one row. Larger ones stay spread over the cluster and take one
-aggregation per pass. Both ways apply the same test to the same moments.
+aggregation per pass. Both ways derive the same limits from the same exact sums.
 """
 
 from functools import reduce
@@ -15,12 +15,14 @@ from feedpulse.functions.rates import has_counts, interactions
 from feedpulse.operators.engagement import with_team
 from feedpulse.workspace import materialize
 
-# The most distinct values that one row may hold, a few megabytes.
-MAX_VALUES_PER_ROW = 250_000
+# The most distinct values that one row may hold, about 16 MB.
+MAX_VALUES_PER_ROW = 500_000
 
 # A value exactly on the limit stays; this relative margin keeps rounding from tipping it over.
 _ROUNDING_MARGIN = 1e-12
 
+_EXACT = "decimal(38,0)"
+
 
 def clipped_baseline(
     posts: DataFrame, deviations: float = 3.5, max_values_per_row: int = MAX_VALUES_PER_ROW
@@ -30,101 +32,121 @@ def clipped_baseline(
         raise ValueError("a limit below one deviation could remove every value")
     values = with_team(posts).where(has_counts()).groupBy("team", interactions().alias("value"))
     histogram = materialize(values.agg(F.count("*").alias("rows")))
-    sizes = histogram.groupBy("team").agg(F.count("*").alias("values"), F.sum("rows").alias("total"))
-    large = materialize(sizes.where(F.col("values") > max_values_per_row).select("team"))
+    sizes = materialize(
+        histogram.groupBy("team").agg(F.count("*").alias("values"), F.sum("rows").alias("total"))
+    )
+    large = sizes.where(F.col("values") > max_values_per_row)
     if large.isEmpty():
         settled = _clip_in_rows(histogram, deviations)
     else:
-        settled = _clip_in_rows(histogram.join(large, "team", "left_anti"), deviations).unionByName(
-            _clip_by_aggregation(histogram.join(large, "team", "left_semi"), deviations)
-        )
+        in_rows = _clip_in_rows(histogram.join(large, "team", "left_anti"), deviations)
+        spread = _clip_by_aggregation(histogram.join(large, "team", "left_semi"), deviations)
+        settled = in_rows.unionByName(spread)
 
-    kept = F.col("moments")
+    kept = F.col("kept")
+    mean_above_least, stddev = _describe(kept)
     return settled.join(sizes, "team").select(
         "team",
         kept["rows"].alias("kept_rows"),
         (F.col("total") - kept["rows"]).alias("removed_rows"),
         F.col("removals").alias("rounds"),
-        (kept["least"] + kept["sum"] / kept["rows"]).alias("baseline_mean"),
-        (F.sqrt(_scatter(kept)) / kept["rows"]).alias("baseline_stddev"),
-    )
-
-
-def _moments(least: Column, rows: Column, total: Column, squares: Column) -> Column:
-    """Count, sum and sum of squares, measured from the least value so that little cancels."""
-    return F.struct(
-        least.alias("least"),
-        rows.cast("long").alias("rows"),
-        total.cast("double").alias("sum"),
-        squares.cast("double").alias("squares"),
+        (kept["least"] + mean_above_least).alias("baseline_mean"),
+        stddev.alias("baseline_stddev"),
     )
 
 
-def _scatter(moments: Column) -> Column:
-    """The variance times the squared number of rows."""
-    return moments["rows"] * moments["squares"] - moments["sum"] * moments["sum"]
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
-def _is_ordinary(value: Column, moments: Column, deviations: float) -> Column:
-    distance = moments["rows"] * (value - moments["least"]).cast("double") - moments["sum"]
-    return F.abs(distance) <= deviations * (1 + _ROUNDING_MARGIN) * F.sqrt(_scatter(moments))
+def _summary() -> Column:
+    """Aggregate over a histogram: its range, number of rows and exact sums."""
+    weighted = F.col("rows").cast(_EXACT) * F.col("value")
+    return _struct(
+        least=F.min("value"),
+        greatest=F.max("value"),
+        rows=F.sum("rows"),
+        total=F.sum(weighted),
+        squares=F.sum(weighted * F.col("value")),
+    ).alias("kept")
 
 
-def _clip_in_rows(histogram: DataFrame, deviations: float) -> DataFrame:
-    def add(moments: Column, cell: Column) -> Column:
-        offset = (cell["value"] - moments["least"]).cast("double")
-        return _moments(
-            moments["least"],
-            moments["rows"] + cell["rows"],
-            moments["sum"] + cell["rows"] * offset,
-            moments["squares"] + cell["rows"] * offset * offset,
-        )
+def _describe(kept: Column) -> tuple[Column, Column]:
+    """Mean and deviation of a summary, measured from its least value so that little cancels."""
+    shifted_total = kept["total"] - kept["rows"].cast(_EXACT) * kept["least"]
+    shifted_squares = kept["squares"] - kept["least"] * (kept["total"] + shifted_total)
+    total, squares = shifted_total.cast("double"), shifted_squares.cast("double")
+    return total / kept["rows"], F.sqrt(kept["rows"] * squares - total * total) / kept["rows"]
 
-    def nothing(cells: Column) -> Column:
-        return _moments(cells[0]["value"], F.lit(0), F.lit(0), F.lit(0))
 
-    def progress(cells: Column, size_before: Column, passes: Column, moments: Column) -> Column:
-        parts = {"cells": cells, "size_before": size_before, "passes": passes, "moments": moments}
-        return F.struct(*(part.alias(name) for name, part in parts.items()))
+def _limits(kept: Column, deviations: float) -> Column:
+    """The lowest and the highest value that survive a pass."""
+    mean, stddev = _describe(kept)
+    reach = deviations * (1 + _ROUNDING_MARGIN) * stddev
+    least = kept["least"]
+    return _struct(low=least + F.ceil(mean - reach), high=least + F.floor(mean + reach))
 
-    def one_pass(state: Column, _: Column) -> Column:
-        cells = state["cells"]
 
-        def clip(moments: Column) -> Column:
-            ordinary = F.filter(cells, lambda cell: _is_ordinary(cell["value"], moments, deviations))
-            return progress(ordinary, F.size(cells), state["passes"] + 1, moments)
+def _clip_in_rows(histogram: DataFrame, deviations: float) -> DataFrame:
+    """Clip each sorted histogram from its two ends, subtracting what goes from the sums."""
+    cells = F.col("cells")
 
-        is_settled = F.size(cells) == state["size_before"]
-        return F.when(is_settled, state).otherwise(F.aggregate(cells, nothing(cells), add, clip))
+    def drop(state: Column, end: str, inward: int) -> Column:
+        cell, kept = cells[state[end]], state["kept"]
+        weighted = cell["rows"].cast(_EXACT) * cell["value"]
+        remaining = (
+            kept.withField(end, cells[state[end] + inward]["value"])
+            .withField("rows", kept["rows"] - cell["rows"])
+            .withField("total", kept["total"] - weighted)
+            .withField("squares", kept["squares"] - weighted * cell["value"])
+        )
+        return state.withField(end, state[end] + inward).withField("kept", remaining)
+
+    def step(state: Column, _: Column) -> Column:
+        kept, limits = state["kept"], state["limits"]
+        next_pass = (
+            state.withField("limits", _limits(kept, deviations))
+            .withField("rows_before", kept["rows"])
+            .withField("removals", state["removals"] + 1)
+        )
+        return (
+            F.when(kept["least"] < limits["low"], drop(state, "least", 1))
+            .when(kept["greatest"] > limits["high"], drop(state, "greatest", -1))
+            .when(kept["rows"] < state["rows_before"], next_pass)
+            .otherwise(state)
+        )
 
-    # Every pass but the last removes a value, so one pass per value is always enough.
-    cells = F.col("cells")
-    final = F.aggregate(cells, progress(cells, F.lit(0), F.lit(0), nothing(cells)), one_pass)
+    first_pass = _struct(
+        kept=F.col("kept"),
+        limits=_limits(F.col("kept"), deviations),
+        least=F.lit(0),
+        greatest=F.size(cells) - 1,
+        rows_before=F.col("kept.rows"),
+        removals=F.lit(0),
+    )
+    # A step drops a value or begins the pass after a drop, so two per value are always enough.
+    final = F.aggregate(F.sequence(F.lit(1), 2 * F.size(cells)), first_pass, step)
     return (
         histogram.groupBy("team")
-        .agg(F.sort_array(F.collect_list(F.struct("value", "rows"))).alias("cells"))
+        .agg(_summary(), F.sort_array(F.collect_list(F.struct("value", "rows"))).alias("cells"))
         .select("team", once(final).alias("final"))
-        .select("team", "final.moments", (F.col("final.passes") - 1).alias("removals"))
+        .select("team", "final.kept", "final.removals")
     )
 
 
 def _clip_by_aggregation(histogram: DataFrame, deviations: float) -> DataFrame:
-    value, least, rows = F.col("value").cast("decimal(38,0)"), F.min("value"), F.sum("rows")
-    total, squares = F.sum(F.col("rows") * value), F.sum(F.col("rows") * value * value)
-    shifted = total - rows * least.cast("decimal(38,0)")
-    moments = _moments(least, rows, shifted, squares - least * (total + shifted))
-
-    def ordinary(name: str) -> Column:
-        return _is_ordinary(F.col(name), F.col("moments"), deviations)
+    def survives(value: str) -> Column:
+        return F.col(value).between(F.col("limits.low"), F.col("limits.high"))
 
-    is_settled = ordinary("moments.least") & ordinary("greatest")
+    is_settled = survives("kept.least") & survives("kept.greatest")
     settled: list[DataFrame] = []
     while True:
         histogram = materialize(histogram)
-        teams = histogram.groupBy("team").agg(moments.alias("moments"), F.max("value").alias("greatest"))
-        teams = materialize(teams)
-        settled.append(teams.where(is_settled).select("team", "moments", F.lit(len(settled)).alias("removals")))
-        unsettled = teams.where(~is_settled)
+        teams = histogram.groupBy("team").agg(_summary())
+        teams = materialize(teams.withColumn("limits", _limits(F.col("kept"), deviations)))
+        removals = F.lit(len(settled)).alias("removals")
+        settled.append(teams.where(is_settled).select("team", "kept", removals))
+        unsettled = teams.where(~is_settled).drop("kept")
         if unsettled.isEmpty():
             return reduce(DataFrame.unionByName, settled)
-        histogram = histogram.join(unsettled, "team").where(ordinary("value")).select("team", "value", "rows")
+        histogram = histogram.join(unsettled, "team").where(survives("value")).drop("limits")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import sum_or_zero
 from feedpulse.functions.rates import interactions
 from feedpulse.functions.times import HOUR, MICROS, floor_time, micros_between
-from feedpulse.operators.accounts import with_registered
 from feedpulse.operators.engagement import WINDOW_KEY, WINDOW_SECONDS, window_start
 from feedpulse.operators.feeds import union_feeds
 from feedpulse.operators.messages import decode_posts, delivered_posts
@@ -61,18 +60,22 @@ def audit_routing(messages: DataFrame, accounts: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_received_at"),
         )
     )
-    owners = accounts.select("topic", F.col("team").alias("owner_team"))
+    # Should accounts share a topic, each owns it for its own messages and the least for all others.
+    owners = accounts.groupBy("topic").agg(F.min("team").alias("least_owner"))
+    homes = accounts.select("team", F.col("topic").alias("home_topic"))
+    at_home = F.col("home_topic") == F.col("topic")
     status = (
-        F.when(F.col("owner_team").isNull(), "unknown_topic")
+        F.when(F.col("least_owner").isNull(), "unknown_topic")
         .when(F.col("team").isNull(), "no_team")
-        .when(F.col("team") == F.col("owner_team"), "ok")
-        .when(F.col("registered"), "misrouted")
+        .when(at_home, "ok")
+        .when(F.col("home_topic").isNotNull(), "misrouted")
         .otherwise("unknown_team")
     )
-    return with_registered(pairs.join(owners, "topic", "left"), accounts).select(
+    resolved = pairs.join(owners, "topic", "left").join(homes, "team", "left")
+    return resolved.select(
         "topic",
         "team",
-        "owner_team",
+        F.when(at_home, F.col("team")).otherwise(F.col("least_owner")).alias("owner_team"),
         status.alias("status"),
         "message_count",
         "first_received_at",

@@ -1,11 +1,13 @@
 """Posts and engagement over arbitrary periods, whose first and last second are both included."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import sum_or_zero
 from feedpulse.functions.rates import TOTALS, Totals
-from feedpulse.functions.times import DAY, add_seconds, instant, read_bound
+from feedpulse.functions.times import DAY, add_seconds, instant, parse_bound, read_bound
 from feedpulse.operators.engagement import with_team
 from feedpulse.operators.ordered import earlier_sum, with_earlier
 from feedpulse.workspace import materialize
@@ -16,8 +18,12 @@ def posts_in_range(posts: DataFrame, start: str, end: str) -> DataFrame:
 
     Raises ``ValueError`` unless both bounds are real UTC times written ``yyyy-MM-dd HH:mm:ss``.
     """
-    time = F.col("event_time")
-    return posts.where((time >= instant(start)) & (time < add_seconds(instant(end), 1)))
+    time, text = F.col("event_time"), F.col("timestamp")
+    # No offset moves a time by a whole day, so the text's date can narrow the scan before parsing.
+    first_day = date.fromordinal(max(parse_bound(start).toordinal() - 1, 1))
+    last_day = date.fromordinal(min(parse_bound(end).toordinal() + 1, date.max.toordinal()))
+    nearby = text.between(f"{first_day} 00", f"{last_day}T24")
+    return posts.where(nearby & (time >= instant(start)) & (time < add_seconds(instant(end), 1)))
 
 
 def range_engagement(ranges: DataFrame, posts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.times import DAY, add_seconds, day_number
+from feedpulse.functions.times import DAY, add_seconds, day_number, from_micros
 
 
 def merge_spans(
@@ -59,6 +59,5 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 
 def time_extent(rows: DataFrame, start: str, end: str | None = None) -> tuple[Column, Column]:
     """The earliest and the latest time in ``rows``, as literals that scans can prune by."""
-    micros = rows.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end or start))).first()
-    earliest, latest = (F.timestamp_micros(F.lit(value).cast("long")) for value in micros)
-    return earliest, latest
+    extent = rows.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end or start))).first()
+    return from_micros(extent[0]), from_micros(extent[1])

@@ -19,13 +19,13 @@ def collection_audit(spark: SparkSession, data_dir: str, limit: int = collect.VI
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost, redelivered and unarchived posts per account."""
     data = DataFolder(spark, data_dir)
-    return delivery.audit_delivery(data.read("posts"), data.read("post_messages"))
+    return delivery.audit_delivery(data.read("posts"), data.messages())
 
 
 def topic_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which teams' messages came on which topics, and whether they belong there."""
     data = DataFolder(spark, data_dir)
-    return delivery.audit_routing(data.read("post_messages"), data.read("accounts"))
+    return delivery.audit_routing(data.messages(), data.read("accounts"))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +35,12 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order each topic's messages arrive."""
-    return delivery.lateness_profile(DataFolder(spark, data_dir).read("post_messages"))
+    return delivery.lateness_profile(DataFolder(spark, data_dir).messages())
 
 
 def lateness_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """What limits on lateness, from none to a day, would cost in dropped posts."""
-    return delivery.lateness_loss_curve(DataFolder(spark, data_dir).read("post_messages"))
+    return delivery.lateness_loss_curve(DataFolder(spark, data_dir).messages())
 
 
 def message_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def message_quarantine(spark: SparkSession, data_dir: str, store: str | None = N
     """
     data = DataFolder(spark, data_dir)
     outputs = StoredTable(spark, output_folder(spark, store), partition_by=["accepted"])
-    outputs.replace(quality.validate_messages(data.read("post_messages"), data.read("accounts")))
+    outputs.replace(quality.validate_messages(data.messages(), data.read("accounts")))
     return outputs.read().where(~F.col("accepted")).select(*MESSAGE_KEY, "reason")
 
 

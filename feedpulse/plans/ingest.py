@@ -26,7 +26,7 @@ def collect_posts(
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a typed post; what cannot be decoded is null."""
-    posts = with_event_time(decode_posts(DataFolder(spark, data_dir).read("post_messages")))
+    posts = with_event_time(decode_posts(DataFolder(spark, data_dir).messages()))
     return posts.select(*MESSAGE_KEY, *TIMED_POST_COLUMNS)
 
 
@@ -77,7 +77,7 @@ def merge_feeds(spark: SparkSession, data_dir: str, store: str | None = None) ->
     sources = {
         "original": data.read("original_posts"),
         "archive": data.read("posts"),
-        "stream": decode_posts(data.read("post_messages")),
+        "stream": decode_posts(data.messages()),
     }
     history = StoredTable(spark, output_folder(spark, store), partition_by=["readable"])
     history.replace(feeds.merge_feeds(sources))

@@ -13,4 +13,4 @@ def archived(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log's posts that have a readable time."""
-    return delivered_posts(DataFolder(spark, data_dir).read("post_messages"))
+    return delivered_posts(DataFolder(spark, data_dir).messages())

@@ -100,14 +100,14 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str, store: str | None
 
 def stream_delivery_match(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Archived posts that no message delivered within ten minutes."""
-    archived = DataFolder(spark, data_dir).stream("posts")
-    return _catch_up(spark, data_dir, store, monitors.start_delivery_match, archived=archived)
+    archive = DataFolder(spark, data_dir).stream("posts")
+    return _catch_up(spark, data_dir, store, monitors.start_delivery_match, archive=archive)
 
 
 def stream_error_monitor(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Hourly error metrics over all accounts, revised as messages and archived posts arrive."""
-    archived = DataFolder(spark, data_dir).stream("posts")
-    return _catch_up(spark, data_dir, store, monitors.start_error_monitor, archived=archived)
+    archive = DataFolder(spark, data_dir).stream("posts")
+    return _catch_up(spark, data_dir, store, monitors.start_error_monitor, archive=archive)
 
 
 def _catch_up(
@@ -119,6 +119,6 @@ def _catch_up(
 ) -> DataFrame:
     """Run a job over the message stream until it has caught up, and read its table."""
     output = output_folder(spark, store)
-    messages = DataFolder(spark, data_dir).stream("post_messages")
+    messages = DataFolder(spark, data_dir).messages(streaming=True)
     finish(start(messages, output=output, run=Run(), **arguments))
     return StoredTable(spark, output).read()

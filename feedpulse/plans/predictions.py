@@ -50,7 +50,7 @@ def hidden_likes_model(spark: SparkSession, data_dir: str, first_day: str = HOLD
 
 def window_error_risk(spark: SparkSession, data_dir: str, first_day: str = HOLDOUT_DAY) -> DataFrame:
     """The chance that each streamed window from ``first_day`` on disagrees with the archive."""
-    messages = DataFolder(spark, data_dir).read("post_messages")
+    messages = DataFolder(spark, data_dir).messages()
     return risk.window_risk(messages, archived(spark, data_dir), f"{first_day} 00:00:00")
 
 

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,8 +18,6 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     # One account can hold a large share of all rows, so splitting its join is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the legacy INT96 encoding, this one has statistics that let scans skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Results do not depend on the zone; it only decides how timestamps are displayed.
     "spark.sql.session.timeZone": "UTC",
 }
@@ -32,11 +31,22 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_defaults(spark, SQL_DEFAULTS)
+    _apply_defaults(spark, SQL_DEFAULTS)
     return spark
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+@contextmanager
+def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give ``defaults`` to the settings that the session leaves unset."""
+    borrowed = _apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in borrowed:
+            spark.conf.unset(name)
+
+
+def _apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Set those of ``defaults`` that the session leaves unset, and return their names."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

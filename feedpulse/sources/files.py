@@ -18,7 +18,7 @@ class Folder:
         return self._new_path(f"{self.location}/{name}")
 
     def is_file(self) -> bool:
-        return self._files.isFile(self._new_path(self.location))
+        return self._files.isFile(self._path(""))
 
     def make(self, name: str) -> None:
         self._files.mkdirs(self._path(name))
@@ -28,7 +28,7 @@ class Folder:
         found = self._files.globStatus(self._path(pattern))
         return found[-1].getPath().getName() if found else None
 
-    def size(self, name: str) -> int:
+    def size(self, name: str = "") -> int:
         return self._files.getContentSummary(self._path(name)).getLength()
 
     def read_text(self, name: str) -> str:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedpulse.session import apply_defaults
+from feedpulse.session import using_defaults
 from feedpulse.sources.stored import Load, StoredTable
 
 # Without a watermark, state grows with the stream's history and does not belong on the heap.
@@ -17,6 +17,8 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -92,12 +94,7 @@ def each_batch(
         else:
             apply(batch, load)
 
-    # A query copies the session's settings when it starts, so the caller's can be put back.
-    spark = rows.sparkSession
-    borrowed = apply_defaults(spark, STATE_DEFAULTS)
-    try:
+    # A query copies the session's settings when it starts.
+    with using_defaults(rows.sparkSession, STATE_DEFAULTS):
         writer = rows.writeStream.outputMode("update").foreachBatch(apply_once)
         return run.start(writer, last_written.run_folder())
-    finally:
-        for name in borrowed:
-            spark.conf.unset(name)

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedpulse.functions.columns import same_key
+from feedpulse.functions.times import day_number
+from feedpulse.session import using_defaults
 from feedpulse.sources.files import Folder
 
 ADDED, CHANGED, STREAMED = "added", "changed", "streamed"
@@ -31,6 +33,9 @@ MAX_CHANGE_LAYERS = 8
 # How long a superseded version stays readable before its writer may clear it away.
 RETENTION_SECONDS = 3600
 
+# Unlike the legacy INT96 encoding, this one has statistics, by which scans skip pages.
+PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 class Load(NamedTuple):
     """Names a write, so that repeating it changes nothing. Numbers under one name must rise."""
@@ -78,7 +83,8 @@ class StoredTable:
     """A table at ``location`` whose readers always see one whole version.
 
     ``key`` and ``partition_by`` apply when the table is created or replaced, and are stored with
-    it. Files are sorted by the key, so filters on it skip most row groups.
+    it. Files are sorted by the key, day by day if it includes a time, so that filters on either skip
+    most of their pages.
     """
 
     def __init__(
@@ -226,10 +232,12 @@ class StoredTable:
             for layer in layers
             if layer.kind == STREAMED
         ]
-        if stamps := ",".join(layer.stamp for layer in layers if layer.kind != STREAMED):
-            data = f"{self.location}/data"
-            written = reader(stamped).option("basePath", data)
-            parts.append(written.parquet(f"{data}/_layer={{{stamps}}}"))
+        if folders := [layer.folder for layer in layers if layer.kind != STREAMED]:
+            if stream_options is not None:
+                # A stream takes a single path, which may be a pattern.
+                folders = ["{" + ",".join(folders) + "}"]
+            written = reader(stamped).option("basePath", f"{self.location}/data")
+            parts.append(written.parquet(*(f"{self.location}/{folder}" for folder in folders)))
         if not parts:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in stamped]
             return self.spark.range(0).select(*nulls).limit(0)
@@ -279,8 +287,11 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, version: _Version, layer: _Layer) -> _Layer:
         if version.key:
-            rows = rows.sortWithinPartitions(*version.partition_by, *version.key)
-        rows.write.partitionBy(*version.partition_by).parquet(f"{self.location}/{layer.folder}")
+            times = [name for name in version.key if (name, "timestamp") in rows.dtypes]
+            order = [*version.partition_by, *map(day_number, times[:1]), *version.key]
+            rows = rows.sortWithinPartitions(*order)
+        with using_defaults(rows.sparkSession, PARQUET_DEFAULTS):
+            rows.write.parquet(f"{self.location}/{layer.folder}", partitionBy=version.partition_by)
         self._made.add(layer.folder)
         return layer
 

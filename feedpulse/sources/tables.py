@@ -1,14 +1,18 @@
 """Reading the input tables under their declared schemas, whole or as streams."""
 
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from feedpulse import schemas
 from feedpulse.sources.files import Folder
 from feedpulse.sources.stored import StoredTable
 
+Reader = DataFrameReader | DataStreamReader
+
 TABLE_SCHEMAS = {
     "accounts": schemas.ACCOUNT,
     "profiles": schemas.PROFILE,
@@ -19,13 +23,23 @@ TABLE_SCHEMAS = {
     "report_ranges": schemas.REPORT_RANGE,
 }
 
+# Sizes of a lone message file at which decoding it outweighs a shuffle but gets few scan tasks.
+SPREAD_FILE_BYTES = range(1 << 20, 16 << 20)
+
+# Inputs are Parquet unless their name ends in one of these, with the format and its options.
+OTHER_FORMATS = {
+    ".orc": ("orc", {}),
+    ".json": ("json", {}),
+    ".jsonl": ("json", {}),
+    ".csv": ("csv", {"header": "true", "enforceSchema": "false", "escape": '"'}),
+}
+
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The ``schema`` columns of a Parquet file or folder, or of a table that a job stored."""
+    """The ``schema`` columns of a file or folder, or of a table that a job stored."""
     stored = StoredTable(spark, location)
-    if stored.exists():
-        return stored.read().select(*schema.names)
-    return spark.read.schema(schema).parquet(location).select(*schema.names)
+    rows = stored.read() if stored.exists() else _open(spark.read, location, schema).load(location)
+    return rows.select(*schema.names)
 
 
 def stream_table(
@@ -36,11 +50,17 @@ def stream_table(
     stored = StoredTable(spark, location)
     if stored.exists():
         return stored.read_stream(options).select(*schema.names)
+    reader = _open(spark.readStream, location, schema).options(**options)
     if Folder(spark, location).is_file():
         # The file source takes a folder or a pattern, so name the file by a pattern.
         parent, slash, name = location.rpartition("/")
         location = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(location).select(*schema.names)
+    return reader.load(location).select(*schema.names)
+
+
+def _open(reader: Reader, location: str, schema: StructType) -> Reader:
+    file_format, options = OTHER_FORMATS.get(PurePosixPath(location).suffix, ("parquet", {}))
+    return reader.format(file_format).options(**options).schema(schema)
 
 
 def batch_size_options(files_per_batch: int | None) -> dict[str, str]:
@@ -63,3 +83,17 @@ class DataFolder:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         return stream_table(self.spark, self.location(name), TABLE_SCHEMAS[name], files_per_batch)
+
+    def messages(self, streaming: bool = False) -> DataFrame:
+        """The message log, laid out for decoding.
+
+        A lone file of a few megabytes makes a single scan task but takes seconds to parse, so its
+        rows are spread over the idle cores. Larger logs are decoded where they are read.
+        """
+        name = "post_messages"
+        messages = self.stream(name) if streaming else self.read(name)
+        log = Folder(self.spark, self.location(name))
+        if log.is_file() and log.size() in SPREAD_FILE_BYTES:
+            cores = self.spark.sparkContext.defaultParallelism
+            return messages.repartition(cores, *schemas.MESSAGE_KEY)
+        return messages

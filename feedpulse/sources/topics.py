@@ -17,8 +17,8 @@ from feedpulse.sources.sinks import Run, append_stream
 from feedpulse.sources.stored import StoredTable
 from feedpulse.sources.tables import batch_size_options, stream_table
 
-# There is a topic per account, far too many for a folder each. Topics share this many folders and
-# are sorted within the files, so that reading one topic skips nearly everything else.
+# There is a topic per account, far too many for a folder each. Topics share this many folders, and
+# reading one topic opens just one of them.
 TOPIC_SHARDS = 16
 
 
@@ -39,7 +39,7 @@ class FolderTopics:
 
     def publish(self, messages: DataFrame) -> None:
         """Refill the topics with ``messages``, in place of what they held."""
-        self._table.replace(self._sharded(messages).hint("rebalance", "shard"))
+        self._table.replace(self._sharded(messages))
 
     def publish_stream(self, messages: DataFrame, run: Run, run_folder: str) -> StreamingQuery:
         """Start sending a stream. A new run starts with empty topics."""

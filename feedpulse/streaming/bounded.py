@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions.rates import TOTALS
-from feedpulse.functions.times import MINUTE, add_seconds
-from feedpulse.operators.engagement import WINDOW_KEY, WINDOW_SECONDS, window_start, window_totals, with_rates
+from feedpulse.functions.times import MINUTE, add_seconds, from_micros
+from feedpulse.operators.engagement import (
+    WINDOW_KEY,
+    WINDOW_SECONDS,
+    window_start,
+    window_totals,
+    windowed_engagement,
+    with_rates,
+)
 from feedpulse.operators.messages import decode_posts, delivered_posts, with_event_time
 from feedpulse.schemas import MESSAGE_KEY, TIMED_POST_COLUMNS
 from feedpulse.sources.sinks import Run, each_batch, upsert_stream
@@ -52,24 +59,33 @@ def start_closed_windows(
     decides for each post alone, so batching has no effect while messages come in order of arrival.
     Should they not, a closed window still stays closed and its stragglers count as too late.
     """
-    posts = with_event_time(decode_posts(messages)).select(*MESSAGE_KEY, "received_at", *TIMED_POST_COLUMNS)
+    post_columns = [*MESSAGE_KEY, "received_at", *TIMED_POST_COLUMNS]
+    posts = with_event_time(decode_posts(messages)).select(*post_columns)
     closed, still_open = window_table(messages, output), window_table(messages, f"{output}/open")
     too_late = StoredTable(messages.sparkSession, f"{output}/too_late")
-    settings, empty_totals = {"grace_seconds": grace_seconds}, window_totals(posts)
-    closed.begin(run.name, with_rates(empty_totals).schema, settings)
+    closed.begin(run.name, windowed_engagement(posts).schema, {"grace_seconds": grace_seconds})
     too_late.begin(run.name, posts.schema)
-    still_open.begin(run.name, empty_totals.schema)
-    open_seconds = WINDOW_SECONDS + grace_seconds
+    still_open.begin(run.name, window_totals(posts).schema)
+    closes_at = add_seconds("window_start", WINDOW_SECONDS + grace_seconds)
 
     def close_windows(batch: DataFrame, load: Load) -> None:
-        clock_before = F.timestamp_micros(F.lit(still_open.notes().get("clock")).cast("long"))
+        clock_before = from_micros(still_open.notes().get("clock"))
         seen_at = F.greatest("received_at", clock_before)
-        in_time = seen_at < add_seconds(window_start(), open_seconds)
-        totals = still_open.read().unionByName(window_totals(batch.where(in_time)))
-        with cached(batch), cached(totals.groupBy(*WINDOW_KEY).agg(*TOTALS.added())) as windows:
-            clock = batch.agg(F.unix_micros(F.greatest(F.max("received_at"), clock_before))).first()[0]
-            is_due = F.unix_micros(add_seconds("window_start", open_seconds)) <= F.lit(clock)
-            too_late.append(batch.where(~in_time), load)
+        straggler = F.when(seen_at >= closes_at, F.struct(*post_columns)).alias("straggler")
+        # One pass over the batch: posts in time are totalled, and each of the others stays a row.
+        groups = (
+            batch.withColumn("window_start", window_start())
+            .groupBy(*WINDOW_KEY, straggler)
+            .agg(*TOTALS.of_posts(), F.max(seen_at).alias("seen_at"))
+        )
+        with cached(groups):
+            newest = F.greatest(F.max("seen_at"), clock_before)
+            clock = groups.agg(F.unix_micros(newest)).first()[0]
+            in_time = groups.where(F.isnull("straggler") & F.isnotnull("window_start"))
+            pooled = still_open.read().unionByName(in_time.drop("straggler", "seen_at"))
+            windows = pooled.groupBy(*WINDOW_KEY).agg(*TOTALS.added())
+            is_due = closes_at <= from_micros(clock)
+            too_late.append(groups.where(F.isnotnull("straggler")).select("straggler.*"), load)
             closed.append(with_rates(windows.where(is_due)), load)
             still_open.replace(windows.where(~is_due), load, {"clock": clock})
 

@@ -22,7 +22,7 @@ from feedpulse.workspace import cached
 
 
 def start_delivery_match(
-    messages: DataFrame, archived: DataFrame, output: str, run: Run, within_seconds: int = 10 * MINUTE
+    messages: DataFrame, archive: DataFrame, output: str, run: Run, within_seconds: int = 10 * MINUTE
 ) -> StreamingQuery:
     """Keep the archived observations that no message has delivered within ``within_seconds``.
 
@@ -31,7 +31,7 @@ def start_delivery_match(
     key = [*POST_KEY, "event_time"]
     in_time = F.col("received_at") <= add_seconds("event_time", within_seconds)
     deliveries = identified(delivered_posts(messages)).where(in_time).select(*key, F.lit(0).alias("copies"))
-    copies = identified(timed_posts(archived)).select(*key, F.lit(1).alias("copies"))
+    copies = identified(timed_posts(archive)).select(*key, F.lit(1).alias("copies"))
     undelivered_copies = F.when(F.min("copies") > 0, F.sum("copies"))
     observations = (
         copies.unionByName(deliveries)
@@ -45,7 +45,7 @@ def start_delivery_match(
     return upsert_stream(observations, table, run, {"within_seconds": within_seconds}, is_delivered)
 
 
-def start_error_monitor(messages: DataFrame, archived: DataFrame, output: str, run: Run) -> StreamingQuery:
+def start_error_monitor(messages: DataFrame, archive: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Keep hourly MAE, RMSE and MAPE over all accounts current.
 
     Every window's errors are kept in ``output/windows``, from which the hours that a batch touched
@@ -54,7 +54,7 @@ def start_error_monitor(messages: DataFrame, archived: DataFrame, output: str, r
     stream, batch = Totals("stream_"), Totals("batch_")
     counts, streamed = ["team", "likes", "comments", "followers"], F.col("streamed")
     live = delivered_posts(messages).select(*counts, window_start(), F.lit(True).alias("streamed"))
-    recorded = timed_posts(archived).select(
+    recorded = timed_posts(archive).select(
         *counts, F.explode(covering_windows()).alias("window_start"), F.lit(False).alias("streamed")
     )
     errors = with_errors(

@@ -22,7 +22,7 @@ from feedpulse.schemas import TIMED_POST_COLUMNS
 from feedpulse.sources.sinks import Run, each_batch, upsert_stream
 from feedpulse.sources.snapshot import Snapshot, add_to_stored
 from feedpulse.sources.stored import Load, StoredTable
-from feedpulse.workspace import cached
+from feedpulse.workspace import cached, materialize
 
 # How often a display reloads the snapshot.
 REFRESH_SECONDS = 2
@@ -93,7 +93,8 @@ def start_deduplicated_engagement(messages: DataFrame, output: str, run: Run) ->
     table.begin(run.name, windowed_engagement(new_posts).schema)
 
     def add_new_posts(batch: DataFrame, load: Load) -> None:
-        with cached(window_totals(batch)) as totals:
+        # A cache alone would not do: Spark reruns a stateful batch that one plan reads twice.
+        with cached(materialize(window_totals(batch))) as totals:
             table.upsert(with_rates(add_to_stored(table.read(), totals)), load)
 
     return each_batch(new_posts, add_new_posts, table, run)

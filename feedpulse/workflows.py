@@ -1,9 +1,10 @@
 """The everyday entry points: collect, replay, consume and reconcile, between explicit locations.
 
-An input location is a Parquet file or folder, or a table that another job stored. A topic location
-is a folder or a ``kafka://`` address.
+An input location is a file or folder, or a table that another job stored. A topic location is a
+folder or a ``kafka://`` address.
 """
 
+import inspect
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from feedpulse.sources.stored import Load, StoredTable
 from feedpulse.sources.tables import read_table, stream_table
 from feedpulse.sources.topics import open_topics
 from feedpulse.streaming.replay import start_replay
+from feedpulse.streaming.views import VIEWS, View
 from feedpulse.streaming.windows import start_engagement
 
 # While senders are at work, the consumer that accompanies them catches up this often.
@@ -88,6 +90,34 @@ def consume(
     finish(start_engagement(messages, snapshot, Run(run, every), window_seconds))
 
 
+def follow(
+    spark: SparkSession,
+    view: View,
+    topics: str,
+    output: str,
+    accounts: str | None = None,
+    archive: str | None = None,
+    run: str = Run.name,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> None:
+    """Like ``consume``, for any of the other live views of Kafka topics or a stored message log.
+
+    ``account_totals`` also needs ``accounts``; ``delivery_match`` and ``error_monitor`` also need
+    ``archive``.
+    """
+    start, inputs = VIEWS[view], {}
+    if accounts:
+        inputs["accounts"] = read_table(spark, accounts, ACCOUNT)
+    if archive:
+        inputs["archive"] = stream_table(spark, archive, POST, files_per_batch)
+    needed = {"accounts", "archive"} & set(inspect.signature(start).parameters)
+    if needed != set(inputs):
+        raise ValueError(f"besides the topics, {view} reads {' and '.join(needed) or 'nothing'}")
+    messages = open_topics(spark, topics).subscribe(files_per_batch)
+    finish(start(messages, output=output, run=Run(run, every), **inputs))
+
+
 def backfill(
     spark: SparkSession, archive: str, snapshot: str, window_seconds: int = WINDOW_SECONDS
 ) -> None:

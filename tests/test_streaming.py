@@ -147,7 +147,8 @@ def test_the_watermark_drops_only_posts_ten_minutes_behind_and_bounds_the_state(
     messages = DataFolder(feed.spark, str(feed.data)).stream("post_messages", files_per_batch=1)
     query = start_watermarked_engagement(messages, str(feed.store), Run())
     finish(query)
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    evicted = sum(batch["stateOperators"][0]["numRowsRemoved"] for batch in query.recentProgress)
+    assert evicted == 67, "of the 68 windows, only the newest is still held"
 
     resumed = feed.run(live.stream_bounded_upsert, [message(105, 5061, post(5061))])
     expected = {at(15 * step): 1 for step in range(67)} | {at(390): 3, at(5055): 2}
