@@ -11,12 +11,14 @@ from feedpulse.catalog import JOBS, WORKFLOWS
 from feedpulse.session import build_session
 
 COMMANDS = {**WORKFLOWS, **JOBS}
+EXPORT_FORMATS = ("parquet", "orc", "json", "csv")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     function = COMMANDS[options.command]
-    arguments = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(function)}
+    names = [parameter.name for parameter in _parameters(function)]
+    arguments = {name: getattr(options, name) for name in names}
     result = function(build_session(options.master, dict(options.conf)), **arguments)
     if result is None:
         return
@@ -30,7 +32,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedpulse", description="Engagement analytics on Spark.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument(
-        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting"
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be repeated",
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
@@ -42,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
             result = command.add_argument_group("result")
             result.add_argument("--rows", type=int, default=20, help="how many rows to print")
             result.add_argument("--export", metavar="FOLDER", help="write all rows to a new folder")
-            result.add_argument("--format", choices=["parquet", "orc", "json", "csv"], default="parquet")
+            result.add_argument("--format", choices=EXPORT_FORMATS, default="parquet")
     return parser
 
 

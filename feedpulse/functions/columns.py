@@ -25,3 +25,12 @@ def sum_or_zero(value: Column | str) -> Column:
 def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
     """Join condition on ``key`` under which null matches null."""
     return reduce(and_, (left[name].eqNullSafe(right[name]) for name in key))
+
+
+def log_bin(value: str, resolution: int = 256) -> Column:
+    """A bin number that never falls as ``value`` rises.
+
+    A bin spans one part in ``resolution`` of its values' size, so few bins cover any range.
+    """
+    number = F.col(value).cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * resolution)

@@ -62,7 +62,7 @@ def from_micros(micros: int | None) -> Column:
 
 
 def floor_time(time: Column | str, seconds: Column | int, origin: int = 0) -> Column:
-    """Start of the period of ``seconds`` holding ``time``; one starts at epoch second ``origin``."""
+    """Start of the period of ``seconds`` that holds ``time``; periods begin at ``origin``."""
     if isinstance(seconds, int) and seconds < 1:
         raise ValueError(f"a period must last at least one second, not {seconds}")
     second = F.unix_seconds(time)

@@ -64,7 +64,8 @@ def engagement_forecast(posts: DataFrame, first_day: str, days: int = 4) -> Data
         )
     )
     age = F.col("age")
-    weight = F.when(age > 0, F.col("posts") * F.pow(DAILY_DECAY, F.least(age, F.lit(FADED_AGE_DAYS))))
+    recency = F.pow(DAILY_DECAY, F.least(age, F.lit(FADED_AGE_DAYS)))
+    weight = F.when(age > 0, F.col("posts") * recency)
     level = F.expm1(F.try_divide(F.sum(weight * F.col("log_rate")), F.sum(weight)))
     actual_rates = F.array(*(F.max(F.when(age == -ahead, F.col("rate"))) for ahead in range(days)))
     return (

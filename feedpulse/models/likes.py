@@ -8,6 +8,7 @@ from feedpulse.functions.columns import sum_or_zero
 from feedpulse.functions.rates import has_audience, is_saturated
 from feedpulse.functions.times import instant
 from feedpulse.operators.engagement import with_team
+from feedpulse.schemas import POST_FACTS
 from feedpulse.workspace import materialize
 
 # An account's own offset is shrunk as if it had this many further posts that fit exactly.
@@ -25,7 +26,8 @@ def estimate_likes(posts: DataFrame, train_before: str) -> DataFrame:
     posts with visible likes.
     """
     usable = with_team(posts).where((F.col("comments") >= 0) & has_audience())
-    trains = ((F.col("likes") >= 0) & (F.col("event_time") < instant(train_before))).eqNullSafe(True)
+    is_visible = F.isnotnull("likes") & (F.col("likes") >= 0)
+    trains = is_visible & (F.col("event_time") < instant(train_before))
     features = [F.lit(1.0), F.log1p("comments"), F.log("followers")]
     terms = [*features, F.log1p("likes")]
     products = {f"sum_{i}_{j}": x * y for i, x in enumerate(features) for j, y in enumerate(terms)}
@@ -35,7 +37,8 @@ def estimate_likes(posts: DataFrame, train_before: str) -> DataFrame:
         .agg(*(F.sum(product).alias(name) for name, product in products.items()))
     )
 
-    equations = np.reshape(sums.agg(*map(sum_or_zero, products)).first(), (len(features), len(terms)))
+    overall = sums.agg(*map(sum_or_zero, products)).first()
+    equations = np.reshape(overall, (len(features), len(terms)))
     weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0]
 
     def fitted(values: list[Column]) -> Column:
@@ -49,5 +52,5 @@ def estimate_likes(posts: DataFrame, train_before: str) -> DataFrame:
         usable.where(~trains)
         .join(sums.select("team", offset.alias("offset")), "team", "left")
         .withColumn("predicted_likes", predicted)
-        .select("team", "event_time", "post_id", "likes", "comments", "followers", "predicted_likes")
+        .select(*POST_FACTS, "followers", "predicted_likes")
     )

@@ -32,8 +32,8 @@ def window_risk(messages: DataFrame, archived: DataFrame, train_before: str) ->
         .withColumn("mismatch", ~F.col("message_count").eqNullSafe(F.col("count")))
     )
     trains = F.col("window_start") < instant(train_before)
-    risk = _fit_risk(windows.where(trains))
-    return windows.where(~trains).select(*WINDOW_KEY, "message_count", "mismatch", risk.alias("risk"))
+    risk = _fit_risk(windows.where(trains)).alias("risk")
+    return windows.where(~trains).select(*WINDOW_KEY, "message_count", "mismatch", risk)
 
 
 def window_symptoms(messages: DataFrame) -> DataFrame:
@@ -75,10 +75,13 @@ def _fit_risk(training: DataFrame) -> Column:
     """
     label = F.col("mismatch").cast("double").alias("label")
     patterns = materialize(training.groupBy(*SYMPTOMS, label).count())
-    total, mismatched = patterns.agg(sum_or_zero("count"), sum_or_zero(F.col("count") * F.col("label"))).first()
+    count = F.col("count")
+    total, mismatched = patterns.agg(*map(sum_or_zero, (count, count * F.col("label")))).first()
     if mismatched in (0, total):
         return F.lit((mismatched + 1) / (total + 2))
     regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-4)
-    model = regression.fit(VectorAssembler(inputCols=SYMPTOMS, outputCol="features").transform(patterns))
-    odds = sum(float(weight) * F.col(name) for weight, name in zip(model.coefficients.toArray(), SYMPTOMS))
-    return 1 / (1 + F.exp(-(odds + model.intercept)))
+    examples = VectorAssembler(inputCols=SYMPTOMS, outputCol="features").transform(patterns)
+    model = regression.fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(w * F.col(name) for w, name in zip(weights, SYMPTOMS))
+    return 1 / (1 + F.exp(-log_odds))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.operators.posts import rated
-from feedpulse.operators.ranking import order_statistics
+from feedpulse.operators.quantiles import order_statistics
 from feedpulse.workspace import materialize
 
 COORDINATES = {"log_followers": "followers", "log_likes": "likes", "log_comments": "comments"}
@@ -52,17 +52,19 @@ def _audience_band(accounts: DataFrame, bands: int) -> Column:
 
     audience = F.col("point")[0]
     positions = {f"edge_{band}": last_position(band) for band in range(1, bands)}
-    edges = order_statistics(accounts.select(audience.alias("audience")), [], "audience", **positions).first()
+    audiences = accounts.select(audience.alias("audience"))
+    edges = order_statistics(audiences, [], "audience", **positions).first()
     passed = [(audience > edges[name]).cast("int") for name in positions] if edges else []
     return sum(passed, F.lit(0))
 
 
 def _regroup(accounts: DataFrame, old: Column, new: Column) -> tuple[list[Point], float]:
-    """The centres of the non-empty segments under ``new``, and the share of accounts that it moves."""
-    centre = F.array(*(F.round(F.avg(F.col("point")[axis]), _DECIMALS) for axis in range(len(COORDINATES))))
+    """The centres of the non-empty ``new`` segments, and the share of accounts that moved."""
+    means = (F.avg(F.col("point")[axis]) for axis in range(len(COORDINATES)))
+    centre = F.array(*(F.round(mean, _DECIMALS) for mean in means)).alias("centre")
     groups = sorted(
         accounts.groupBy(new.alias("segment"))
-        .agg(centre.alias("centre"), F.count("*").alias("size"), F.count_if(old != new).alias("moved"))
+        .agg(centre, F.count("*").alias("size"), F.count_if(old != new).alias("moved"))
         .collect()
     )
     total = sum(group.size for group in groups)
@@ -70,7 +72,7 @@ def _regroup(accounts: DataFrame, old: Column, new: Column) -> tuple[list[Point]
 
 
 def _replenish(accounts: DataFrame, centres: list[Point], wanted: int) -> list[Point]:
-    """Make up for empty segments with the accounts farthest from all centres, while there are any."""
+    """Make up for empty segments with the accounts farthest from all centres, if any differ."""
     while len(centres) < wanted:
         gap = F.array_min(_distances(centres)).alias("gap")
         farthest = accounts.agg(F.max(F.struct(gap, "point"))).first()[0]

@@ -23,6 +23,7 @@ MIN_LOG_SPREAD = 0.1
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
+_QUARTILES = [0.25, 0.5, 0.75]
 
 
 def suspicious_engagement(posts: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -50,10 +51,12 @@ def _largest_jumps(profiles: DataFrame) -> DataFrame:
     """Each account's steepest rise between two visits, spread over the days if they are several."""
     block = floor_time("fetched_at", MINUTE)
     reading = previous(F.struct("fetched_at", "followers"))
-    steps = with_earlier(follower_readings(profiles), ["team"], ["fetched_at"], block, before=reading)
+    readings = follower_readings(profiles)
+    steps = with_earlier(readings, ["team"], ["fetched_at"], block, before=reading)
     rise = 100 * (F.col("followers") / F.col("before.followers") - 1)
-    days = F.greatest(micros_between("before.fetched_at", "fetched_at") / (DAY * MICROS), F.lit(1.0))
-    return steps.groupBy("team").agg(F.max(rise / days).alias("max_daily_jump_pct"))
+    days = micros_between("before.fetched_at", "fetched_at") / (DAY * MICROS)
+    daily_rise = rise / F.greatest(days, F.lit(1.0))
+    return steps.groupBy("team").agg(F.max(daily_rise).alias("max_daily_jump_pct"))
 
 
 def _ratios_against_peers(posts: DataFrame) -> DataFrame:
@@ -74,15 +77,17 @@ def _ratios_against_peers(posts: DataFrame) -> DataFrame:
     )
     peers = accounts.groupBy("tier").agg(
         F.count("*").alias("peers"),
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in log_ratios),
+        *(F.percentile_approx(name, _QUARTILES).alias(f"{name}_quartiles") for name in log_ratios),
     )
 
     def deviations(name: str) -> Column:
         lower, median, upper = (F.col(f"{name}_quartiles")[i] for i in range(3))
         spread = F.greatest((upper - lower) / _NORMAL_IQR, F.lit(MIN_LOG_SPREAD))
-        return F.when(F.col("peers") >= MIN_PEERS, (F.col(name) - median) / spread).alias(f"{name}_z")
+        has_peers = F.col("peers") >= MIN_PEERS
+        return F.when(has_peers, (F.col(name) - median) / spread).alias(f"{name}_z")
 
-    return accounts.join(peers, "tier").select(
+    # A 64-bit count has at most 19 digits, so there are at most 19 tiers.
+    return accounts.join(F.broadcast(peers), "tier").select(
         "team",
         "tier",
         "post_count",

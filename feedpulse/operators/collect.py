@@ -24,8 +24,9 @@ def collect_posts(profiles: DataFrame, entries: DataFrame, limit: int = VISIT_LI
 
 
 def audit_visits(profiles: DataFrame, entries: DataFrame, limit: int = VISIT_LIMIT) -> DataFrame:
-    """Per visit in either table: what it read, repeated, skipped, lost to the limit and saw first."""
+    """Per visit: what it read, repeated, skipped, lost to the limit and was first to see."""
     entry_count, positions = F.sum("count"), F.count("*")
+    span = F.max("feed_position") - F.min("feed_position") + 1
     reading = (
         entries.groupBy("scrape_id", "feed_position")
         .count()
@@ -33,7 +34,7 @@ def audit_visits(profiles: DataFrame, entries: DataFrame, limit: int = VISIT_LIM
         .agg(
             entry_count.alias("entry_count"),
             (entry_count - positions).alias("repeated_entries"),
-            (F.max("feed_position") - F.min("feed_position") - positions + 1).alias("missing_positions"),
+            (span - positions).alias("missing_positions"),
             F.greatest(entry_count - limit, F.lit(0)).alias("over_limit"),
         )
     )

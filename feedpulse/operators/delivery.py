@@ -12,7 +12,7 @@ from feedpulse.operators.engagement import WINDOW_KEY, WINDOW_SECONDS, window_st
 from feedpulse.operators.feeds import union_feeds
 from feedpulse.operators.messages import decode_posts, delivered_posts
 from feedpulse.operators.ordered import Earlier, earlier_max, previous, with_earlier
-from feedpulse.operators.ranking import order_statistics, percentile_position
+from feedpulse.operators.quantiles import order_statistics, percentile_position
 from feedpulse.schemas import MESSAGE_KEY, POST
 from feedpulse.workspace import materialize
 
@@ -136,6 +136,7 @@ def lateness_loss_curve(messages: DataFrame, limits: Sequence[int] = LATENESS_LI
             window_start(),
             "received_at",
             F.least("event_time", "received_at").alias("mark"),
+            F.lit(1).alias("messages"),
             interactions().alias("interactions"),
         )
     )
@@ -149,13 +150,14 @@ def lateness_loss_curve(messages: DataFrame, limits: Sequence[int] = LATENESS_LI
     def per_limit(rows: DataFrame) -> DataFrame:
         return rows.withColumn("limit_seconds", F.explode(F.lit(sorted(set(limits)))))
 
+    sums = [F.sum(name).alias(name) for name in ("messages", "interactions")]
     # Progress lags arrival, so only a message received after its window's end can be dropped.
-    late = arrivals.where(overdue("received_at", 0)).join(progress.drop("mark"), "received_at")
+    late = arrivals.where(overdue("received_at", 0)).groupBy(*WINDOW_KEY, "received_at").agg(*sums)
     losses = (
-        per_limit(late)
+        per_limit(late.join(progress.drop("mark"), "received_at"))
         .where(overdue("progress", F.col("limit_seconds").cast("long")))
         .groupBy("limit_seconds", *WINDOW_KEY)
-        .agg(F.count("*").alias("messages"), F.sum("interactions").alias("interactions"))
+        .agg(*sums)
         .groupBy("limit_seconds")
         .agg(
             F.sum("messages").alias("dropped_messages"),

@@ -114,7 +114,9 @@ def window_length_sweep(
     second = F.unix_seconds("event_time")
     cell = F.timestamp_seconds(F.least(second, second - F.pmod(second, cell_seconds) + 1))
     archive_cells = (
-        with_team(archived).groupBy("team", cell.alias("cell")).agg(*TOTALS.of_posts(nulls="per_column"))
+        with_team(archived)
+        .groupBy("team", cell.alias("cell"))
+        .agg(*TOTALS.of_posts(nulls="per_column"))
     )
     batch = per_length(archive_cells, F.explode(covering_windows("cell", length)))
     batch = batch.select(*key, TOTALS.batch_rate().alias("batch_engagement_rate"))

@@ -50,7 +50,7 @@ def covering_windows(time: str = "event_time", seconds: Column | int = WINDOW_SE
 
 
 def window_totals(posts: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Totals per team and live window, for a table or a stream. A null team is a team of its own."""
+    """Totals per team and live window, for a table or a stream. Null is a team of its own."""
     return posts.groupBy("team", window_start(seconds)).agg(*TOTALS.of_posts())
 
 
@@ -101,7 +101,9 @@ def batch_engagement(
 def engagement_rollup(posts: DataFrame) -> DataFrame:
     """Engagement per account by minute, hour, day and week, all summed from the minute totals."""
     periods = [
-        F.struct(F.lit(grain).alias("grain"), floor_time("window_start", *period).alias("period_start"))
+        F.struct(
+            F.lit(grain).alias("grain"), floor_time("window_start", *period).alias("period_start")
+        )
         for grain, period in GRAINS.items()
     ]
     return (

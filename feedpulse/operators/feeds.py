@@ -11,8 +11,8 @@ from feedpulse.schemas import POST, TIMED_POST_COLUMNS
 
 
 def union_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """All posts of the named tables or streams, repeats kept, with their feed's name as ``source``."""
-    named = (posts.select(*POST.names, F.lit(name).alias("source")) for name, posts in feeds.items())
+    """All posts of the tables or streams, repeats kept, with their feed's name as ``source``."""
+    named = (feeds[name].select(*POST.names, F.lit(name).alias("source")) for name in feeds)
     return reduce(DataFrame.unionByName, named)
 
 

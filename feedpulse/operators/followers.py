@@ -8,6 +8,7 @@ from feedpulse.functions.times import MINUTE, floor_time
 from feedpulse.operators.engagement import with_team
 from feedpulse.operators.ordered import previous, with_earlier
 from feedpulse.operators.spans import merge_spans
+from feedpulse.schemas import POST_FACTS
 from feedpulse.workspace import materialize
 
 
@@ -17,7 +18,10 @@ def follower_readings(profiles: DataFrame) -> DataFrame:
         with_team(profiles)
         .where(has_audience())
         .groupBy("team", "fetched_at")
-        .agg(F.max("scrape_id").alias("scrape_id"), F.max_by("followers", "scrape_id").alias("followers"))
+        .agg(
+            F.max("scrape_id").alias("scrape_id"),
+            F.max_by("followers", "scrape_id").alias("followers"),
+        )
     )
 
 
@@ -28,7 +32,8 @@ def follower_periods(readings: DataFrame) -> DataFrame:
     """
     newest_first = readings.withColumn("_age", -F.unix_micros("fetched_at"))
     block = -F.unix_seconds(floor_time("fetched_at", MINUTE))
-    spans = with_earlier(newest_first, ["team"], ["_age"], block, next_at=previous("fetched_at")).select(
+    linked = with_earlier(newest_first, ["team"], ["_age"], block, next_at=previous("fetched_at"))
+    spans = linked.select(
         "team",
         "followers",
         F.col("fetched_at").alias("valid_from"),
@@ -52,28 +57,32 @@ def fill_followers(posts: DataFrame, profiles: DataFrame) -> DataFrame:
     Only those posts are shuffled. Their distinct times join the readings on one timeline per
     account, along which each reading is carried forward.
     """
-    kept = ["team", "event_time", "post_id", "likes", "comments"]
-    sound = posts.where(has_audience()).select(*kept, "followers", F.lit("post").alias("followers_source"))
-    lacking = posts.where(F.col("followers").isNull() | ~has_audience()).select(*kept)
+    sound = posts.where(has_audience()).select(
+        *POST_FACTS, "followers", F.lit("post").alias("followers_source")
+    )
+    lacking = posts.where(F.isnull("followers") | ~has_audience()).select(*POST_FACTS)
+    in_force = _readings_at(lacking.select("team", "event_time"), profiles)
+    filled = lacking.join(in_force, ["team", "event_time"], "left").select(
+        *POST_FACTS,
+        "reading.followers",
+        F.when(F.isnull("reading"), "none").otherwise("profile").alias("followers_source"),
+        F.col("reading.fetched_at").alias("reading_at"),
+    )
+    return sound.unionByName(filled, allowMissingColumns=True)
+
 
-    readings = with_team(profiles).where(has_audience()).select(
+def _readings_at(moments: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each distinct ``(team, event_time)``, the last usable ``reading`` at or before it."""
+    readings = profiles.where(has_audience()).select(
         "team",
         F.col("fetched_at").alias("event_time"),
         F.struct("scrape_id", "followers", "fetched_at").alias("reading"),
     )
     timeline = materialize(
-        readings.unionByName(with_team(lacking).select("team", "event_time"), allowMissingColumns=True)
+        with_team(readings.unionByName(moments, allowMissingColumns=True))
         .groupBy("team", "event_time")
         .agg(F.max("reading").alias("reading"))
     )
     block = floor_time("event_time", MINUTE)
-    in_force = with_earlier(timeline, ["team"], ["event_time"], block, earlier=previous("reading")).select(
-        "team", "event_time", F.coalesce("reading", "earlier").alias("reading")
-    )
-    filled = lacking.join(in_force, ["team", "event_time"], "left").select(
-        *kept,
-        "reading.followers",
-        F.when(F.col("reading").isNull(), "none").otherwise("profile").alias("followers_source"),
-        F.col("reading.fetched_at").alias("reading_at"),
-    )
-    return sound.unionByName(filled, allowMissingColumns=True)
+    carried = with_earlier(timeline, ["team"], ["event_time"], block, earlier=previous("reading"))
+    return carried.select("team", "event_time", F.coalesce("reading", "earlier").alias("reading"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import sum_or_zero
 from feedpulse.functions.rates import interactions
+from feedpulse.operators.lookup import look_up
 from feedpulse.workspace import materialize
 
 
@@ -15,10 +16,13 @@ def linked_accounts(entries: DataFrame) -> DataFrame:
     post shown by very many handles thus costs one link per handle rather than one per pair.
     """
     code = F.nullif("shortcode", F.lit("")).alias("shortcode")
-    sightings = materialize(entries.groupBy("username", code).agg(F.max(interactions()).alias("peak")))
+    peak = F.max(interactions()).alias("peak")
+    sightings = materialize(entries.groupBy("username", code).agg(peak))
     shown = sightings.where(F.col("shortcode").isNotNull())
-    posts = shown.groupBy("shortcode").agg(F.min("username").alias("owner"), F.max("peak").alias("peak"))
-    links = shown.join(posts.drop("peak"), "shortcode").select("username", "owner")
+    posts = shown.groupBy("shortcode").agg(
+        F.min("username").alias("owner"), F.max("peak").alias("peak")
+    )
+    links = look_up(shown, posts.drop("peak"), "shortcode").select("username", "owner")
 
     credited = posts.groupBy(F.col("owner").alias("username")).agg(
         F.count("*").alias("posts"), F.sum("peak").alias("interactions")
@@ -35,7 +39,7 @@ def linked_accounts(entries: DataFrame) -> DataFrame:
         sum_or_zero("posts").alias("group_posts"),
         sum_or_zero("interactions").alias("group_interactions"),
     )
-    return members.join(groups, "group_name").select("username", *groups.columns)
+    return look_up(members, groups, "group_name").select("username", *groups.columns)
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -59,19 +63,21 @@ def _least_parents(links: DataFrame) -> DataFrame:
 
 def _skip_to_grandparent(links: DataFrame) -> DataFrame:
     grandparents = _least_parents(links).withColumnRenamed("node", "parent")
-    joined = links.join(grandparents, "parent", "left")
+    joined = look_up(links, grandparents, "parent", "left")
     return joined.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _keep_least_parent(links: DataFrame) -> DataFrame:
     """Leave each node its least parent, and hang its other parents under that one."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    joined = links.join(_least_parents(links), "node")
+    joined = look_up(links, _least_parents(links), "node")
     return joined.select(child.alias("node"), F.col("least").alias("parent"))
 
 
 def _forms_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent is part of no other link."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "end"))
-    degrees = ends.groupBy("end").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("links"))
+    degrees = ends.groupBy("end").agg(
+        F.max("has_parent").alias("has_parent"), F.count("*").alias("links")
+    )
     return degrees.where((F.col("has_parent") == 1) & (F.col("links") > 1)).isEmpty()

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from feedpulse.functions.rates import has_audience, has_counts, interactions, post_rate
 from feedpulse.functions.times import HOUR, MICROS, MINUTE, floor_time, micros_between
 from feedpulse.operators.engagement import with_team
-from feedpulse.operators.ranking import first_rows, medians, with_rank
+from feedpulse.operators.quantiles import medians
+from feedpulse.operators.ranking import first_rows, with_rank
 from feedpulse.workspace import materialize
 
 POST_KEY = ["team", "post_id"]
@@ -38,7 +39,9 @@ def top_posts(posts: DataFrame, count: int = 10) -> DataFrame:
     totals = latest.groupBy("team").agg(F.sum("interactions").alias("total"))
     best = first_rows(latest, ["team"], [F.desc("interactions"), "post_id"], count, "place")
     share = F.try_divide("interactions", "total").alias("share")
-    return best.join(totals, "team").select("team", "place", "post_id", "observed_at", "interactions", share)
+    return best.join(totals, "team").select(
+        "team", "place", "post_id", "observed_at", "interactions", share
+    )
 
 
 def post_growth(posts: DataFrame) -> DataFrame:
@@ -55,7 +58,8 @@ def post_growth(posts: DataFrame) -> DataFrame:
         value.alias("closing"),
         F.lit(0).alias("decline_count"),
     )
-    minutes = _join_stretches(single.withColumn("minute", floor_time(time, MINUTE)), [*POST_KEY, "minute"])
+    by_minute = single.withColumn("minute", floor_time(time, MINUTE))
+    minutes = _join_stretches(by_minute, [*POST_KEY, "minute"])
     gain = F.col("closing") - F.col("opening")
     hours = micros_between("first_seen", "last_seen") / (HOUR * MICROS)
     return (
@@ -75,13 +79,15 @@ def post_growth(posts: DataFrame) -> DataFrame:
 
 def viral_posts(posts: DataFrame, deviations: float = 6.0, min_posts: int = 10) -> DataFrame:
     """Posts whose peak lies over ``deviations`` median deviations above their account's median."""
-    peaks = materialize(_readings(posts).groupBy(*POST_KEY).agg(F.max("interactions").alias("interactions")))
+    peak = F.max("interactions").alias("interactions")
+    peaks = materialize(_readings(posts).groupBy(*POST_KEY).agg(peak))
     centres = medians(peaks, ["team"], "interactions", "team_median")
     excess = F.col("interactions") - F.col("team_median")
     centred = materialize(
         peaks.join(centres.where(F.col("value_count") >= min_posts).drop("value_count"), "team")
     )
-    spreads = medians(centred.withColumn("distance", F.abs(excess)), ["team"], "distance", "team_deviation")
+    distances = centred.withColumn("distance", F.abs(excess))
+    spreads = medians(distances, ["team"], "distance", "team_deviation")
     spread = F.col("team_deviation")
     return (
         centred.where(excess > 0)
@@ -92,7 +98,7 @@ def viral_posts(posts: DataFrame, deviations: float = 6.0, min_posts: int = 10)
 
 
 def follower_tier_benchmark(posts: DataFrame) -> DataFrame:
-    """Each account's median rate per post, ranked among the accounts with as many follower digits."""
+    """Each account's median rate per post, ranked among the accounts of its audience tier."""
     rates = rated(posts).select("team", "followers", post_rate().alias("rate"))
     tiers = rates.groupBy("team").agg(audience_tier(F.max("followers")).alias("tier"))
     typical = medians(rates, ["team"], "rate", "typical_rate").drop("value_count")
@@ -100,7 +106,8 @@ def follower_tier_benchmark(posts: DataFrame) -> DataFrame:
     peers = medians(teams, ["tier"], "typical_rate", "tier_median_rate")
     # Rounding keeps floating-point noise from separating equal rates.
     ranked = with_rank(teams, ["tier"], F.round("typical_rate", 9), "tier_rank")
-    return ranked.join(peers, "tier").select(
+    # A 64-bit count has at most 19 digits, so there are at most 19 tiers.
+    return ranked.join(F.broadcast(peers), "tier").select(
         "team",
         "tier",
         "typical_rate",

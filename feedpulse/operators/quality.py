@@ -42,7 +42,7 @@ def archive_quality(posts: DataFrame, accounts: DataFrame) -> DataFrame:
 
     ``conflicts`` counts the moments at which one post was recorded with differing counts.
     """
-    likes, comments = F.col("likes"), F.col("comments")
+    likes, comments, copies = F.col("likes"), F.col("comments"), F.col("count")
     faults = {
         "bad_times": F.col("event_time").isNull(),
         "missing_counts": likes.isNull() | comments.isNull(),
@@ -55,9 +55,9 @@ def archive_quality(posts: DataFrame, accounts: DataFrame) -> DataFrame:
         with_event_time(posts.groupBy(*POST.names).count())
         .groupBy("team", "post_id", "event_time")
         .agg(
-            F.sum("count").alias("row_count"),
-            *(sum_or_zero(F.when(fault, F.col("count"))).alias(name) for name, fault in faults.items()),
-            F.sum(F.col("count") - 1).alias("repeated_rows"),
+            F.sum(copies).alias("row_count"),
+            *(sum_or_zero(F.when(fault, copies)).alias(name) for name, fault in faults.items()),
+            F.sum(copies - 1).alias("repeated_rows"),
             (identified & differing).cast("int").alias("conflicts"),
         )
     )

@@ -70,7 +70,7 @@ def _totals_before(probes: DataFrame, posts: DataFrame) -> DataFrame:
     timeline = materialize(
         counts.unionByName(probes.withColumn("probed", F.lit(True)), allowMissingColumns=True)
         .groupBy("team", "second")
-        .agg(*TOTALS.of_posts(F.col("probed").isNull(), "per_column"), F.max("probed").alias("probed"))
+        .agg(*TOTALS.of_posts(F.isnull("probed"), "per_column"), F.max("probed").alias("probed"))
     )
     before = dict(zip(Totals("before_").names, TOTALS.names))
     sums = {name: earlier_sum(part) for name, part in before.items()}

@@ -1,17 +1,13 @@
-"""Top rows, exact order statistics and ranks per key, for keys of any size."""
+"""Top rows and ranks per key, for keys of any size."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.functions.columns import log_bin
 from feedpulse.operators.ordered import earlier_sum, with_earlier
 
-# Values within about 1 / BINS_PER_E_FOLD of each other, relatively, share a bin.
-BINS_PER_E_FOLD = 256
-
 # Ways to split a key when its limit is too large for Spark to apply before the shuffle.
 LIMIT_SALTS = 256
 
@@ -37,69 +33,11 @@ def first_rows(
     return first_of(rows, *keys)
 
 
-def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, **positions: Callable[[Column], Column]
-) -> DataFrame:
-    """Per key, the exact values at given positions, counted from 1 in ascending order.
-
-    Each position is a function of the key's number of non-null values, which is returned as
-    ``value_count``. A histogram finds the bins that hold the positions, and only the distinct
-    values of those bins are sorted. ``rows`` is read twice.
-    """
-    binned = rows.where(F.col(value).isNotNull()).select(*keys, value, _bin(value).alias("_bin"))
-    bin_key = [*keys, "_bin"]
-    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def holds(position: Callable[[Column], Column]) -> Column:
-        return position(F.col("value_count")).between(F.col("_last") - F.col("count") + 1, F.col("_last"))
-
-    wanted_bins = (
-        binned.groupBy(*bin_key)
-        .count()
-        .withColumn("_last", F.sum("count").over(so_far.partitionBy(*keys).orderBy("_bin")))
-        .withColumn("value_count", F.sum("count").over(Window.partitionBy(*keys)))
-        .where(reduce(or_, map(holds, positions.values())))
-        .select(*bin_key, "value_count", (F.col("_last") - F.col("count")).alias("_below"))
-    )
-    in_bin = F.sum("count").over(so_far.partitionBy(*bin_key).orderBy(value))
-    return (
-        binned.groupBy(*bin_key, value)
-        .count()
-        .join(wanted_bins, bin_key)
-        .withColumn("_last", F.col("_below") + in_bin)
-        .groupBy(*keys, "value_count")
-        .agg(*(F.max(F.when(holds(at), F.col(value))).alias(name) for name, at in positions.items()))
-    )
-
-
-def percentile_position(percent: int) -> Callable[[Column], Column]:
-    """The position ``count * percent / 100``, rounded up."""
-    return lambda count: F.call_function("div", count * percent + 99, F.lit(100))
-
-
-def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per key, ``value_count`` and the exact median: the mean of the middle two if it is even."""
-    middle = order_statistics(
-        rows,
-        keys,
-        value,
-        _lower=lambda count: F.shiftright(count + 1, 1),
-        _upper=lambda count: F.shiftright(count, 1) + 1,
-    )
-    median = (F.col("_lower").cast("double") + F.col("_upper")) / 2
-    return middle.select(*keys, "value_count", median.alias(name))
-
-
 def with_rank(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of the key's rows with a greater ``value``."""
-    rows = rows.withColumn("_descending", 0 - value)
-    tallies = rows.groupBy(*keys, "_descending").count()
-    ahead = with_earlier(tallies, keys, ["_descending"], _bin("_descending"), _ahead=earlier_sum("count"))
-    ranks = ahead.select(*keys, "_descending", (F.col("_ahead") + 1).alias(name))
-    return rows.join(ranks, [*keys, "_descending"]).drop("_descending")
-
-
-def _bin(value: str) -> Column:
-    """A logarithmic bin number that never falls as the value rises."""
-    number = F.col(value).cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * BINS_PER_E_FOLD)
+    rows = rows.withColumn("_negated", 0 - value)
+    tallies = rows.groupBy(*keys, "_negated").count()
+    block = log_bin("_negated", resolution=4096)
+    ahead = with_earlier(tallies, keys, ["_negated"], block, _ahead=earlier_sum("count"))
+    ranks = ahead.select(*keys, "_negated", (F.col("_ahead") + 1).alias(name))
+    return rows.join(ranks, [*keys, "_negated"]).drop("_negated")

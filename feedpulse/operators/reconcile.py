@@ -7,6 +7,7 @@ from feedpulse.functions.errors import absolute_error, error_scores, relative_er
 from feedpulse.functions.rates import NullRule
 from feedpulse.functions.times import add_seconds, utc_day
 from feedpulse.operators.engagement import (
+    WINDOW_BOUNDS,
     WINDOW_KEY,
     WINDOW_SECONDS,
     Bounds,
@@ -36,13 +37,10 @@ def compare(
     """
     wrong_length = F.raise_error(f"the snapshot's windows do not last {seconds} seconds")
     has_length = F.col("window_end") == add_seconds("window_start", seconds)
-    streamed = with_team(snapshot).select(
-        *WINDOW_KEY,
-        "window_end",
-        F.when(has_length, F.col("engagement_rate")).otherwise(wrong_length).alias("engagement_rate"),
-    )
-    recomputed = batch_engagement(archived, seconds, bounds, nulls)
-    both = streamed.join(recomputed.select(*WINDOW_KEY, "batch_engagement_rate"), WINDOW_KEY, "left")
+    rate = F.when(has_length, F.col("engagement_rate")).otherwise(wrong_length)
+    streamed = with_team(snapshot).select(*WINDOW_BOUNDS, rate.alias("engagement_rate"))
+    batch = batch_engagement(archived, seconds, bounds, nulls)
+    both = streamed.join(batch.select(*WINDOW_KEY, "batch_engagement_rate"), WINDOW_KEY, "left")
     return with_errors(both.fillna(0.0, "batch_engagement_rate"))
 
 
@@ -103,7 +101,9 @@ def worst_windows(comparison: DataFrame, count: int = 5) -> DataFrame:
     return worst.select("team", "error_rank", "window_start", *_short_rates(), "absolute_error")
 
 
-def error_incidents(comparison: DataFrame, tolerance: float = 0.1, min_windows: int = 2) -> DataFrame:
+def error_incidents(
+    comparison: DataFrame, tolerance: float = 0.1, min_windows: int = 2
+) -> DataFrame:
     """Unbroken runs of at least ``min_windows`` whose relative error exceeds ``tolerance``."""
     bad = comparison.where(F.round("relative_error", 6) > tolerance).select(
         "team",
@@ -125,11 +125,12 @@ def sampled_comparison(
     Windows are drawn by a seeded hash, so reruns and retried tasks draw the same ones. ``weight``
     is the number of valid windows that each one stands for.
     """
-    valid = with_team(snapshot).where(is_valid()).select(*WINDOW_KEY, "window_end", "engagement_rate")
+    valid = with_team(snapshot).where(is_valid()).select(*WINDOW_BOUNDS, "engagement_rate")
     lots = valid.withColumn("_lot", F.xxhash64(F.lit(seed), *WINDOW_KEY))
     drawn = first_rows(lots, ["team"], ["_lot", "window_start"], size, "_place")
     weights = valid.groupBy("team").agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
-    return compare(drawn, archived).join(weights, "team").select(*WINDOW_KEY, *_short_rates(), "weight")
+    weighted = compare(drawn, archived).join(weights, "team")
+    return weighted.select(*WINDOW_KEY, *_short_rates(), "weight")
 
 
 def _short_rates() -> list[Column]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.rates import TOTALS, Totals, has_audience
 from feedpulse.functions.times import add_seconds, bound_text, day_number, floor_time, utc_day
 from feedpulse.operators.engagement import (
+    WINDOW_BOUNDS,
     WINDOW_KEY,
     WINDOW_SECONDS,
     window_totals,
@@ -29,9 +30,10 @@ def account_series(snapshot: DataFrame, team: str | None = None) -> DataFrame:
 
     Given a ``team``, only its windows are returned, sorted.
     """
-    windows = materialize(with_team(snapshot, team).select(*WINDOW_KEY, "window_end", "engagement_rate"))
+    windows = materialize(with_team(snapshot, team).select(*WINDOW_BOUNDS, "engagement_rate"))
     day = day_number("window_start")
-    series = with_earlier(windows, ["team"], ["window_start"], day, earlier=earlier_sum(F.lit(1))).select(
+    counted = with_earlier(windows, ["team"], ["window_start"], day, earlier=earlier_sum(F.lit(1)))
+    series = counted.select(
         "team",
         (F.col("earlier") + 1).alias("series_position"),
         bound_text("window_start").alias("window_start"),
@@ -116,13 +118,19 @@ def _starting_levels(blocks: DataFrame, memory: float) -> DataFrame:
     opening = F.when(F.row_number().over(in_order) == 1, F.col("first_rate")).otherwise(0.0)
     chained = blocks.withColumn("gained", kept * opening + gained)
     for doubling in range(math.ceil(math.log2(memory))):
-        kept_before, gained_before = (F.lag(part, 2**doubling, 0.0).over(in_order) for part in (kept, gained))
-        chained = chained.withColumns({"kept": kept * kept_before, "gained": kept * gained_before + gained})
-    return chained.select("team", "block", "first_rate", F.lag(gained).over(in_order).alias("level_before"))
+        back = 2**doubling
+        chained = chained.withColumns(
+            {
+                "kept": kept * F.lag(kept, back, 0.0).over(in_order),
+                "gained": kept * F.lag(gained, back, 0.0).over(in_order) + gained,
+            }
+        )
+    level_before = F.lag(gained).over(in_order).alias("level_before")
+    return chained.select("team", "block", "first_rate", level_before)
 
 
 def daily_account_series(posts: DataFrame) -> DataFrame:
-    """One row per account and day from its first post to its last, with followers carried forward."""
+    """Every day from an account's first post to its last, with followers carried forward."""
     closing = F.max(F.when(has_audience(), F.struct("event_time", "followers")))["followers"]
     active = (
         with_team(posts)
@@ -133,9 +141,11 @@ def daily_account_series(posts: DataFrame) -> DataFrame:
     followers = F.col("closing_followers")
     quiet_until = F.coalesce(F.date_sub(F.lead("active_day").over(by_day), 1), "active_day")
     is_active = F.col("day") == F.col("active_day")
+    change = F.when(is_active, F.col("change")).when(followers.isNotNull(), 0)
     return (
         active.withColumn("closing_followers", F.last("closing", ignorenulls=True).over(by_day))
-        .withColumns({"change": followers - F.lag(followers).over(by_day), "quiet_until": quiet_until})
+        .withColumn("change", followers - F.lag(followers).over(by_day))
+        .withColumn("quiet_until", quiet_until)
         .withColumn("day", F.explode(F.sequence("active_day", "quiet_until")))
         .select(
             "team",
@@ -143,13 +153,13 @@ def daily_account_series(posts: DataFrame) -> DataFrame:
             F.when(is_active, F.col("post_count")).otherwise(0).alias("post_count"),
             F.when(is_active, TOTALS.stream_rate()).alias("engagement_rate"),
             followers,
-            F.when(is_active, F.col("change")).when(followers.isNotNull(), 0).alias("follower_change"),
+            change.alias("follower_change"),
         )
     )
 
 
 def daily_leaderboard(posts: DataFrame, accounts: DataFrame, size: int = 10) -> DataFrame:
-    """Each day's ``size`` registered accounts with the highest rate, and their place the day before.
+    """Each day's ``size`` registered accounts with the highest rate, and their previous place.
 
     No day is ever sorted whole: a leader's earlier place is the count of accounts at or above it.
     """

@@ -57,7 +57,9 @@ def error_incidents(spark: SparkSession, data_dir: str, tolerance: float = 0.1)
     return reconcile.error_incidents(_comparison(spark, data_dir), tolerance)
 
 
-def sampled_reconciliation(spark: SparkSession, data_dir: str, size: int = 10, seed: int = 0) -> DataFrame:
+def sampled_reconciliation(
+    spark: SparkSession, data_dir: str, size: int = 10, seed: int = 0
+) -> DataFrame:
     """Both rates for a repeatable random sample of each account's valid windows."""
     snapshot = windowed_engagement(streamed(spark, data_dir))
     return reconcile.sampled_comparison(snapshot, archived(spark, data_dir), size, seed)
@@ -79,4 +81,5 @@ def window_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile.compare(windowed_engagement(streamed(spark, data_dir)), archived(spark, data_dir))
+    snapshot = windowed_engagement(streamed(spark, data_dir))
+    return reconcile.compare(snapshot, archived(spark, data_dir))

@@ -10,7 +10,9 @@ from feedpulse.sources.tables import DataFolder
 from feedpulse.workspace import output_folder
 
 
-def collection_audit(spark: SparkSession, data_dir: str, limit: int = collect.VISIT_LIMIT) -> DataFrame:
+def collection_audit(
+    spark: SparkSession, data_dir: str, limit: int = collect.VISIT_LIMIT
+) -> DataFrame:
     """What each collector visit read, missed, lost to the limit and discovered."""
     data = DataFolder(spark, data_dir)
     return collect.audit_visits(data.read("profiles"), data.read("raw_posts"), limit)

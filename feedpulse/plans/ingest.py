@@ -44,10 +44,12 @@ def replay_posts(
     """Replay the waiting posts to topics and archive, and return what each ``sink`` then holds."""
     data, store = DataFolder(spark, data_dir), output_folder(spark, store)
     topics, archive = f"{store}/topics", f"{store}/archive"
-    workflows.replay(spark, data.location("original_posts"), data.location("accounts"), topics, archive, run)
+    source, registry = data.location("original_posts"), data.location("accounts")
+    workflows.replay(spark, source, registry, topics, archive, run)
     published = decode_posts(FolderTopics(spark, topics).read()).withColumn("sink", F.lit("topic"))
     archived = Archive(spark, archive).read().withColumn("sink", F.lit("archive"))
-    return published.unionByName(archived, allowMissingColumns=True).select("sink", "topic", *POST.names)
+    both = published.unionByName(archived, allowMissingColumns=True)
+    return both.select("sink", "topic", *POST.names)
 
 
 def archive_append(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -60,7 +62,9 @@ def archive_append(spark: SparkSession, data_dir: str, store: str | None = None)
     return archive.read()
 
 
-def archive_reload_accounts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def archive_reload_accounts(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Create the archive, then replace the rows of the accounts that have waiting posts."""
     data, archive = DataFolder(spark, data_dir), Archive(spark, output_folder(spark, store))
     archive.create(data.read("posts"))

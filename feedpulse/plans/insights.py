@@ -57,7 +57,9 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.linked_accounts(DataFolder(spark, data_dir).read("raw_posts"))
 
 
-def approx_distinct_posts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def approx_distinct_posts(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Store a sketch per account and day, and estimate distinct posts at every level from those."""
     summaries = StoredTable(spark, output_folder(spark, store), key=["team", "day"])
     summaries.replace(sketches.post_summaries(archived(spark, data_dir)))

@@ -41,7 +41,8 @@ WITH {_READINGS}, latest AS (
            arg_max(reading, event_time) AS interactions
     FROM readings GROUP BY ALL
 )
-SELECT team, row_number() OVER (PARTITION BY team ORDER BY interactions DESC, post_id)::INT AS place,
+SELECT team,
+       row_number() OVER (PARTITION BY team ORDER BY interactions DESC, post_id)::INT AS place,
        post_id, observed_at, interactions,
        interactions / nullif(sum(interactions) OVER (PARTITION BY team), 0) AS share
 FROM latest QUALIFY place <= 10
@@ -112,7 +113,8 @@ WITH RECURSIVE shown AS (
     SELECT username, shortcode, max(likes::BIGINT + comments) AS peak
     FROM raw_posts WHERE shortcode <> '' GROUP BY ALL
 ), links AS (
-    SELECT DISTINCT a.username AS one, b.username AS other FROM shown a JOIN shown b USING (shortcode)
+    SELECT DISTINCT a.username AS one, b.username AS other
+    FROM shown a JOIN shown b USING (shortcode)
 ), reach(username, reached) AS (
     SELECT username, username FROM raw_posts
     UNION SELECT username, other FROM reach JOIN links ON one = reached

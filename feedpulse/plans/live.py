@@ -15,7 +15,10 @@ from feedpulse.workspace import output_folder
 
 
 def stream_engagement(
-    spark: SparkSession, data_dir: str, store: str | None = None, window_seconds: int = WINDOW_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    window_seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
     """Consume the messages into the snapshot of each account's engagement rate per window."""
     snapshot = _catch_up(spark, data_dir, store, windows.start_engagement, seconds=window_seconds)
@@ -32,30 +35,40 @@ def replay_to_snapshot(
     return StoredTable(spark, f"{store}/snapshot").read().select(*WINDOW_BOUNDS, *MEASURES)
 
 
-def stream_late_revisions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_late_revisions(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Windows that late posts revised, with the rate first displayed and the final one."""
     return _catch_up(spark, data_dir, store, windows.start_late_revisions)
 
 
-def stream_sliding_engagement(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_sliding_engagement(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Each account's rate over the last minute, every 15 seconds."""
     rates = _catch_up(spark, data_dir, store, windows.start_sliding_engagement)
     return rates.select(*WINDOW_BOUNDS, "post_count", *MEASURES)
 
 
-def stream_dedup_engagement(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_dedup_engagement(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The engagement snapshot with redelivered and repeated posts counted once."""
     snapshot = _catch_up(spark, data_dir, store, windows.start_deduplicated_engagement)
     return snapshot.select(*WINDOW_KEY, "post_count", *MEASURES)
 
 
-def stream_closed_windows(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_closed_windows(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Windows appended once and for all, ten minutes after their end."""
     closed = _catch_up(spark, data_dir, store, bounded.start_closed_windows)
     return closed.select(*WINDOW_BOUNDS, "post_count", *MEASURES)
 
 
-def stream_bounded_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_bounded_upsert(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The engagement snapshot under a ten-minute watermark, which bounds the stream's state."""
     snapshot = _catch_up(spark, data_dir, store, bounded.start_watermarked_engagement)
     return snapshot.select(*WINDOW_KEY, "post_count", *MEASURES)
@@ -72,11 +85,15 @@ def stream_latest_posts(spark: SparkSession, data_dir: str, store: str | None =
     return _catch_up(spark, data_dir, store, accounts.start_latest_posts)
 
 
-def stream_account_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_account_totals(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Every registered account's totals so far and the rate of its newest window."""
     registry = DataFolder(spark, data_dir).read("accounts")
     overview = _catch_up(spark, data_dir, store, accounts.start_account_totals, accounts=registry)
-    return overview.select("team", "name", "post_count", "interactions", "latest_window_start", "latest_rate")
+    return overview.select(
+        "team", "name", "post_count", "interactions", "latest_window_start", "latest_rate"
+    )
 
 
 def approx_heavy_accounts(
@@ -93,12 +110,16 @@ def stream_follower_alerts(
     return _catch_up(spark, data_dir, store, alerts.start_follower_alerts, percent=percent)
 
 
-def stream_archive_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_archive_ingest(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Land the messages in a typed archive arranged by day, and summarize what it holds."""
     return ingest.ingest_summary(_catch_up(spark, data_dir, store, ingest.start_ingest))
 
 
-def stream_delivery_match(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_delivery_match(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Archived posts that no message delivered within ten minutes."""
     archive = DataFolder(spark, data_dir).stream("posts")
     return _catch_up(spark, data_dir, store, monitors.start_delivery_match, archive=archive)

@@ -49,7 +49,8 @@ STREAM_DEDUP_ENGAGEMENT = f"""
 WITH {STREAMED}
 SELECT team, window_start, count(*) AS post_count, {MEASURES}
 FROM (
-    SELECT DISTINCT team, post_id, event_time, window_start, likes, comments, followers FROM streamed
+    SELECT DISTINCT team, post_id, event_time, window_start, likes, comments, followers
+    FROM streamed
 )
 GROUP BY ALL
 """

@@ -40,15 +40,20 @@ def engagement_forecast_scores(
     spark: SparkSession, data_dir: str, first_day: str = HOLDOUT_DAY, days: int = 4
 ) -> DataFrame:
     """MAE, RMSE and MAPE of the engagement forecast, per day ahead and overall."""
-    return forecast.score_forecast(forecast.engagement_forecast(archived(spark, data_dir), first_day, days))
+    rates = forecast.engagement_forecast(archived(spark, data_dir), first_day, days)
+    return forecast.score_forecast(rates)
 
 
-def hidden_likes_model(spark: SparkSession, data_dir: str, first_day: str = HOLDOUT_DAY) -> DataFrame:
+def hidden_likes_model(
+    spark: SparkSession, data_dir: str, first_day: str = HOLDOUT_DAY
+) -> DataFrame:
     """Estimated likes for posts that hide them, and for all posts from ``first_day`` on."""
     return likes.estimate_likes(archived(spark, data_dir), f"{first_day} 00:00:00")
 
 
-def window_error_risk(spark: SparkSession, data_dir: str, first_day: str = HOLDOUT_DAY) -> DataFrame:
+def window_error_risk(
+    spark: SparkSession, data_dir: str, first_day: str = HOLDOUT_DAY
+) -> DataFrame:
     """The chance that each streamed window from ``first_day`` on disagrees with the archive."""
     messages = DataFolder(spark, data_dir).messages()
     return risk.window_risk(messages, archived(spark, data_dir), f"{first_day} 00:00:00")

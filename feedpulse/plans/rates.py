@@ -14,7 +14,10 @@ from feedpulse.workspace import output_folder
 
 
 def windowed_engagement(
-    spark: SparkSession, data_dir: str, store: str | None = None, window_seconds: int = WINDOW_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    window_seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
     """Backfill the engagement snapshot from the archive, by the live formula."""
     snapshot = Snapshot(spark, output_folder(spark, store))
@@ -40,7 +43,8 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, store: str | None = None
     snapshot = Snapshot(spark, output_folder(spark, store))
     snapshot.backfill(archived(spark, data_dir))
     snapshot.merge(timed_posts(DataFolder(spark, data_dir).read("original_posts")), load_number=2)
-    return snapshot.outcomes(load_number=2).select(*WINDOW_BOUNDS, "post_count", *MEASURES, "outcome")
+    merged = snapshot.outcomes(load_number=2)
+    return merged.select(*WINDOW_BOUNDS, "post_count", *MEASURES, "outcome")
 
 
 def snapshot_repair(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -81,6 +85,6 @@ def daily_account_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_leaderboard(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """Each day's registered accounts with the highest rates, and where they stood the day before."""
+    """Each day's registered accounts with the highest rates, and their place the day before."""
     accounts = DataFolder(spark, data_dir).read("accounts")
     return series.daily_leaderboard(archived(spark, data_dir), accounts, size)

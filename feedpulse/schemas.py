@@ -29,6 +29,10 @@ POST = _struct(
 # The same observation once its time has been read.
 TIMED_POST_COLUMNS = ["event_time", "post_id", "likes", "comments", "followers", "team"]
 
+# What an observation says about the post itself, and what a rate needs of it.
+POST_FACTS = ["team", "event_time", "post_id", "likes", "comments"]
+RATE_INPUTS = ["team", "event_time", "likes", "comments", "followers"]
+
 ACCOUNT = _struct(team=StringType(), name=StringType(), topic=StringType())
 
 # One visit of the collector to an account.

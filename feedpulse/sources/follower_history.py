@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators.followers import follower_periods, follower_readings
+from feedpulse.operators.lookup import look_up
 from feedpulse.sources.stored import StoredTable
 
 
@@ -25,5 +26,6 @@ class FollowerHistory:
         A visit that is merged again changes nothing, so an interrupted load is simply repeated.
         """
         self._readings.append(follower_readings(profiles))
-        affected = self._readings.read().join(profiles.select("team").distinct(), "team", "left_semi")
+        teams = profiles.select("team").distinct()
+        affected = look_up(self._readings.read(), teams, "team", "left_semi")
         self._periods.upsert(follower_periods(follower_readings(affected)))

@@ -37,7 +37,7 @@ class Snapshot:
         return self.table.notes().get("window_seconds", WINDOW_SECONDS)
 
     def follow(self, posts: DataFrame, run: Run, seconds: int = WINDOW_SECONDS) -> StreamingQuery:
-        """Start keeping the snapshot current from a stream. However late, a post revises its window."""
+        """Start following a stream. However late it comes, a post revises its window."""
         windows = _with_origin(windowed_engagement(posts, seconds), "stream")
         return upsert_stream(windows, self.table, run, {"window_seconds": seconds})
 

@@ -83,8 +83,8 @@ class StoredTable:
     """A table at ``location`` whose readers always see one whole version.
 
     ``key`` and ``partition_by`` apply when the table is created or replaced, and are stored with
-    it. Files are sorted by the key, day by day if it includes a time, so that filters on either skip
-    most of their pages.
+    it. Files are sorted by the key, day by day if it includes a time, so that filters on either
+    skip most of their pages.
     """
 
     def __init__(
@@ -176,12 +176,12 @@ class StoredTable:
 
         The run that already has the table carries on; any other starts with an empty table and a
         new run folder. ``notes`` are parameters that the run must keep when it resumes. With
-        ``file_sink`` the table consists of what Spark's file sink writes to ``rows`` in that folder.
+        ``file_sink`` the table is whatever Spark's file sink writes to ``rows`` in that folder.
         """
         old, notes = self._current(), notes or {}
         if old.run.get("name") == run:
             if not notes.items() <= old.notes.items():
-                raise ValueError(f"run {run!r} began with {old.notes}; it cannot go on with {notes}")
+                raise ValueError(f"run {run!r} began with {old.notes}, not with {notes}")
             return
         owner = {"name": run, "stamp": old.next_stamp()}
         layers = [_Layer(owner["stamp"], STREAMED)] if file_sink else []
@@ -279,7 +279,8 @@ class StoredTable:
         rows = self._newest_rows(version, version.layers[first:]).drop("_layer")
         if first == 0:
             rows = rows.where(F.col("_removed").isNull())
-        layer = self._write(rows, version, _Layer(version.next_stamp(), CHANGED if first else ADDED))
+        kind = CHANGED if first else ADDED
+        layer = self._write(rows, version, _Layer(version.next_stamp(), kind))
         self._publish(version, replace(version, layers=[*version.layers[:first], layer]))
 
     def _size(self, layers: Sequence[_Layer]) -> int:

@@ -33,7 +33,7 @@ class FolderTopics:
         self._table = StoredTable(spark, location, key=["topic"], partition_by=["shard"])
 
     def begin(self, run: Run) -> None:
-        """Set up the topics of ``run``, so that a consumer can subscribe before anything is sent."""
+        """Set up the topics of ``run``, so that a consumer can subscribe before any sender."""
         schema = StructType([MESSAGE["topic"], MESSAGE["value"]]).add("shard", "integer")
         self._table.begin(run.name, schema, file_sink=True)
 
@@ -49,8 +49,8 @@ class FolderTopics:
         """The messages of one topic, or of all."""
         messages = self._table.read()
         if topic is not None:
-            wanted = F.lit(topic)
-            messages = messages.where((F.col("shard") == _shard(wanted)) & (F.col("topic") == wanted))
+            messages = messages.where(F.col("shard") == _shard(F.lit(topic)))
+            messages = messages.where(F.col("topic") == topic)
         return messages.drop("shard")
 
     def subscribe(self, files_per_batch: int | None = None) -> DataFrame:
@@ -81,7 +81,8 @@ class KafkaTopics:
     options: Sequence[tuple[str, str]] = ()
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select("topic", "value").write.format("kafka").options(**self.sink_options()).save()
+        writer = messages.select("topic", "value").write.format("kafka")
+        writer.options(**self.sink_options()).save()
 
     def publish_stream(self, messages: DataFrame, run: Run, run_folder: str) -> StreamingQuery:
         """Start sending a stream, keeping its progress under ``run_folder``."""

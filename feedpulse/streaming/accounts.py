@@ -11,7 +11,7 @@ from feedpulse.functions.times import utc_day
 from feedpulse.operators.engagement import window_start, with_team
 from feedpulse.operators.messages import decode_posts, delivered_posts
 from feedpulse.operators.posts import POST_KEY, identified
-from feedpulse.schemas import MESSAGE_KEY
+from feedpulse.schemas import MESSAGE_KEY, RATE_INPUTS
 from feedpulse.sources.sinks import Run, each_batch, upsert_stream
 from feedpulse.sources.stored import Load, StoredTable
 
@@ -40,13 +40,14 @@ def start_account_totals(
 
     That row is all the state there is: a post for an older window only adds to the totals.
     """
-    posts = with_team(delivered_posts(messages)).select("team", "event_time", "likes", "comments", "followers")
+    posts = with_team(delivered_posts(messages)).select(*RATE_INPUTS)
     latest = Totals("latest_")
     window_key = ["team", "latest_window_start"]
     lifetime = [F.sum(name).alias(name) for name in ("post_count", "interactions")]
 
     def windows_of(batch: DataFrame) -> DataFrame:
-        windows = batch.groupBy("team", window_start().alias("latest_window_start")).agg(*latest.of_posts())
+        start = window_start().alias("latest_window_start")
+        windows = batch.groupBy("team", start).agg(*latest.of_posts())
         return windows.withColumns({name: latest[name] for name in ("post_count", "interactions")})
 
     def overview_of(windows: DataFrame) -> DataFrame:
@@ -57,8 +58,12 @@ def start_account_totals(
             .groupBy("team")
             .agg(*lifetime, F.max("latest_window_start").alias("latest_window_start"), *newest)
         )
-        overview = accounts.select("team", "name").join(teams, "team", "left")
-        return overview.fillna(0, ["post_count", "interactions"]).withColumn("latest_rate", latest.stream_rate())
+        return (
+            accounts.select("team", "name")
+            .join(teams, "team", "left")
+            .fillna(0, ["post_count", "interactions"])
+            .withColumn("latest_rate", latest.stream_rate())
+        )
 
     table = StoredTable(messages.sparkSession, output, key=["team"])
     table.begin(run.name, overview_of(windows_of(posts)).schema)
@@ -90,6 +95,7 @@ def start_heavy_accounts(
         )
     )
     heavy = F.filter("top", lambda entry: entry["count"] / F.col("day_messages") >= share)
-    rows = days.select("day", F.inline_outer(heavy).alias("team", "estimated_messages"), "day_messages")
+    entries = F.inline_outer(heavy).alias("team", "estimated_messages")
+    rows = days.select("day", entries, "day_messages")
     table = StoredTable(messages.sparkSession, output, key=["day"])
     return upsert_stream(rows, table, run, {"share": share}, removed=F.col("team").isNull())

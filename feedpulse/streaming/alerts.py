@@ -17,7 +17,10 @@ from feedpulse.workspace import cached
 
 ARRIVAL_ORDER = ["received_at", *MESSAGE_KEY]
 
-_ALERT = "team string, event_time timestamp, previous_followers bigint, followers bigint, change_pct double"
+_ALERT = """
+    team string, event_time timestamp, previous_followers bigint, followers bigint,
+    change_pct double
+"""
 
 
 def start_follower_alerts(
@@ -29,8 +32,9 @@ def start_follower_alerts(
     fresh reading is remembered in ``output/last_readings``. Batches must come in order of arrival
     for the result not to depend on them.
     """
-    readings = with_team(delivered_posts(messages)).where(has_audience())
-    readings = readings.select("team", *ARRIVAL_ORDER, F.struct("event_time", "followers").alias("reading"))
+    posts = with_team(delivered_posts(messages)).where(has_audience())
+    reading = F.struct("event_time", "followers").alias("reading")
+    readings = posts.select("team", *ARRIVAL_ORDER, reading)
     alerts = StoredTable(messages.sparkSession, output)
     memory = StoredTable(messages.sparkSession, f"{output}/last_readings", key=["team"])
     alerts.begin(run.name, StructType.fromDDL(_ALERT))
@@ -60,7 +64,8 @@ def _alerts(readings: DataFrame, percent: float) -> DataFrame:
     block = floor_time("received_at", MINUTE)
     before, now = F.col("last_fresh.followers"), F.col("reading.followers")
     # Decimals keep a change of exactly the threshold from being rounded over it.
-    exceeds = F.abs(now - before).cast("decimal(20,0)") * 100 > before * F.lit(percent).cast("decimal(12,6)")
+    allowed = before * F.lit(percent).cast("decimal(12,6)")
+    exceeds = F.abs(now - before).cast("decimal(20,0)") * 100 > allowed
     return (
         with_earlier(readings, ["team"], ARRIVAL_ORDER, block, newest=earlier_max("reading"))
         .withColumn("last_fresh", F.coalesce("newest", "remembered"))

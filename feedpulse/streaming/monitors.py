@@ -22,7 +22,11 @@ from feedpulse.workspace import cached
 
 
 def start_delivery_match(
-    messages: DataFrame, archive: DataFrame, output: str, run: Run, within_seconds: int = 10 * MINUTE
+    messages: DataFrame,
+    archive: DataFrame,
+    output: str,
+    run: Run,
+    within_seconds: int = 10 * MINUTE,
 ) -> StreamingQuery:
     """Keep the archived observations that no message has delivered within ``within_seconds``.
 
@@ -30,7 +34,8 @@ def start_delivery_match(
     """
     key = [*POST_KEY, "event_time"]
     in_time = F.col("received_at") <= add_seconds("event_time", within_seconds)
-    deliveries = identified(delivered_posts(messages)).where(in_time).select(*key, F.lit(0).alias("copies"))
+    delivered = identified(delivered_posts(messages)).where(in_time)
+    deliveries = delivered.select(*key, F.lit(0).alias("copies"))
     copies = identified(timed_posts(archive)).select(*key, F.lit(1).alias("copies"))
     undelivered_copies = F.when(F.min("copies") > 0, F.sum("copies"))
     observations = (
@@ -45,7 +50,9 @@ def start_delivery_match(
     return upsert_stream(observations, table, run, {"within_seconds": within_seconds}, is_delivered)
 
 
-def start_error_monitor(messages: DataFrame, archive: DataFrame, output: str, run: Run) -> StreamingQuery:
+def start_error_monitor(
+    messages: DataFrame, archive: DataFrame, output: str, run: Run
+) -> StreamingQuery:
     """Keep hourly MAE, RMSE and MAPE over all accounts current.
 
     Every window's errors are kept in ``output/windows``, from which the hours that a batch touched
@@ -68,7 +75,8 @@ def start_error_monitor(messages: DataFrame, archive: DataFrame, output: str, ru
             batch.batch_rate().alias("batch_engagement_rate"),
         )
     )
-    windows = StoredTable(messages.sparkSession, f"{output}/windows", key=["hour_start", *WINDOW_KEY])
+    window_key = ["hour_start", *WINDOW_KEY]
+    windows = StoredTable(messages.sparkSession, f"{output}/windows", key=window_key)
     hours = StoredTable(messages.sparkSession, output, key=["hour_start"])
     windows.begin(run.name, errors.schema)
     hours.begin(run.name, _score_hours(errors).schema)

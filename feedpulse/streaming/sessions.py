@@ -9,6 +9,7 @@ from feedpulse.functions.times import add_seconds, floor_time
 from feedpulse.operators.engagement import with_team
 from feedpulse.operators.messages import delivered_posts
 from feedpulse.operators.spans import days_between, merge_spans, time_extent
+from feedpulse.schemas import RATE_INPUTS
 from feedpulse.sources.sinks import Run, each_batch
 from feedpulse.sources.stored import Load, StoredTable
 from feedpulse.workspace import cached
@@ -16,16 +17,19 @@ from feedpulse.workspace import cached
 SESSION_KEY = ["team", "first_seen"]
 
 
-def start_sessions(messages: DataFrame, output: str, run: Run, gap_seconds: int = 60) -> StreamingQuery:
+def start_sessions(
+    messages: DataFrame, output: str, run: Run, gap_seconds: int = 60
+) -> StreamingQuery:
     """Keep each account's sessions, which a pause of more than ``gap_seconds`` separates.
 
     Spark's own session windows gather an account in one task and cannot revise what they have
     emitted. Here each batch is merged with the stored sessions near it, so that a post of any age
     can extend a session or join two.
     """
-    posts = with_team(delivered_posts(messages)).select("team", "event_time", "likes", "comments", "followers")
+    posts = with_team(delivered_posts(messages)).select(*RATE_INPUTS)
     table = StoredTable(messages.sparkSession, output, key=SESSION_KEY)
-    table.begin(run.name, _with_rate(_cells(posts, gap_seconds)).schema, {"gap_seconds": gap_seconds})
+    schema = _with_rate(_cells(posts, gap_seconds)).schema
+    table.begin(run.name, schema, {"gap_seconds": gap_seconds})
     sums = dict.fromkeys(TOTALS.names, F.sum)
 
     def merge_batch(batch: DataFrame, load: Load) -> None:
@@ -44,7 +48,11 @@ def _cells(posts: DataFrame, gap_seconds: int) -> DataFrame:
     """Totals per account and period of ``gap_seconds``, within which no session can break."""
     return (
         posts.groupBy("team", floor_time("event_time", gap_seconds).alias("cell"))
-        .agg(F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"), *TOTALS.of_posts())
+        .agg(
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            *TOTALS.of_posts(),
+        )
         .drop("cell")
     )
 
@@ -54,8 +62,8 @@ def _sessions_near(sessions: DataFrame, cells: DataFrame, gap_seconds: int) -> D
     earliest, latest = time_extent(cells, "first_seen", "last_seen")
     starts_in_time = F.col("first_seen") <= add_seconds(latest, gap_seconds)
     ends_in_time = F.col("last_seen") >= add_seconds(earliest, -gap_seconds)
-    reach = days_between(add_seconds("first_seen", -gap_seconds), add_seconds("last_seen", gap_seconds))
-    active_days = cells.select("team", reach.alias("day")).distinct()
+    reach = add_seconds("first_seen", -gap_seconds), add_seconds("last_seen", gap_seconds)
+    active_days = cells.select("team", days_between(*reach).alias("day")).distinct()
     return (
         sessions.where(starts_in_time & ends_in_time)
         .withColumn("day", days_between("first_seen", "last_seen"))

@@ -36,9 +36,13 @@ def start_engagement(
 
 
 def start_sliding_engagement(
-    messages: DataFrame, output: str, run: Run, seconds: int = 60, step_seconds: int = WINDOW_SECONDS
+    messages: DataFrame,
+    output: str,
+    run: Run,
+    seconds: int = 60,
+    step_seconds: int = WINDOW_SECONDS,
 ) -> StreamingQuery:
-    """Keep the rates of overlapping windows that last ``seconds`` and start every ``step_seconds``."""
+    """Keep the rates of windows that last ``seconds`` and start every ``step_seconds``."""
     window = F.window("event_time", f"{seconds} seconds", f"{step_seconds} seconds")
     totals = (
         delivered_posts(messages)

@@ -46,7 +46,8 @@ def collect(
     """
     table, load = StoredTable(spark, output), Load(run or _new_run_name())
     if not table.holds(load):
-        visits, entries = read_table(spark, profiles, PROFILE), read_table(spark, raw_posts, FEED_ENTRY)
+        visits = read_table(spark, profiles, PROFILE)
+        entries = read_table(spark, raw_posts, FEED_ENTRY)
         table.replace(collect_posts(visits, entries, limit), load)
 
 
@@ -122,7 +123,8 @@ def backfill(
     spark: SparkSession, archive: str, snapshot: str, window_seconds: int = WINDOW_SECONDS
 ) -> None:
     """Replace the engagement snapshot with one computed from the archive."""
-    Snapshot(spark, snapshot).backfill(timed_posts(read_table(spark, archive, POST)), window_seconds)
+    posts = timed_posts(read_table(spark, archive, POST))
+    Snapshot(spark, snapshot).backfill(posts, window_seconds)
 
 
 def series(spark: SparkSession, snapshot: str, team: str | None = None) -> DataFrame:
@@ -154,7 +156,7 @@ def metrics(
     bounds: Bounds = "inclusive",
     nulls: NullRule = "per_column",
 ) -> DataFrame:
-    """MAE, RMSE, MAPE and the overall batch rate of each account, or of ``team``, that has windows."""
+    """MAE, RMSE, MAPE and the overall batch rate of every account with windows, or of ``team``."""
     return reconcile.error_metrics(compare(spark, snapshot, archive, team, bounds, nulls))
 
 
@@ -183,8 +185,8 @@ def replay_and_consume(
     ``output`` gets the folders ``topics``, ``archive`` and ``snapshot``. They start out empty,
     unless ``run`` names a run to resume.
     """
-    run, topics = run or _new_run_name(), f"{output}/topics"
-    senders = _start_senders(spark, source, accounts, topics, f"{output}/archive", Run(run), files_per_batch)
+    run, topics, archive = run or _new_run_name(), f"{output}/topics", f"{output}/archive"
+    senders = _start_senders(spark, source, accounts, topics, archive, Run(run), files_per_batch)
     with stopping(*senders):
         all_sent = False
         while not all_sent:
@@ -227,7 +229,8 @@ def _start_senders(
     run: Run,
     files_per_batch: int | None,
 ) -> list[StreamingQuery]:
-    posts, registry = stream_table(spark, source, POST, files_per_batch), read_table(spark, accounts, ACCOUNT)
+    posts = stream_table(spark, source, POST, files_per_batch)
+    registry = read_table(spark, accounts, ACCOUNT)
     return start_replay(posts, registry, open_topics(spark, topics), Archive(spark, archive), run)
 
 

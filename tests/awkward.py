@@ -39,11 +39,12 @@ def awkward_tables(seed: int = 0, size: int = 900) -> dict[str, list[tuple]]:
     pick = random.Random(seed)
     posts = [_post(pick) for _ in range(size)]
     posts += pick.choices(posts, k=size // 10)
+    waiting = [_post(pick, TEAMS[7:]) for _ in range(size // 5)] + [post(1, team="B")] * 2
     profiles = [_profile(pick, scrape_id) for scrape_id in range(size // 6)]
     return {
         "accounts": ACCOUNTS,
         "posts": posts,
-        "original_posts": [_post(pick, TEAMS[7:]) for _ in range(size // 5)] + [post(1, team="B")] * 2,
+        "original_posts": waiting,
         "post_messages": _messages(pick, posts),
         "profiles": profiles,
         "raw_posts": _entries(pick, len(profiles)),
@@ -66,7 +67,8 @@ def _followers(pick: random.Random) -> int | None:
 
 
 def _post(pick: random.Random, teams: list = TEAMS) -> tuple:
-    time = pick.choices([_seconds(pick), pick.choice(BAD_TIMES), pick.choice(ODD_TIMES)], [93, 5, 2])[0]
+    kinds = [_seconds(pick), pick.choice(BAD_TIMES), pick.choice(ODD_TIMES)]
+    time = pick.choices(kinds, [93, 5, 2])[0]
     post_id = pick.choice([f"p{pick.randrange(25)}"] * 8 + ["hot", None, "", 'quote"\\\n é😀'])
     return post(time, _count(pick), _count(pick), _followers(pick), pick.choice(teams), post_id)
 
@@ -113,6 +115,15 @@ def _entries(pick: random.Random, visits: int) -> list[tuple]:
 
 
 def _range(pick: random.Random, range_id: int) -> tuple:
-    odd = [None, "", "2024-03-01T00:00:00", "2024-02-30 00:00:00", "0001-01-01 00:00:00", "9999-12-31 23:59:59"]
-    start, end = (str(at(int(_seconds(pick)))) if pick.random() > 0.1 else pick.choice(odd) for _ in range(2))
+    odd = [
+        None,
+        "",
+        "2024-03-01T00:00:00",
+        "2024-02-30 00:00:00",
+        "0001-01-01 00:00:00",
+        "9999-12-31 23:59:59",
+    ]
+    start, end = (
+        str(at(int(_seconds(pick)))) if pick.random() > 0.1 else pick.choice(odd) for _ in range(2)
+    )
     return (range_id, pick.choice(TEAMS), start, pick.choice([end, end, end, start]))

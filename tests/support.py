@@ -87,7 +87,8 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return pa.table(connection.sql(sql))
 
 
@@ -96,7 +97,10 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
-        plain = (c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in result.columns)
+        plain = (
+            c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c
+            for c in result.columns
+        )
         result = zip(*(column.to_pylist() for column in plain))
     return [tuple(row) for row in result]
 

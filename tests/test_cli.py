@@ -13,7 +13,9 @@ def test_every_command_explains_itself(arguments, capsys):
 
 
 def test_options_take_the_types_of_their_parameters():
-    options = build_parser().parse_args("consume --topics t --snapshot s --files-per-batch 3".split())
+    options = build_parser().parse_args(
+        "consume --topics t --snapshot s --files-per-batch 3".split()
+    )
     assert (options.files_per_batch, options.window_seconds, options.every) == (3, 15, None)
     with pytest.raises(SystemExit):
         build_parser().parse_args("compare --snapshot s --archive a --bounds open".split())
@@ -21,8 +23,12 @@ def test_options_take_the_types_of_their_parameters():
 
 def test_from_replay_to_exported_metrics(spark, tmp_path, capsys):
     data = write_tables(tmp_path / "data", accounts=ACCOUNTS, original_posts=[post(1), post(15)])
-    inputs = ["--source", f"{data}/original_posts.parquet", "--accounts", f"{data}/accounts.parquet"]
-    topics, archive, snapshot = ([f"--{name}", str(tmp_path / name)] for name in ("topics", "archive", "snapshot"))
+    inputs = [
+        "--source", f"{data}/original_posts.parquet", "--accounts", f"{data}/accounts.parquet"
+    ]
+    topics, archive, snapshot = (
+        [f"--{name}", str(tmp_path / name)] for name in ("topics", "archive", "snapshot")
+    )
 
     main(["replay", *inputs, *topics, *archive])
     main(["consume", *topics, *snapshot])

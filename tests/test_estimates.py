@@ -19,7 +19,9 @@ def test_distinct_posts_are_close_at_every_level(spark, data_dir):
         FROM archived WHERE team IS NOT NULL AND post_id IS NOT NULL
         GROUP BY CUBE (team, event_time::DATE)"""
     truth = {row[:4]: row[4] for row in rows_of(run_sql(data_dir, exact))}
-    estimates = {row[:4]: row[4] for row in rows_of(insights.approx_distinct_posts(spark, data_dir))}
+    estimates = {
+        row[:4]: row[4] for row in rows_of(insights.approx_distinct_posts(spark, data_dir))
+    }
     assert estimates == pytest.approx(truth, rel=0.05, abs=2)
 
 
@@ -46,7 +48,8 @@ def test_quantiles_hold_nearly_their_position(spark, data_dir):
 def test_heavy_accounts_are_all_found(spark, data_dir):
     exact = f"""
         WITH {DECODED}
-        SELECT received_at::DATE AS day, team, count(*), sum(count(*)) OVER (PARTITION BY day)::BIGINT
+        SELECT received_at::DATE AS day, team, count(*),
+               sum(count(*)) OVER (PARTITION BY day)::BIGINT
         FROM decoded WHERE team IS NOT NULL GROUP BY day, team"""
     found = {row[:2]: row[2:] for row in rows_of(live.approx_heavy_accounts(spark, data_dir))}
     for day, team, count, total in rows_of(run_sql(data_dir, exact)):
@@ -75,7 +78,9 @@ def test_the_sample_is_true_uniform_and_repeatable(spark, data_dir):
 
     sample = accuracy.sampled_reconciliation(spark, data_dir).toArrow()
     drawn = pandas_of(sample).merge(valid, "left", ["team", "window_start"], validate="1:1")
-    pd.testing.assert_series_equal(drawn.groupby("team").size(), valid.groupby("team").size().clip(upper=10))
+    pd.testing.assert_series_equal(
+        drawn.groupby("team").size(), valid.groupby("team").size().clip(upper=10)
+    )
     assert list(drawn.stream_rate) == pytest.approx(list(drawn.engagement_rate))
     assert list(drawn.batch_rate) == pytest.approx(list(drawn.batch_engagement_rate))
     assert list(drawn.weight) == pytest.approx(list(drawn.windows / drawn.windows.clip(upper=10)))

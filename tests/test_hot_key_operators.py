@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from feedpulse.operators import ordered, ranking
+from feedpulse.operators import ordered, quantiles, ranking
 from feedpulse.operators.clipping import clipped_baseline
 from feedpulse.operators.links import connected_groups
 from feedpulse.operators.series import smoothed_engagement
@@ -22,11 +22,23 @@ DAY = 86400
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
 def test_running_aggregates_do_not_depend_on_the_blocks(spark, block_size):
     pick = random.Random(2)
-    rows = [(pick.choice("aaab"), step, pick.choice([None, pick.randrange(-50, 50)])) for step in range(-100, 100)]
+    rows = [
+        (pick.choice("aaab"), step, pick.choice([None, pick.randrange(-50, 50)]))
+        for step in range(-100, 100)
+    ]
     seen, expected = defaultdict(list), []
     for key, step, value in rows:
         before = seen[key]
-        expected.append((key, step, value, sum(before), max(before, default=None), before[-1] if before else None))
+        expected.append(
+            (
+                key,
+                step,
+                value,
+                sum(before),
+                max(before, default=None),
+                before[-1] if before else None,
+            ),
+        )
         if value is not None:
             before.append(value)
 
@@ -57,15 +69,20 @@ def values(spark):
     return frame(spark, rows, "key string, value double")
 
 
-def test_medians_are_exact(values):
+@pytest.mark.parametrize("max_sorted_rows", [1, 1000])
+def test_medians_are_exact(values, monkeypatch, max_sorted_rows):
+    monkeypatch.setattr(quantiles, "MAX_SORTED_ROWS", max_sorted_rows)
+    monkeypatch.setattr(quantiles, "PARTS_PER_SPLIT", 6)
     with_nulls = values.unionByName(values.select("key"), allowMissingColumns=True)
     expected = [(key, len(group), statistics.median(group)) for key, group in VALUES.items()]
-    assert_same_rows(ranking.medians(with_nulls, ["key"], "value", "median"), expected)
+    assert_same_rows(quantiles.medians(with_nulls, ["key"], "value", "median"), expected)
 
 
 def test_ranks_are_shared_by_ties(values):
     expected = [
-        (key, value, 1 + sum(other > value for other in group)) for key, group in VALUES.items() for value in group
+        (key, value, 1 + sum(other > value for other in group))
+        for key, group in VALUES.items()
+        for value in group
     ]
     assert_same_rows(ranking.with_rank(values, ["key"], F.col("value"), "rank"), expected)
 
@@ -74,8 +91,9 @@ def test_ranks_are_shared_by_ties(values):
 def test_first_rows_below_and_above_the_pushdown_threshold(spark, limit):
     steps = sorted([*range(1500), *range(0, 1500, 2)])
     rows = frame(spark, [("hot", step) for step in steps] + [("cold", 9)], "key string, step int")
-    expected = [("hot", step, place) for place, step in enumerate(steps[:limit], 1)] + [("cold", 9, 1)]
-    assert_same_rows(ranking.first_rows(rows, ["key"], ["step"], limit, "place"), expected)
+    expected = [("hot", step, place) for place, step in enumerate(steps[:limit], 1)]
+    first = ranking.first_rows(rows, ["key"], ["step"], limit, "place")
+    assert_same_rows(first, [*expected, ("cold", 9, 1)])
 
 
 @pytest.mark.parametrize("gap", [0, 3600, 2 * DAY])
@@ -133,7 +151,9 @@ def test_clipping_in_one_row_and_over_the_cluster(spark, max_values_per_row):
         "past the limit": [0] * 50 + [3] * 4,
         "both tails": [0, 900, *range(1000, 1040), 2000, 10**5, 2**31 - 1],
     }
-    posts = frame(spark, [post(0, value, team=team) for team in teams for value in teams[team]], POST)
+    posts = frame(
+        spark, [post(0, value, team=team) for team in teams for value in teams[team]], POST
+    )
     assert_same_rows(
         clipped_baseline(posts, max_values_per_row=max_values_per_row),
         [(team, *clip(values)) for team, values in teams.items()],

@@ -58,12 +58,14 @@ def decoded(spark, values) -> list[tuple]:
 
 
 def test_anything_but_one_object_gives_nulls(spark):
-    nothing = (None,) * 6 + (False,)
-    assert dict(zip(NOT_ONE_OBJECT, decoded(spark, NOT_ONE_OBJECT))) == dict.fromkeys(NOT_ONE_OBJECT, nothing)
+    for value, row in zip(NOT_ONE_OBJECT, decoded(spark, NOT_ONE_OBJECT), strict=True):
+        assert row == (None,) * 6 + (False,), value
 
 
 def test_a_bad_field_spoils_only_itself(spark):
-    assert decoded(spark, OBJECTS) == [(*map(fields.get, POST.names), True) for fields in OBJECTS.values()]
+    assert decoded(spark, OBJECTS) == [
+        (*map(fields.get, POST.names), True) for fields in OBJECTS.values()
+    ]
 
 
 def test_damaged_messages_are_judged_like_the_json_module_does(spark):
@@ -74,7 +76,9 @@ def test_damaged_messages_are_judged_like_the_json_module_does(spark):
         value = bytearray(json.dumps(dict(zip(POST.names, post(1, 123, 45)))).encode())
         for _ in range(pick.randrange(1, 4)):
             place = pick.randrange(len(value) + 1)
-            value[place : place + pick.randrange(2)] = pick.choices(b'{}[]",:\\ 0.-e\n\xc3', k=pick.randrange(2))
+            value[place : place + pick.randrange(2)] = pick.choices(
+                b'{}[]",:\\ 0.-e\n\xc3', k=pick.randrange(2)
+            )
         values.append(bytes(value))
 
     def expected(value: bytes) -> tuple:
@@ -101,6 +105,9 @@ def test_decoding_inverts_encoding(spark, posts):
 
 
 def test_a_message_spells_out_nulls_in_field_order(spark):
-    posts = frame(spark, [post(None, likes=None), post(0, team="unregistered"), post(0, team=None)], POST)
-    value = b'{"timestamp":null,"post_id":"p","likes":null,"comments":0,"followers":1000,"team":"A"}'
-    assert rows_of(encode_posts(posts, frame(spark, [("A", "Ariel", "a")], ACCOUNT))) == [("a", value)]
+    posts = frame(
+        spark, [post(None, likes=None), post(0, team="unregistered"), post(0, team=None)], POST
+    )
+    text = b'{"timestamp":null,"post_id":"p","likes":null,"comments":0,"followers":1000,"team":"A"}'
+    accounts = frame(spark, [("A", "Ariel", "a")], ACCOUNT)
+    assert rows_of(encode_posts(posts, accounts)) == [("a", text)]

@@ -35,7 +35,8 @@ HOLDOUT = pd.Timestamp(predictions.HOLDOUT_DAY)
 def test_the_forecast_beats_repeating_the_last_day(spark, sample_dir, tmp_path):
     daily_rates = f"""
         WITH {ARCHIVED}
-        SELECT team, event_time::DATE AS day, avg(100 * (likes::DOUBLE + comments) / followers) AS rate
+        SELECT team, event_time::DATE AS day,
+               avg(100 * (likes::DOUBLE + comments) / followers) AS rate
         FROM archived WHERE team IS NOT NULL AND likes >= 0 AND comments >= 0 AND followers > 0
         GROUP BY ALL ORDER BY day"""
     daily = pandas_of(run_sql(sample_dir, daily_rates))
@@ -54,7 +55,13 @@ def test_the_forecast_beats_repeating_the_last_day(spark, sample_dir, tmp_path):
     assert len(scored) >= 100 and model < naive
 
     error = (scored.forecast_rate - scored.rate).abs()
-    overall = (None, len(scored), error.mean(), (error**2).mean() ** 0.5, (error / scored.rate)[scored.rate > 0].mean())
+    overall = (
+        None,
+        len(scored),
+        error.mean(),
+        (error**2).mean() ** 0.5,
+        (error / scored.rate)[scored.rate > 0].mean(),
+    )
     scores = StoredTable(spark, str(tmp_path / "scores")).read()
     assert_same_rows(scores.where("day IS NULL"), [overall])
     assert_same_rows(predictions.engagement_forecast_scores(spark, sample_dir), scores)
@@ -75,10 +82,14 @@ def test_estimated_likes_beat_plain_least_squares(spark, sample_dir):
         WHERE team IS NOT NULL AND comments >= 0 AND followers > 0
           AND coalesce(likes >= 0 AND event_time < '{HOLDOUT}', false) ="""
     estimates = predictions.hidden_likes_model(spark, sample_dir).toArrow()
-    assert_same_rows(estimates.drop_columns("predicted_likes"), run_sql(sample_dir, f"{usable} false"))
+    assert_same_rows(
+        estimates.drop_columns("predicted_likes"), run_sql(sample_dir, f"{usable} false")
+    )
 
     def design(rows: pd.DataFrame) -> np.ndarray:
-        return np.column_stack([np.ones(len(rows)), np.log1p(rows.comments), np.log(rows.followers)])
+        return np.column_stack(
+            [np.ones(len(rows)), np.log1p(rows.comments), np.log(rows.followers)]
+        )
 
     training, returned = pandas_of(run_sql(sample_dir, f"{usable} true")), pandas_of(estimates)
     weights = np.linalg.lstsq(design(training), np.log1p(training.likes))[0]
@@ -115,7 +126,9 @@ def test_risk_ranks_mismatched_windows_first(spark, sample_dir):
 
 
 def test_risk_without_both_outcomes_to_learn_from_is_the_smoothed_base_rate(spark):
-    messages = frame(spark, [message(0, 0, post(-20)), message(1, 0, post(-1)), message(2, 0, post(0))], MESSAGE)
+    messages = frame(
+        spark, [message(0, 0, post(-20)), message(1, 0, post(-1)), message(2, 0, post(0))], MESSAGE
+    )
     risks = window_risk(messages, timed(spark, [post(-20), post(-1)]), "2024-03-01 00:00:00")
     assert rows_of(risks) == [("A", at(0), 1, True, 0.25)]
 
@@ -130,7 +143,9 @@ def test_segments_are_settled_tight_and_repeatable(spark, data_dir):
     distances = ((points[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     own = distances[np.arange(len(points)), accounts.segment]
     assert (own <= distances.min(axis=1)).mean() >= 0.98
-    assert own.sum() <= sum(((band - band.mean(axis=0)) ** 2).sum() for band in np.array_split(points, 4))
+    assert own.sum() <= sum(
+        ((band - band.mean(axis=0)) ** 2).sum() for band in np.array_split(points, 4)
+    )
     assert_same_rows(predictions.account_segments(spark, data_dir), result)
 
 
@@ -143,15 +158,27 @@ def test_accounts_of_equal_audience_get_as_many_segments_as_they_have_points(spa
 
 def test_planted_cheats_score_highest_and_for_the_right_reason(spark):
     honest = [post(0, 200 + 10 * n, 20 + n % 7, 10_000, f"honest{n}") for n in range(20)]
-    cheats = [post(0, 3, 0, 10_000, "idle"), post(0, 300, 0, 10_000, "mute"), post(0, 9000, 800, 10_000, "loud")]
-    readings = {"jumper": (0.5, 15_000), "grower": (30, 15_000), "honest0": (1, 10_050), "glitch": (1, 0)}
+    cheats = [
+        post(0, 3, 0, 10_000, "idle"),
+        post(0, 300, 0, 10_000, "mute"),
+        post(0, 9000, 800, 10_000, "loud"),
+    ]
+    readings = {
+        "jumper": (0.5, 15_000), "grower": (30, 15_000), "honest0": (1, 10_050), "glitch": (1, 0)
+    }
     visits = []
     for team, (days, followers) in readings.items():
         visits.append((len(visits), team, team, 10_000, at(0)))
         visits.append((len(visits), team, team, followers, at(days * DAY)))
 
-    odd = [post(0, team=None), post(0, likes=2**31 - 1, team="honest1"), post(0, followers=0, team="honest2")]
-    scores = suspicious_engagement(frame(spark, honest + cheats + odd, POST), frame(spark, visits, PROFILE))
+    odd = [
+        post(0, team=None),
+        post(0, likes=2**31 - 1, team="honest1"),
+        post(0, followers=0, team="honest2"),
+    ]
+    scores = suspicious_engagement(
+        frame(spark, honest + cheats + odd, POST), frame(spark, visits, PROFILE)
+    )
     assert dict(rows_of(scores.where("suspicion_score >= 0.5").select("team", "reasons"))) == {
         "jumper": "follower_jump",
         "idle": "idle_audience",

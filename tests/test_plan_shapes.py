@@ -7,6 +7,7 @@ import pytest
 
 from feedpulse import workflows
 from feedpulse.catalog import JOBS
+from feedpulse.operators.lookup import look_up
 from feedpulse.operators.messages import encode_posts
 from feedpulse.sources.tables import DataFolder
 
@@ -74,15 +75,19 @@ def test_one_accounts_filter_and_columns_reach_both_scans(spark, tiny_dir, tmp_p
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, tiny_dir):
-    assert re.search(r"WindowGroupLimit .*, 5, Partial", final_plan(JOBS["worst_windows"](spark, tiny_dir)))
+    assert re.search(
+        r"WindowGroupLimit .*, 5, Partial", final_plan(JOBS["worst_windows"](spark, tiny_dir))
+    )
 
 
-def test_the_busiest_account_is_split_in_a_registry_join(spark, sample_dir):
+def test_the_busiest_account_is_split_in_joins(spark, sample_dir):
     scaled_down = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     data = DataFolder(spark, sample_dir)
+    posts = data.read("posts").repartition(8)
     with settings(spark, scaled_down):
-        assert "skew=true" in final_plan(encode_posts(data.read("posts").repartition(8), data.read("accounts")))
+        assert "skew=true" in final_plan(encode_posts(posts, data.read("accounts")))
+        assert "skew=true" in final_plan(look_up(posts, posts.groupBy("team").count(), "team"))

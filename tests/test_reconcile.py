@@ -7,7 +7,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedpulse.operators import reconcile
-from feedpulse.operators.engagement import MEASURES, WINDOW_KEY, batch_engagement, windowed_engagement
+from feedpulse.operators.engagement import (
+    MEASURES,
+    WINDOW_KEY,
+    batch_engagement,
+    windowed_engagement,
+)
 from feedpulse.plans.inputs import archived
 from feedpulse.schemas import ACCOUNT
 from tests.support import assert_same_rows, at, frame, post, rows_of, timed
@@ -88,7 +93,10 @@ def test_report(spark, comparison):
     accounts = frame(spark, [("A", "Ariel", "a"), ("D", "Dione", "d"), ("E", "Eris", "e")], ACCOUNT)
     assert_same_rows(
         reconcile.metrics_report(reconcile.error_metrics(comparison), accounts),
-        [("A", "Ariel", "1.75", "2.47", "1.17%", "5.50%"), ("D", "Dione", None, None, None, "0.00%")],
+        [
+            ("A", "Ariel", "1.75", "2.47", "1.17%", "5.50%"),
+            ("D", "Dione", None, None, None, "0.00%"),
+        ],
     )
 
 
@@ -103,7 +111,9 @@ def test_a_lossless_stream_has_no_error_under_one_formula(spark, awkward_dir, se
 def test_equal_ratios_differ_by_exactly_nothing(spark):
     streamed = [post(1, 1, 0, followers) for followers in (3, 3, 4)]
     recorded = [post(1, 7, 0, followers) for followers in (23, 23, 24)]
-    comparison = reconcile.compare(windowed_engagement(timed(spark, streamed)), timed(spark, recorded))
+    comparison = reconcile.compare(
+        windowed_engagement(timed(spark, streamed)), timed(spark, recorded)
+    )
     assert rows_of(comparison.select("absolute_error")) == [(0.0,)]
 
 

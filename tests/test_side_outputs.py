@@ -10,10 +10,16 @@ def test_every_message_is_accepted_or_quarantined_with_its_bytes(spark, tmp_path
     store = str(tmp_path / "store")
     audits.message_quarantine(spark, awkward_dir, store)
     # The undecodable bytes are made up for the test.
-    messages = [message(0, 0, post(1)), message(1, 0, b"\xff\x00"), message(2, 0, post(1, likes=-1))]
-    audits.message_quarantine(spark, write_tables(tmp_path, accounts=ACCOUNTS, post_messages=messages), store)
+    messages = [
+        message(0, 0, post(1)), message(1, 0, b"\xff\x00"), message(2, 0, post(1, likes=-1))
+    ]
+    audits.message_quarantine(
+        spark, write_tables(tmp_path, accounts=ACCOUNTS, post_messages=messages), store
+    )
     assert_same_rows(
-        StoredTable(spark, store).read().select("log_offset", "accepted", "event_time", "reason", "value"),
+        StoredTable(spark, store).read().select(
+            "log_offset", "accepted", "event_time", "reason", "value"
+        ),
         [
             (0, True, at(1), None, None),
             (1, False, None, "not_json", b"\xff\x00"),
@@ -24,7 +30,9 @@ def test_every_message_is_accepted_or_quarantined_with_its_bytes(spark, tmp_path
 
 def test_merged_feeds_keep_unreadable_rows_apart_with_their_source(spark, tmp_path):
     store = str(tmp_path / "store")
-    data = write_tables(tmp_path, posts=[post("soon"), post("soon"), post(1)], original_posts=[post(None)])
+    data = write_tables(
+        tmp_path, posts=[post("soon"), post("soon"), post(1)], original_posts=[post(None)]
+    )
     assert ingest.merge_feeds(spark, data, store).count() == 1
     set_aside = StoredTable(spark, store).read().where("NOT readable")
     assert_same_rows(

@@ -82,7 +82,9 @@ def test_restarts_and_crashes_do_not_change_the_result(feed, name, versions):
         # Die just before the batch's last table is published, then just after it.
         with crash_on_publish(versions - 1), pytest.raises(StreamingQueryException, match="Crash"):
             feed.run(job, *second)
-        with crash_on_publish(published=True), pytest.raises(StreamingQueryException, match="Crash"):
+        with crash_on_publish(published=True), pytest.raises(
+            StreamingQueryException, match="Crash"
+        ):
             feed.run(job)
     else:
         feed.run(job, *second)
@@ -90,7 +92,9 @@ def test_restarts_and_crashes_do_not_change_the_result(feed, name, versions):
 
 
 def test_a_late_post_revises_its_window_and_nothing_else(feed):
-    before = feed.run(live.stream_engagement, [message(0, 1, post(1)), message(1, 9000, post(9000))])
+    before = feed.run(
+        live.stream_engagement, [message(0, 1, post(1)), message(1, 9000, post(9000))]
+    )
     after = feed.run(live.stream_engagement, [message(2, 9001, post(2)), message(3, 9002, b"junk")])
     assert_same_rows(before.select("window_start", "interactions"), [(at(0), 10), (at(9000), 10)])
     assert_same_rows(after.select("window_start", "interactions"), [(at(0), 20), (at(9000), 10)])
@@ -100,8 +104,12 @@ def test_a_late_post_revises_its_window_and_nothing_else(feed):
 def test_a_late_post_joins_two_sessions(feed):
     apart = feed.run(live.stream_sessions, [message(0, 0, post(-60)), message(1, 0, post(60))])
     assert apart.count() == 2
-    joined = feed.run(live.stream_sessions, [message(2, 0, post(0)), message(3, 0, post(120.000001))])
-    assert_same_rows(joined, [("A", at(-60), at(60), 3, 3.0), ("A", at(120.000001), at(120.000001), 1, 1.0)])
+    joined = feed.run(
+        live.stream_sessions, [message(2, 0, post(0)), message(3, 0, post(120.000001))]
+    )
+    assert_same_rows(
+        joined, [("A", at(-60), at(60), 3, 3.0), ("A", at(120.000001), at(120.000001), 1, 1.0)]
+    )
 
 
 def test_closed_windows_leave_the_state_and_are_never_rewritten(feed):
@@ -120,8 +128,12 @@ def test_closed_windows_leave_the_state_and_are_never_rewritten(feed):
 
 
 def test_an_hour_that_loses_its_last_valid_window_disappears(feed):
-    assert_same_rows(feed.run(live.stream_error_monitor, [message(0, 1, post(1))]), [(at(0), 1, 1.0, 1.0, 1.0)])
-    assert_same_rows(feed.run(live.stream_error_monitor, posts=[post(1)]), [(at(0), 1, 0.0, 0.0, 0.0)])
+    assert_same_rows(
+        feed.run(live.stream_error_monitor, [message(0, 1, post(1))]), [(at(0), 1, 1.0, 1.0, 1.0)]
+    )
+    assert_same_rows(
+        feed.run(live.stream_error_monitor, posts=[post(1)]), [(at(0), 1, 0.0, 0.0, 0.0)]
+    )
     assert_same_rows(feed.run(live.stream_error_monitor, [message(1, 2, post(2, likes=-10))]), [])
 
 
@@ -140,7 +152,11 @@ def test_the_watermark_drops_only_posts_ten_minutes_behind_and_bounds_the_state(
     batches = [
         [message(step, 15 * step, post(15 * step)) for step in range(67)] + [from_the_future],
         [message(101, 1001, post(391))],
-        [message(102, 1002, post(1)), message(103, 1002, post(392)), message(104, 5000, post(5060))],
+        [
+            message(102, 1002, post(1)),
+            message(103, 1002, post(392)),
+            message(104, 5000, post(5060)),
+        ],
     ]
     for batch in batches:
         add_file(feed.data, "post_messages", batch)
@@ -161,7 +177,12 @@ def test_heavy_accounts_stand_out_among_more_accounts_than_the_sketch_holds(feed
     teams = random.Random(7).sample(list(counts.elements()), counts.total())
     counts["early"] = 50
     for part in [["early"] * 50, *thirds(teams)]:
-        heavy = feed.run(live.approx_heavy_accounts, [message(0, 0, post(0, team=team)) for team in part])
+        heavy = feed.run(
+            live.approx_heavy_accounts, [message(0, 0, post(0, team=team)) for team in part]
+        )
     found = {team: (estimate, total) for _, team, estimate, total in rows_of(heavy)}
     assert set(found) == {"huge", "heavy"}
-    assert all(total == 30_000 and abs(estimate - counts[team]) <= 60 for team, (estimate, total) in found.items())
+    assert all(
+        total == 30_000 and abs(estimate - counts[team]) <= 60
+        for team, (estimate, total) in found.items()
+    )

@@ -52,12 +52,15 @@ def test_read_time_accepts_exactly_the_iso_layouts(spark):
 
 
 @pytest.mark.parametrize(
-    "text", [None, "2024-03-01T06:00:00", "2024-3-1 6:00:00", "2024-02-30 06:00:00", "2024-03-01 06:00:60"]
+    "text",
+    [None, "2024-03-01T06:00:00", "2024-3-1 6:00:00", "2024-02-30 06:00:00", "2024-03-01 06:00:60"],
 )
 def test_bounds_are_strict(spark, text):
     with pytest.raises(ValueError):
         times.parse_bound(text)
-    assert rows_of(frame(spark, [(text,)], "text string").select(times.read_bound(F.col("text")))) == [(None,)]
+    assert rows_of(
+        frame(spark, [(text,)], "text string").select(times.read_bound(F.col("text")))
+    ) == [(None,)]
 
 
 def test_periods_round_down_before_the_epoch_too(spark):
@@ -67,7 +70,9 @@ def test_periods_round_down_before_the_epoch_too(spark):
         times.floor_time("time", times.WEEK, times.FIRST_MONDAY),
         times.utc_day("time"),
     )
-    assert rows_of(periods) == [(datetime(1969, 12, 31, 23, 59, 45), datetime(1969, 12, 29), date(1969, 12, 31))]
+    assert rows_of(periods) == [
+        (datetime(1969, 12, 31, 23, 59, 45), datetime(1969, 12, 29), date(1969, 12, 31))
+    ]
 
 
 def test_a_period_must_have_a_length(spark):

@@ -14,7 +14,9 @@ def test_a_topic_of_any_name_can_be_read_alone(spark, tmp_path):
 
 
 def test_a_kafka_address_names_servers_topics_and_options(spark):
-    topics = open_topics(spark, "kafka://one.invalid:9092,two.invalid:9092/a,b?maxOffsetsPerTrigger=5")
+    topics = open_topics(
+        spark, "kafka://one.invalid:9092,two.invalid:9092/a,b?maxOffsetsPerTrigger=5"
+    )
     assert topics.source_options(topics.names).items() >= {
         ("kafka.bootstrap.servers", "one.invalid:9092,two.invalid:9092"),
         ("subscribe", "a,b"),
@@ -25,7 +27,7 @@ def test_a_kafka_address_names_servers_topics_and_options(spark):
 
 
 def test_kafka_records_become_a_message_log(spark):
-    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    log = as_message_log(frame(spark, [(None, b"{}", "a", 2, 7, at(1))], columns))
+    columns = "value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    log = as_message_log(frame(spark, [(None, b"{}", "a", 2, 7, at(1))], f"key binary, {columns}"))
     assert log.schema == MESSAGE
     assert rows_of(log) == [("a", 2, 7, at(1), b"{}")]

@@ -25,6 +25,7 @@ from tests.support import (
     crash_on_publish,
     cross_check,
     frame,
+    message,
     post,
     rows_of,
     run_sql,
@@ -57,13 +58,17 @@ def test_a_replay_resumes_under_its_name_and_starts_over_under_another(spark, tm
     assert first_files < set(resumed.inputFiles())
 
     other = write_tables(tmp_path / "other", accounts=ACCOUNTS, original_posts=[post(4)])
-    assert_same_rows(ingest.replay_posts(spark, other, store), run_sql(other, cross_check("replay_posts")))
+    assert_same_rows(
+        ingest.replay_posts(spark, other, store), run_sql(other, cross_check("replay_posts"))
+    )
 
 
 def test_a_new_run_starts_with_an_empty_snapshot(spark, tmp_path, awkward_dir, store):
     live.replay_to_snapshot(spark, awkward_dir, store)
     data = write_tables(tmp_path / "data", accounts=ACCOUNTS, original_posts=[post(4)])
-    assert_same_rows(live.replay_to_snapshot(spark, data, store), [("A", at(0), at(15), 10, 1000.0, 1.0)])
+    assert_same_rows(
+        live.replay_to_snapshot(spark, data, store), [("A", at(0), at(15), 10, 1000.0, 1.0)]
+    )
 
 
 def test_the_consumer_may_start_before_the_senders(spark, tmp_path, store):
@@ -73,7 +78,9 @@ def test_the_consumer_may_start_before_the_senders(spark, tmp_path, store):
     topics, archive = FolderTopics(spark, f"{store}/topics"), Archive(spark, f"{store}/archive")
     topics.begin(Run("early"))
 
-    consumer = start_engagement(topics.subscribe(), f"{store}/snapshot", Run("early", every="1 second"))
+    consumer = start_engagement(
+        topics.subscribe(), f"{store}/snapshot", Run("early", every="1 second")
+    )
     with stopping(consumer):
         posts = data.stream("original_posts", files_per_batch=1)
         finish(*start_replay(posts, frame(spark, ACCOUNTS, ACCOUNT), topics, archive, Run("early")))
@@ -100,7 +107,9 @@ def test_the_whole_chain_survives_a_crash_at_every_stage(spark, awkward_dir, sto
 
 def test_one_account_is_reconciled_from_stored_tables(spark, store):
     archive, snapshot = f"{store}/archive", f"{store}/snapshot"
-    Archive(spark, archive).create(frame(spark, [post(130), post(60), post(1), post(1, team="B")], POST))
+    Archive(spark, archive).create(
+        frame(spark, [post(130), post(60), post(1), post(1, team="B")], POST)
+    )
     workflows.backfill(spark, archive, snapshot, window_seconds=60)
 
     comparison = workflows.compare(spark, snapshot, archive, team="A")
@@ -111,7 +120,9 @@ def test_one_account_is_reconciled_from_stored_tables(spark, store):
         (2, "2024-03-01 00:01:00"),
         (3, "2024-03-01 00:02:00"),
     ]
-    assert_same_rows(workflows.metrics(spark, snapshot, archive, team="B"), [("B", 1, 0.0, 0.0, 0.0, 0.0, 1.0)])
+    assert_same_rows(
+        workflows.metrics(spark, snapshot, archive, team="B"), [("B", 1, 0.0, 0.0, 0.0, 0.0, 1.0)]
+    )
     assert_same_rows(workflows.metrics(spark, snapshot, archive, team="nobody"), [])
 
 
@@ -125,7 +136,10 @@ def test_reloading_accounts_is_repeatable_and_leaves_other_files_alone(spark, st
     assert archive.read().count() == 4
     for load_number in (2, 2, 3):
         archive.reload_accounts(reload, load_number)
-    assert_same_rows(archive.read().drop("load_number"), [post(5), post(5), post(3, team="B"), post(4, team=None)])
+    assert_same_rows(
+        archive.read().drop("load_number"),
+        [post(5), post(5), post(3, team="B"), post(4, team=None)],
+    )
     assert files < set(archive.read().inputFiles())
 
 
@@ -134,7 +148,9 @@ def test_loads_merge_into_the_snapshot_once_each(spark, store):
     snapshot.backfill(timed(spark, [post(1, team=None), post(20)]))
     for _ in range(2):
         snapshot.merge(timed(spark, [post(40), post(60)]), load_number=2)
-    snapshot.merge(timed(spark, [post(2, followers=3000, team=None), post(41), post(80)]), load_number=3)
+    snapshot.merge(
+        timed(spark, [post(2, followers=3000, team=None), post(41), post(80)]), load_number=3
+    )
     assert_same_rows(
         snapshot.outcomes(3).select("window_start", "engagement_rate", "outcome"),
         [
@@ -151,7 +167,9 @@ def test_repairing_twice_equals_repairing_once(spark, store):
     snapshot = Snapshot(spark, store)
     snapshot.backfill(timed(spark, [post(-40), post(-1), post(0)]), source="stream")
     for _ in range(2):
-        snapshot.repair(timed(spark, [post(-20), post(-2), post(-1), post(20)]), instant("2024-03-01 00:00:00"))
+        snapshot.repair(
+            timed(spark, [post(-20), post(-2), post(-1), post(20)]), instant("2024-03-01 00:00:00")
+        )
         assert_same_rows(
             snapshot.read().select("window_start", "post_count", "source"),
             [(at(-30), 1, "archive"), (at(-15), 2, "archive"), (at(0), 1, "stream")],
@@ -162,5 +180,17 @@ def test_follower_history_does_not_depend_on_the_loads(spark, tmp_path, awkward_
     visits = awkward_tables()["profiles"]
     random.Random(8).shuffle(visits)
     for number, load in enumerate([visits[:70], visits[70:-3], visits[-3:], visits[60:80]]):
-        history = insights.follower_history(spark, write_tables(tmp_path / str(number), profiles=load), store)
+        history = insights.follower_history(
+            spark, write_tables(tmp_path / str(number), profiles=load), store
+        )
     assert_same_rows(history, run_sql(awkward_dir, cross_check("follower_history")))
+
+
+def test_a_live_view_is_followed_by_name_one_file_at_a_time(spark, tmp_path, store):
+    data = DataFolder(spark, write_tables(tmp_path, posts=[post(1), post(2)]))
+    add_file(tmp_path, "post_messages", [message(0, 601, post(1)), message(1, 602.001, post(2))])
+    log, archive = data.location("post_messages"), data.location("posts")
+    with pytest.raises(ValueError, match="reads archive"):
+        workflows.follow(spark, "delivery_match", log, store)
+    workflows.follow(spark, "delivery_match", log, store, archive=archive, files_per_batch=1)
+    assert_same_rows(workflows.show(spark, store), [("A", "p", at(2), 1)])
