@@ -9,6 +9,7 @@ class Folder:
     """A location in a Hadoop file system. Method arguments are names relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
         self.location = location.rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
@@ -17,6 +18,13 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(f"{self.location}/{name}")
 
+    def child(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.location}/{name}")
+
+    def is_mounted(self) -> bool:
+        """Whether this is a local or network disk rather than a distributed store."""
+        return self._files.getUri().getScheme() == "file"
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path(""))
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedpulse.session import using_defaults
-from feedpulse.sources.stored import Load, StoredTable
+from feedpulse.sources.files import Folder
+from feedpulse.sources.stored import PARQUET_DEFAULTS, Load, StoredTable
 
 # Without a watermark, state grows with the stream's history and does not belong on the heap.
 STATE_DEFAULTS = {
@@ -21,6 +22,14 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted disk, the default checkpoint manager starts several processes for every rename.
+MOUNTED_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -34,10 +43,16 @@ class Run:
     name: str = "default"
     every: str | None = None
 
-    def start(self, writer: DataStreamWriter, run_folder: str) -> StreamingQuery:
+    def start(self, writer: DataStreamWriter, run_folder: Folder) -> StreamingQuery:
+        """Start ``writer`` with its checkpoint in ``run_folder``."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        checkpointed = writer.option("checkpointLocation", f"{run_folder}/checkpoint")
-        return checkpointed.trigger(**trigger).start()
+        defaults = STATE_DEFAULTS | PARQUET_DEFAULTS
+        if run_folder.is_mounted():
+            defaults |= MOUNTED_DEFAULTS
+        # A query copies the session's settings when it starts.
+        with using_defaults(run_folder.spark, defaults):
+            checkpoint = f"{run_folder.location}/checkpoint"
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 @contextmanager
@@ -61,7 +76,7 @@ def append_stream(rows: DataFrame, table: StoredTable, run: Run) -> StreamingQue
     """Start appending a stream to ``table`` through Spark's transactional file sink."""
     table.begin(run.name, rows.schema, file_sink=True)
     folder = table.run_folder()
-    writer = rows.writeStream.format("parquet").option("path", f"{folder}/rows")
+    writer = rows.writeStream.format("parquet").option("path", f"{folder.location}/rows")
     return run.start(writer.partitionBy(*table.partition_by), folder)
 
 
@@ -94,7 +109,5 @@ def each_batch(
         else:
             apply(batch, load)
 
-    # A query copies the session's settings when it starts.
-    with using_defaults(rows.sparkSession, STATE_DEFAULTS):
-        writer = rows.writeStream.outputMode("update").foreachBatch(apply_once)
-        return run.start(writer, last_written.run_folder())
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply_once)
+    return run.start(writer, last_written.run_folder())

@@ -111,6 +111,10 @@ class StoredTable:
         """Whether ``load`` has been applied."""
         return self._current().holds(load)
 
+    def generation(self) -> str:
+        """A name that changes whenever the rows are started over or rewritten, but not added to."""
+        return "".join(layer.stamp for layer in self._current().layers[:1])
+
     def notes(self) -> dict:
         """The values that ``replace`` or ``begin`` stored along with the rows."""
         return self._current().notes
@@ -190,9 +194,9 @@ class StoredTable:
             self._folder.make(f"{layer.folder}/_spark_metadata")
         self._publish(old, replace(self._blank(schema), layers=layers, run=owner, notes=notes))
 
-    def run_folder(self) -> str:
+    def run_folder(self) -> Folder:
         """The current run's private folder. A checkpoint kept there always matches the rows."""
-        return f"{self.location}/runs/{self._existing().run['stamp']}"
+        return self._folder.child(f"runs/{self._existing().run['stamp']}")
 
     def _current(self) -> _Version:
         name = self._folder.last_match("_versions/*.json")

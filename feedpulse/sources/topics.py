@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedpulse.schemas import MESSAGE
+from feedpulse.sources.files import Folder
 from feedpulse.sources.sinks import Run, append_stream
 from feedpulse.sources.stored import StoredTable
 from feedpulse.sources.tables import batch_size_options, stream_table
@@ -41,8 +42,8 @@ class FolderTopics:
         """Refill the topics with ``messages``, in place of what they held."""
         self._table.replace(self._sharded(messages))
 
-    def publish_stream(self, messages: DataFrame, run: Run, run_folder: str) -> StreamingQuery:
-        """Start sending a stream. A new run starts with empty topics."""
+    def publish_stream(self, messages: DataFrame, run: Run, run_folder: Folder) -> StreamingQuery:
+        """Start sending a stream. A new run starts with empty topics, which hold its progress."""
         return append_stream(self._sharded(messages), self._table, run)
 
     def read(self, topic: str | None = None) -> DataFrame:
@@ -63,6 +64,10 @@ class FolderTopics:
             return table.read_stream(batch_size_options(files_per_batch)).drop("shard")
         return stream_table(table.spark, table.location, MESSAGE, files_per_batch)
 
+    def generation(self) -> str:
+        """Changes when the topics are refilled, which voids the progress of their consumers."""
+        return self._table.generation()
+
     @staticmethod
     def _sharded(messages: DataFrame) -> DataFrame:
         return messages.select("topic", "value", _shard(F.col("topic")).alias("shard"))
@@ -84,10 +89,10 @@ class KafkaTopics:
         writer = messages.select("topic", "value").write.format("kafka")
         writer.options(**self.sink_options()).save()
 
-    def publish_stream(self, messages: DataFrame, run: Run, run_folder: str) -> StreamingQuery:
+    def publish_stream(self, messages: DataFrame, run: Run, run_folder: Folder) -> StreamingQuery:
         """Start sending a stream, keeping its progress under ``run_folder``."""
         writer = messages.select("topic", "value").writeStream.format("kafka")
-        return run.start(writer.options(**self.sink_options()), f"{run_folder}/kafka")
+        return run.start(writer.options(**self.sink_options()), run_folder.child("kafka"))
 
     def read(self, topic: str | None = None) -> DataFrame:
         options = self.source_options([topic] if topic else self.names)
@@ -99,6 +104,10 @@ class KafkaTopics:
         options = self.source_options(self.names)
         return as_message_log(self.spark.readStream.format("kafka").options(**options).load())
 
+    def generation(self) -> str:
+        """Never changes: the connector itself reports offsets that have vanished."""
+        return ""
+
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **dict(self.options)}
 

@@ -85,10 +85,11 @@ def consume(
 ) -> None:
     """Bring the engagement snapshot up to date with the topics, resuming where ``run`` stopped.
 
-    With ``every``, such as ``"2 seconds"``, keep doing so until interrupted.
+    With ``every``, such as ``"2 seconds"``, keep doing so until interrupted. If the topics have
+    been refilled since the last time, the snapshot starts over with them.
     """
-    messages = open_topics(spark, topics).subscribe(files_per_batch)
-    finish(start_engagement(messages, snapshot, Run(run, every), window_seconds))
+    messages, consumer = _subscribe(spark, topics, run, every, files_per_batch)
+    finish(start_engagement(messages, snapshot, consumer, window_seconds))
 
 
 def follow(
@@ -115,8 +116,8 @@ def follow(
     needed = {"accounts", "archive"} & set(inspect.signature(start).parameters)
     if needed != set(inputs):
         raise ValueError(f"besides the topics, {view} reads {' and '.join(needed) or 'nothing'}")
-    messages = open_topics(spark, topics).subscribe(files_per_batch)
-    finish(start(messages, output=output, run=Run(run, every), **inputs))
+    messages, consumer = _subscribe(spark, topics, run, every, files_per_batch)
+    finish(start(messages, output=output, run=consumer, **inputs))
 
 
 def backfill(
@@ -234,5 +235,12 @@ def _start_senders(
     return start_replay(posts, registry, open_topics(spark, topics), Archive(spark, archive), run)
 
 
+def _subscribe(
+    spark: SparkSession, topics: str, run: str, every: str | None, files_per_batch: int | None
+) -> tuple[DataFrame, Run]:
+    source = open_topics(spark, topics)
+    return source.subscribe(files_per_batch), Run(run + source.generation(), every)
+
+
 def _new_run_name() -> str:
     return uuid.uuid4().hex

@@ -110,15 +110,15 @@ def test_rows_of_another_schema_are_refused(table, rows):
 def test_a_run_keeps_its_table_and_any_other_starts_empty(table, rows):
     schema = rows().schema
     table.begin("first", schema, {"seconds": 15})
-    folder = table.run_folder()
+    folder = table.run_folder().location
     table.upsert(rows(("a", 1)), Load("first", 0))
 
     table.begin("first", schema, {"seconds": 15})
-    assert table.run_folder() == folder and table.holds(Load("first", 0))
+    assert table.run_folder().location == folder and table.holds(Load("first", 0))
     with pytest.raises(ValueError):
         table.begin("first", schema, {"seconds": 60})
 
     table.begin("second", schema)
     assert_same_rows(table.read(), [])
     table.begin("first", schema)
-    assert table.run_folder() != folder and not table.holds(Load("first", 0))
+    assert table.run_folder().location != folder and not table.holds(Load("first", 0))

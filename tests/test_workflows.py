@@ -194,3 +194,12 @@ def test_a_live_view_is_followed_by_name_one_file_at_a_time(spark, tmp_path, sto
         workflows.follow(spark, "delivery_match", log, store)
     workflows.follow(spark, "delivery_match", log, store, archive=archive, files_per_batch=1)
     assert_same_rows(workflows.show(spark, store), [("A", "p", at(2), 1)])
+
+
+def test_a_consumer_starts_over_when_its_topics_are_refilled(spark, tmp_path, store):
+    data = DataFolder(spark, write_tables(tmp_path, accounts=ACCOUNTS, posts=[post(1)]))
+    topics, snapshot = f"{store}/topics", f"{store}/snapshot"
+    for _ in range(2):
+        workflows.publish(spark, data.location("posts"), data.location("accounts"), topics)
+        workflows.consume(spark, topics, snapshot)
+    assert_same_rows(workflows.show(spark, snapshot).select("post_count"), [(1,)])
