@@ -76,6 +76,11 @@ class Totals:
         """Aggregates that add up rows which already hold these totals."""
         return [F.sum(name).alias(name) for name in self.names]
 
+    def added_where(self, source: "Totals", where: Column) -> list[Column]:
+        """Aggregates that make these totals the sums of ``source`` over some of the rows."""
+        pairs = zip(self.names, source.names)
+        return [F.sum(F.when(where, F.col(part))).alias(name) for name, part in pairs]
+
     def added_over(self, source: "Totals", frame: WindowSpec) -> dict[str, Column]:
         """These totals as the sums of ``source`` over a window frame."""
         return {name: F.sum(part).over(frame) for name, part in zip(self.names, source.names)}

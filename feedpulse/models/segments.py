@@ -36,7 +36,8 @@ def account_segments(posts: DataFrame, segments: int = 4) -> DataFrame:
     centres, _ = _regroup(accounts, segment, segment)
     while centres:
         seeds = _replenish(accounts, centres, segments)
-        nearest = F.array_position(_distances(seeds), F.array_min(_distances(seeds))) - 1
+        distances = _distances(seeds)
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
         new_centres, moved = _regroup(accounts, segment, nearest)
         if moved <= SETTLED_SHARE and seeds == centres:
             break
@@ -84,6 +85,8 @@ def _replenish(accounts: DataFrame, centres: list[Point], wanted: int) -> list[P
 
 def _distances(centres: list[Point]) -> Column:
     """An account's squared distance to each centre."""
-    point = F.col("point")
-    offsets = ([point[axis] - value for axis, value in enumerate(centre)] for centre in centres)
-    return F.array(*(sum(offset * offset for offset in axes) for axes in offsets))
+    squares = (
+        " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
+        for centre in centres
+    )
+    return F.array(*map(F.expr, squares))

@@ -1,7 +1,7 @@
 """Why stream and archive disagree. Both sides are given as posts with an ``event_time``."""
 
 from collections.abc import Sequence
-from math import gcd
+from math import gcd, lcm
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from feedpulse.operators.engagement import (
     WINDOW_KEY,
     covering_windows,
     window_start,
-    window_totals,
+    windowed_engagement,
     with_team,
 )
 from feedpulse.operators.reconcile import is_valid, with_errors
@@ -76,7 +76,8 @@ def error_attribution(streamed: DataFrame, archived: DataFrame) -> DataFrame:
         return F.avg(F.abs(F.col(first) - F.col(second)))
 
     return (
-        _valid_rates(window_totals(with_team(streamed)), WINDOW_KEY)
+        windowed_engagement(with_team(streamed))
+        .where(is_valid())
         .join(recomputed, WINDOW_KEY, "left")
         .fillna(0.0)
         .groupBy("team")
@@ -95,35 +96,37 @@ def window_length_sweep(
 ) -> DataFrame:
     """Each account's error metrics for several window lengths, from one pass over each side.
 
-    Posts are totalled in cells that divide all the lengths, and only the cells are repeated per
-    length. The archive keeps each cell's first second apart, as that may count in two windows.
+    Posts are totalled in cells that divide all the lengths. The cells are then brought together in
+    periods that all the lengths divide, within which windows of any length need no further shuffle.
     """
     if not lengths or min(lengths) < 1:
         raise ValueError(f"window lengths must be positive, not {lengths}")
-    cell_seconds = gcd(*lengths)
-    key = ["window_seconds", *WINDOW_KEY]
-    length = F.col("window_seconds")
-
-    def per_length(cells: DataFrame, start: Column) -> DataFrame:
-        repeated = cells.withColumn("window_seconds", F.explode(F.lit(sorted(set(lengths)))))
-        return repeated.withColumn("window_start", start).groupBy(*key).agg(*TOTALS.added())
-
-    stream_cells = window_totals(with_team(streamed), cell_seconds)
-    stream = _valid_rates(per_length(stream_cells, floor_time("window_start", length)), key)
-
-    second = F.unix_seconds("event_time")
-    cell = F.timestamp_seconds(F.least(second, second - F.pmod(second, cell_seconds) + 1))
+    cell_seconds, length, part = gcd(*lengths), F.col("window_seconds"), F.col("part")
+    own_cell = floor_time("event_time", cell_seconds)
+    stream_cells = (
+        with_team(streamed)
+        .groupBy("team", own_cell.alias("cell"), F.lit("stream").alias("part"))
+        .agg(*TOTALS.of_posts())
+    )
+    # The second after a cell is kept apart, as it only counts where the cell ends a window.
     archive_cells = (
         with_team(archived)
-        .groupBy("team", cell.alias("cell"))
+        .withColumn("cell", F.explode(covering_windows(cell_seconds)))
+        .withColumn("part", F.when(F.col("cell") == own_cell, "archive").otherwise("second_after"))
+        .groupBy("team", "cell", "part")
         .agg(*TOTALS.of_posts(nulls="per_column"))
     )
-    batch = per_length(archive_cells, F.explode(covering_windows("cell", length)))
-    batch = batch.select(*key, TOTALS.batch_rate().alias("batch_engagement_rate"))
-
-    both = stream.join(batch, key, "left").fillna(0.0, "batch_engagement_rate")
-    return with_errors(both).groupBy("window_seconds", "team").agg(*error_scores())
-
-
-def _valid_rates(totals: DataFrame, key: Sequence[str]) -> DataFrame:
-    return totals.select(*key, TOTALS.stream_rate().alias("engagement_rate")).where(is_valid())
+    ends_window = F.pmod(F.unix_seconds("cell") + cell_seconds, length) == 0
+    is_covered = (part == "archive") | ((part == "second_after") & ends_window)
+    stream, batch = Totals("stream_"), Totals("batch_")
+    windows = (
+        stream_cells.unionByName(archive_cells)
+        .withColumn("period", floor_time("cell", lcm(*lengths)))
+        .repartition("team", "period")
+        .withColumn("window_seconds", F.explode(F.lit(sorted(set(lengths)))))
+        .groupBy("team", "period", length, floor_time("cell", length))
+        .agg(*stream.added_where(TOTALS, part == "stream"), *batch.added_where(TOTALS, is_covered))
+        .withColumn("engagement_rate", stream.stream_rate())
+        .withColumn("batch_engagement_rate", batch.batch_rate())
+    )
+    return with_errors(windows.where(is_valid())).groupBy(length, "team").agg(*error_scores())

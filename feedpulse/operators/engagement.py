@@ -39,14 +39,14 @@ def window_start(seconds: int = WINDOW_SECONDS) -> Column:
     return floor_time("event_time", seconds).alias("window_start")
 
 
-def covering_windows(time: str = "event_time", seconds: Column | int = WINDOW_SECONDS) -> Column:
-    """Starts of the batch windows that cover ``time``: its own and, in its first second, the last.
+def covering_windows(seconds: int = WINDOW_SECONDS) -> Column:
+    """Starts of the batch windows that cover a post: its own and, in its first second, the last.
 
     Listing them per post turns a range join of windows and posts into a plain aggregation.
     """
-    own = floor_time(time, seconds)
-    both = F.array(own, add_seconds(own, -seconds))
-    return F.when(F.pmod(F.unix_seconds(time), seconds) == 0, both).otherwise(F.array(own))
+    own = floor_time("event_time", seconds)
+    in_first_second = F.pmod(F.unix_seconds("event_time"), seconds) == 0
+    return F.when(in_first_second, F.array(own, add_seconds(own, -seconds))).otherwise(F.array(own))
 
 
 def window_totals(posts: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -82,7 +82,7 @@ def batch_engagement(
     if bounds not in ("inclusive", "half_open"):
         raise ValueError(f"bounds must be 'inclusive' or 'half_open', not {bounds!r}")
     inclusive = bounds == "inclusive"
-    start = F.explode(covering_windows(seconds=seconds)) if inclusive else window_start(seconds)
+    start = F.explode(covering_windows(seconds)) if inclusive else window_start(seconds)
     covered = with_team(posts).withColumn("window_start", start)
     return (
         covered.groupBy(*WINDOW_KEY)

@@ -21,3 +21,6 @@ VIEWS = {
 }
 
 View = Literal[tuple(VIEWS)]
+
+# The views that expect their batches in order of arrival.
+OrderedView = Literal["closed_windows", "bounded_upsert", "follower_alerts"]

@@ -17,15 +17,16 @@ from feedpulse.operators.collect import VISIT_LIMIT, collect_posts
 from feedpulse.operators.engagement import WINDOW_SECONDS, Bounds, with_team
 from feedpulse.operators.messages import encode_posts, timed_posts
 from feedpulse.operators.series import account_series
-from feedpulse.schemas import ACCOUNT, FEED_ENTRY, POST, PROFILE
+from feedpulse.schemas import ACCOUNT, FEED_ENTRY, MESSAGE, POST, PROFILE
 from feedpulse.sources.archive import Archive
+from feedpulse.sources.backlog import in_arrival_order
 from feedpulse.sources.sinks import Run, finish, stopping
 from feedpulse.sources.snapshot import Snapshot
 from feedpulse.sources.stored import Load, StoredTable
 from feedpulse.sources.tables import read_table, stream_table
 from feedpulse.sources.topics import open_topics
 from feedpulse.streaming.replay import start_replay
-from feedpulse.streaming.views import VIEWS, View
+from feedpulse.streaming.views import VIEWS, OrderedView, View
 from feedpulse.streaming.windows import start_engagement
 
 # While senders are at work, the consumer that accompanies them catches up this often.
@@ -120,6 +121,24 @@ def follow(
     finish(start(messages, output=output, run=consumer, **inputs))
 
 
+def catch_up(
+    spark: SparkSession,
+    view: OrderedView,
+    log: str,
+    output: str,
+    hours_per_batch: int = 24,
+    run: str = Run.name,
+) -> None:
+    """Take a finished message log through a live view that depends on the order of arrival.
+
+    The log's rows may lie in any order. They reach the view oldest first, ``hours_per_batch`` at a
+    time, so its state stays as small as it would have been live.
+    """
+    messages, job = read_table(spark, log, MESSAGE), Run(f"{run}-backlog")
+    for stream in in_arrival_order(messages, f"{output}/backlog", job.name, hours_per_batch):
+        finish(VIEWS[view](stream, output=output, run=job))
+
+
 def backfill(
     spark: SparkSession, archive: str, snapshot: str, window_seconds: int = WINDOW_SECONDS
 ) -> None:

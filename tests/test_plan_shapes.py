@@ -49,7 +49,7 @@ def nothing_is_small(spark):
         ("error_attribution", 3, 2),
         ("worst_windows", 3, 2),
         ("top_posts", 3, 1),
-        ("window_length_sweep", 5, 2),
+        ("window_length_sweep", 4, 2),
         ("sampled_reconciliation", 6, 2),
     ],
 )

@@ -203,3 +203,12 @@ def test_a_consumer_starts_over_when_its_topics_are_refilled(spark, tmp_path, st
         workflows.publish(spark, data.location("posts"), data.location("accounts"), topics)
         workflows.consume(spark, topics, snapshot)
     assert_same_rows(workflows.show(spark, snapshot).select("post_count"), [(1,)])
+
+
+def test_an_unordered_log_is_caught_up_with_in_order_of_arrival(spark, awkward_dir, store):
+    log = DataFolder(spark, awkward_dir).location("post_messages")
+    with crash_on_publish(survive=8), pytest.raises(StreamingQueryException, match="Crash"):
+        workflows.catch_up(spark, "follower_alerts", log, store, hours_per_batch=96)
+    workflows.catch_up(spark, "follower_alerts", log, store, hours_per_batch=96)
+    expected = run_sql(awkward_dir, cross_check("stream_follower_alerts"))
+    assert_same_rows(workflows.show(spark, store), expected)
