@@ -69,6 +69,7 @@ class Snapshot:
         """Make the windows that start before ``cutoff`` those of the archive, in a single change.
 
         Windows that only the stream had are deleted; those from ``cutoff`` on are not rewritten.
+        If a consumer later revises a repaired window, its figures stand until the next repair.
         """
         seconds = self.window_seconds()
         finished = F.col("window_start") < cutoff

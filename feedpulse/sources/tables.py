@@ -46,7 +46,7 @@ def stream_table(
     spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like ``read_table``, as a stream that takes the oldest files first."""
-    options = batch_size_options(files_per_batch)
+    options = file_source_options(files_per_batch)
     stored = StoredTable(spark, location)
     if stored.exists():
         return stored.read_stream(options).select(*schema.names)
@@ -63,9 +63,13 @@ def _open(reader: Reader, location: str, schema: StructType) -> Reader:
     return reader.format(file_format).options(**options).schema(schema)
 
 
-def batch_size_options(files_per_batch: int | None) -> dict[str, str]:
-    """File source options for micro-batches of at most ``files_per_batch`` files."""
-    return {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+def file_source_options(files_per_batch: int | None) -> dict[str, str]:
+    """Options for a file stream whose micro-batches take at most ``files_per_batch`` files."""
+    # By default Spark passes over a new file whose modification time is a week behind the others'.
+    options = {"maxFileAge": "36500d"}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = str(files_per_batch)
+    return options
 
 
 @dataclass(frozen=True)

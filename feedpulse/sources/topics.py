@@ -16,7 +16,7 @@ from feedpulse.schemas import MESSAGE
 from feedpulse.sources.files import Folder
 from feedpulse.sources.sinks import Run, append_stream
 from feedpulse.sources.stored import StoredTable
-from feedpulse.sources.tables import batch_size_options, stream_table
+from feedpulse.sources.tables import file_source_options, stream_table
 
 # There is a topic per account, far too many for a folder each. Topics share this many folders, and
 # reading one topic opens just one of them.
@@ -61,7 +61,7 @@ class FolderTopics:
         """
         table = self._table
         if table.exists():
-            return table.read_stream(batch_size_options(files_per_batch)).drop("shard")
+            return table.read_stream(file_source_options(files_per_batch)).drop("shard")
         return stream_table(table.spark, table.location, MESSAGE, files_per_batch)
 
     def generation(self) -> str:

@@ -2,6 +2,9 @@
 
 An input location is a file or folder, or a table that another job stored. A topic location is a
 folder or a ``kafka://`` address.
+
+A stream remembers which files it has read, and would count the rows of a rewritten input twice. So
+the name under which it resumes includes the generation of each stored table that it reads.
 """
 
 import inspect
@@ -71,8 +74,8 @@ def replay(
 
     A replay starts with empty topics and an empty archive, unless ``run`` names one to resume.
     """
-    new_run = Run(run or _new_run_name())
-    finish(*_start_senders(spark, source, accounts, topics, archive, new_run, files_per_batch))
+    run = run or _new_run_name()
+    finish(*_start_senders(spark, source, accounts, topics, archive, run, files_per_batch))
 
 
 def consume(
@@ -114,6 +117,7 @@ def follow(
         inputs["accounts"] = read_table(spark, accounts, ACCOUNT)
     if archive:
         inputs["archive"] = stream_table(spark, archive, POST, files_per_batch)
+        run += StoredTable(spark, archive).generation()
     needed = {"accounts", "archive"} & set(inspect.signature(start).parameters)
     if needed != set(inputs):
         raise ValueError(f"besides the topics, {view} reads {' and '.join(needed) or 'nothing'}")
@@ -206,7 +210,7 @@ def replay_and_consume(
     unless ``run`` names a run to resume.
     """
     run, topics, archive = run or _new_run_name(), f"{output}/topics", f"{output}/archive"
-    senders = _start_senders(spark, source, accounts, topics, archive, Run(run), files_per_batch)
+    senders = _start_senders(spark, source, accounts, topics, archive, run, files_per_batch)
     with stopping(*senders):
         all_sent = False
         while not all_sent:
@@ -246,12 +250,13 @@ def _start_senders(
     accounts: str,
     topics: str,
     archive: str,
-    run: Run,
+    run: str,
     files_per_batch: int | None,
 ) -> list[StreamingQuery]:
     posts = stream_table(spark, source, POST, files_per_batch)
     registry = read_table(spark, accounts, ACCOUNT)
-    return start_replay(posts, registry, open_topics(spark, topics), Archive(spark, archive), run)
+    sinks = open_topics(spark, topics), Archive(spark, archive)
+    return start_replay(posts, registry, *sinks, Run(run + StoredTable(spark, source).generation()))
 
 
 def _subscribe(

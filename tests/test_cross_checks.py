@@ -1,5 +1,7 @@
 """Every job with an exact result, against its literal statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedpulse.catalog import JOBS
@@ -8,14 +10,34 @@ from tests.support import assert_same_rows, cross_check, run_sql
 EXACT_JOBS = [name for name in JOBS if cross_check(name)]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected jobs' results, computed side by side, as a small job leaves cores idle."""
+
+    def compute(job: str, data_dir: str):
+        return JOBS[job](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (job, tables): pool.submit(compute, job, request.getfixturevalue(tables))
+        for job, tables in ((case["job"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_result_equals_its_sql(spark, data_dir, job):
-    expected = run_sql(data_dir, cross_check(job))
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_result_equals_its_sql(request, results, job, tables):
+    expected = run_sql(request.getfixturevalue(tables), cross_check(job))
+    actual = results[job, tables].result()
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[job](spark, data_dir), expected)
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_empty_tables(spark, empty_dir, job):
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_empty_tables(empty_dir, results, job, tables):
     sql = cross_check(job)
-    assert_same_rows(JOBS[job](spark, empty_dir), run_sql(empty_dir, sql) if sql else [])
+    assert_same_rows(results[job, tables].result(), run_sql(empty_dir, sql) if sql else [])

@@ -1,5 +1,6 @@
 """Streaming jobs under restarts, crashes and awkward batching."""
 
+import os
 import random
 from collections import Counter
 from pathlib import Path
@@ -61,7 +62,10 @@ class Feed:
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    return Feed(spark, tmp_path)
+    # Every partition has a state store of its own to open and commit in each of the many batches.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return Feed(session, tmp_path)
 
 
 def thirds(rows: list) -> list[list]:
@@ -186,3 +190,10 @@ def test_heavy_accounts_stand_out_among_more_accounts_than_the_sketch_holds(feed
         total == 30_000 and abs(estimate - counts[team]) <= 60
         for team, (estimate, total) in found.items()
     )
+
+
+def test_a_file_copied_in_with_an_old_modification_time_is_not_lost(feed):
+    feed.run(live.stream_engagement, [message(0, 1, post(1))])
+    add_file(feed.data, "post_messages", [message(1, 2, post(2))])
+    os.utime(max((feed.data / "post_messages.parquet").iterdir()), (86400, 86400))
+    assert_same_rows(feed.run(live.stream_engagement).select("interactions"), [(20,)])
