@@ -14,6 +14,11 @@ from feedpulse.operators.posts import POST_KEY, identified
 from feedpulse.schemas import MESSAGE_KEY, RATE_INPUTS
 from feedpulse.sources.sinks import Run, each_batch, upsert_stream
 from feedpulse.sources.stored import Load, StoredTable
+from feedpulse.workspace import cached
+
+# An overview row holds these sums over all time, and the totals of the newest window.
+_LIFETIME = ["post_count", "interactions"]
+_LATEST = Totals("latest_")
 
 
 def start_latest_posts(messages: DataFrame, output: str, run: Run) -> StreamingQuery:
@@ -38,43 +43,53 @@ def start_account_totals(
 ) -> StreamingQuery:
     """Keep one row per registered account, with its totals so far and its newest window.
 
-    That row is all the state there is: a post for an older window only adds to the totals.
+    That row is all the state there is: a post for an older window only adds to the totals. The
+    first batch after a start brings the table in line with the registry; later ones write only the
+    accounts that they touch.
     """
     posts = with_team(delivered_posts(messages)).select(*RATE_INPUTS)
-    latest = Totals("latest_")
-    window_key = ["team", "latest_window_start"]
-    lifetime = [F.sum(name).alias(name) for name in ("post_count", "interactions")]
-
-    def windows_of(batch: DataFrame) -> DataFrame:
-        start = window_start().alias("latest_window_start")
-        windows = batch.groupBy("team", start).agg(*latest.of_posts())
-        return windows.withColumns({name: latest[name] for name in ("post_count", "interactions")})
-
-    def overview_of(windows: DataFrame) -> DataFrame:
-        newest = [F.max_by(name, "latest_window_start").alias(name) for name in latest.names]
-        teams = (
-            windows.groupBy(*window_key)
-            .agg(*lifetime, *latest.added())
-            .groupBy("team")
-            .agg(*lifetime, F.max("latest_window_start").alias("latest_window_start"), *newest)
-        )
-        return (
-            accounts.select("team", "name")
-            .join(teams, "team", "left")
-            .fillna(0, ["post_count", "interactions"])
-            .withColumn("latest_rate", latest.stream_rate())
-        )
-
     table = StoredTable(messages.sparkSession, output, key=["team"])
-    table.begin(run.name, overview_of(windows_of(posts)).schema)
+    table.begin(run.name, _overview(accounts, _account_windows(posts)).schema)
+    matches_registry = False
 
     def add_batch(batch: DataFrame, load: Load) -> None:
-        windows = table.read().unionByName(windows_of(batch), allowMissingColumns=True)
-        table.replace(overview_of(windows), load)
+        nonlocal matches_registry
+        if matches_registry:
+            with cached(_account_windows(batch)) as windows:
+                touched = table.read().join(windows.select("team").distinct(), "team", "left_semi")
+                table.upsert(_overview(touched, windows, touched), load)
+        else:
+            table.replace(_overview(accounts, _account_windows(batch), table.read()), load)
+            matches_registry = True
 
     return each_batch(posts, add_batch, table, run)
 
 
+def _account_windows(posts: DataFrame) -> DataFrame:
+    """An overview row per window, as if that window were all that its account had."""
+    start = window_start().alias("latest_window_start")
+    windows = posts.groupBy("team", start).agg(*_LATEST.of_posts())
+    return windows.withColumns({name: _LATEST[name] for name in _LIFETIME})
+
+
+def _overview(
+    accounts: DataFrame, windows: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """One row for each of ``accounts``, from new ``windows`` and the rows ``stored`` so far."""
+    if stored is not None:
+        windows = windows.unionByName(stored.select(*windows.columns))
+    lifetime = [F.sum(name).alias(name) for name in _LIFETIME]
+    newest = [F.max_by(name, "latest_window_start").alias(name) for name in _LATEST.names]
+    teams = (
+        windows.groupBy("team", "latest_window_start")
+        .agg(*lifetime, *_LATEST.added())
+        .groupBy("team")
+        .agg(*lifetime, F.max("latest_window_start").alias("latest_window_start"), *newest)
+    )
+    overview = accounts.select("team", "name").join(teams, "team", "left").fillna(0, _LIFETIME)
+    return overview.withColumn("latest_rate", _LATEST.stream_rate())
+
+
 def start_heavy_accounts(
     messages: DataFrame, output: str, run: Run, share: float = 0.01
 ) -> StreamingQuery:

@@ -8,8 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedpulse import workflows
 from feedpulse.catalog import JOBS
+from feedpulse.operators.engagement import windowed_engagement
+from feedpulse.operators.messages import delivered_posts
 from feedpulse.plans import live
+from feedpulse.sources import stored
+from feedpulse.sources.files import Folder
 from feedpulse.sources.sinks import Run, finish
 from feedpulse.sources.stored import StoredTable
 from feedpulse.sources.tables import DataFolder
@@ -145,8 +150,8 @@ def test_ingest_keeps_days_apart_and_rejects_whole(feed):
     # The undecodable bytes are made up for the test.
     messages = [message(0, 0, post(-1)), message(1, 0, post(0)), message(2, 0, b"\xff")]
     feed.run(live.stream_archive_ingest, messages)
-    stored = StoredTable(feed.spark, str(feed.store)).read()
-    assert rows_of(stored.where("rejected").select("log_offset", "value")) == [(2, b"\xff")]
+    landed = StoredTable(feed.spark, str(feed.store)).read()
+    assert rows_of(landed.where("rejected").select("log_offset", "value")) == [(2, b"\xff")]
     (day,) = feed.store.rglob("day=2024-03-01")
     assert rows_of(feed.spark.read.parquet(str(day)).select("log_offset")) == [(1,)]
 
@@ -197,3 +202,26 @@ def test_a_file_copied_in_with_an_old_modification_time_is_not_lost(feed):
     add_file(feed.data, "post_messages", [message(1, 2, post(2))])
     os.utime(max((feed.data / "post_messages.parquet").iterdir()), (86400, 86400))
     assert_same_rows(feed.run(live.stream_engagement).select("interactions"), [(20,)])
+
+
+@pytest.mark.parametrize("view", ["account_totals", "sessions"])
+def test_many_batches_within_one_run(feed, monkeypatch, view):
+    monkeypatch.setattr(stored, "MAX_CHANGE_LAYERS", 2)
+    for batch in thirds(awkward_tables(seed=2)["post_messages"]):
+        add_file(feed.data, "post_messages", batch)
+    data, output = DataFolder(feed.spark, str(feed.data)), str(feed.store)
+    accounts = data.location("accounts") if view == "account_totals" else None
+    log = data.location("post_messages")
+    workflows.follow(feed.spark, view, log, output, accounts, files_per_batch=1)
+    expected = run_sql(feed.data, cross_check(f"stream_{view}"))
+    assert_same_rows(workflows.show(feed.spark, output), expected)
+
+
+def test_the_engagement_aggregate_also_serves_a_sink_that_wants_every_window(feed):
+    add_file(feed.data, "post_messages", [message(0, 1, post(1)), message(1, 20, post(20))])
+    add_file(feed.data, "post_messages", [message(2, 9000, post(2))])
+    messages = DataFolder(feed.spark, str(feed.data)).stream("post_messages", files_per_batch=1)
+    windows = windowed_engagement(delivered_posts(messages)).select("window_start", "post_count")
+    writer = windows.writeStream.outputMode("complete").format("memory").queryName("windows")
+    finish(Run().start(writer, Folder(feed.spark, str(feed.store))))
+    assert_same_rows(feed.spark.table("windows"), [(at(0), 2), (at(15), 1)])
