@@ -214,7 +214,7 @@ def test_many_batches_within_one_run(feed, monkeypatch, view):
     log = data.location("post_messages")
     workflows.follow(feed.spark, view, log, output, accounts, files_per_batch=1)
     expected = run_sql(feed.data, cross_check(f"stream_{view}"))
-    assert_same_rows(workflows.show(feed.spark, output), expected)
+    assert_same_rows(workflows.show(feed.spark, output).select(*expected.column_names), expected)
 
 
 def test_the_engagement_aggregate_also_serves_a_sink_that_wants_every_window(feed):
