@@ -1,18 +1,22 @@
 """Lookups in the account registry.
 
-The registry grows with the data, so no join with it forces a broadcast. Spark broadcasts it while
-its size allows, and otherwise splits the busiest account's partition adaptively.
+The registry grows with the data, so it is never forced into a broadcast whole. Spark broadcasts it
+while its size allows, and otherwise splits the busiest account's partition adaptively.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.operators.lookup import few_keys
 from feedpulse.schemas import POST
 
 
 def account_posts(accounts: DataFrame, posts: DataFrame, name: str) -> DataFrame:
     """All posts of the accounts with display name ``name``, with that name and their topic."""
     named = accounts.where(F.col("name") == name)
+    teams = few_keys(named, "team")
+    if teams is not None:
+        posts, named = posts.where(F.col("team").isin(teams)), F.broadcast(named)
     return posts.join(named, "team").select("name", "topic", *POST.names)
 
 

@@ -9,6 +9,7 @@ from feedpulse.functions.columns import sum_or_zero
 from feedpulse.functions.rates import TOTALS, Totals
 from feedpulse.functions.times import DAY, add_seconds, instant, parse_bound, read_bound
 from feedpulse.operators.engagement import with_team
+from feedpulse.operators.lookup import few_keys
 from feedpulse.operators.ordered import earlier_sum, with_earlier
 from feedpulse.workspace import materialize
 
@@ -46,6 +47,9 @@ def range_engagement(ranges: DataFrame, posts: DataFrame) -> DataFrame:
         F.inline_outer(F.when(F.col("first") <= F.col("last"), edges)),
     )
 
+    teams = few_keys(ranges, "team")
+    if teams is not None:
+        posts = posts.where(F.col("team").isin(teams))
     running = _totals_before(probes.select("team", "second").dropna(), posts)
     totals = (
         probes.join(running, ["team", "second"], "left")

@@ -39,7 +39,7 @@ class Archive:
 
         Posts without a team belong to no account: they are neither loaded nor replaced.
         """
-        self.table.upsert(*_as_load(posts.where(F.col("team").isNotNull()), load_number))
+        self.table.replace_groups(*_as_load(posts.where(F.isnotnull("team")), load_number))
 
 
 def _as_load(posts: DataFrame, number: int) -> tuple[DataFrame, Load]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators.followers import follower_periods, follower_readings
-from feedpulse.operators.lookup import look_up
+from feedpulse.operators.lookup import restrict
 from feedpulse.sources.stored import StoredTable
 
 
@@ -26,6 +26,5 @@ class FollowerHistory:
         A visit that is merged again changes nothing, so an interrupted load is simply repeated.
         """
         self._readings.append(follower_readings(profiles))
-        teams = profiles.select("team").distinct()
-        affected = look_up(self._readings.read(), teams, "team", "left_semi")
+        affected = restrict(self._readings.read(), profiles, "team")
         self._periods.upsert(follower_periods(follower_readings(affected)))

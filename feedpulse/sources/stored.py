@@ -25,6 +25,7 @@ from feedpulse.functions.times import day_number
 from feedpulse.session import using_defaults
 from feedpulse.sources.files import Folder
 
+# A layer adds rows, supersedes earlier rows with its keys, or is filled by Spark's file sink.
 ADDED, CHANGED, STREAMED = "added", "changed", "streamed"
 
 # Upserts are folded together once this many have piled up.
@@ -75,7 +76,12 @@ class _Version:
     def holds(self, load: Load | None) -> bool:
         return load is not None and self.loads.get(load.name, -1) >= load.number
 
+    def plus(self, layers: Sequence[_Layer], load: Load | None) -> "_Version":
+        loads = {**self.loads, load.name: load.number} if load else self.loads
+        return replace(self, layers=[*self.layers, *layers], loads=loads)
+
     def next_stamp(self) -> str:
+        """A unique name for a new layer, which sorts after those of all earlier layers."""
         return f"{self.number + 1:012d}-{uuid.uuid4().hex[:12]}"
 
 
@@ -151,7 +157,25 @@ class StoredTable:
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows`` without touching those already stored."""
-        self._add(rows, ADDED, load, removed=None)
+        version = self._fitting(rows)
+        if not version.holds(load):
+            added = self._write(rows, version, _Layer(version.next_stamp(), ADDED))
+            self._publish(version, version.plus([added], load))
+
+    def replace_groups(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Like ``upsert``, for keys that have very many rows each.
+
+        The keys are stored apart from their rows, so that readers see how few they are and drop
+        the superseded rows without a shuffle.
+        """
+        version = self._fitting(rows, needs_key=True)
+        if not version.holds(load):
+            stamp = version.next_stamp()
+            added = self._write(rows, version, _Layer(f"{stamp}-rows", ADDED))
+            keys = self._scan(version, [added]).select(*version.key).distinct()
+            marks = keys.withColumn("_removed", F.lit(True))
+            cleared = self._write(marks, version, _Layer(stamp, CHANGED))
+            self._publish(version, version.plus([cleared, added], load))
 
     def upsert(
         self, rows: DataFrame, load: Load | None = None, removed: Column | None = None
@@ -161,13 +185,17 @@ class StoredTable:
         Rows for which ``removed`` is true only delete. Just the given rows are written, so the
         cost follows the change rather than the table.
         """
-        self._add(rows, CHANGED, load, removed)
-        version = self._current()
-        changes = list(takewhile(lambda layer: layer.kind == CHANGED, reversed(version.layers)))
-        if len(changes) >= MAX_CHANGE_LAYERS:
-            base = version.layers[: -len(changes)]
-            outgrown = 2 * self._size(changes) >= self._size(base)
-            self._fold(version, first=0 if outgrown else len(base))
+        version = self._fitting(rows, needs_key=True)
+        if version.holds(load):
+            return
+        if removed is not None:
+            rows = rows.withColumn("_removed", F.when(removed, True))
+            if not version.layers:
+                rows = rows.where(F.isnull("_removed"))
+        kind = CHANGED if version.layers else ADDED
+        changed = self._write(rows, version, _Layer(version.next_stamp(), kind))
+        self._publish(version, version.plus([changed], load))
+        self._fold_piled_up_changes()
 
     def compact(self) -> None:
         """Rewrite the table as one layer, leaving out superseded and deleted rows."""
@@ -257,23 +285,26 @@ class StoredTable:
         superseded = same_key(rows, changed, version.key) & (F.col("_layer") < F.col("_changed_in"))
         return rows.join(changed, superseded, "left_anti")
 
-    def _add(self, rows: DataFrame, kind: str, load: Load | None, removed: Column | None) -> None:
-        old = self._current()
-        if old.holds(load):
-            return
-        new = old if old.number else self._blank(rows.schema)
-        expected = {column.name: column.dataType.simpleString() for column in new.struct}
+    def _fitting(self, rows: DataFrame, needs_key: bool = False) -> _Version:
+        """The current version, or an empty first one, after checking that it can take ``rows``."""
+        version = self._current()
+        if version.number == 0:
+            version = self._blank(rows.schema)
+        expected = {column.name: column.dataType.simpleString() for column in version.struct}
         if dict(rows.dtypes) != expected:
             raise ValueError(f"{self.location} holds {expected}, not {dict(rows.dtypes)}")
-        if kind == CHANGED and not new.key:
-            raise ValueError(f"{self.location} has no key to upsert by")
-        if removed is not None:
-            rows = rows.withColumn("_removed", F.when(removed, True))
-            if not old.layers:
-                rows = rows.where(F.col("_removed").isNull())
-        layer = self._write(rows, new, _Layer(old.next_stamp(), kind if old.layers else ADDED))
-        loads = {**old.loads, load.name: load.number} if load else old.loads
-        self._publish(old, replace(new, layers=[*old.layers, layer], loads=loads))
+        if needs_key and not version.key:
+            raise ValueError(f"{self.location} has no key to replace rows by")
+        return version
+
+    def _fold_piled_up_changes(self) -> None:
+        """Fold many upserts into one, and into the rest once they are half its size."""
+        version = self._current()
+        changes = list(takewhile(lambda layer: layer.kind == CHANGED, reversed(version.layers)))
+        if len(changes) >= MAX_CHANGE_LAYERS:
+            base = version.layers[: -len(changes)]
+            outgrown = 2 * self._size(changes) >= self._size(base)
+            self._fold(version, first=0 if outgrown else len(base))
 
     def _fold(self, version: _Version, first: int) -> None:
         """Rewrite the layers from ``first`` on as one."""

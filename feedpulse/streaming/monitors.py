@@ -12,10 +12,10 @@ from feedpulse.functions.errors import error_scores
 from feedpulse.functions.rates import Totals
 from feedpulse.functions.times import HOUR, MINUTE, add_seconds, floor_time
 from feedpulse.operators.engagement import WINDOW_KEY, covering_windows, window_start, with_team
+from feedpulse.operators.lookup import restrict
 from feedpulse.operators.messages import delivered_posts, timed_posts
 from feedpulse.operators.posts import POST_KEY, identified
 from feedpulse.operators.reconcile import with_errors
-from feedpulse.operators.spans import time_extent
 from feedpulse.sources.sinks import Run, each_batch, upsert_stream
 from feedpulse.sources.stored import Load, StoredTable
 from feedpulse.workspace import cached
@@ -69,31 +69,25 @@ def start_error_monitor(
         .groupBy(*WINDOW_KEY)
         .agg(*stream.of_posts(streamed), *batch.of_posts(~streamed, "per_column"))
         .select(
-            floor_time("window_start", HOUR).alias("hour_start"),
+            F.unix_seconds(floor_time("window_start", HOUR)).alias("hour"),
             *WINDOW_KEY,
             stream.stream_rate().alias("engagement_rate"),
             batch.batch_rate().alias("batch_engagement_rate"),
         )
     )
-    window_key = ["hour_start", *WINDOW_KEY]
-    windows = StoredTable(messages.sparkSession, f"{output}/windows", key=window_key)
+    windows = StoredTable(messages.sparkSession, f"{output}/windows", key=["hour", *WINDOW_KEY])
     hours = StoredTable(messages.sparkSession, output, key=["hour_start"])
     windows.begin(run.name, errors.schema)
     hours.begin(run.name, _score_hours(errors).schema)
 
     def rescore(changed: DataFrame, load: Load) -> None:
         with cached(changed):
-            earliest, latest = time_extent(changed, "hour_start")
             windows.upsert(changed, load)
-            touched = (
-                windows.read()
-                .where(F.col("hour_start").between(earliest, latest))
-                .join(changed.select("hour_start").distinct(), "hour_start", "left_semi")
-            )
+            touched = restrict(windows.read(), changed, "hour")
             hours.upsert(_score_hours(touched), load, removed=F.col("valid_windows") == 0)
 
     return each_batch(errors, rescore, hours, run)
 
 
 def _score_hours(windows: DataFrame) -> DataFrame:
-    return windows.groupBy("hour_start").agg(*error_scores())
+    return windows.groupBy(F.timestamp_seconds("hour").alias("hour_start")).agg(*error_scores())

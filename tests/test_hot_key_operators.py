@@ -8,13 +8,14 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from feedpulse.operators import ordered, quantiles, ranking
+from feedpulse.catalog import JOBS
+from feedpulse.operators import lookup, ordered, quantiles, ranking
 from feedpulse.operators.clipping import clipped_baseline
 from feedpulse.operators.links import connected_groups
 from feedpulse.operators.series import smoothed_engagement
 from feedpulse.operators.spans import merge_spans
 from feedpulse.schemas import POST
-from tests.support import assert_same_rows, at, frame, post, timed
+from tests.support import assert_same_rows, at, cross_check, frame, post, run_sql, timed
 
 DAY = 86400
 
@@ -174,3 +175,9 @@ def test_groups_span_long_chains_and_hubs(spark):
         connected_groups(frame(spark, links, "one int, other int")),
         [(node, group[0]) for group in groups for node in group[1:]],
     )
+
+
+@pytest.mark.parametrize("job", ["account_posts", "range_engagement", "follower_history"])
+def test_more_keys_than_a_filter_takes_give_the_same_result(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(lookup, "MAX_FILTER_KEYS", 1)
+    assert_same_rows(JOBS[job](spark, awkward_dir), run_sql(awkward_dir, cross_check(job)))

@@ -91,3 +91,20 @@ def test_the_busiest_account_is_split_in_joins(spark, sample_dir):
     with settings(spark, scaled_down):
         assert "skew=true" in final_plan(encode_posts(posts, data.read("accounts")))
         assert "skew=true" in final_plan(look_up(posts, posts.groupBy("team").count(), "team"))
+
+
+def test_an_account_lookup_filters_the_scan_and_shuffles_nothing(spark, tiny_dir):
+    plan = final_plan(JOBS["account_posts"](spark, tiny_dir))
+    assert "EqualTo(team,KVX)" in plan and "- Exchange " not in plan
+
+
+def test_a_time_range_narrows_the_scan(spark, tiny_dir):
+    plan = final_plan(JOBS["posts_in_range"](spark, tiny_dir))
+    assert "GreaterThanOrEqual(timestamp,2024-02-29 00)" in plan
+
+
+def test_a_reloaded_archive_is_read_without_shuffling_its_posts(spark, sample_dir):
+    reloaded = JOBS["archive_reload_accounts"](spark, sample_dir)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        planned = reloaded._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in planned and "SortMergeJoin" not in planned
