@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.rates import interactions, is_saturated
 from feedpulse.functions.times import DAY, MICROS, MINUTE, floor_time, micros_between
 from feedpulse.operators.followers import follower_readings
-from feedpulse.operators.ordered import previous, with_earlier
+from feedpulse.operators.ordered import earlier_max, previous, with_earlier
 from feedpulse.operators.posts import audience_tier, rated
 from feedpulse.workspace import materialize
 
@@ -43,18 +43,23 @@ def suspicious_engagement(posts: DataFrame, profiles: DataFrame) -> DataFrame:
     }
     evidence = sum(F.greatest(signal, F.lit(0.0)) ** 2 for signal in signals.values())
     reasons = F.concat_ws(",", *(F.when(signal >= 1, name) for name, signal in signals.items()))
-    accounts = _ratios_against_peers(posts).join(_largest_jumps(profiles), "team", "full")
+    # The empty code pools the misfiled rows of many accounts, and would always look suspicious.
+    is_account = F.col("team") != ""
+    ratios = _ratios_against_peers(posts.where(is_account))
+    accounts = ratios.join(_largest_jumps(profiles.where(is_account)), "team", "full")
     return accounts.withColumns({"suspicion_score": evidence / (1 + evidence), "reasons": reasons})
 
 
 def _largest_jumps(profiles: DataFrame) -> DataFrame:
-    """Each account's steepest rise between two visits, spread over the days if they are several."""
+    """Each account's steepest rise per day between two visits.
+
+    A rise is measured from the highest count so far, so that recovering from a dip is none.
+    """
     block = floor_time("fetched_at", MINUTE)
-    reading = previous(F.struct("fetched_at", "followers"))
-    readings = follower_readings(profiles)
-    steps = with_earlier(readings, ["team"], ["fetched_at"], block, before=reading)
-    rise = 100 * (F.col("followers") / F.col("before.followers") - 1)
-    days = micros_between("before.fetched_at", "fetched_at") / (DAY * MICROS)
+    history = {"last_visit": previous("fetched_at"), "peak": earlier_max("followers")}
+    steps = with_earlier(follower_readings(profiles), ["team"], ["fetched_at"], block, **history)
+    rise = 100 * (F.col("followers") / F.col("peak") - 1)
+    days = micros_between("last_visit", "fetched_at") / (DAY * MICROS)
     daily_rise = rise / F.greatest(days, F.lit(1.0))
     return steps.groupBy("team").agg(F.max(daily_rise).alias("max_daily_jump_pct"))
 

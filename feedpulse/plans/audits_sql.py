@@ -88,7 +88,7 @@ GROUP BY limit_seconds
 """
 
 MESSAGE_QUARANTINE = f"""
-WITH {DECODED}, judged AS (
+WITH {DECODED}, checked AS (
     SELECT topic, partition_id, log_offset,
            CASE WHEN NOT is_object THEN 'not_json'
                 WHEN {EVENT_TIME} IS NULL THEN 'bad_time'
@@ -97,7 +97,7 @@ WITH {DECODED}, judged AS (
                 WHEN coalesce(followers, 0) <= 0 THEN 'bad_followers' END AS reason
     FROM decoded
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL
 """
 
 ARCHIVE_QUALITY_PROFILE = f"""

@@ -8,7 +8,7 @@ from feedpulse.sources.stored import StoredTable
 from feedpulse.sources.tables import DataFolder
 from feedpulse.workspace import output_folder
 
-# Models learn from the UTC days before this one and are judged on the rest.
+# Models learn from the UTC days before this one and are scored on the rest.
 HOLDOUT_DAY = "2024-03-07"
 
 

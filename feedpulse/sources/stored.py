@@ -226,6 +226,14 @@ class StoredTable:
         """The current run's private folder. A checkpoint kept there always matches the rows."""
         return self._folder.child(f"runs/{self._existing().run['stamp']}")
 
+    def leftovers(self) -> list[str]:
+        """The folders of earlier versions, runs and failed writes that are no longer in use."""
+        version = self._existing()
+        in_use = {layer.folder.removesuffix("/rows") for layer in version.layers}
+        in_use.add(f"runs/{version.run.get('stamp')}")
+        present = self._folder.names_in("data") + self._folder.names_in("runs")
+        return [f"{self.location}/{name}" for name in present if name not in in_use]
+
     def _current(self) -> _Version:
         name = self._folder.last_match("_versions/*.json")
         if name is None:

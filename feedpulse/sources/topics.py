@@ -114,7 +114,9 @@ class KafkaTopics:
     def source_options(self, names: Sequence[str]) -> dict[str, str]:
         """Options that read ``names``, or else every topic but the broker's own, from the start."""
         wanted = {"subscribe": ",".join(names)} if names else {"subscribePattern": "(?!__).*"}
-        return {**wanted, "startingOffsets": "earliest", **self.sink_options()}
+        # Without a minimum, the busiest account's partition would be read by a single task.
+        tasks = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
+        return {**wanted, **tasks, "startingOffsets": "earliest", **self.sink_options()}
 
 
 def as_message_log(records: DataFrame) -> DataFrame:

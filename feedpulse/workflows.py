@@ -195,6 +195,12 @@ def compact(spark: SparkSession, table: str) -> None:
     StoredTable(spark, table).compact()
 
 
+def leftovers(spark: SparkSession, table: str) -> DataFrame:
+    """The folders that a stored table no longer uses, which can go once no job has it open."""
+    folders = F.lit(StoredTable(spark, table).leftovers()).cast("array<string>")
+    return spark.range(1).select(F.explode(folders).alias("folder"))
+
+
 def replay_and_consume(
     spark: SparkSession,
     source: str,

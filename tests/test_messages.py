@@ -68,7 +68,7 @@ def test_a_bad_field_spoils_only_itself(spark):
     ]
 
 
-def test_damaged_messages_are_judged_like_the_json_module_does(spark):
+def test_damaged_messages_are_read_as_the_json_module_reads_them(spark):
     # Made up for the test: a sound message with a few bytes dropped, added or replaced.
     pick = random.Random(1)
     values = []

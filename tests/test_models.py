@@ -1,4 +1,4 @@
-"""Models, judged on held-out days against simple baselines."""
+"""Models, scored on held-out days against simple baselines."""
 
 from datetime import date
 

@@ -212,3 +212,17 @@ def test_an_unordered_log_is_caught_up_with_in_order_of_arrival(spark, awkward_d
     workflows.catch_up(spark, "follower_alerts", log, store, hours_per_batch=96)
     expected = run_sql(awkward_dir, cross_check("stream_follower_alerts"))
     assert_same_rows(workflows.show(spark, store), expected)
+
+
+def test_leftovers_are_what_a_compacted_table_no_longer_reads(spark, tmp_path, store):
+    data = write_tables(tmp_path / "data", accounts=ACCOUNTS, original_posts=[post(1)])
+    ingest.replay_posts(spark, data, store)
+    archive = Archive(spark, f"{store}/archive")
+    archive.append(frame(spark, [post(2)], POST), load_number=2)
+    assert rows_of(workflows.leftovers(spark, f"{store}/archive")) == []
+
+    workflows.compact(spark, f"{store}/archive")
+    unused = [folder for (folder,) in rows_of(workflows.leftovers(spark, f"{store}/archive"))]
+    assert len(unused) == 2
+    assert not any(folder in file for folder in unused for file in archive.read().inputFiles())
+    assert_same_rows(archive.read(), [(1, *post(1)), (2, *post(2))])
