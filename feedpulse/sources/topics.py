@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,41 +18,35 @@ from feedpulse.sources.sinks import Run, append_stream
 from feedpulse.sources.stored import StoredTable
 from feedpulse.sources.tables import file_source_options, stream_table
 
-# There is a topic per account, far too many for a folder each. Topics share this many folders, and
-# reading one topic opens just one of them.
-TOPIC_SHARDS = 16
-
-
-def _shard(topic: Column) -> Column:
-    return F.pmod(F.crc32(topic.cast("binary")), TOPIC_SHARDS).cast("int")
+_RECORD = StructType([MESSAGE["topic"], MESSAGE["value"]])
 
 
 class FolderTopics:
-    """Topics kept as a stored table. Every message is delivered exactly once."""
+    """Topics kept as a stored table. Every message is delivered exactly once.
+
+    There is a topic per account, far too many for a folder each. The topic is a column instead, by
+    which a bulk refill sorts its files, so that reading one topic skips the pages of the others.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = StoredTable(spark, location, key=["topic"], partition_by=["shard"])
+        self._table = StoredTable(spark, location, key=["topic"])
 
     def begin(self, run: Run) -> None:
         """Set up the topics of ``run``, so that a consumer can subscribe before any sender."""
-        schema = StructType([MESSAGE["topic"], MESSAGE["value"]]).add("shard", "integer")
-        self._table.begin(run.name, schema, file_sink=True)
+        self._table.begin(run.name, _RECORD, file_sink=True)
 
     def publish(self, messages: DataFrame) -> None:
         """Refill the topics with ``messages``, in place of what they held."""
-        self._table.replace(self._sharded(messages))
+        self._table.replace(messages.select(*_RECORD.names))
 
     def publish_stream(self, messages: DataFrame, run: Run, run_folder: Folder) -> StreamingQuery:
         """Start sending a stream. A new run starts with empty topics, which hold its progress."""
-        return append_stream(self._sharded(messages), self._table, run)
+        return append_stream(messages.select(*_RECORD.names), self._table, run)
 
     def read(self, topic: str | None = None) -> DataFrame:
         """The messages of one topic, or of all."""
         messages = self._table.read()
-        if topic is not None:
-            messages = messages.where(F.col("shard") == _shard(F.lit(topic)))
-            messages = messages.where(F.col("topic") == topic)
-        return messages.drop("shard")
+        return messages if topic is None else messages.where(F.col("topic") == topic)
 
     def subscribe(self, files_per_batch: int | None = None) -> DataFrame:
         """All topics as one stream, from the earliest message.
@@ -61,17 +55,13 @@ class FolderTopics:
         """
         table = self._table
         if table.exists():
-            return table.read_stream(file_source_options(files_per_batch)).drop("shard")
+            return table.read_stream(file_source_options(files_per_batch))
         return stream_table(table.spark, table.location, MESSAGE, files_per_batch)
 
     def generation(self) -> str:
         """Changes when the topics are refilled, which voids the progress of their consumers."""
         return self._table.generation()
 
-    @staticmethod
-    def _sharded(messages: DataFrame) -> DataFrame:
-        return messages.select("topic", "value", _shard(F.col("topic")).alias("shard"))
-
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -86,12 +76,12 @@ class KafkaTopics:
     options: Sequence[tuple[str, str]] = ()
 
     def publish(self, messages: DataFrame) -> None:
-        writer = messages.select("topic", "value").write.format("kafka")
+        writer = messages.select(*_RECORD.names).write.format("kafka")
         writer.options(**self.sink_options()).save()
 
     def publish_stream(self, messages: DataFrame, run: Run, run_folder: Folder) -> StreamingQuery:
         """Start sending a stream, keeping its progress under ``run_folder``."""
-        writer = messages.select("topic", "value").writeStream.format("kafka")
+        writer = messages.select(*_RECORD.names).writeStream.format("kafka")
         return run.start(writer.options(**self.sink_options()), run_folder.child("kafka"))
 
     def read(self, topic: str | None = None) -> DataFrame:

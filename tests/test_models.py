@@ -164,9 +164,14 @@ def test_planted_cheats_score_highest_and_for_the_right_reason(spark):
         post(0, 9000, 800, 10_000, "loud"),
     ]
     readings = {
-        "jumper": (0.5, 15_000), "grower": (30, 15_000), "honest0": (1, 10_050), "glitch": (1, 0)
+        "jumper": (0.5, 15_000),
+        "grower": (30, 15_000),
+        "honest0": (1, 10_050),
+        "glitch": (1, 0),
+        "dipper": (0.25, 100),
+        "": (0.5, 900_000),
     }
-    visits = []
+    visits = [(0, "dipper", "dipper", 10_010, at(DAY / 2))]
     for team, (days, followers) in readings.items():
         visits.append((len(visits), team, team, 10_000, at(0)))
         visits.append((len(visits), team, team, followers, at(days * DAY)))
