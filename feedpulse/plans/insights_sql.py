@@ -132,3 +132,13 @@ SELECT username, group_name, count(*) OVER (PARTITION BY group_name) AS group_si
        coalesce(posts, 0) AS group_posts, coalesce(interactions, 0)::BIGINT AS group_interactions
 FROM members LEFT JOIN totals USING (group_name)
 """
+
+# What ``approx_distinct_posts`` estimates.
+EXACT_DISTINCT_POSTS = f"""
+WITH {ARCHIVED}
+SELECT ['team_day', 'team', 'day', 'all'][grouping(team, event_time::DATE) + 1] AS level,
+       team, event_time::DATE AS day, count(*) AS observation_count,
+       count(DISTINCT (team, post_id)) AS distinct_posts
+FROM archived WHERE team IS NOT NULL AND post_id IS NOT NULL
+GROUP BY CUBE (team, event_time::DATE)
+"""

@@ -137,3 +137,18 @@ WITH {COMPARED}
 SELECT date_trunc('hour', window_start) AS hour_start, {ERROR_SCORES}
 FROM comparison WHERE engagement_rate > 0 GROUP BY ALL
 """
+
+# The counts from which ``approx_heavy_accounts`` picks the largest.
+DAILY_MESSAGE_COUNTS = f"""
+WITH {DECODED}
+SELECT received_at::DATE AS day, team, count(*) AS messages,
+       sum(count(*)) OVER (PARTITION BY day)::BIGINT AS day_messages
+FROM decoded WHERE team IS NOT NULL GROUP BY day, team
+"""
+
+# What ``stream_bounded_upsert`` holds if its watermark has dropped nothing.
+WINDOWS_WITHOUT_FUTURE_POSTS = f"""
+WITH {STREAMED}
+SELECT team, window_start, count(*) AS post_count, {MEASURES}
+FROM streamed WHERE event_time <= received_at + INTERVAL 1 MINUTE GROUP BY ALL
+"""

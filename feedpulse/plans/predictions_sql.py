@@ -1,6 +1,8 @@
 """DuckDB cross-checks for ``plans.predictions``."""
 
-from feedpulse.plans.inputs_sql import utc
+from feedpulse.plans.accuracy_sql import WINDOW_COVERAGE_AUDIT
+from feedpulse.plans.inputs_sql import ARCHIVED, utc
+from feedpulse.plans.predictions import HOLDOUT_DAY
 
 FOLLOWER_FORECAST = f"""
 WITH readings AS (
@@ -15,3 +17,26 @@ SELECT team, count(*) AS reading_count, max(read_at) AS last_reading_at,
        regr_intercept(followers, days) + 7 * regr_slope(followers, days) AS projected_followers
 FROM readings GROUP BY team HAVING min(days) <= -1
 """
+
+# The fitted models have no exact result. These state what they learn from and are scored against.
+
+DAILY_POST_RATES = f"""
+WITH {ARCHIVED}
+SELECT team, event_time::DATE AS day, avg(100 * (likes::DOUBLE + comments) / followers) AS rate
+FROM archived WHERE team IS NOT NULL AND likes >= 0 AND comments >= 0 AND followers > 0
+GROUP BY ALL ORDER BY day
+"""
+
+_ESTIMABLE_POSTS = f"""
+WITH {ARCHIVED}
+SELECT team, event_time, post_id, likes, comments, followers
+FROM archived WHERE team IS NOT NULL AND comments >= 0 AND followers > 0
+"""
+_TRAINS = f"coalesce(likes >= 0 AND event_time < '{HOLDOUT_DAY}', false)"
+LIKES_TRAINING_POSTS = f"{_ESTIMABLE_POSTS} AND {_TRAINS}"
+LIKES_ESTIMATED_POSTS = f"{_ESTIMABLE_POSTS} AND NOT {_TRAINS}"
+
+HELD_OUT_MISMATCHES = f"""
+SELECT team, window_start, stream_posts AS message_count, stream_posts <> archive_posts AS mismatch
+FROM ({WINDOW_COVERAGE_AUDIT}) WHERE stream_posts > 0 AND window_start >= '{HOLDOUT_DAY}'
+"""

@@ -6,19 +6,14 @@ import pandas as pd
 import pytest
 
 from feedpulse.operators.sketches import distinct_posts, post_summaries
-from feedpulse.plans import accuracy, insights, live
-from feedpulse.plans.inputs_sql import ARCHIVED, DECODED, MEASURES, STREAMED
+from feedpulse.plans import accuracy, insights, insights_sql, live, live_sql
 from tests.support import assert_same_rows, cross_check, pandas_of, post, rows_of, run_sql, timed
 
 
 def test_distinct_posts_are_close_at_every_level(spark, data_dir):
-    exact = f"""
-        WITH {ARCHIVED}
-        SELECT ['team_day', 'team', 'day', 'all'][grouping(team, event_time::DATE) + 1],
-               team, event_time::DATE, count(*), count(DISTINCT (team, post_id))
-        FROM archived WHERE team IS NOT NULL AND post_id IS NOT NULL
-        GROUP BY CUBE (team, event_time::DATE)"""
-    truth = {row[:4]: row[4] for row in rows_of(run_sql(data_dir, exact))}
+    truth = {
+        row[:4]: row[4] for row in rows_of(run_sql(data_dir, insights_sql.EXACT_DISTINCT_POSTS))
+    }
     estimates = {
         row[:4]: row[4] for row in rows_of(insights.approx_distinct_posts(spark, data_dir))
     }
@@ -46,13 +41,8 @@ def test_quantiles_hold_nearly_their_position(spark, data_dir):
 
 
 def test_heavy_accounts_are_all_found(spark, data_dir):
-    exact = f"""
-        WITH {DECODED}
-        SELECT received_at::DATE AS day, team, count(*),
-               sum(count(*)) OVER (PARTITION BY day)::BIGINT
-        FROM decoded WHERE team IS NOT NULL GROUP BY day, team"""
     found = {row[:2]: row[2:] for row in rows_of(live.approx_heavy_accounts(spark, data_dir))}
-    for day, team, count, total in rows_of(run_sql(data_dir, exact)):
+    for day, team, count, total in rows_of(run_sql(data_dir, live_sql.DAILY_MESSAGE_COUNTS)):
         if (day, team) in found:
             estimate, day_messages = found.pop((day, team))
             assert count >= 0.008 * total and day_messages == total
@@ -63,11 +53,10 @@ def test_heavy_accounts_are_all_found(spark, data_dir):
 
 
 def test_a_watermark_drops_nothing_within_one_batch(spark, data_dir):
-    exact = f"""
-        WITH {STREAMED}
-        SELECT team, window_start, count(*) AS post_count, {MEASURES}
-        FROM streamed WHERE event_time <= received_at + INTERVAL 1 MINUTE GROUP BY ALL"""
-    assert_same_rows(live.stream_bounded_upsert(spark, data_dir), run_sql(data_dir, exact))
+    assert_same_rows(
+        live.stream_bounded_upsert(spark, data_dir),
+        run_sql(data_dir, live_sql.WINDOWS_WITHOUT_FUTURE_POSTS),
+    )
 
 
 def test_the_sample_is_true_uniform_and_repeatable(spark, data_dir):

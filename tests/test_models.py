@@ -11,14 +11,12 @@ from feedpulse.models.likes import estimate_likes
 from feedpulse.models.risk import window_risk
 from feedpulse.models.segments import COORDINATES, account_segments
 from feedpulse.models.suspicion import suspicious_engagement
-from feedpulse.plans import predictions
-from feedpulse.plans.inputs_sql import ARCHIVED
+from feedpulse.plans import predictions, predictions_sql
 from feedpulse.schemas import MESSAGE, POST, PROFILE
 from feedpulse.sources.stored import StoredTable
 from tests.support import (
     assert_same_rows,
     at,
-    cross_check,
     frame,
     message,
     pandas_of,
@@ -33,13 +31,7 @@ HOLDOUT = pd.Timestamp(predictions.HOLDOUT_DAY)
 
 
 def test_the_forecast_beats_repeating_the_last_day(spark, sample_dir, tmp_path):
-    daily_rates = f"""
-        WITH {ARCHIVED}
-        SELECT team, event_time::DATE AS day,
-               avg(100 * (likes::DOUBLE + comments) / followers) AS rate
-        FROM archived WHERE team IS NOT NULL AND likes >= 0 AND comments >= 0 AND followers > 0
-        GROUP BY ALL ORDER BY day"""
-    daily = pandas_of(run_sql(sample_dir, daily_rates))
+    daily = pandas_of(run_sql(sample_dir, predictions_sql.DAILY_POST_RATES))
     last_rates = daily[daily.day < HOLDOUT.date()].groupby("team").rate.last()
     forecast = pandas_of(predictions.engagement_forecast(spark, sample_dir, str(tmp_path)))
     forecast = forecast.merge(daily, "left", ["team", "day"], validate="1:1")
@@ -76,14 +68,10 @@ def test_the_forecast_ignores_later_days_and_broken_counts(spark):
 
 
 def test_estimated_likes_beat_plain_least_squares(spark, sample_dir):
-    usable = f"""
-        WITH {ARCHIVED}
-        SELECT team, event_time, post_id, likes, comments, followers FROM archived
-        WHERE team IS NOT NULL AND comments >= 0 AND followers > 0
-          AND coalesce(likes >= 0 AND event_time < '{HOLDOUT}', false) ="""
     estimates = predictions.hidden_likes_model(spark, sample_dir).toArrow()
     assert_same_rows(
-        estimates.drop_columns("predicted_likes"), run_sql(sample_dir, f"{usable} false")
+        estimates.drop_columns("predicted_likes"),
+        run_sql(sample_dir, predictions_sql.LIKES_ESTIMATED_POSTS),
     )
 
     def design(rows: pd.DataFrame) -> np.ndarray:
@@ -91,7 +79,8 @@ def test_estimated_likes_beat_plain_least_squares(spark, sample_dir):
             [np.ones(len(rows)), np.log1p(rows.comments), np.log(rows.followers)]
         )
 
-    training, returned = pandas_of(run_sql(sample_dir, f"{usable} true")), pandas_of(estimates)
+    training = pandas_of(run_sql(sample_dir, predictions_sql.LIKES_TRAINING_POSTS))
+    returned = pandas_of(estimates)
     weights = np.linalg.lstsq(design(training), np.log1p(training.likes))[0]
     visible = returned[returned.likes >= 0]
     model, plain = (
@@ -110,13 +99,10 @@ def test_an_estimate_never_sees_the_likes_of_its_own_row(spark, history, estimat
 
 
 def test_risk_ranks_mismatched_windows_first(spark, sample_dir):
-    later_windows = f"""
-        SELECT team, window_start, stream_posts AS message_count,
-               stream_posts <> archive_posts AS mismatch
-        FROM ({cross_check("window_coverage_audit")})
-        WHERE stream_posts > 0 AND window_start >= '{HOLDOUT}'"""
     result = predictions.window_error_risk(spark, sample_dir).toArrow()
-    assert_same_rows(result.drop_columns("risk"), run_sql(sample_dir, later_windows))
+    assert_same_rows(
+        result.drop_columns("risk"), run_sql(sample_dir, predictions_sql.HELD_OUT_MISMATCHES)
+    )
 
     windows = pandas_of(result)
     wrong, right = windows.mismatch.sum(), (~windows.mismatch).sum()
