@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from typing import Literal, get_args, get_origin
 
@@ -15,11 +16,19 @@ EXPORT_FORMATS = ("parquet", "orc", "json", "csv")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("feedpulse").setLevel(logging.INFO)
+
     function = COMMANDS[options.command]
     names = [parameter.name for parameter in _parameters(function)]
     arguments = {name: getattr(options, name) for name in names}
-    result = function(build_session(options.master, dict(options.conf)), **arguments)
+    try:
+        result = function(build_session(options.master, dict(options.conf)), **arguments)
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+        parser.exit(2, f"{parser.prog} {options.command}: {refusal}\n")
+
     if result is None:
         return
     if options.export:

@@ -1,5 +1,6 @@
 """Intermediate results, kept where they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -26,7 +27,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, store: str | None = None) -> str:
     """``store`` if given, else an unused location in the shared folder."""
-    return store or f"{shared_folder(spark).rstrip('/')}/feedpulse-{uuid.uuid4().hex}"
+    if store:
+        return store
+    folder = f"{shared_folder(spark).rstrip('/')}/feedpulse-{uuid.uuid4().hex}"
+    logging.getLogger(__name__).info("no store given; writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

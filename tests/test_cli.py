@@ -38,3 +38,9 @@ def test_from_replay_to_exported_metrics(spark, tmp_path, capsys):
     main(["metrics", *snapshot, *archive, "--export", str(tmp_path / "report"), "--format", "csv"])
     (report,) = (tmp_path / "report").glob("*.csv")
     assert report.read_text().splitlines()[1].startswith("A,2,0.5,")
+
+
+def test_a_refused_parameter_ends_with_a_message(spark, empty_dir, capsys):
+    with pytest.raises(SystemExit) as ended:
+        main(["posts_in_range", "--data-dir", empty_dir, "--start", "yesterday"])
+    assert ended.value.code == 2 and "'yesterday' is not a time" in capsys.readouterr().err
