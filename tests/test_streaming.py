@@ -15,10 +15,11 @@ from feedpulse.operators.messages import delivered_posts
 from feedpulse.plans import live
 from feedpulse.sources import stored
 from feedpulse.sources.files import Folder
-from feedpulse.sources.sinks import Run, finish
+from feedpulse.sources.sinks import Run, finish, stopping
 from feedpulse.sources.stored import StoredTable
 from feedpulse.sources.tables import DataFolder
 from feedpulse.streaming.bounded import start_watermarked_engagement
+from feedpulse.streaming.windows import start_engagement
 from tests.awkward import ACCOUNTS, awkward_tables
 from tests.support import (
     add_file,
@@ -225,3 +226,20 @@ def test_the_engagement_aggregate_also_serves_a_sink_that_wants_every_window(fee
     writer = windows.writeStream.outputMode("complete").format("memory").queryName("windows")
     finish(Run().start(writer, Folder(feed.spark, str(feed.store))))
     assert_same_rows(feed.spark.table("windows"), [(at(0), 2), (at(15), 1)])
+
+
+def test_a_reader_sees_only_whole_batches_while_the_consumer_runs(feed):
+    batches, seconds = stored.MAX_CHANGE_LAYERS + 2, range(0, 300, 15)
+    for _ in range(batches):
+        add_file(feed.data, "post_messages", [message(0, 0, post(second)) for second in seconds])
+    messages = DataFolder(feed.spark, str(feed.data)).stream("post_messages", files_per_batch=1)
+    consumer = start_engagement(messages, str(feed.store), Run())
+
+    def post_counts() -> list[tuple]:
+        return rows_of(workflows.show(feed.spark, str(feed.store)).select("post_count"))
+
+    whole = [[], *([(count,)] * len(seconds) for count in range(1, batches + 1))]
+    with stopping(consumer):
+        while consumer.isActive:
+            assert post_counts() in whole
+    assert post_counts() == whole[-1]
