@@ -36,10 +36,11 @@ class Folder:
         found = self._files.globStatus(self._path(pattern))
         return found[-1].getPath().getName() if found else None
 
-    def names_in(self, name: str) -> list[str]:
-        """What the folder ``name`` holds, relative to this one; nothing if it does not exist."""
-        found = self._files.globStatus(self._path(f"{name}/*")) or []
-        return [f"{name}/{entry.getPath().getName()}" for entry in found]
+    def matches(self, pattern: str) -> list[str]:
+        """What matches a pattern with wildcards in its last part only, relative to this folder."""
+        parent = pattern.rpartition("/")[0]
+        found = self._files.globStatus(self._path(pattern)) or []
+        return [f"{parent}/{entry.getPath().getName()}" for entry in found]
 
     def size(self, name: str = "") -> int:
         return self._files.getContentSummary(self._path(name)).getLength()

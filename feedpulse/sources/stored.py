@@ -13,7 +13,7 @@ from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from itertools import takewhile
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -198,7 +198,10 @@ class StoredTable:
         self._fold_piled_up_changes()
 
     def compact(self) -> None:
-        """Rewrite the table as one layer, leaving out superseded and deleted rows."""
+        """Rewrite the table as one layer, leaving out superseded and deleted rows.
+
+        A run that wrote through the file sink cannot be resumed afterwards; any other can.
+        """
         self._fold(self._existing(), first=0)
 
     def begin(
@@ -214,6 +217,8 @@ class StoredTable:
         if old.run.get("name") == run:
             if not notes.items() <= old.notes.items():
                 raise ValueError(f"run {run!r} began with {old.notes}, not with {notes}")
+            if file_sink and all(layer.kind != STREAMED for layer in old.layers):
+                raise ValueError(f"run {run!r} cannot go on: its files have been compacted away")
             return
         owner = {"name": run, "stamp": old.next_stamp()}
         layers = [_Layer(owner["stamp"], STREAMED)] if file_sink else []
@@ -229,9 +234,9 @@ class StoredTable:
     def leftovers(self) -> list[str]:
         """The folders of earlier versions, runs and failed writes that are no longer in use."""
         version = self._existing()
-        in_use = {layer.folder.removesuffix("/rows") for layer in version.layers}
-        in_use.add(f"runs/{version.run.get('stamp')}")
-        present = self._folder.names_in("data") + self._folder.names_in("runs")
+        run = f"runs/{version.run.get('stamp')}"
+        in_use = {run, *(layer.folder for layer in version.layers)}
+        present = chain(*map(self._folder.matches, ("data/*", "runs/*", f"{run}/rows")))
         return [f"{self.location}/{name}" for name in present if name not in in_use]
 
     def _current(self) -> _Version:
@@ -316,9 +321,6 @@ class StoredTable:
 
     def _fold(self, version: _Version, first: int) -> None:
         """Rewrite the layers from ``first`` on as one."""
-        if any(layer.kind == STREAMED for layer in version.layers[first:]):
-            # The sink's folder leaves the table, so its run could no longer add to it.
-            version = replace(version, run={})
         rows = self._newest_rows(version, version.layers[first:]).drop("_layer")
         if first == 0:
             rows = rows.where(F.col("_removed").isNull())

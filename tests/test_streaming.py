@@ -243,3 +243,12 @@ def test_a_reader_sees_only_whole_batches_while_the_consumer_runs(feed):
         while consumer.isActive:
             assert post_counts() in whole
     assert post_counts() == whole[-1]
+
+
+def test_alerts_resume_after_their_table_is_compacted(feed):
+    job, readings = live.stream_follower_alerts, enumerate([1000, 1020, 2040, 1020])
+    messages = [message(step, step, post(step, followers=count)) for step, count in readings]
+    feed.run(job, messages[:3])
+    workflows.compact(feed.spark, str(feed.store))
+    alerts = [("A", at(2), 1020, 2040, 100.0), ("A", at(3), 2040, 1020, -50.0)]
+    assert_same_rows(feed.run(job, messages[3:]), alerts)

@@ -216,7 +216,7 @@ def test_an_unordered_log_is_caught_up_with_in_order_of_arrival(spark, awkward_d
 
 def test_leftovers_are_what_a_compacted_table_no_longer_reads(spark, tmp_path, store):
     data = write_tables(tmp_path / "data", accounts=ACCOUNTS, original_posts=[post(1)])
-    ingest.replay_posts(spark, data, store)
+    ingest.replay_posts(spark, data, store, run="monday")
     archive = Archive(spark, f"{store}/archive")
     archive.append(frame(spark, [post(2)], POST), load_number=2)
     assert rows_of(workflows.leftovers(spark, f"{store}/archive")) == []
@@ -226,3 +226,7 @@ def test_leftovers_are_what_a_compacted_table_no_longer_reads(spark, tmp_path, s
     assert len(unused) == 2
     assert not any(folder in file for folder in unused for file in archive.read().inputFiles())
     assert_same_rows(archive.read(), [(1, *post(1)), (2, *post(2))])
+
+    with pytest.raises(ValueError, match="compacted"):
+        ingest.replay_posts(spark, data, store, run="monday")
+    assert archive.read().count() == 2
