@@ -63,5 +63,9 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.location}/{name} was written by someone else")
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"{self.location}/{name} could not be renamed to {new_name}")
+
     def remove(self, name: str) -> None:
         self._files.delete(self._path(name), True)
