@@ -18,6 +18,9 @@ from feedpulse.session import using_defaults
 from feedpulse.sources.files import Folder
 from feedpulse.workspace import output_folder
 
+# This many rows of a few numbers each take about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
 # Once a result is written, the shuffle files that led to it are never read again.
 _DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -55,6 +58,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Broadcast a narrow table if its ``count`` of rows allows, so that wide rows need not move."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys.hint("merge")
+
+
 def sample_each(rows: DataFrame, stratum: str, count: int, key: Column) -> DataFrame:
     """A repeatable sample of up to ``count`` rows per ``stratum``, numbered from 1 in ``draw``.
 

@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.arrays import Ragged, distinct, offsets_of
-from feedpulse.llm.frames import per_text, scratch_tables, shuffle_partitions, with_fields, written
+from feedpulse.llm.frames import (
+    broadcast_if_few,
+    per_text,
+    scratch_tables,
+    shuffle_partitions,
+    with_fields,
+    written,
+)
 from feedpulse.llm.set_relations import similar_sets
 from feedpulse.llm.text import fold_ascii, shingles_of, sliding_sums, words_of
 from feedpulse.operators.links import connected_groups
@@ -56,25 +63,22 @@ def jaccard_groups(
     if not (0 < threshold <= 1 and width > 0):
         raise ValueError("threshold must be above 0 and at most 1, and width positive")
     level = Fraction(threshold).limit_denominator(10_000)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
+    spark, named = docs.sparkSession, docs.where(F.col("doc_id").isNotNull())
+    texts = named.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
 
     def lead_length(size: int) -> int:
         return size - math.ceil(level * size) + size // _MARGIN_DIVISOR + _MARGIN_BASE
 
-    with scratch_tables(docs.sparkSession) as keep:
-        leads = keep(_shingle_sets(texts, width, lead_length))
-        largest = F.max(F.struct("size", "digest")).alias("set")
-        members = leads.groupBy("doc_id").agg(largest).select("doc_id", "set.*")
-        sets = keep(
-            members.where(F.col("size") > 0)
-            .groupBy("digest", "size")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        )
-        suspects = keep(_sets_with_shared_leads(_rows_of(sets, leads), sets, level))
-        suspect_texts = texts.join(suspects.select("doc_id"), "doc_id", "left_semi")
-        whole = keep(_rows_of(suspects, _shingle_sets(suspect_texts, width, lambda size: size)))
-        tiles = _tiles(whole, keep(_cells(whole, level)), chunk_sets, chunk_shingles)
-        linked = keep(_join_tiles(tiles, level))
+    with scratch_tables(spark) as keep:
+        with scratch_tables(spark) as keep_briefly:
+            leads = keep_briefly(_shingle_sets(texts, width, lead_length))
+            largest = F.max(F.struct("size", "digest", "text_key")).alias("set")
+            members = keep(leads.groupBy("doc_id").agg(largest).select("doc_id", "set.*"))
+            sets = keep(_different_sets(members))
+            suspects = keep(_sets_with_shared_leads(_rows_of(sets, leads), sets, level))
+        whole = keep(_shingle_sets(_rows_of(suspects, texts), width, lambda size: size))
+        cells = keep(_cells(whole, keep(_shared_shingles(whole)), level))
+        linked = keep(_join_tiles(_tiles(whole, cells, chunk_sets, chunk_shingles), level))
 
         roots = connected_groups(linked.select("doc_id", "root")).toDF("doc_id", "root")
         classes = (
@@ -138,10 +142,24 @@ def _shingle_sets(texts: DataFrame, width: int, length: Callable[[int], int]) ->
     return with_fields(texts, measure("text")).drop("text")
 
 
-def _rows_of(sets: DataFrame, shingled: DataFrame) -> DataFrame:
-    """The one row of ``shingled`` that stands for each of ``sets``."""
-    key = ["doc_id", "digest"]
-    return shingled.join(sets.drop("size"), key).dropDuplicates(key)
+def _different_sets(members: DataFrame) -> DataFrame:
+    """Each non-empty set once, with its number of ``copies`` and the first of them."""
+    return (
+        members.where(F.col("size") > 0)
+        .groupBy("digest", "size")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min_by("text_key", "doc_id").alias("text_key"),
+            F.count("*").alias("copies"),
+        )
+    )
+
+
+def _rows_of(sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """The one of ``rows`` that stands for each of ``sets``, with its number of ``copies``."""
+    key = ["doc_id", "text_key"]
+    wanted = broadcast_if_few(sets.select(*key, "copies"), sets.count())
+    return rows.join(wanted, key).dropDuplicates(key)
 
 
 def _least_overlap(size: Column, level: Fraction) -> Column:
@@ -175,21 +193,26 @@ def _sets_with_shared_leads(leads: DataFrame, sets: DataFrame, level: Fraction)
     return sets.join(private, "doc_id", "left").where(may_link).drop("private")
 
 
-def _cells(sets: DataFrame, level: Fraction) -> DataFrame:
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """The shingles of several ``holders``. Those held by the very same sets form a ``class``."""
+    return (
+        sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("doc_id")).alias("class"))
+        .where(F.col("holders") > 1)
+    )
+
+
+def _cells(sets: DataFrame, shared: DataFrame, level: Fraction) -> DataFrame:
     """``doc_id, size, cell``, such that any two linked sets have a cell in common.
 
-    Shingles held by the same sets form a class. Classes are ordered from the rarest, so that common
-    passages stay out of all prefixes but those of sets with little else. Linked sets share a class
-    of their prefixes, and the class's least such set names the cell. The many classes of a group of
-    near copies therefore lead to only a few cells.
+    Classes of shingles are ordered from the rarest, so that common passages stay out of all
+    prefixes but those of sets with little else. Linked sets share a class of their prefixes, and
+    the class's least such set names the cell. The many classes of a group of near copies therefore
+    lead to only a few cells.
     """
     held = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    shared = (
-        held.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("doc_id")).alias("class"))
-        .where(F.col("holders") > 1)
-    )
-    classes = look_up(held, shared, "shingle").groupBy("doc_id", "size", "holders", "class").count()
+    classes = held.join(shared, "shingle").groupBy("doc_id", "size", "holders", "class").count()
     # A class starts within the prefix if it and the more frequent ones make up a whole overlap.
     from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("class"))
     prefixes = classes.withColumn("suffix", F.sum("count").over(from_the_end)).where(
@@ -214,7 +237,7 @@ def _tiles(sets: DataFrame, cells: DataFrame, chunk_sets: int, chunk_shingles: i
     )
     own = F.pmod(F.xxhash64("doc_id"), F.col("chunks"))
     return (
-        sets.join(visits, "doc_id")
+        sets.join(broadcast_if_few(visits, cells.count()), "doc_id")
         .select("*", F.inline("visits"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .select(

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedpulse.llm import jobs, jobs_sql
+from feedpulse.llm import frames, jobs, jobs_sql
 from feedpulse.llm.arrays import Ragged, offsets_of
 from feedpulse.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from feedpulse.llm.set_relations import SkippingIndex, similar_sets
@@ -81,7 +81,9 @@ def awkward_corpus() -> list:
 @pytest.mark.parametrize(
     "width, threshold, tiling", [(3, "0.9", {}), (5, "0.8", {"chunk_sets": 9}), (1, "0.5", {})]
 )
-def test_groups_and_link_counts_equal_brute_force(spark, width, threshold, tiling):
+def test_groups_and_link_counts_equal_brute_force(spark, monkeypatch, width, threshold, tiling):
+    if tiling:
+        monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     texts = awkward_corpus()
     docs = with_clashes(texts_frame(spark, texts), "size", "digest", "shingles", "component_id")
     groups = jaccard_groups(docs, width, float(threshold), **tiling)
