@@ -2,12 +2,14 @@
 
 Spark counts the character 4-grams of all labelled text. Each language's counts become a model held
 in sorted hash arrays. A text gets the language under which its cross-entropy per character is
-lowest, and is rejected if even that is too high for the language.
+lowest. It is rejected if its cross-entropy stays too high even when each stretch of it may choose
+its own language, so that quoting one known language in another does not count against a text.
 """
 
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.llm.arrays import Ragged, find, mix
+from feedpulse.llm.arrays import Ragged, find, mix, offsets_of, ranges
 from feedpulse.llm.calibration import fit_logistic, sigmoid
 from feedpulse.llm.frames import per_text, scratch_tables, with_fields
 from feedpulse.llm.text import slices, symbols_of
@@ -30,6 +32,9 @@ ORDER, _SYMBOL_BITS = 4, 16
 # Every distinct n-gram of a slice is looked up once, so large slices save work.
 _SLICE_BYTES = 2 << 20
 
+# A text may change its language after every so many characters.
+_STRETCH = 64
+
 # One text in this many is held back from the model that the rejection is calibrated on.
 _CALIBRATION_FOLDS = 5
 # The entropy of a text much shorter than this many characters says little.
@@ -61,6 +66,16 @@ class _HashArray:
 KneserNey = list[tuple[_HashArray, _HashArray]]
 
 
+class Entropies(NamedTuple):
+    """Bits per character, with a row per text and, where it applies, a column per language."""
+
+    lengths: np.ndarray
+    by_language: np.ndarray
+    # With the best language for each stretch: of all, and of all but the column's.
+    mixed: np.ndarray
+    mixed_without: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """A model per language, each one's typical bits per character, and the calibrated weights."""
@@ -108,7 +123,7 @@ def identify_languages(
 ) -> DataFrame:
     """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``, judged by ``text`` alone.
 
-    ``score`` is the calibrated chance that the text really is in ``lang_pred``; below ``min_score``
+    ``score`` is the calibrated chance that the text is in a learned language; below ``min_score``
     the text is ``rejected``, but keeps its nearest language. Ties go to the first language by name.
     A null text or one without letters is ``und``, scores 0 and is rejected, as is every text if no
     language was learned. All rows and other columns stay; columns of these names are replaced.
@@ -118,8 +133,9 @@ def identify_languages(
     def identify(texts: list[str]) -> list:
         if not identifier.models:
             return [[value] * len(texts) for value in (UNDETERMINED, 0.0, None, True)]
-        entropies, lengths = cross_entropies(list(identifier.models.values()), texts)
-        best, features = _choose(entropies, lengths, identifier.typical)
+        lengths, entropies, mixed, _ = cross_entropies(list(identifier.models.values()), texts)
+        best = entropies.argmin(axis=1)
+        features = _features(mixed - identifier.typical[best], lengths)
         readable = np.array([any(map(str.isalpha, text)) for text in texts])
         scores = sigmoid(features @ identifier.weights) * readable
         return [
@@ -218,8 +234,7 @@ def _estimate(grams: np.ndarray, counts: np.ndarray) -> KneserNey:
     return orders[::-1]
 
 
-def cross_entropies(models: list[KneserNey], texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per character of each text (rows) under each model (columns), and the texts' lengths."""
+def cross_entropies(models: list[KneserNey], texts: list[str]) -> Entropies:
     grams = _grams_of(texts)
     encoded = pc.dictionary_encode(grams.values)
     different, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
@@ -234,21 +249,25 @@ def cross_entropies(models: list[KneserNey], texts: list[str]) -> tuple[np.ndarr
             chance *= backoffs.get(context_keys, 1.0)[context]
             chance += shares.get(gram_keys, 0.0)[gram]
 
-    filled = grams.lengths > 0
-    bits = np.zeros((len(texts), len(models)))
-    for number, costs in enumerate(-np.log2(chances)):
-        bits[filled, number] = np.add.reduceat(costs.take(codes), grams.offsets[:-1][filled])
-    return bits / np.maximum(grams.lengths, 1)[:, None], grams.lengths
+    counts = -(-grams.lengths // _STRETCH)
+    starts = np.repeat(grams.offsets[:-1], counts) + _STRETCH * ranges(0 * counts, counts)
+    bits = np.column_stack([np.add.reduceat(own.take(codes), starts) for own in -np.log2(chances)])
+
+    def per_character(stretches: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(texts), stretches.shape[1]))
+        sums[counts > 0] = np.add.reduceat(stretches, offsets_of(counts)[:-1][counts > 0])
+        return sums / np.maximum(grams.lengths, 1)[:, None]
+
+    two_best = np.sort(bits, axis=1)[:, :2]
+    best, second = two_best[:, :1], two_best[:, -1:]
+    without = per_character(np.where(bits == best, second, best))
+    return Entropies(grams.lengths, per_character(bits), per_character(best)[:, 0], without)
 
 
-def _choose(
-    entropies: np.ndarray, lengths: np.ndarray, typical: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's best language, and the features that tell whether to trust it."""
-    best = entropies.argmin(axis=1)
+def _features(excess: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """What the calibration sees of a text, given its ``excess`` over the typical entropy."""
     reliability = np.sqrt(lengths / (lengths + _SHORT_TEXT))
-    excess = (entropies.min(axis=1) - typical[best]) * reliability
-    return best, np.column_stack([np.ones(len(best)), excess, 1 - reliability])
+    return np.column_stack([np.ones(len(excess)), excess * reliability, 1 - reliability])
 
 
 def _calibration_sample(labelled: DataFrame, sizes: dict[str, int], count: int) -> DataFrame:
@@ -260,7 +279,7 @@ def _calibration_sample(labelled: DataFrame, sizes: dict[str, int], count: int)
 
 
 def _calibrate(sample: DataFrame, models: dict[str, KneserNey]) -> tuple[dict, np.ndarray]:
-    """Typical entropies by language, and the weights of the chance that a choice is right.
+    """Typical entropies by language, and the weights of the chance that a language is known.
 
     Each sampled text is judged twice: as it is, and with its own language withheld. The second
     shows what a text in an unknown language looks like.
@@ -268,24 +287,23 @@ def _calibrate(sample: DataFrame, models: dict[str, KneserNey]) -> tuple[dict, n
     languages = list(models)
 
     def measure(texts: list[str]) -> list:
-        entropies, lengths = cross_entropies(list(models.values()), texts)
-        return [entropies.tolist(), lengths]
+        return [part.tolist() for part in cross_entropies(list(models.values()), texts)]
 
-    measures = per_text(measure, "entropies array<double>, length long", _SLICE_BYTES)("text")
-    measured = with_fields(sample.where(F.col("lang").isin(languages)), measures)
-    rows = sorted(measured.where("length > 0").select("lang", "entropies", "length").collect())
+    schema = "lengths long, by_language array<double>, mixed double, mixed_without array<double>"
+    known = sample.where(F.col("lang").isin(languages))
+    measured = with_fields(known, per_text(measure, schema, _SLICE_BYTES)("text"))
+    rows = sorted(measured.where("lengths > 0").select("lang", *Entropies._fields).collect())
     if not rows:
         return {}, _PRIOR
 
-    truth = np.array([languages.index(row.lang) for row in rows])
-    entropies = np.array([row.entropies for row in rows])
-    lengths = np.array([row.length for row in rows])
-    is_own = truth[:, None] == np.arange(len(languages))
+    truth, lengths, entropies, mixed, mixed_without = map(np.array, zip(*rows))
+    is_own = truth[:, None] == np.array(languages)
     own = entropies[is_own]
     typical = np.array([np.median(own[mine] if mine.any() else own) for mine in is_own.T])
-    best, features = _choose(entropies, lengths, typical)
-    right = best == truth
+    features = _features(mixed - typical[entropies.argmin(axis=1)], lengths)
     if len(languages) > 1:
-        _, foreign = _choose(np.where(is_own, np.inf, entropies), lengths, typical)
-        features, right = np.vstack([features, foreign]), np.append(right, np.zeros(len(foreign)))
-    return dict(zip(languages, typical)), fit_logistic(features, right, _PRIOR)
+        nearest = np.where(is_own, np.inf, entropies).argmin(axis=1)
+        foreign = _features(mixed_without[is_own] - typical[nearest], lengths)
+        features = np.vstack([features, foreign])
+    is_known = np.arange(len(features)) < len(rows)
+    return dict(zip(languages, typical)), fit_logistic(features, is_known, _PRIOR)

@@ -40,7 +40,7 @@ def textbook_chance(counts: Counter, gram: str) -> float:
 
 def test_cross_entropies_equal_the_textbook_model(identifier):
     texts = ["K", "  Kati, ROno 42 schber!", prose(900, 6, "eau"), prose(901, 6, "sch")]
-    entropies, _ = cross_entropies(list(identifier.models.values()), texts)
+    entropies = cross_entropies(list(identifier.models.values()), texts).by_language
     assert list(identifier.models) == ["ka", "sch"]
     for lang, column in zip(identifier.models, entropies.T):
         counts = Counter(gram for text, own in TRAINING if own == lang for gram in grams_of(text))
@@ -54,6 +54,7 @@ def test_known_languages_are_accepted_and_others_rejected(spark, identifier):
         (prose(100, 30), "ka", False),
         (prose(101, 30, "sch").upper(), "sch", False),
         (prose(102, 50) + " " + prose(103, 300_000, "sch"), "sch", False),
+        (prose(105, 200) + " " + prose(106, 30, "sch"), "ka", False),
         (None, "und", True),
         ("", "und", True),
         ("12 + 30 😀 \u0301", "und", True),
@@ -82,6 +83,7 @@ def test_the_model_is_bounded_and_ties_go_to_the_first_name(spark):
 
 def test_empty_tables(spark, identifier):
     assert identify_languages(texts_frame(spark, []), identifier).collect() == []
+    assert identify_languages(texts_frame(spark, [None]), identifier).first().lang_pred == "und"
     untrained = train_identifier(frame(spark, [], LABELLED))
     row = identify_languages(texts_frame(spark, ["kati"]), untrained).first()
     assert (row.lang_pred, row.score, row.rejected) == ("und", 0.0, True)
