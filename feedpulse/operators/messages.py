@@ -18,7 +18,15 @@ _COUNTS = ("likes", "comments", "followers")
 _TYPED_FIELDS = ", ".join(f"{name} {kind}" for name, kind in _TYPES.items())
 
 # Any JSON object fits these fields, so a fault under them can only be a fault of syntax.
-_LOOSE_FIELDS = ", ".join(f"{name} {'variant' if name in _COUNTS else 'string'}" for name in _TYPES)
+_LOOSE_FIELDS = ", ".join(f"{name} string" for name in _TYPES)
+
+# All up to the next number outside a string, and that number, unless it stands in place of a key.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+)
+# How a text field starts if the plain parse may have spelled a number in it anew.
+_RESPELLED = r'^(?:-?\d++\.\d|"?-?Infinity|[\[{]|0\z)'
 
 
 def encode_posts(posts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -40,14 +48,18 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     Nearly all messages are flat objects that fit the post schema, and take one plain parse. The
     rest take a slower one that tells a mistyped field from broken JSON.
     """
-    text, plain, careful = F.col("_text"), F.col("_plain"), F.col("_careful")
-    fits = plain.isNotNull() & plain["fault"].isNull()
-    post = F.when(fits, F.struct(*(plain[name].alias(name) for name in POST.names)))
-    post = post.when(_holds_one_object(careful), _narrow_counts(careful["items"][0]))
+    text, plain, mark, careful = map(F.col, ("_text", "_plain", "_mark", "_careful"))
+    texts = (plain[name] for name in POST.names if name not in _COUNTS)
+    respelled = F.greatest(F.lit(False), *(F.regexp_like(x, F.lit(_RESPELLED)) for x in texts))
+    fits = plain.isNotNull() & plain["fault"].isNull() & ~respelled
+    post = F.when(mark.isNull() & text.isNotNull(), plain.dropFields("fault"))
+    post = post.when(_holds_one_object(careful, mark), _typed(careful["items"][0], mark))
     return (
         messages.withColumn("_text", F.try_validate_utf8(F.col("value").cast("string")))
         .withColumn("_plain", _parse_if_flat(text))
-        .withColumn("_careful", F.when(~fits, _parse_in_envelope(text)))
+        # No text can contain its own hash, so none can forge what the careful parse marks with it.
+        .withColumn("_mark", F.when(~fits, F.concat(F.lit("~"), F.sha2(text, 256), F.lit("~"))))
+        .withColumn("_careful", F.when(mark.isNotNull(), _parse_in_envelope(text, mark)))
         .withColumn("_post", once(post))
         .select(*messages.columns, "_post.*", F.col("_post").isNotNull().alias("is_object"))
     )
@@ -75,22 +87,32 @@ def _parse_if_flat(text: Column) -> Column:
     return F.when(is_flat, F.from_json(text, f"{_TYPED_FIELDS}, fault string", _STRICT_JSON))
 
 
-def _parse_in_envelope(text: Column) -> Column:
-    # Inside the envelope, trailing text breaks the syntax, adds an item or hides the closing flag.
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    envelope = f"items array<struct<{_LOOSE_FIELDS}>>, closed boolean, fault string"
+def _parse_in_envelope(text: Column, mark: Column) -> Column:
+    # Numbers become marked strings, which keeps their spelling and tells them from quoted ones.
+    as_string = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"'))
+    items = F.regexp_replace(text, F.lit(_NEXT_NUMBER), as_string)
+    # Inside the envelope, trailing text breaks the syntax, adds an item or hides the closing mark.
+    wrapped = F.concat(F.lit('{"items":['), items, F.lit('],"closed":"'), mark, F.lit('"}'))
+    envelope = f"items array<struct<{_LOOSE_FIELDS}>>, closed string, fault string"
     return F.from_json(wrapped, envelope, _STRICT_JSON)
 
 
-def _holds_one_object(envelope: Column) -> Column:
+def _holds_one_object(envelope: Column, mark: Column) -> Column:
     items = envelope["items"]
-    sound = envelope["closed"] & envelope["fault"].isNull()
+    sound = (envelope["closed"] == mark) & envelope["fault"].isNull()
     return sound & (F.size(items) == 1) & F.get(items, 0).isNotNull()
 
 
-def _narrow_counts(post: Column) -> Column:
-    fields = {name: post[name] for name in POST.names}
-    for name in _COUNTS:
-        is_integer = F.schema_of_variant(fields[name]) == "BIGINT"
-        fields[name] = F.when(is_integer, F.try_variant_get(fields[name], "$", _TYPES[name]))
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _typed(post: Column, mark: Column) -> Column:
+    """The fields of a carefully parsed post: texts without the marks, and counts as integers."""
+
+    def read(name: str) -> Column:
+        value, quote = post[name], F.lit('"')
+        if name in _COUNTS:
+            digits = F.regexp_extract(value, r"~(-?\d+)~\w+~\z", 1)
+            return F.when(value.startswith(mark), digits.try_cast(_TYPES[name]))
+        for marking in (F.concat(quote, mark), F.concat(mark, quote), mark):
+            value = F.replace(value, marking)
+        return value
+
+    return F.struct(*(read(name).alias(name) for name in POST.names))

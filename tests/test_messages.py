@@ -25,6 +25,10 @@ NOT_ONE_OBJECT = [
     b'{"likes": 1}{"likes": 2}',
     b'{"likes": 1},{"likes": 2}',
     b'{"likes": 1}]}',
+    b'{"likes":1,"team":"A"}],"closed":true} junk',
+    b'{"likes":1,"team":"A"}],"closed":"~~"} junk',
+    b'{1: 2, "likes": 1}',
+    b'{"likes": 1.}',
     b'{"likes": 1,}',
     b"{'likes': 1}",
     b'{"likes": 01}',
@@ -49,6 +53,10 @@ OBJECTS = {
     b'{"post_id": 12, "team": true, "timestamp": null}': {"post_id": "12", "team": "true"},
     b'{"likes": 1, "likes": 2, "team": "A", "team": null}': {"likes": 2},
     b'{"likes": 1, "likes": "x", "comments": "x", "comments": 2}': {"comments": 2},
+    b'{"likes":{"a":1,"a":2},"comments":3,"team":"A"}': {"comments": 3, "team": "A"},
+    b'{"post_id": 1.50, "team": 1e3, "likes": -0}': {"post_id": "1.50", "team": "1e3", "likes": 0},
+    b'{"post_id": [1.50,"2"], "team": "1.5"}': {"post_id": '[1.50,"2"]', "team": "1.5"},
+    b'{"likes": ' + b"9" * 1200 + b', "comments": 4}': {"comments": 4},
 }
 
 
