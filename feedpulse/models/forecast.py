@@ -47,6 +47,7 @@ def engagement_forecast(posts: DataFrame, first_day: str, days: int = 4) -> Data
 
     The forecast is a level learnt from the earlier days alone: the mean of their log rates, each
     weighted by its posts and its recency. The logarithm keeps one viral day from setting the level.
+    ``last_rate``, the rate of the last earlier day, is the baseline to beat.
     """
     if days < 1:
         raise ValueError(f"a forecast needs at least one day, not {days}")
@@ -71,21 +72,29 @@ def engagement_forecast(posts: DataFrame, first_day: str, days: int = 4) -> Data
     return (
         daily.groupBy("team")
         .agg(
-            F.max(age).alias("age"),
+            F.max(age).alias("oldest"),
             F.coalesce(level, F.lit(0.0)).alias("forecast_rate"),
             actual_rates.alias("actual_rates"),
+            F.min_by("rate", F.when(age > 0, age)).alias("last_rate"),
         )
-        .where(age > 0)
-        .select("team", "forecast_rate", F.posexplode("actual_rates").alias("ahead", "actual_rate"))
-        .select("team", F.date_add(start, "ahead").alias("day"), "forecast_rate", "actual_rate")
+        .where(F.col("oldest") > 0)
+        .select("*", F.posexplode("actual_rates").alias("ahead", "actual_rate"))
+        .withColumn("day", F.date_add(start, "ahead"))
+        .select("team", "day", "forecast_rate", "actual_rate", "last_rate")
     )
 
 
 def score_forecast(forecast: DataFrame) -> DataFrame:
     """MAE, RMSE and MAPE per forecast day, and over all of them in the row with a null day.
 
-    Rows without an actual rate are not scored, and an actual rate of 0 is left out of MAPE.
+    Rows without an actual rate are not scored, and an actual rate of 0 is left out of MAPE. One
+    broken count can swamp those three. ``log_mae``, the mean error of log(1 + rate), withstands it,
+    and ``baseline_log_mae`` is the same for simply repeating the last day.
     """
     error = F.abs(F.col("forecast_rate") - F.col("actual_rate"))
     errors = {"absolute_error": error, "relative_error": F.try_divide(error, "actual_rate")}
-    return forecast.withColumns(errors).rollup("day").agg(*error_scores("scored_rows"))
+    log_errors = (
+        F.avg(F.abs(F.log1p(rate) - F.log1p("actual_rate"))).alias(name)
+        for rate, name in (("forecast_rate", "log_mae"), ("last_rate", "baseline_log_mae"))
+    )
+    return forecast.withColumns(errors).rollup("day").agg(*error_scores("scored_rows"), *log_errors)

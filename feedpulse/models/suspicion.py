@@ -32,7 +32,8 @@ def suspicious_engagement(posts: DataFrame, profiles: DataFrame) -> DataFrame:
     Bought followers show as a ``follower_jump`` or an ``idle_audience``; bought likes as
     ``inflated_engagement`` or ``likes_without_comments``. The signals add up like the sides of a
     box, and one of them at its threshold alone gives a score of 0.5. The score ranks accounts for
-    inspection; it is not a probability.
+    inspection; it is not a probability. The empty code is flagged as ``pooled``: it gathers the
+    misfiled rows of many accounts, and so tends to look suspicious.
     """
     engagement, balance = F.col("engagement_z"), F.col("likes_per_comment_z")
     signals = {
@@ -43,11 +44,9 @@ def suspicious_engagement(posts: DataFrame, profiles: DataFrame) -> DataFrame:
     }
     evidence = sum(F.greatest(signal, F.lit(0.0)) ** 2 for signal in signals.values())
     reasons = F.concat_ws(",", *(F.when(signal >= 1, name) for name, signal in signals.items()))
-    # The empty code pools the misfiled rows of many accounts, and would always look suspicious.
-    is_account = F.col("team") != ""
-    ratios = _ratios_against_peers(posts.where(is_account))
-    accounts = ratios.join(_largest_jumps(profiles.where(is_account)), "team", "full")
-    return accounts.withColumns({"suspicion_score": evidence / (1 + evidence), "reasons": reasons})
+    accounts = _ratios_against_peers(posts).join(_largest_jumps(profiles), "team", "full")
+    score, is_pooled = evidence / (1 + evidence), F.col("team") == ""
+    return accounts.withColumns({"suspicion_score": score, "reasons": reasons, "pooled": is_pooled})
 
 
 def _largest_jumps(profiles: DataFrame) -> DataFrame:

@@ -33,13 +33,13 @@ def engagement_forecast(
     stored.replace(forecast.engagement_forecast(archived(spark, data_dir), first_day, days))
     rows = stored.read()
     StoredTable(spark, f"{store}/scores").replace(forecast.score_forecast(rows))
-    return rows
+    return rows.drop("last_rate")
 
 
 def engagement_forecast_scores(
     spark: SparkSession, data_dir: str, first_day: str = HOLDOUT_DAY, days: int = 4
 ) -> DataFrame:
-    """MAE, RMSE and MAPE of the engagement forecast, per day ahead and overall."""
+    """Errors of the engagement forecast and of repeating the last day, per day and overall."""
     rates = forecast.engagement_forecast(archived(spark, data_dir), first_day, days)
     return forecast.score_forecast(rates)
 

@@ -40,3 +40,9 @@ HELD_OUT_MISMATCHES = f"""
 SELECT team, window_start, stream_posts AS message_count, stream_posts <> archive_posts AS mismatch
 FROM ({WINDOW_COVERAGE_AUDIT}) WHERE stream_posts > 0 AND window_start >= '{HOLDOUT_DAY}'
 """
+
+ACCOUNT_COORDINATES = """
+SELECT team, avg(ln(1.0 + followers)) AS log_followers, avg(ln(1.0 + likes)) AS log_likes,
+       avg(ln(1.0 + comments)) AS log_comments
+FROM posts WHERE team IS NOT NULL AND likes >= 0 AND comments >= 0 AND followers > 0 GROUP BY team
+"""

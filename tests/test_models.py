@@ -53,6 +53,8 @@ def test_the_forecast_beats_repeating_the_last_day(spark, sample_dir, tmp_path):
         error.mean(),
         (error**2).mean() ** 0.5,
         (error / scored.rate)[scored.rate > 0].mean(),
+        model,
+        naive,
     )
     scores = StoredTable(spark, str(tmp_path / "scores")).read()
     assert_same_rows(scores.where("day IS NULL"), [overall])
@@ -61,9 +63,10 @@ def test_the_forecast_beats_repeating_the_last_day(spark, sample_dir, tmp_path):
 
 def test_the_forecast_ignores_later_days_and_broken_counts(spark):
     posts = [post(-1), post(-2, likes=2**31 - 1), post(0, likes=500), post(0, team="newcomer")]
+    last = (1 + (2**31 - 1) / 10) / 2
     assert_same_rows(
         engagement_forecast(timed(spark, posts), "2024-03-01", days=2),
-        [("A", date(2024, 3, 1), 1.0, 50.0), ("A", date(2024, 3, 2), 1.0, None)],
+        [("A", date(2024, 3, 1), 1.0, 50.0, last), ("A", date(2024, 3, 2), 1.0, None, last)],
     )
 
 
@@ -125,6 +128,7 @@ def test_segments_are_settled_tight_and_repeatable(spark, data_dir):
     points = accounts[list(COORDINATES)].to_numpy()
     centres = accounts.groupby("segment")[list(COORDINATES)].mean()
     assert list(centres.index) == [0, 1, 2, 3]
+    assert_same_rows(result.drop("segment"), run_sql(data_dir, predictions_sql.ACCOUNT_COORDINATES))
 
     distances = ((points[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     own = distances[np.arange(len(points)), accounts.segment]
@@ -170,7 +174,9 @@ def test_planted_cheats_score_highest_and_for_the_right_reason(spark):
     scores = suspicious_engagement(
         frame(spark, honest + cheats + odd, POST), frame(spark, visits, PROFILE)
     )
+    assert rows_of(scores.where("pooled").select("team")) == [("",)]
     assert dict(rows_of(scores.where("suspicion_score >= 0.5").select("team", "reasons"))) == {
+        "": "follower_jump",
         "jumper": "follower_jump",
         "idle": "idle_audience",
         "mute": "likes_without_comments",
