@@ -28,6 +28,28 @@ def error_scores(count_name: str = "valid_windows") -> list[Column]:
     ]
 
 
+def error_sums() -> list[Column]:
+    """Aggregates from which ``scores_of_sums`` gives the same as ``error_scores``. They add up."""
+    error = F.col("absolute_error")
+    return [
+        F.count(error).alias("error_count"),
+        F.sum(error).alias("error_sum"),
+        F.sum(error * error).alias("error_squares"),
+        F.sum("relative_error").alias("relative_error_sum"),
+    ]
+
+
+def scores_of_sums() -> list[Column]:
+    """Aggregates over rows of ``error_sums``: the count of valid windows, MAE, RMSE and MAPE."""
+    count = F.coalesce(F.sum("error_count"), F.lit(0))
+    return [
+        count.alias("valid_windows"),
+        F.try_divide(F.sum("error_sum"), count).alias("mae"),
+        F.sqrt(F.try_divide(F.sum("error_squares"), count)).alias("rmse"),
+        F.try_divide(F.sum("relative_error_sum"), count).alias("mape"),
+    ]
+
+
 def two_decimals(value: Column, suffix: str = "") -> Column:
     """``value`` as text with two decimals and no separators; null stays null."""
     return F.when(value.isNotNull(), F.concat(F.format_string("%.2f", value), F.lit(suffix)))

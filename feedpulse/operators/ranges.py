@@ -1,17 +1,21 @@
 """Posts and engagement over arbitrary periods, whose first and last second are both included."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import sum_or_zero
-from feedpulse.functions.rates import TOTALS, Totals
-from feedpulse.functions.times import DAY, add_seconds, instant, parse_bound, read_bound
-from feedpulse.operators.engagement import with_team
-from feedpulse.operators.lookup import few_keys
-from feedpulse.operators.ordered import earlier_sum, with_earlier
-from feedpulse.workspace import materialize
+from feedpulse.functions.errors import error_sums, scores_of_sums
+from feedpulse.functions.rates import TOTALS
+from feedpulse.functions.times import add_seconds, instant, parse_bound, read_bound
+from feedpulse.operators.lookup import look_up
+from feedpulse.schemas import RATE_INPUTS
+
+# Totals are kept for blocks of 1, 64, 4,096 and 262,144 seconds, the last about three days.
+_STEP_BITS = 6
+_BLOCK_BITS = [0, 6, 12, 18]
 
 
 def posts_in_range(posts: DataFrame, start: str, end: str) -> DataFrame:
@@ -30,54 +34,76 @@ def posts_in_range(posts: DataFrame, start: str, end: str) -> DataFrame:
 def range_engagement(ranges: DataFrame, posts: DataFrame) -> DataFrame:
     """The batch engagement of each requested range; null measures where a bound is unreadable.
 
-    Ranges are never joined to the posts that they cover. A range's totals are the account's running
-    totals at its end less those at its start, so ten years cost the same as one second and
-    overlapping requests share all their work.
+    Ranges are never joined to the posts that they cover, so ten years cost little more than a
+    minute and overlapping requests share their work.
     """
-    first, last = (F.unix_seconds(read_bound(F.col(name))) for name in ("range_start", "range_end"))
-    requests = ranges.select("range_id", "team", first.alias("first"), last.alias("last"))
-    edges = F.array(
-        F.struct(F.col("first").alias("second"), F.lit(-1).alias("sign")),
-        F.struct((F.col("last") + 1).alias("second"), F.lit(1).alias("sign")),
-    )
-    probes = requests.select(
-        "range_id",
-        "team",
-        (F.col("first").isNotNull() & F.col("last").isNotNull()).alias("bounds_ok"),
-        F.inline_outer(F.when(F.col("first") <= F.col("last"), edges)),
-    )
-
-    teams = few_keys(ranges, "team")
-    if teams is not None:
-        posts = posts.where(F.col("team").isin(teams))
-    running = _totals_before(probes.select("team", "second").dropna(), posts)
-    totals = (
-        probes.join(running, ["team", "second"], "left")
-        .groupBy("range_id", "team", "bounds_ok")
-        .agg(*(sum_or_zero(F.col("sign") * F.col(name)).alias(name) for name in TOTALS.names))
-    )
+    blocks = _blocks_within(_with_seconds(ranges), posts, TOTALS.of_posts(nulls="per_column"))
+    totals = blocks.agg(*(sum_or_zero(name).alias(name) for name in TOTALS.names))
     measures = {
         "post_count": TOTALS["post_count"],
         "interactions": TOTALS["interactions"],
         "average_followers": TOTALS.mean_followers(),
         "batch_engagement_rate": TOTALS.batch_rate(),
     }
-    answers = (F.when(F.col("bounds_ok"), value).alias(name) for name, value in measures.items())
-    return totals.select("range_id", "team", "bounds_ok", *answers)
+    bounds_ok = F.col("first").isNotNull() & F.col("last").isNotNull()
+    answers = (F.when(bounds_ok, value).alias(name) for name, value in measures.items())
+    return totals.select("range_id", "team", bounds_ok.alias("bounds_ok"), *answers)
+
 
+def range_dashboard(
+    ranges: DataFrame, accounts: DataFrame, posts: DataFrame, comparison: DataFrame
+) -> DataFrame:
+    """Name, batch rate and streaming accuracy for each readable range of a registered account.
 
-def _totals_before(probes: DataFrame, posts: DataFrame) -> DataFrame:
-    """For each distinct ``(team, second)`` in ``probes``, the totals of all earlier posts."""
-    counts = with_team(posts).select(
-        "team", F.unix_seconds("event_time").alias("second"), "likes", "comments", "followers"
+    The accuracy is that of the windows in ``comparison`` that start within the range.
+    """
+    requests = _with_seconds(ranges).dropna().join(accounts.select("team", "name"), "team")
+    errors = comparison.select(
+        "team", F.col("window_start").alias("event_time"), "absolute_error", "relative_error"
     )
-    timeline = materialize(
-        counts.unionByName(probes.withColumn("probed", F.lit(True)), allowMissingColumns=True)
-        .groupBy("team", "second")
-        .agg(*TOTALS.of_posts(F.isnull("probed"), "per_column"), F.max("probed").alias("probed"))
+    rows = posts.select(*RATE_INPUTS).unionByName(errors, allowMissingColumns=True)
+    blocks = _blocks_within(requests, rows, [*TOTALS.of_posts(nulls="per_column"), *error_sums()])
+    rate = TOTALS.batch_rate().alias("period_rate")
+    return blocks.agg(*TOTALS.added(), *scores_of_sums()).select(
+        "range_id", "team", "name", rate, "valid_windows", "mae", "rmse", "mape"
+    )
+
+
+def _with_seconds(ranges: DataFrame) -> DataFrame:
+    first, last = (F.unix_seconds(read_bound(F.col(name))) for name in ("range_start", "range_end"))
+    return ranges.select("range_id", "team", first.alias("first"), last.alias("last"))
+
+
+def _blocks_within(requests: DataFrame, rows: DataFrame, sums: Sequence[Column]) -> GroupedData:
+    """Per request, the ``sums`` of its team's ``rows`` over the largest blocks that fit its range.
+
+    Blocks below the top size are needed only inside the two larger ones that hold the range's ends.
+    Nothing is ever subtracted, so a huge value outside a range cannot blur the sums within it.
+    """
+    bits, first, last = F.col("bits"), F.col("first"), F.col("last")
+    is_top = bits == _BLOCK_BITS[-1]
+
+    def block_of(second: Column, size_bits: Column) -> Column:
+        return F.call_function("shiftright", second, size_bits)
+
+    def parent_of(second: Column) -> Column:
+        return F.when(is_top, 0).otherwise(block_of(second, bits + _STEP_BITS))
+
+    def fits(block: str, size_bits: Column) -> Column:
+        before, after = block_of(first - 1, size_bits), block_of(last + 1, size_bits)
+        return (F.col(block) > before) & (F.col(block) < after)
+
+    second, each_size = F.unix_seconds("event_time"), F.explode(F.lit(_BLOCK_BITS))
+    place = F.struct("team", "bits", parent_of(second).alias("parent")).alias("place")
+    blocks = (
+        look_up(rows, requests.select("team").distinct(), "team", "left_semi")
+        .withColumn("bits", each_size)
+        .groupBy(place, block_of(second, bits).alias("block"))
+        .agg(*sums)
+        .hint("rebalance")
     )
-    before = dict(zip(Totals("before_").names, TOTALS.names))
-    sums = {name: earlier_sum(part) for name, part in before.items()}
-    running = with_earlier(timeline, ["team"], ["second"], F.floor(F.col("second") / DAY), **sums)
-    totals = (F.col(name).alias(part) for name, part in before.items())
-    return running.where("probed").select("team", "second", *totals)
+    ends = F.array_distinct(F.array(parent_of(first), parent_of(last)))
+    probes = requests.withColumn("bits", each_size).withColumn("parent", F.explode(ends))
+    is_largest = fits("block", bits) & (is_top | ~fits("parent", bits + _STEP_BITS))
+    same_place = F.col("place") == F.struct("team", "bits", "parent")
+    return probes.join(blocks, same_place & is_largest, "left").groupBy(*requests.columns)
