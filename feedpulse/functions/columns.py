@@ -27,6 +27,14 @@ def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
     return reduce(and_, (left[name].eqNullSafe(right[name]) for name in key))
 
 
+def repeat_rows(rows: DataFrame, count: str, chunk: int = 10_000) -> DataFrame:
+    """Each row as often as its positive ``count`` says, through arrays of bounded length."""
+    starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(chunk))
+    chunks = rows.withColumn("_done", F.explode(starts))
+    copies = F.sequence(F.lit(1), F.least(F.col(count) - F.col("_done"), F.lit(chunk)))
+    return chunks.withColumn("_copy", F.explode(copies)).drop("_done", "_copy", count)
+
+
 def log_bin(value: str, resolution: int = 256) -> Column:
     """A bin number that never falls as ``value`` rises.
 

@@ -8,6 +8,7 @@ from feedpulse.functions.columns import sum_or_zero
 from feedpulse.functions.rates import has_audience, is_saturated
 from feedpulse.functions.times import instant
 from feedpulse.operators.engagement import with_team
+from feedpulse.operators.lookup import look_up
 from feedpulse.schemas import POST_FACTS
 from feedpulse.workspace import materialize
 
@@ -49,8 +50,7 @@ def estimate_likes(posts: DataFrame, train_before: str) -> DataFrame:
     log_likes = fitted(features) + F.coalesce("offset", F.lit(0.0))
     predicted = F.expm1(F.least(F.greatest(log_likes, F.lit(0.0)), F.lit(_MAX_LOG_LIKES)))
     return (
-        usable.where(~trains)
-        .join(sums.select("team", offset.alias("offset")), "team", "left")
+        look_up(usable.where(~trains), sums.select("team", offset.alias("offset")), "team", "left")
         .withColumn("predicted_likes", predicted)
         .select(*POST_FACTS, "followers", "predicted_likes")
     )

@@ -1,8 +1,9 @@
 """An account's ordinary interactions per post, found by clipping outliers until none is left.
 
-Posts are first reduced to a histogram of distinct values per account. A histogram of bounded size
-is clipped to the end within one row. Larger ones stay spread over the cluster and take one
-aggregation per pass. Both ways derive the same limits from the same exact sums.
+Posts are first reduced to a histogram of distinct values per account. Clipping only ever takes
+values from its two ends, so a bounded number of those is gathered in a row beside the exact sums of
+the whole, and clipped there round after round. An account that uses up an end goes through the same
+again with what is left of its histogram.
 """
 
 from functools import reduce
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import once
 from feedpulse.functions.rates import has_counts, interactions
 from feedpulse.operators.engagement import with_team
+from feedpulse.operators.ranking import first_rows
 from feedpulse.workspace import materialize
 
-# The most distinct values that one row may hold, about 16 MB.
-MAX_VALUES_PER_ROW = 500_000
+# How many of an account's least and greatest values are gathered at a time.
+VALUES_PER_END = 1000
 
 # A value exactly on the limit stays; this relative margin keeps rounding from tipping it over.
 _ROUNDING_MARGIN = 1e-12
@@ -25,27 +27,32 @@ _EXACT = "decimal(38,0)"
 
 
 def clipped_baseline(
-    posts: DataFrame, deviations: float = 3.5, max_values_per_row: int = MAX_VALUES_PER_ROW
+    posts: DataFrame, deviations: float = 3.5, values_per_end: int = VALUES_PER_END
 ) -> DataFrame:
     """Mean and population deviation per account, once no value lies over ``deviations`` out."""
     if deviations < 1:
         raise ValueError("a limit below one deviation could remove every value")
     values = with_team(posts).where(has_counts()).groupBy("team", interactions().alias("value"))
     histogram = materialize(values.agg(F.count("*").alias("rows")))
-    sizes = materialize(
-        histogram.groupBy("team").agg(F.count("*").alias("values"), F.sum("rows").alias("total"))
+    sizes = histogram.groupBy("team").agg(F.sum("rows").alias("total"))
+
+    kept, limits = F.col("kept"), F.col("limits")
+    is_settled = (kept["least"] >= limits["low"]) & (kept["greatest"] <= limits["high"])
+    survives = F.col("value").between(
+        F.greatest(kept["least"], limits["low"]), F.least(kept["greatest"], limits["high"])
     )
-    large = sizes.where(F.col("values") > max_values_per_row)
-    if large.isEmpty():
-        settled = _clip_in_rows(histogram, deviations)
-    else:
-        in_rows = _clip_in_rows(histogram.join(large, "team", "left_anti"), deviations)
-        spread = _clip_by_aggregation(histogram.join(large, "team", "left_semi"), deviations)
-        settled = in_rows.unionByName(spread)
-
-    kept = F.col("kept")
+    remaining, settled = histogram.withColumn("removals", F.lit(0)), []
+    while True:
+        teams = materialize(_clip_ends(remaining, deviations, values_per_end))
+        settled.append(teams.where(is_settled))
+        if teams.where(~is_settled).isEmpty():
+            break
+        remaining = histogram.join(teams.where(~is_settled), "team").where(survives)
+        remaining = remaining.select(*histogram.columns, (F.col("removals") + 1).alias("removals"))
+
     mean_above_least, stddev = _describe(kept)
-    return settled.join(sizes, "team").select(
+    outcomes = reduce(DataFrame.unionByName, settled).join(sizes, "team")
+    return outcomes.select(
         "team",
         kept["rows"].alias("kept_rows"),
         (F.col("total") - kept["rows"]).alias("removed_rows"),
@@ -87,9 +94,10 @@ def _limits(kept: Column, deviations: float) -> Column:
     return _struct(low=least + F.ceil(mean - reach), high=least + F.floor(mean + reach))
 
 
-def _clip_in_rows(histogram: DataFrame, deviations: float) -> DataFrame:
-    """Clip each sorted histogram from its two ends, subtracting what goes from the sums."""
+def _clip_ends(histogram: DataFrame, deviations: float, per_end: int) -> DataFrame:
+    """Clip each histogram as far as its ends reach, subtracting what goes from the sums."""
     cells = F.col("cells")
+    innermost = {"least": per_end - 1, "greatest": per_end}
 
     def drop(state: Column, end: str, inward: int) -> Column:
         cell, kept = cells[state[end]], state["kept"]
@@ -100,7 +108,9 @@ def _clip_in_rows(histogram: DataFrame, deviations: float) -> DataFrame:
             .withField("total", kept["total"] - weighted)
             .withField("squares", kept["squares"] - weighted * cell["value"])
         )
-        return state.withField(end, state[end] + inward).withField("kept", remaining)
+        dropped = state.withField(end, state[end] + inward).withField("kept", remaining)
+        is_used_up = (F.size(cells) == 2 * per_end) & (state[end] == innermost[end])
+        return F.when(is_used_up, state).otherwise(dropped)
 
     def step(state: Column, _: Column) -> Column:
         kept, limits = state["kept"], state["limits"]
@@ -122,31 +132,17 @@ def _clip_in_rows(histogram: DataFrame, deviations: float) -> DataFrame:
         least=F.lit(0),
         greatest=F.size(cells) - 1,
         rows_before=F.col("kept.rows"),
-        removals=F.lit(0),
+        removals=F.col("removals"),
     )
     # A step drops a value or begins the pass after a drop, so two per value are always enough.
     final = F.aggregate(F.sequence(F.lit(1), 2 * F.size(cells)), first_pass, step)
+    sides = histogram.withColumn("side", F.explode(F.lit([1, -1])))
+    outermost = first_rows(sides, ["team", "side"], [F.col("side") * F.col("value")], per_end, "_n")
+    ends = F.sort_array(F.collect_set(F.struct("value", "rows"))).alias("cells")
     return (
         histogram.groupBy("team")
-        .agg(_summary(), F.sort_array(F.collect_list(F.struct("value", "rows"))).alias("cells"))
+        .agg(_summary(), F.max("removals").alias("removals"))
+        .join(outermost.groupBy("team").agg(ends), "team")
         .select("team", once(final).alias("final"))
-        .select("team", "final.kept", "final.removals")
+        .select("team", "final.kept", "final.limits", "final.removals")
     )
-
-
-def _clip_by_aggregation(histogram: DataFrame, deviations: float) -> DataFrame:
-    def survives(value: str) -> Column:
-        return F.col(value).between(F.col("limits.low"), F.col("limits.high"))
-
-    is_settled = survives("kept.least") & survives("kept.greatest")
-    settled: list[DataFrame] = []
-    while True:
-        histogram = materialize(histogram)
-        teams = histogram.groupBy("team").agg(_summary())
-        teams = materialize(teams.withColumn("limits", _limits(F.col("kept"), deviations)))
-        removals = F.lit(len(settled)).alias("removals")
-        settled.append(teams.where(is_settled).select("team", "kept", removals))
-        unsettled = teams.where(~is_settled).drop("kept")
-        if unsettled.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        histogram = histogram.join(unsettled, "team").where(survives("value")).drop("limits")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.functions.columns import repeat_rows
 from feedpulse.functions.rates import has_audience
 from feedpulse.functions.times import MINUTE, floor_time
 from feedpulse.operators.engagement import with_team
@@ -54,15 +55,16 @@ def follower_periods(readings: DataFrame) -> DataFrame:
 def fill_followers(posts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Give posts without a positive follower count the account's last reading at their time.
 
-    Only those posts are shuffled. Their distinct times join the readings on one timeline per
-    account, along which each reading is carried forward.
+    Only those posts are shuffled, and exact copies only once. Their distinct times join the
+    readings on one timeline per account, along which each reading is carried forward.
     """
     sound = posts.where(has_audience()).select(
         *POST_FACTS, "followers", F.lit("post").alias("followers_source")
     )
-    lacking = posts.where(F.isnull("followers") | ~has_audience()).select(*POST_FACTS)
+    lacking = posts.where(F.isnull("followers") | ~has_audience())
+    lacking = materialize(lacking.groupBy(*POST_FACTS).agg(F.count("*").alias("copies")))
     in_force = _readings_at(lacking.select("team", "event_time"), profiles)
-    filled = lacking.join(in_force, ["team", "event_time"], "left").select(
+    filled = repeat_rows(lacking.join(in_force, ["team", "event_time"], "left"), "copies").select(
         *POST_FACTS,
         "reading.followers",
         F.when(F.isnull("reading"), "none").otherwise("profile").alias("followers_source"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.rates import has_audience, has_counts, interactions, post_rate
 from feedpulse.functions.times import HOUR, MICROS, MINUTE, floor_time, micros_between
 from feedpulse.operators.engagement import with_team
+from feedpulse.operators.lookup import look_up
 from feedpulse.operators.quantiles import medians
 from feedpulse.operators.ranking import first_rows, with_rank
 from feedpulse.workspace import materialize
@@ -83,15 +84,13 @@ def viral_posts(posts: DataFrame, deviations: float = 6.0, min_posts: int = 10)
     peaks = materialize(_readings(posts).groupBy(*POST_KEY).agg(peak))
     centres = medians(peaks, ["team"], "interactions", "team_median")
     excess = F.col("interactions") - F.col("team_median")
-    centred = materialize(
-        peaks.join(centres.where(F.col("value_count") >= min_posts).drop("value_count"), "team")
-    )
+    centres = centres.where(F.col("value_count") >= min_posts).drop("value_count")
+    centred = materialize(look_up(peaks, centres, "team"))
     distances = centred.withColumn("distance", F.abs(excess))
     spreads = medians(distances, ["team"], "distance", "team_deviation")
     spread = F.col("team_deviation")
     return (
-        centred.where(excess > 0)
-        .join(spreads.where(spread > 0), "team")
+        look_up(centred.where(excess > 0), spreads.where(spread > 0), "team")
         .where(excess > deviations * spread)
         .select(*POST_KEY, "interactions", "team_median", spread, (excess / spread).alias("score"))
     )

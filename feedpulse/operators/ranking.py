@@ -8,29 +8,19 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import log_bin
 from feedpulse.operators.ordered import earlier_sum, with_earlier
 
-# Ways to split a key when its limit is too large for Spark to apply before the shuffle.
-LIMIT_SALTS = 256
-
 
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, place: str
 ) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``place``.
 
-    Spark applies a small limit in each task before the shuffle, so a hot key arrives thinned out.
-    Beyond Spark's threshold for that, a salted pass thins it instead.
+    Spark applies the limit in each task before the shuffle, so a hot key arrives thinned out.
+    ``session.HOT_KEY_DEFAULTS`` makes it do so for limits of any size.
     """
     if limit < 1:
         raise ValueError(f"the limit must be at least 1, not {limit}")
-
-    def first_of(candidates: DataFrame, *groups: str) -> DataFrame:
-        number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-        return candidates.withColumn(place, number).where(F.col(place) <= limit)
-
-    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), LIMIT_SALTS))
-        rows = first_of(salted, *keys, "_salt").drop("_salt", place)
-    return first_of(rows, *keys)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= limit)
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:

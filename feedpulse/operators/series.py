@@ -177,8 +177,9 @@ def daily_leaderboard(posts: DataFrame, accounts: DataFrame, size: int = 10) ->
     day_before = rates.select(F.date_add("day", 1).alias("day"), "team", rate.alias("old_rate"))
     rivals = day_before.toDF("day", "rival", "rival_rate")
     old, rival = F.col("old_rate"), F.col("rival_rate")
+    # There are at most ``size`` leaders for each day of the calendar.
     old_places = (
-        day_before.join(leaders, ["day", "team"], "left_semi")
+        F.broadcast(day_before.join(leaders, ["day", "team"], "left_semi"))
         .join(rivals, "day")
         .where((rival > old) | ((rival == old) & (F.col("rival") <= F.col("team"))))
         .groupBy("day", "team")

@@ -16,14 +16,17 @@ STARTUP_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
-# Applied only where the cluster or the caller has not chosen a value.
-SQL_DEFAULTS = {
+# Given to any session that reads a table, where the cluster or the caller has not chosen a value.
+HOT_KEY_DEFAULTS = {
     # One account can hold a large share of all rows, so splitting its join is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Results do not depend on the zone; it only decides how timestamps are displayed.
-    "spark.sql.session.timeZone": "UTC",
+    # Whatever the limit, each task cuts a key down to its first rows before the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
 }
 
+# Results do not depend on the zone; it only decides how timestamps are displayed.
+DISPLAY_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,14 +36,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _apply_defaults(spark, SQL_DEFAULTS)
+    apply_defaults(spark, HOT_KEY_DEFAULTS | DISPLAY_DEFAULTS)
     return spark
 
 
 @contextmanager
 def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, give ``defaults`` to the settings that the session leaves unset."""
-    borrowed = _apply_defaults(spark, defaults)
+    borrowed = apply_defaults(spark, defaults)
     try:
         yield
     finally:
@@ -48,7 +51,7 @@ def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator
             spark.conf.unset(name)
 
 
-def _apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Set those of ``defaults`` that the session leaves unset, and return their names."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

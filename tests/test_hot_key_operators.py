@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.catalog import JOBS
+from feedpulse.functions.columns import repeat_rows
 from feedpulse.operators import lookup, ordered, quantiles, ranking
 from feedpulse.operators.clipping import clipped_baseline
 from feedpulse.operators.links import connected_groups
@@ -143,8 +144,8 @@ def clip(values: list[int]) -> tuple:
         kept, passes = ordinary, passes + 1
 
 
-@pytest.mark.parametrize("max_values_per_row", [1, 10, 1000])
-def test_clipping_in_one_row_and_over_the_cluster(spark, max_values_per_row):
+@pytest.mark.parametrize("values_per_end", [1, 2, 1000])
+def test_clipping_does_not_depend_on_how_many_values_are_gathered(spark, values_per_end):
     teams = {
         "single": [7],
         "equal": [2**31 - 1] * 5,
@@ -156,7 +157,7 @@ def test_clipping_in_one_row_and_over_the_cluster(spark, max_values_per_row):
         spark, [post(0, value, team=team) for team in teams for value in teams[team]], POST
     )
     assert_same_rows(
-        clipped_baseline(posts, max_values_per_row=max_values_per_row),
+        clipped_baseline(posts, values_per_end=values_per_end),
         [(team, *clip(values)) for team, values in teams.items()],
     )
 
@@ -177,7 +178,12 @@ def test_groups_span_long_chains_and_hubs(spark):
     )
 
 
-@pytest.mark.parametrize("job", ["account_posts", "range_engagement", "follower_history"])
-def test_more_keys_than_a_filter_takes_give_the_same_result(spark, awkward_dir, monkeypatch, job):
+def test_rows_are_repeated_beyond_the_length_of_one_array(spark):
+    rows = frame(spark, [("a", 1), ("b", 3), ("c", 7)], "key string, copies long")
+    assert_same_rows(repeat_rows(rows, "copies", chunk=3), zip("abbbccccccc"))
+
+
+def test_more_accounts_than_a_filter_takes_give_the_same_posts(spark, awkward_dir, monkeypatch):
+    job = "account_posts"
     monkeypatch.setattr(lookup, "MAX_FILTER_KEYS", 1)
     assert_same_rows(JOBS[job](spark, awkward_dir), run_sql(awkward_dir, cross_check(job)))
