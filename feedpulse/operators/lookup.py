@@ -1,7 +1,6 @@
 """Joins of a large table, which may have a hot key, with one row per key."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Up to this many keys are fetched and turned into a filter on the scan.
 MAX_FILTER_KEYS = 500
@@ -13,18 +12,6 @@ def few_keys(table: DataFrame, key: str) -> list | None:
     return [value for (value,) in found] if len(found) <= MAX_FILTER_KEYS else None
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` occurs in ``wanted``.
-
-    Spark cannot tell beforehand that few keys are wanted, and would read and shuffle all the rows.
-    So few keys become a filter that reaches the scan, and only many take a join.
-    """
-    keys = few_keys(wanted, key)
-    if keys is None:
-        return look_up(rows, wanted.select(key).distinct(), key, "left_semi")
-    return rows.where(F.col(key).isin(keys))
-
-
 def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``summary``, an aggregate by ``key``, so that a hot key is split over tasks.
 

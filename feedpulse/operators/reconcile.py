@@ -1,5 +1,7 @@
 """Checking the streamed snapshot against a batch recomputation from the archive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,16 +31,18 @@ def compare(
     seconds: int = WINDOW_SECONDS,
     bounds: Bounds = "inclusive",
     nulls: NullRule = "per_column",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Both rates and both errors for every window of an account in ``snapshot``.
 
     ``archived`` holds posts with an ``event_time``. A window that only the archive has gives no
-    row. The job fails if the snapshot's windows do not last ``seconds``.
+    row. The job fails if the snapshot's windows do not last ``seconds``. ``carried`` names further
+    columns of the snapshot to keep.
     """
     wrong_length = F.raise_error(f"the snapshot's windows do not last {seconds} seconds")
     has_length = F.col("window_end") == add_seconds("window_start", seconds)
     rate = F.when(has_length, F.col("engagement_rate")).otherwise(wrong_length)
-    streamed = with_team(snapshot).select(*WINDOW_BOUNDS, rate.alias("engagement_rate"))
+    streamed = with_team(snapshot).select(*WINDOW_BOUNDS, *carried, rate.alias("engagement_rate"))
     batch = batch_engagement(archived, seconds, bounds, nulls)
     both = streamed.join(batch.select(*WINDOW_KEY, "batch_engagement_rate"), WINDOW_KEY, "left")
     return with_errors(both.fillna(0.0, "batch_engagement_rate"))
@@ -52,13 +56,15 @@ def with_errors(windows: DataFrame) -> DataFrame:
     )
 
 
-def error_metrics(comparison: DataFrame) -> DataFrame:
+def error_metrics(comparison: DataFrame, *volumes: Column) -> DataFrame:
     """MAE, RMSE, MAPE and the mean batch rate per account, over its valid windows.
 
     An account without valid windows keeps its row, with null errors and a batch rate of 0.
+    ``volumes`` are further aggregates to take in the same pass.
     """
     overall = F.coalesce(F.avg(F.when(is_valid(), F.col("batch_engagement_rate"))), F.lit(0.0))
     return comparison.groupBy("team").agg(
+        *volumes,
         *error_scores(),
         (100 * F.avg("relative_error")).alias("mape_pct"),
         overall.alias("overall_batch_engagement"),

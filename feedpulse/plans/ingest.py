@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import workflows
-from feedpulse.operators import accounts, feeds, ranges
+from feedpulse.operators import accounts, collect, feeds, ranges
 from feedpulse.operators.collect import VISIT_LIMIT
-from feedpulse.operators.messages import decode_posts, timed_posts, with_event_time
+from feedpulse.operators.messages import decode_posts, encode_posts, timed_posts, with_event_time
 from feedpulse.schemas import MESSAGE_KEY, POST, TIMED_POST_COLUMNS
 from feedpulse.sources.archive import Archive
+from feedpulse.sources.loads import apply_load
+from feedpulse.sources.snapshot import Snapshot
 from feedpulse.sources.stored import StoredTable
 from feedpulse.sources.tables import DataFolder
 from feedpulse.sources.topics import FolderTopics
+from feedpulse.streaming import replay
 from feedpulse.workspace import output_folder
 
 
@@ -46,10 +49,35 @@ def replay_posts(
     topics, archive = f"{store}/topics", f"{store}/archive"
     source, registry = data.location("original_posts"), data.location("accounts")
     workflows.replay(spark, source, registry, topics, archive, run)
-    published = decode_posts(FolderTopics(spark, topics).read()).withColumn("sink", F.lit("topic"))
-    archived = Archive(spark, archive).read().withColumn("sink", F.lit("archive"))
-    both = published.unionByName(archived, allowMissingColumns=True)
-    return both.select("sink", "topic", *POST.names)
+    return _both_sinks(FolderTopics(spark, topics), Archive(spark, archive))
+
+
+def replay_accounts(
+    spark: SparkSession, data_dir: str, store: str | None = None, first: str = "KVX"
+) -> DataFrame:
+    """Fill both sinks from the archive, then replay ``first`` and, apart, all others that wait."""
+    data, store = DataFolder(spark, data_dir), output_folder(spark, store)
+    topics, archive = FolderTopics(spark, f"{store}/topics"), Archive(spark, f"{store}/archive")
+    registry, waiting = data.read("accounts"), data.read("original_posts")
+    archive.create(data.read("posts"))
+    topics.publish(encode_posts(data.read("posts"), registry))
+
+    is_first = F.col("team") == first
+    others = registry.where(~is_first).join(waiting.select("team").distinct(), "team", "left_semi")
+    for chosen in (registry.where(is_first), others):
+        replay.replay_accounts(waiting, chosen, topics, archive)
+    return _both_sinks(topics, archive)
+
+
+def apply_loads(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load archived, waiting and newly collected posts in turn, and report what each changed."""
+    data, store = DataFolder(spark, data_dir), output_folder(spark, store)
+    archive, snapshot = Archive(spark, f"{store}/archive"), Snapshot(spark, f"{store}/snapshot")
+    collected = collect.collect_posts(data.read("profiles"), data.read("raw_posts"))
+    for number, posts in enumerate([data.read("posts"), data.read("original_posts"), collected], 1):
+        apply_load(posts, number, archive, snapshot)
+    # A load that is submitted again changes nothing.
+    return apply_load(data.read("original_posts"), 2, archive, snapshot)
 
 
 def archive_append(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -103,3 +131,10 @@ def posts_in_range(
     """The archived posts observed from the second ``start`` through the second ``end``."""
     posts = timed_posts(DataFolder(spark, data_dir).read("posts"))
     return ranges.posts_in_range(posts, start, end).select(*TIMED_POST_COLUMNS)
+
+
+def _both_sinks(topics: FolderTopics, archive: Archive) -> DataFrame:
+    published = decode_posts(topics.read()).withColumn("sink", F.lit("topic"))
+    archived = archive.read().withColumn("sink", F.lit("archive"))
+    both = published.unionByName(archived, allowMissingColumns=True)
+    return both.select("sink", "topic", *POST.names)

@@ -1,6 +1,14 @@
 """DuckDB cross-checks for ``plans.ingest``."""
 
-from feedpulse.plans.inputs_sql import ARCHIVED, COLLECTED, DECODED, EVENT_TIME, POST_COLUMNS, timed
+from feedpulse.plans.inputs_sql import (
+    ARCHIVED,
+    COLLECTED,
+    DECODED,
+    EVENT_TIME,
+    POST_COLUMNS,
+    STREAM_RATE,
+    timed,
+)
 
 COLLECT_POSTS = f"WITH {COLLECTED} SELECT * FROM collected"
 
@@ -22,6 +30,42 @@ UNION ALL
 SELECT 'topic', topic, {POST_COLUMNS} FROM original_posts JOIN accounts USING (team)
 """
 
+REPLAY_ACCOUNTS = f"""
+WITH chosen AS (
+    SELECT team FROM accounts WHERE team = 'KVX' OR team IN (SELECT team FROM original_posts)
+), stored AS (
+    SELECT {POST_COLUMNS} FROM posts ANTI JOIN chosen USING (team)
+    UNION ALL
+    SELECT {POST_COLUMNS} FROM original_posts SEMI JOIN chosen USING (team)
+)
+SELECT 'archive' AS sink, NULL::VARCHAR AS topic, {POST_COLUMNS} FROM stored
+UNION ALL
+SELECT 'topic', topic, {POST_COLUMNS} FROM stored JOIN accounts USING (team)
+"""
+
+APPLY_LOADS = f"""
+WITH {COLLECTED}, loads AS (
+    SELECT {POST_COLUMNS}, 1 AS number FROM posts
+    UNION ALL SELECT {POST_COLUMNS}, 2 FROM original_posts
+    UNION ALL SELECT {POST_COLUMNS}, 3 FROM collected
+), {timed("readable", "loads")}, steps(load_number) AS (VALUES (1), (2), (3)), counted AS (
+    SELECT load_number, ({EVENT_TIME})::DATE AS day,
+           count(*) FILTER (number = load_number) AS loaded_rows, count(*) AS archive_rows
+    FROM steps JOIN loads ON number <= load_number GROUP BY ALL
+), windows AS (
+    SELECT load_number, team, window_start, window_start::DATE AS day,
+           min(number) AS first_load, max(number) AS last_load, {STREAM_RATE} AS rate
+    FROM steps JOIN readable ON number <= load_number GROUP BY ALL
+)
+SELECT load_number, day, loaded_rows,
+       count(*) FILTER (first_load = load_number) AS inserted_windows,
+       count(*) FILTER (first_load < load_number AND last_load = load_number) AS updated_windows,
+       archive_rows, avg(rate) AS mean_rate
+FROM counted LEFT JOIN windows USING (load_number, day)
+WHERE loaded_rows > 0
+GROUP BY load_number, day, loaded_rows, archive_rows
+"""
+
 ARCHIVE_APPEND = f"""
 SELECT 1 AS load_number, {POST_COLUMNS} FROM posts
 UNION ALL

@@ -1,6 +1,7 @@
 """Jobs that describe accounts, their audiences and their posts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedpulse.operators import clipping, followers, links, posts, sketches
 from feedpulse.operators.engagement import windowed_engagement
@@ -14,10 +15,13 @@ from feedpulse.workspace import output_folder
 def follower_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge the collector's visits into the stored periods of each account's follower count.
 
-    Run it with the same ``store`` for each further load of visits, in any order.
+    The visits come in two loads that each span the whole time, so the second is full of late ones.
+    Run it with the same ``store`` for further visits, in any order.
     """
     history = FollowerHistory(spark, output_folder(spark, store))
-    history.merge(DataFolder(spark, data_dir).read("profiles"))
+    visits, comes_first = DataFolder(spark, data_dir).read("profiles"), F.xxhash64("scrape_id") < 0
+    history.merge(visits.where(comes_first))
+    history.merge(visits.where(~comes_first))
     return history.read()
 
 

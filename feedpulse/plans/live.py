@@ -3,13 +3,19 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse import workflows
+from feedpulse.functions.times import instant
 from feedpulse.operators.engagement import MEASURES, WINDOW_BOUNDS, WINDOW_KEY, WINDOW_SECONDS
+from feedpulse.plans.inputs import archived
+from feedpulse.sources.backlog import HOURS_PER_BATCH, in_arrival_order
 from feedpulse.sources.sinks import Run, finish
+from feedpulse.sources.snapshot import Snapshot
 from feedpulse.sources.stored import StoredTable
 from feedpulse.sources.tables import DataFolder
+from feedpulse.sources.topics import FolderTopics
 from feedpulse.streaming import accounts, alerts, bounded, ingest, monitors, sessions, windows
 from feedpulse.workspace import output_folder
 
@@ -59,18 +65,18 @@ def stream_dedup_engagement(
 
 
 def stream_closed_windows(
-    spark: SparkSession, data_dir: str, store: str | None = None
+    spark: SparkSession, data_dir: str, store: str | None = None, hours: int = HOURS_PER_BATCH
 ) -> DataFrame:
     """Windows appended once and for all, ten minutes after their end."""
-    closed = _catch_up(spark, data_dir, store, bounded.start_closed_windows)
+    closed = _in_order(spark, data_dir, store, hours, bounded.start_closed_windows)
     return closed.select(*WINDOW_BOUNDS, "post_count", *MEASURES)
 
 
 def stream_bounded_upsert(
-    spark: SparkSession, data_dir: str, store: str | None = None
+    spark: SparkSession, data_dir: str, store: str | None = None, hours: int = HOURS_PER_BATCH
 ) -> DataFrame:
     """The engagement snapshot under a ten-minute watermark, which bounds the stream's state."""
-    snapshot = _catch_up(spark, data_dir, store, bounded.start_watermarked_engagement)
+    snapshot = _in_order(spark, data_dir, store, hours, bounded.start_watermarked_engagement)
     return snapshot.select(*WINDOW_KEY, "post_count", *MEASURES)
 
 
@@ -104,10 +110,14 @@ def approx_heavy_accounts(
 
 
 def stream_follower_alerts(
-    spark: SparkSession, data_dir: str, store: str | None = None, percent: float = 2.0
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    percent: float = 2.0,
+    hours: int = HOURS_PER_BATCH,
 ) -> DataFrame:
     """Alerts for follower counts that jump or drop by more than ``percent``."""
-    return _catch_up(spark, data_dir, store, alerts.start_follower_alerts, percent=percent)
+    return _in_order(spark, data_dir, store, hours, alerts.start_follower_alerts, percent=percent)
 
 
 def stream_archive_ingest(
@@ -131,6 +141,52 @@ def stream_error_monitor(spark: SparkSession, data_dir: str, store: str | None =
     return _catch_up(spark, data_dir, store, monitors.start_error_monitor, archive=archive)
 
 
+def stream_day_close(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    cutoffs: str = "2024-03-02,2024-03-07",
+) -> DataFrame:
+    """Consume the messages, closing the earlier days at each of ``cutoffs``, and report by day."""
+    data, store = DataFolder(spark, data_dir), output_folder(spark, store)
+    topics, snapshot = f"{store}/topics", f"{store}/snapshot"
+    waiting, log = data.messages(), FolderTopics(spark, topics)
+    log.publish(waiting.limit(0))
+    for day in sorted(cutoffs.split(",")):
+        has_arrived = F.col("received_at") < instant(f"{day} 00:00:00")
+        log.send(waiting.where(has_arrived), day)
+        workflows.consume(spark, topics, snapshot)
+        workflows.close_days(spark, data.location("posts"), snapshot, day)
+        waiting = waiting.where(~has_arrived)
+    log.send(waiting, "rest")
+    workflows.consume(spark, topics, snapshot)
+    return Snapshot(spark, snapshot).day_report(archived(spark, data_dir))
+
+
+def resend_lost_posts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Resend the archived posts that the log lacks, with each account's error before and after."""
+    data, store = DataFolder(spark, data_dir), output_folder(spark, store)
+    FolderTopics(spark, f"{store}/topics").publish(data.messages())
+    inputs = data.location("posts"), data.location("accounts")
+    return workflows.resend(spark, *inputs, f"{store}/topics", f"{store}/snapshot")
+
+
+def _in_order(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None,
+    hours: int,
+    start: Callable[..., StreamingQuery],
+    **arguments: object,
+) -> DataFrame:
+    """Like ``_catch_up``, with a batch per ``hours`` of arrival, however the log is laid out."""
+    output, run = output_folder(spark, store), Run("backlog")
+    log = DataFolder(spark, data_dir).stream("post_messages")
+    for messages in in_arrival_order(log, f"{output}/backlog", run, hours):
+        finish(start(messages, output=output, run=run, **arguments))
+    return StoredTable(spark, output).read()
+
+
 def _catch_up(
     spark: SparkSession,
     data_dir: str,
@@ -140,6 +196,6 @@ def _catch_up(
 ) -> DataFrame:
     """Run a job over the message stream until it has caught up, and read its table."""
     output = output_folder(spark, store)
-    messages = DataFolder(spark, data_dir).messages(streaming=True)
+    messages = DataFolder(spark, data_dir).stream("post_messages")
     finish(start(messages, output=output, run=Run(), **arguments))
     return StoredTable(spark, output).read()

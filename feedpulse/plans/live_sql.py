@@ -3,12 +3,14 @@
 from feedpulse.plans.inputs_sql import (
     ARCHIVED,
     COMPARED,
+    COMPARISON,
     DECODED,
     ERROR_SCORES,
     EVENT_TIME,
     MEASURES,
-    STREAM_RATE,
+    POST_COLUMNS,
     STREAMED,
+    STREAM_RATE,
     timed,
 )
 
@@ -152,3 +154,62 @@ WITH {STREAMED}
 SELECT team, window_start, count(*) AS post_count, {MEASURES}
 FROM streamed WHERE event_time <= received_at + INTERVAL 1 MINUTE GROUP BY ALL
 """
+
+# Per window, the posts that a post ten minutes newer arrived before or with.
+OVERTAKEN_POSTS = f"""
+WITH {STREAMED}, overtaken AS (
+    SELECT team, window_start FROM streamed WHERE event_time <= received_at + INTERVAL 1 MINUTE
+    QUALIFY max(event_time) OVER (ORDER BY received_at) >= event_time + INTERVAL 10 MINUTE
+)
+SELECT team, window_start, count(*) FROM overtaken GROUP BY ALL
+"""
+
+STREAM_DAY_CLOSE = f"""
+WITH {STREAMED}, {ARCHIVED}, pooled AS (
+    SELECT team, window_start, likes, comments, received_at FROM streamed
+    UNION ALL SELECT team, window_start, likes, comments, NULL FROM archived
+), dated AS (
+    SELECT *, received_at IS NULL AS is_archived,
+           CASE WHEN window_start < '2024-03-02' THEN TIMESTAMP '2024-03-02'
+                WHEN window_start < '2024-03-07' THEN TIMESTAMP '2024-03-07' END AS closed_at,
+           is_archived = (closed_at IS NOT NULL) AS is_final
+    FROM pooled
+), windows AS (
+    SELECT team, window_start, closed_at,
+           count(*) FILTER (is_archived AND is_final) AS archived_posts,
+           count(*) FILTER (received_at < closed_at) AS consumed,
+           count(*) FILTER (received_at >= closed_at) AS held,
+           count(*) FILTER (is_final) AS final_posts,
+           sum(likes::BIGINT + comments) FILTER (is_final) AS engaged
+    FROM dated GROUP BY ALL
+)
+SELECT window_start::DATE AS day, closed_at,
+       count(*) FILTER (archived_posts > 0 AND consumed = 0) AS added_windows,
+       count(*) FILTER (archived_posts = 0 AND consumed > 0) AS removed_windows,
+       sum(held)::BIGINT AS held_messages, count(*) FILTER (final_posts > 0) AS window_count,
+       sum(final_posts)::BIGINT AS post_count, coalesce(sum(engaged), 0)::BIGINT AS interactions
+FROM windows GROUP BY ALL
+"""
+
+
+def _scored(messages: str) -> str:
+    """Each team's valid windows and MAE if ``messages`` were streamed. Needs ``archived``."""
+    return f"""(
+    WITH {timed("streamed", messages)}, {COMPARISON}
+    SELECT team, count(absolute_error) AS valid, avg(absolute_error) AS mae
+    FROM comparison GROUP BY team
+)"""
+
+
+RESEND_LOST_POSTS = f"""
+WITH {DECODED}, {ARCHIVED}, lost AS (
+    SELECT {POST_COLUMNS} FROM posts SEMI JOIN accounts USING (team)
+    EXCEPT ALL SELECT {POST_COLUMNS} FROM decoded
+), completed AS (SELECT {POST_COLUMNS} FROM decoded UNION ALL FROM lost)
+SELECT team, (SELECT count(*) FROM lost WHERE lost.team = accounts.team) AS resent_posts,
+       coalesce(earlier.valid, 0) AS valid_before, earlier.mae AS mae_before,
+       coalesce(later.valid, 0) AS valid_after, later.mae AS mae_after
+FROM accounts
+LEFT JOIN {_scored("decoded")} earlier USING (team)
+LEFT JOIN {_scored("completed")} later USING (team)
+"""

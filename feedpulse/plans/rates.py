@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedpulse import workflows
 from feedpulse.functions.times import DAY, floor_time
 from feedpulse.operators import engagement, ranges, series
 from feedpulse.operators.engagement import MEASURES, WINDOW_BOUNDS, WINDOW_SECONDS
 from feedpulse.operators.messages import timed_posts
 from feedpulse.operators.spans import time_extent
 from feedpulse.plans.inputs import archived, streamed
+from feedpulse.sources.archive import Archive
 from feedpulse.sources.snapshot import Snapshot
 from feedpulse.sources.tables import DataFolder
 from feedpulse.workspace import output_folder
@@ -38,6 +40,16 @@ def range_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.range_engagement(requests, archived(spark, data_dir))
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Store archive and snapshot, then serve each request's name, rate and accuracy from them."""
+    data, store = DataFolder(spark, data_dir), output_folder(spark, store)
+    archive, snapshot = f"{store}/archive", f"{store}/snapshot"
+    Archive(spark, archive).create(data.read("posts"))
+    Snapshot(spark, snapshot).backfill(streamed(spark, data_dir), source="stream")
+    inputs = data.location("report_ranges"), data.location("accounts")
+    return workflows.dashboard(spark, *inputs, archive, snapshot)
+
+
 def snapshot_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the archive's snapshot, then merge the waiting posts into the windows they touch."""
     snapshot = Snapshot(spark, output_folder(spark, store))

@@ -4,6 +4,8 @@ from feedpulse.plans.inputs_sql import (
     ARCHIVED,
     BATCH_INTERACTIONS,
     BATCH_RATE,
+    COMPARED,
+    ERROR_SCORES,
     MEASURES,
     STREAM_RATE,
     STREAMED,
@@ -52,6 +54,23 @@ FROM requests r LEFT JOIN archived a
 GROUP BY range_id, r.team, bounds_ok
 """
 
+DASHBOARD_REFRESH = f"""
+WITH {COMPARED}, requests AS (
+    SELECT range_id, team, name, {_bound("range_start")} AS lo, {_bound("range_end")} AS hi
+    FROM report_ranges JOIN accounts USING (team) WHERE lo IS NOT NULL AND hi IS NOT NULL
+), rates AS (
+    SELECT range_id, r.team, name, {BATCH_RATE} AS period_rate
+    FROM requests r LEFT JOIN archived a
+      ON a.team = r.team AND date_trunc('second', event_time) BETWEEN lo AND hi
+    GROUP BY range_id, r.team, name
+), scores AS (
+    SELECT range_id, {ERROR_SCORES}
+    FROM requests r LEFT JOIN comparison c ON c.team = r.team AND window_start BETWEEN lo AND hi
+    GROUP BY range_id
+)
+SELECT * FROM rates JOIN scores USING (range_id)
+"""
+
 SNAPSHOT_UPSERT = f"""
 WITH loads AS (
     SELECT *, 1 AS load_number FROM posts UNION ALL SELECT *, 2 FROM original_posts

@@ -1,9 +1,12 @@
 """The archive: every post as it was sent, repeats included."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedpulse.functions.times import read_time
 from feedpulse.schemas import POST
 from feedpulse.sources.sinks import Run, append_stream
 from feedpulse.sources.stored import Load, StoredTable
@@ -12,14 +15,16 @@ from feedpulse.sources.stored import Load, StoredTable
 class Archive:
     """Posts of all accounts, each marked with the ``load_number`` that brought it.
 
-    A load is stored whole or not at all, and submitting its number again changes nothing.
+    A load is stored whole or not at all, and submitting its number again changes nothing. Posts
+    are filed under the UTC day of their time, and those with an unreadable one under ``NO_DAY``.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(spark, location, key=["team"])
+        observed_at = read_time(F.col("timestamp"))
+        self.table = StoredTable(spark, location, key=["team"], day_of=observed_at)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        return self.table.read(days)
 
     def create(self, posts: DataFrame) -> None:
         """Start over with ``posts`` as load 1."""
@@ -41,6 +46,11 @@ class Archive:
         """
         self.table.replace_groups(*_as_load(posts.where(F.isnotnull("team")), load_number))
 
+    def reset_accounts(self, accounts: DataFrame, posts: DataFrame) -> None:
+        """Start just ``accounts`` over with their ``posts``, possibly none, as load 1."""
+        rows, _ = _as_load(posts.join(accounts.select("team"), "team", "left_semi"), 1)
+        self.table.replace_groups(rows, keys=accounts)
+
 
 def _as_load(posts: DataFrame, number: int) -> tuple[DataFrame, Load]:
     rows = posts.select(F.lit(number).cast("int").alias("load_number"), *POST.names)

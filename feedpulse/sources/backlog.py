@@ -5,25 +5,35 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.times import HOUR, MICROS, floor_time, from_micros
+from feedpulse.functions.times import DAY, HOUR
+from feedpulse.sources.sinks import Run, each_batch, finish
 from feedpulse.sources.stored import Load, StoredTable
 
+HOURS_PER_BATCH = 72
 
-def in_arrival_order(log: DataFrame, staging: str, run: str, hours: int) -> Iterator[DataFrame]:
-    """Yield a stream of a finished ``log`` that reaches ``hours`` further each time.
+
+def in_arrival_order(log: DataFrame, staging: str, run: Run, hours: int) -> Iterator[DataFrame]:
+    """Yield what is new in the stream ``log`` as a stream per ``hours`` of arrival, oldest first.
 
     Catching a job up with each stream before asking for the next gives it one micro-batch per
-    period, oldest first, so that it can close windows and drop state as it would have live. The
-    periods are copied to a table at ``staging``; a ``run`` that resumes skips those already done.
+    period, so that it can close windows and drop state as it would have live. One pass files the
+    messages by period in a table at ``staging``, which a period leaves once it has been taken. With
+    nothing new there is one empty stream.
     """
-    staged = StoredTable(log.sparkSession, staging)
-    staged.begin(run, log.schema, {"hours": hours})
-    received = F.col("received_at")
-    periods = log.select(F.unix_micros(floor_time(received, hours * HOUR))).distinct()
-    for number, (start,) in enumerate(sorted(periods.collect())):
-        if staged.holds(Load(run, number + 1)):
-            continue
-        last = start + hours * HOUR * MICROS - 1
-        period = log.where(received.between(from_micros(start), from_micros(last)))
-        staged.append(period, Load(run, number))
-        yield staged.read_stream()
+    if hours < 1:
+        raise ValueError(f"a batch must cover at least an hour, not {hours}")
+    # The table files by day, so each period is given a day of its own.
+    period = F.floor(F.unix_seconds("received_at") / (hours * HOUR))
+    staged = StoredTable(log.sparkSession, staging, day_of=F.timestamp_seconds(period * DAY))
+    staged.begin(run.name, log.schema, {"hours": hours})
+
+    def stage(batch: DataFrame, load: Load) -> None:
+        if not batch.isEmpty():
+            staged.append(batch, load)
+
+    finish(each_batch(log, stage, staged, run))
+    if not staged.days():
+        yield staged.read_stream(days=[])
+    for waiting in staged.days():
+        yield staged.read_stream(days=[waiting])
+        staged.replace_days([waiting])

@@ -21,10 +21,6 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.location}/{name}")
 
-    def is_mounted(self) -> bool:
-        """Whether this is a local or network disk rather than a distributed store."""
-        return self._files.getUri().getScheme() == "file"
-
     def is_file(self) -> bool:
         return self._files.isFile(self._path(""))
 

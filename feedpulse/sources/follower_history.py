@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators.followers import follower_periods, follower_readings
-from feedpulse.operators.lookup import restrict
+from feedpulse.operators.lookup import look_up
 from feedpulse.sources.stored import StoredTable
 
+_READING_KEY = ["team", "fetched_at"]
+
 
 class FollowerHistory:
     """Periods of unchanged followers per account.
@@ -14,7 +16,7 @@ class FollowerHistory:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._readings = StoredTable(spark, f"{location}/readings", key=["team"])
+        self._readings = StoredTable(spark, f"{location}/readings", key=_READING_KEY)
         self._periods = StoredTable(spark, f"{location}/periods", key=["team"])
 
     def read(self) -> DataFrame:
@@ -25,6 +27,11 @@ class FollowerHistory:
 
         A visit that is merged again changes nothing, so an interrupted load is simply repeated.
         """
-        self._readings.append(follower_readings(profiles))
-        affected = restrict(self._readings.read(), profiles, "team")
-        self._periods.upsert(follower_periods(follower_readings(affected)))
+        readings = follower_readings(profiles)
+        if self._readings.exists():
+            rivals = self._readings.read().join(readings, _READING_KEY, "left_semi")
+            readings = follower_readings(readings.unionByName(rivals))
+        self._readings.upsert(readings)
+        teams = profiles.select("team").distinct()
+        affected = look_up(self._readings.read(), teams, "team", "left_semi")
+        self._periods.upsert(follower_periods(affected))

@@ -22,14 +22,6 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On a mounted disk, the default checkpoint manager starts several processes for every rename.
-MOUNTED_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 @dataclass(frozen=True)
 class Run:
@@ -46,11 +38,8 @@ class Run:
     def start(self, writer: DataStreamWriter, run_folder: Folder) -> StreamingQuery:
         """Start ``writer`` with its checkpoint in ``run_folder``."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        defaults = STATE_DEFAULTS | PARQUET_DEFAULTS
-        if run_folder.is_mounted():
-            defaults |= MOUNTED_DEFAULTS
         # A query copies the session's settings when it starts.
-        with using_defaults(run_folder.spark, defaults):
+        with using_defaults(run_folder.spark, STATE_DEFAULTS | PARQUET_DEFAULTS):
             checkpoint = f"{run_folder.location}/checkpoint"
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
@@ -75,9 +64,9 @@ def finish(*queries: StreamingQuery) -> None:
 def append_stream(rows: DataFrame, table: StoredTable, run: Run) -> StreamingQuery:
     """Start appending a stream to ``table`` through Spark's transactional file sink."""
     table.begin(run.name, rows.schema, file_sink=True)
-    folder = table.run_folder()
+    folder, (rows, partition_by) = table.run_folder(), table.filed(rows)
     writer = rows.writeStream.format("parquet").option("path", f"{folder.location}/rows")
-    return run.start(writer.partitionBy(*table.partition_by), folder)
+    return run.start(writer.partitionBy(*partition_by), folder)
 
 
 def upsert_stream(

@@ -1,11 +1,14 @@
 """The stored engagement snapshot: one row per team and window."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedpulse.functions.columns import same_key
+from feedpulse.functions.columns import same_key, sum_or_zero
 from feedpulse.functions.rates import TOTALS
+from feedpulse.functions.times import DAY, day_number, utc_day
 from feedpulse.operators.engagement import (
     WINDOW_KEY,
     WINDOW_SECONDS,
@@ -14,32 +17,66 @@ from feedpulse.operators.engagement import (
     windowed_engagement,
     with_rates,
 )
-from feedpulse.operators.spans import time_extent
-from feedpulse.sources.sinks import Run, upsert_stream
-from feedpulse.sources.stored import Load, StoredTable
+from feedpulse.sources.sinks import Run, each_batch
+from feedpulse.sources.stored import NO_DAY, Load, StoredTable
 from feedpulse.workspace import cached
 
+_HELD_KEY = [*WINDOW_KEY, "message"]
+
 
 class Snapshot:
     """Windows with their rates, the totals behind them and where they came from.
 
     ``source`` is ``stream`` or ``archive``. ``first_load`` and ``last_load`` number the loads that
     created and last changed a window. All methods take posts that have an ``event_time``.
+
+    Windows are filed by day. Beside them, ``held`` keeps the messages that came for closed days and
+    ``closings`` what closing each day changed.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(spark, location, key=WINDOW_KEY)
+        self.table = StoredTable(spark, location, key=WINDOW_KEY, day_of="window_start")
+        self.held = StoredTable(spark, f"{location}/held", key=_HELD_KEY, day_of="window_start")
+        self._closings = StoredTable(spark, f"{location}/closings", key=["day"])
+
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        return self.table.read(days)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def cutoffs(self) -> list[int]:
+        """The days, counted from the epoch, at whose start the earlier ones were closed."""
+        return self.table.notes().get("cutoffs", [])
+
+    def first_open_day(self) -> int:
+        return max(self.cutoffs(), default=-NO_DAY)
 
     def window_seconds(self) -> int:
         return self.table.notes().get("window_seconds", WINDOW_SECONDS)
 
     def follow(self, posts: DataFrame, run: Run, seconds: int = WINDOW_SECONDS) -> StreamingQuery:
-        """Start following a stream. However late it comes, a post revises its window."""
-        windows = _with_origin(windowed_engagement(posts, seconds), "stream")
-        return upsert_stream(windows, self.table, run, {"window_seconds": seconds})
+        """Start following decoded messages. However late, a post of an open day revises its window.
+
+        Messages for closed days go to ``held`` instead, each with its number of ``copies``.
+        """
+        schema = _with_origin(windowed_engagement(posts, seconds), "stream").schema
+        self.table.begin(run.name, schema, {"window_seconds": seconds})
+        cutoffs, start = self.cutoffs(), window_start(seconds)
+        message = F.when(day_number(start) < self.first_open_day(), F.col("value").cast("string"))
+        totals = posts.groupBy("team", start, message.alias("message")).agg(*TOTALS.of_posts())
+
+        def revise(changed: DataFrame, load: Load) -> None:
+            counted = changed.where(F.isnull("message")).drop("message")
+            self.table.upsert(_with_origin(with_rates(counted, seconds), "stream"), load)
+
+        def hold_and_revise(changed: DataFrame, load: Load) -> None:
+            if self.cutoffs() != cutoffs:
+                raise RuntimeError("days were closed while the consumer ran; start it again")
+            if not cutoffs:
+                return revise(changed, load)
+            with cached(changed):
+                self.held.upsert(_as_held(changed.where(F.isnotnull("message"))))
+                revise(changed, load)
+
+        return each_batch(totals, hold_and_revise, self.table, run)
 
     def backfill(
         self, posts: DataFrame, seconds: int = WINDOW_SECONDS, source: str = "archive"
@@ -53,45 +90,80 @@ class Snapshot:
         load, seconds = Load(f"load-{load_number}"), self.window_seconds()
         if self.table.holds(load):
             return
+        if not self.table.exists():
+            self.table.begin("loads", _with_origin(windowed_engagement(posts), "archive").schema)
         with cached(window_totals(posts, seconds)) as new:
-            merged = add_to_stored(self.read(), new, F.max("first_load").alias("first_load"))
+            merged = add_to_stored(self.table, new, F.max("first_load").alias("first_load"))
             created = F.coalesce("first_load", F.lit(load_number))
             windows = _with_origin(with_rates(merged, seconds), "archive", created, load_number)
             self.table.upsert(windows, load)
 
-    def outcomes(self, load_number: int) -> DataFrame:
+    def outcomes(self, load_number: int, days: Collection[int] | None = None) -> DataFrame:
         """The snapshot with an ``outcome``: what its latest load did to each window."""
         inserted = F.when(F.col("first_load") == load_number, "inserted")
         outcome = inserted.when(F.col("last_load") == load_number, "updated").otherwise("unchanged")
-        return self.read().withColumn("outcome", outcome)
+        return self.read(days).withColumn("outcome", outcome)
 
     def repair(self, archived: DataFrame, cutoff: Column) -> None:
-        """Make the windows that start before ``cutoff`` those of the archive, in a single change.
+        """Close the open days that end by ``cutoff``: swap their windows for those of the archive.
 
-        Windows that only the stream had are deleted; those from ``cutoff`` on are not rewritten.
-        If a consumer later revises a repaired window, its figures stand until the next repair.
+        All of them change at once. Open days and those closed before are neither read nor written,
+        and no later message undoes the repair. A null ``cutoff`` closes nothing.
         """
-        seconds = self.window_seconds()
-        finished = F.col("window_start") < cutoff
-        posts = archived.withColumn("window_start", window_start(seconds)).where(finished)
-        stored = self.read().where(finished).select(*WINDOW_KEY)
-        totals = (
-            posts.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*WINDOW_KEY)
-            .agg(*TOTALS.of_posts(F.col("event_time").isNotNull()))
-        )
-        windows = _with_origin(with_rates(totals, seconds), "archive")
-        self.table.upsert(windows, removed=F.col("post_count") == 0)
-
-
-def add_to_stored(stored: DataFrame, new: DataFrame, *carried: Column) -> DataFrame:
-    """The totals of the windows in ``new``, plus what ``stored`` already holds for them.
-
-    Only the stretch of time that ``new`` spans is read from ``stored``. ``carried`` are aggregates
-    that take further columns over from the stored rows.
+        (stop,) = self.table.spark.range(1).select(day_number(cutoff)).first()
+        cutoffs, first, seconds = self.cutoffs(), self.first_open_day(), self.window_seconds()
+        if stop is None or stop <= first:
+            return
+        days = range(first, stop)
+        posts = archived.where(day_number(window_start(seconds)).between(first, stop - 1))
+        with cached(_with_origin(windowed_engagement(posts, seconds), "archive")) as windows:
+            changes = _changes_by_day(self.read(days), windows)
+            if cutoffs:
+                self._closings.upsert(changes)
+            else:
+                self._closings.replace(changes)
+                self.held.replace(_as_held(windows.withColumn("message", F.lit("")).limit(0)))
+            self.table.replace_days(days, windows, {"cutoffs": [*cutoffs, stop]})
+
+    def day_report(self, archived: DataFrame) -> DataFrame:
+        """For each day of a message or an ``archived`` post: its closing, and what it holds now."""
+        day, one = utc_day("window_start").alias("day"), F.lit(1).alias("window_count")
+        parts = self.read().select(day, one, "post_count", "interactions")
+        nothing = dict.fromkeys(("added_windows", "removed_windows", "held_messages"), F.lit(0))
+        others = [archived.select(utc_day("event_time").alias("day")).withColumns(nothing)]
+        if self.cutoffs():
+            held = self.held.read().select(day, F.col("copies").alias("held_messages"))
+            others += [self._closings.read(), held]
+        for other in others:
+            parts = parts.unionByName(other, allowMissingColumns=True)
+
+        cutoffs = F.lit(self.cutoffs()).cast("array<long>")
+        closing = F.array_min(F.filter(cutoffs, lambda cutoff: cutoff > F.unix_date("day")))
+        counts = [*nothing, "window_count", "post_count", "interactions"]
+        days = parts.groupBy("day").agg(*(sum_or_zero(name).alias(name) for name in counts))
+        return days.select("day", F.timestamp_seconds(closing * DAY).alias("closed_at"), *counts)
+
+
+def _as_held(totals: DataFrame) -> DataFrame:
+    return totals.select(*_HELD_KEY, F.col("post_count").alias("copies"))
+
+
+def _changes_by_day(old: DataFrame, new: DataFrame) -> DataFrame:
+    sides = old.withColumn("side", F.lit(-1)).unionByName(new.withColumn("side", F.lit(1)))
+    windows = sides.groupBy(*WINDOW_KEY).agg(F.sum("side").alias("side"))
+    return windows.groupBy(utc_day("window_start").alias("day")).agg(
+        F.count_if(F.col("side") > 0).alias("added_windows"),
+        F.count_if(F.col("side") < 0).alias("removed_windows"),
+    )
+
+
+def add_to_stored(table: StoredTable, new: DataFrame, *carried: Column) -> DataFrame:
+    """The totals of the windows in ``new``, plus what ``table`` already holds for them.
+
+    Only the days that ``new`` touches are read. ``carried`` are aggregates that take further
+    columns over from the stored rows.
     """
-    earliest, latest = time_extent(new, "window_start")
-    nearby = stored.where(F.col("window_start").between(earliest, latest))
+    nearby = table.read(table.days_of(new))
     touched = nearby.join(new, same_key(nearby, new, WINDOW_KEY), "left_semi")
     both = touched.unionByName(new, allowMissingColumns=True)
     return both.groupBy(*WINDOW_KEY).agg(*TOTALS.added(), *carried)

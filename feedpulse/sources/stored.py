@@ -10,7 +10,7 @@ import json
 import time
 import uuid
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from itertools import chain, takewhile
@@ -28,6 +28,9 @@ from feedpulse.sources.files import Folder
 # A layer adds rows, supersedes earlier rows with its keys, or is filled by Spark's file sink.
 ADDED, CHANGED, STREAMED = "added", "changed", "streamed"
 
+# Day numbers beyond the calendar: for rows without a time, and for deletions that span all days.
+NO_DAY, _EVERY_DAY = 10_000_000, -10_000_000
+
 # Upserts are folded together once this many have piled up.
 MAX_CHANGE_LAYERS = 8
 
@@ -48,11 +51,37 @@ class Load(NamedTuple):
 class _Layer(NamedTuple):
     stamp: str
     kind: str
+    # The day folders that are in use; ``None`` if the layer is only ever read whole.
+    days: Sequence[int] | None = None
 
     @property
     def folder(self) -> str:
         return f"runs/{self.stamp}/rows" if self.kind == STREAMED else f"data/_layer={self.stamp}"
 
+    @property
+    def paths(self) -> list[str]:
+        if self.days is None:
+            return [self.folder]
+        return [f"{self.folder}/_day={day}" for day in self.days]
+
+
+def _paths(layers: Sequence[_Layer]) -> list[str]:
+    return [path for layer in layers for path in layer.paths]
+
+
+def _days(layers: Sequence[_Layer]) -> set[int]:
+    return {day for layer in layers for day in layer.days or ()}
+
+
+def _only(layers: Sequence[_Layer], wanted: Callable[[int], bool]) -> list[_Layer]:
+    """What remains of ``layers`` with just the ``wanted`` days."""
+    cut = (x if x.days is None else x._replace(days=[*filter(wanted, x.days)]) for x in layers)
+    return [layer for layer in cut if layer.paths]
+
+
+def _token() -> str:
+    return uuid.uuid4().hex[:12]
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -64,6 +93,8 @@ class _Version:
     loads: dict[str, int] = field(default_factory=dict)
     run: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    by_day: bool = False
+    generation: str = ""
 
     @property
     def file(self) -> str:
@@ -78,19 +109,23 @@ class _Version:
 
     def plus(self, layers: Sequence[_Layer], load: Load | None) -> "_Version":
         loads = {**self.loads, load.name: load.number} if load else self.loads
-        return replace(self, layers=[*self.layers, *layers], loads=loads)
+        layers = [layer for layer in layers if layer.paths]
+        generation = _token() if any(layer.kind == CHANGED for layer in layers) else self.generation
+        return replace(self, layers=[*self.layers, *layers], loads=loads, generation=generation)
 
-    def next_stamp(self) -> str:
-        """A unique name for a new layer, which sorts after those of all earlier layers."""
-        return f"{self.number + 1:012d}-{uuid.uuid4().hex[:12]}"
+    def next_stamp(self, name: str | None = None) -> str:
+        """A name for a new layer, which sorts after those of all earlier layers."""
+        return f"{self.number + 1:012d}-{name or _token()}"
 
 
 class StoredTable:
     """A table at ``location`` whose readers always see one whole version.
 
     ``key`` and ``partition_by`` apply when the table is created or replaced, and are stored with
-    it. Files are sorted by the key, day by day if it includes a time, so that filters on either
-    skip most of their pages.
+    it. Files are sorted by the key, so that filters on it skip most of their pages.
+
+    With ``day_of``, rows are filed under the UTC day of that time, counted from the epoch. Days are
+    then read, folded and replaced on their own, and an upsert only meets the rows of its own day.
     """
 
     def __init__(
@@ -99,11 +134,13 @@ class StoredTable:
         location: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        day_of: Column | str | None = None,
         retention_seconds: float = RETENTION_SECONDS,
     ):
         self.spark = spark
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self._day_of = day_of
         self._folder = Folder(spark, location)
         self.location = self._folder.location
         self._retention_seconds = retention_seconds
@@ -119,27 +156,65 @@ class StoredTable:
 
     def generation(self) -> str:
         """A name that changes whenever the rows are started over or rewritten, but not added to."""
-        return "".join(layer.stamp for layer in self._current().layers[:1])
+        return self._current().generation
+
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._current().number
+
+    def days(self) -> list[int]:
+        """The days for which loads have written rows, in order."""
+        return sorted(_days(self._current().layers) - {_EVERY_DAY})
+
+    def days_of(self, rows: DataFrame) -> set[int]:
+        """The days under which ``rows`` would be filed."""
+        return {day for (day,) in self.filed(rows)[0].select("_day").distinct().collect()}
+
+    def filed(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """``rows`` with the column that names their day's folder, if any, and all such columns."""
+        if self._day_of is None:
+            return rows, self.partition_by
+        day = F.coalesce(day_number(self._day_of), F.lit(NO_DAY)).cast("int")
+        return rows.withColumn("_day", day), [*self.partition_by, "_day"]
 
     def notes(self) -> dict:
         """The values that ``replace`` or ``begin`` stored along with the rows."""
         return self._current().notes
 
-    def read(self) -> DataFrame:
-        """The rows of the current version. Later writes do not change the returned frame."""
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """The rows of the current version. Later writes do not change the returned frame.
+
+        ``days`` spares a table that is laid out by day from opening any others.
+        """
         version = self._existing()
-        rows = self._newest_rows(version, version.layers)
+        if days is None or not version.by_day:
+            rows = self._newest_rows(version, version.layers)
+        else:
+            layers = _only(version.layers, lambda day: day in days or day == _EVERY_DAY)
+            day = F.col("_day")
+            is_span = isinstance(days, range)
+            wanted = day.between(days.start, days.stop - 1) if is_span else day.isin(list(days))
+            rows = self._newest_rows(version, layers).where(wanted)
         return rows.where(F.col("_removed").isNull()).select(*version.struct.names)
 
-    def read_stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
-        """The rows as a stream, which also follows a streaming job that appends to the table."""
+    def read_stream(
+        self, options: Mapping[str, str] | None = None, days: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows as a stream, which also gets all that is appended within this generation.
+
+        With ``days``, it gets only what loads have written for those days so far.
+        """
         version = self._existing()
-        if any(layer.kind == CHANGED for layer in version.layers):
-            raise ValueError(f"{self.location} holds upserts; compact it before streaming it")
-        if not version.layers:
-            raise ValueError(f"{self.location} has not been written yet")
-        rows = self._scan(version, version.layers, stream_options=options or {})
-        return rows.select(*version.struct.names)
+        self._folder.make("data")
+        if days is None:
+            appended = _Layer(f"*-{version.generation}-*", ADDED)
+            layers = [x for x in version.layers if f"-{version.generation}-" not in x.stamp]
+            layers.append(appended)
+        else:
+            layers = _only(version.layers, days.__contains__) or [_Layer("none", ADDED)]
+        rows = self._scan(version, layers, stream_options=options or {})
+        rows = self._drop_superseded(rows, version, version.layers)
+        return rows.where(F.col("_removed").isNull()).select(*version.struct.names)
 
     def replace(self, rows: DataFrame, load: Load | None = None, notes: dict | None = None) -> None:
         """Make ``rows`` the table's whole content, forgetting earlier loads."""
@@ -156,27 +231,57 @@ class StoredTable:
         self._publish(old, new)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add ``rows`` without touching those already stored."""
-        version = self._fitting(rows)
-        if not version.holds(load):
-            added = self._write(rows, version, _Layer(version.next_stamp(), ADDED))
-            self._publish(version, version.plus([added], load))
+        """Add ``rows`` without touching those already stored.
 
-    def replace_groups(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Like ``upsert``, for keys that have very many rows each.
+        Running streams see the rows once their finished folder is moved into place. It is named
+        after ``load``, so a retry after that moment adopts it rather than adding a second one.
+        """
+        version = self._fitting(rows)
+        if version.holds(load):
+            return
+        own = uuid.uuid5(uuid.NAMESPACE_OID, repr(load)).hex if load else _token()
+        name = f"{version.generation}-{own}"
+        if moved := self._folder.last_match(f"data/_layer=*-{name}"):
+            added = self._with_days(version, _Layer(moved.removeprefix("_layer="), ADDED))
+        else:
+            draft = self._write(rows, version, _Layer(version.next_stamp(), ADDED))
+            added = draft._replace(stamp=version.next_stamp(name))
+            self._folder.rename(draft.folder, added.folder)
+            self._made ^= {*draft.paths, *added.paths}
+        self._publish(version, version.plus([added], load))
+
+    def replace_groups(
+        self, rows: DataFrame, load: Load | None = None, keys: DataFrame | None = None
+    ) -> None:
+        """Let ``rows`` take the place of all rows of ``keys``, by default their own, on any day.
 
-        The keys are stored apart from their rows, so that readers see how few they are and drop
-        the superseded rows without a shuffle.
+        This suits keys that have very many rows each. They are stored apart from their rows, so
+        that readers see how few they are and drop the superseded rows without a shuffle.
         """
         version = self._fitting(rows, needs_key=True)
         if not version.holds(load):
             stamp = version.next_stamp()
             added = self._write(rows, version, _Layer(f"{stamp}-rows", ADDED))
-            keys = self._scan(version, [added]).select(*version.key).distinct()
-            marks = keys.withColumn("_removed", F.lit(True))
+            keys = self._scan(version, [added]) if keys is None else keys
+            marks = keys.select(*version.key).distinct().withColumn("_removed", F.lit(True))
+            if version.by_day:
+                marks = marks.withColumn("_day", F.lit(_EVERY_DAY))
             cleared = self._write(marks, version, _Layer(stamp, CHANGED))
             self._publish(version, version.plus([cleared, added], load))
 
+    def replace_days(
+        self, days: Collection[int], rows: DataFrame | None = None, notes: dict | None = None
+    ) -> None:
+        """Swap whole ``days`` for ``rows``, or for nothing, and add ``notes`` in the same step."""
+        old = self._existing() if rows is None else self._fitting(rows)
+        if not old.by_day or any(layer.days is None for layer in old.layers):
+            raise ValueError(f"the days of {self.location} cannot be replaced one by one")
+        layers = _only(old.layers, lambda day: day not in days)
+        if rows is not None:
+            layers.append(self._write(rows, old, _Layer(old.next_stamp(), ADDED)))
+        notes = old.notes | (notes or {})
+        self._publish(old, replace(old, layers=layers, notes=notes, generation=_token()))
+
     def upsert(
         self, rows: DataFrame, load: Load | None = None, removed: Column | None = None
     ) -> None:
@@ -202,7 +307,8 @@ class StoredTable:
 
         A run that wrote through the file sink cannot be resumed afterwards; any other can.
         """
-        self._fold(self._existing(), first=0)
+        version = self._existing()
+        self._fold(version, 0, _days(version.layers))
 
     def begin(
         self, run: str, schema: StructType, notes: dict | None = None, file_sink: bool = False
@@ -235,8 +341,9 @@ class StoredTable:
         """The folders of earlier versions, runs and failed writes that are no longer in use."""
         version = self._existing()
         run = f"runs/{version.run.get('stamp')}"
-        in_use = {run, *(layer.folder for layer in version.layers)}
-        present = chain(*map(self._folder.matches, ("data/*", "runs/*", f"{run}/rows")))
+        in_use = {run, *(layer.folder for layer in version.layers), *_paths(version.layers)}
+        days = [f"{layer.folder}/_day=*" for layer in version.layers if layer.days]
+        present = chain(*map(self._folder.matches, ("data/*", "runs/*", f"{run}/rows", *days)))
         return [f"{self.location}/{name}" for name in present if name not in in_use]
 
     def _current(self) -> _Version:
@@ -253,7 +360,8 @@ class StoredTable:
         return version
 
     def _blank(self, schema: StructType) -> _Version:
-        return _Version(0, schema.toNullable().jsonValue(), self.key, self.partition_by)
+        blank = _Version(0, schema.toNullable().jsonValue(), self.key, self.partition_by)
+        return replace(blank, by_day=self._day_of is not None, generation=_token())
 
     def _scan(
         self,
@@ -270,6 +378,8 @@ class StoredTable:
 
         marked = version.struct.add("_removed", "boolean")
         stamped = StructType(list(marked)).add("_layer", "string")
+        if version.by_day:
+            marked, stamped = (schema.add("_day", "integer") for schema in (marked, stamped))
         parts = [
             reader(marked)
             .parquet(f"{self.location}/{layer.folder}")
@@ -277,7 +387,7 @@ class StoredTable:
             for layer in layers
             if layer.kind == STREAMED
         ]
-        if folders := [layer.folder for layer in layers if layer.kind != STREAMED]:
+        if folders := _paths([layer for layer in layers if layer.kind != STREAMED]):
             if stream_options is not None:
                 # A stream takes a single path, which may be a pattern.
                 folders = ["{" + ",".join(folders) + "}"]
@@ -289,13 +399,25 @@ class StoredTable:
         return reduce(DataFrame.unionByName, parts)
 
     def _newest_rows(self, version: _Version, layers: Sequence[_Layer]) -> DataFrame:
-        rows = self._scan(version, layers)
+        """The rows that no later layer supersedes. Days without changes are read without a join."""
+        days = _days([layer for layer in layers if layer.kind == CHANGED])
+        if not days or _EVERY_DAY in days or any(layer.days is None for layer in layers):
+            return self._drop_superseded(self._scan(version, layers), version, layers)
+        touched = self._scan(version, _only(layers, days.__contains__))
+        untouched = self._scan(version, _only(layers, lambda day: day not in days))
+        return self._drop_superseded(touched, version, layers).unionByName(untouched)
+
+    def _drop_superseded(
+        self, rows: DataFrame, version: _Version, layers: Sequence[_Layer]
+    ) -> DataFrame:
         changes = [layer for layer in layers if layer.kind == CHANGED]
         if not changes:
             return rows
-        changed = self._scan(version, changes).groupBy(*version.key)
+        within_days = version.by_day and _EVERY_DAY not in _days(changes)
+        key = [*version.key, "_day"] if within_days else version.key
+        changed = self._scan(version, changes).groupBy(*key)
         changed = changed.agg(F.max("_layer").alias("_changed_in"))
-        superseded = same_key(rows, changed, version.key) & (F.col("_layer") < F.col("_changed_in"))
+        superseded = same_key(rows, changed, key) & (F.col("_layer") < F.col("_changed_in"))
         return rows.join(changed, superseded, "left_anti")
 
     def _fitting(self, rows: DataFrame, needs_key: bool = False) -> _Version:
@@ -311,44 +433,58 @@ class StoredTable:
         return version
 
     def _fold_piled_up_changes(self) -> None:
-        """Fold many upserts into one, and into the rest once they are half its size."""
+        """Fold many upserts into one, and into the rest of their days once half its size."""
         version = self._current()
         changes = list(takewhile(lambda layer: layer.kind == CHANGED, reversed(version.layers)))
         if len(changes) >= MAX_CHANGE_LAYERS:
-            base = version.layers[: -len(changes)]
-            outgrown = 2 * self._size(changes) >= self._size(base)
-            self._fold(version, first=0 if outgrown else len(base))
-
-    def _fold(self, version: _Version, first: int) -> None:
-        """Rewrite the layers from ``first`` on as one."""
-        rows = self._newest_rows(version, version.layers[first:]).drop("_layer")
+            base, days = version.layers[: -len(changes)], _days(changes)
+            outgrown = 2 * self._size(changes) >= self._size(_only(base, days.__contains__))
+            self._fold(version, 0 if outgrown else len(base), days)
+
+    def _fold(self, version: _Version, first: int, days: set[int]) -> None:
+        """Rewrite the layers from ``first`` on as one; of those laid out by day, only ``days``."""
+        earlier, later = version.layers[:first], version.layers[first:]
+        rows = self._newest_rows(version, _only(later, days.__contains__)).drop("_layer")
         if first == 0:
             rows = rows.where(F.col("_removed").isNull())
         kind = CHANGED if first else ADDED
-        layer = self._write(rows, version, _Layer(version.next_stamp(), kind))
-        self._publish(version, replace(version, layers=[*version.layers[:first], layer]))
+        folded = self._write(rows, version, _Layer(version.next_stamp(), kind))
+        rest = _only([layer for layer in later if layer.days], lambda day: day not in days)
+        layers = [*earlier, *rest, folded]
+        self._publish(version, replace(version, layers=layers, generation=_token()))
 
     def _size(self, layers: Sequence[_Layer]) -> int:
-        return sum(self._folder.size(layer.folder) for layer in layers)
+        return sum(map(self._folder.size, _paths(layers)))
 
     def _write(self, rows: DataFrame, version: _Version, layer: _Layer) -> _Layer:
+        folders = list(version.partition_by)
+        if version.by_day:
+            if "_day" not in rows.columns and self._day_of is None:
+                raise ValueError(f"{self.location} is laid out by day; say by which time")
+            rows = rows if "_day" in rows.columns else self.filed(rows)[0]
+            # Otherwise every task would write a file for every day.
+            rows, folders = rows.hint("rebalance", "_day"), [*folders, "_day"]
         if version.key:
-            times = [name for name in version.key if (name, "timestamp") in rows.dtypes]
-            order = [*version.partition_by, *map(day_number, times[:1]), *version.key]
-            rows = rows.sortWithinPartitions(*order)
+            rows = rows.sortWithinPartitions(*folders, *version.key)
         with using_defaults(rows.sparkSession, PARQUET_DEFAULTS):
-            rows.write.parquet(f"{self.location}/{layer.folder}", partitionBy=version.partition_by)
-        self._made.add(layer.folder)
+            rows.write.parquet(f"{self.location}/{layer.folder}", partitionBy=folders)
+        layer = self._with_days(version, layer)
+        self._made.update(layer.paths)
         return layer
 
+    def _with_days(self, version: _Version, layer: _Layer) -> _Layer:
+        if not version.by_day:
+            return layer
+        found = self._folder.matches(f"{layer.folder}/_day=*")
+        return layer._replace(days=sorted(int(name.rpartition("=")[2]) for name in found))
+
     def _publish(self, old: _Version, new: _Version) -> None:
         if self._current().number != old.number:
             raise FileExistsError(f"{self.location} was changed by another writer")
         new = replace(new, number=old.number + 1)
         self._folder.publish_text(new.file, json.dumps(asdict(new)))
         self._made.add(new.file)
-        dropped = {layer.folder for layer in set(old.layers) - set(new.layers)}
-        self._expire(dropped | {old.file})
+        self._expire({old.file, *_paths(old.layers)} - set(_paths(new.layers)))
 
     def _expire(self, superseded: set[str]) -> None:
         """Clear away what this very object wrote and has since superseded, and nothing else."""

@@ -1,5 +1,6 @@
 """Reading the input tables under their declared schemas, whole or as streams."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from feedpulse import schemas
+from feedpulse.session import HOT_KEY_DEFAULTS, apply_defaults
 from feedpulse.sources.files import Folder
 from feedpulse.sources.stored import StoredTable
 
@@ -23,8 +25,8 @@ TABLE_SCHEMAS = {
     "report_ranges": schemas.REPORT_RANGE,
 }
 
-# Sizes of a lone message file at which decoding it outweighs a shuffle but gets few scan tasks.
-SPREAD_FILE_BYTES = range(1 << 20, 16 << 20)
+# A stream takes a backlog in micro-batches of about this size, until nothing is left.
+BATCH_BYTES = 32 << 30
 
 # Inputs are Parquet unless their name ends in one of these, with the format and its options.
 OTHER_FORMATS = {
@@ -35,18 +37,30 @@ OTHER_FORMATS = {
 }
 
 
-def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The ``schema`` columns of a file or folder, or of a table that a job stored."""
+def read_table(
+    spark: SparkSession, location: str, schema: StructType, days: Collection[int] | None = None
+) -> DataFrame:
+    """The ``schema`` columns of a file or folder, or of a table that a job stored.
+
+    If only some ``days`` are of interest, a table that is stored by day leaves out the others.
+    """
+    apply_defaults(spark, HOT_KEY_DEFAULTS)
     stored = StoredTable(spark, location)
-    rows = stored.read() if stored.exists() else _open(spark.read, location, schema).load(location)
-    return rows.select(*schema.names)
+    if stored.exists():
+        return stored.read(days).select(*schema.names)
+    return _open(spark.read, location, schema).load(location).select(*schema.names)
 
 
 def stream_table(
-    spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    location: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """Like ``read_table``, as a stream that takes the oldest files first."""
-    options = file_source_options(files_per_batch)
+    apply_defaults(spark, HOT_KEY_DEFAULTS)
+    options = _file_source_options(files_per_batch, bytes_per_batch)
     stored = StoredTable(spark, location)
     if stored.exists():
         return stored.read_stream(options).select(*schema.names)
@@ -63,13 +77,13 @@ def _open(reader: Reader, location: str, schema: StructType) -> Reader:
     return reader.format(file_format).options(**options).schema(schema)
 
 
-def file_source_options(files_per_batch: int | None) -> dict[str, str]:
-    """Options for a file stream whose micro-batches take at most ``files_per_batch`` files."""
+def _file_source_options(files_per_batch: int | None, bytes_per_batch: int) -> dict[str, str]:
+    """Options that bound each micro-batch: by its files if their number is given, else by size."""
     # By default Spark passes over a new file whose modification time is a week behind the others'.
     options = {"maxFileAge": "36500d"}
     if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    return options
+        return options | {"maxFilesPerTrigger": str(files_per_batch)}
+    return options | {"maxBytesPerTrigger": str(bytes_per_batch)}
 
 
 @dataclass(frozen=True)
@@ -88,16 +102,5 @@ class DataFolder:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         return stream_table(self.spark, self.location(name), TABLE_SCHEMAS[name], files_per_batch)
 
-    def messages(self, streaming: bool = False) -> DataFrame:
-        """The message log, laid out for decoding.
-
-        A lone file of a few megabytes makes a single scan task but takes seconds to parse, so its
-        rows are spread over the idle cores. Larger logs are decoded where they are read.
-        """
-        name = "post_messages"
-        messages = self.stream(name) if streaming else self.read(name)
-        log = Folder(self.spark, self.location(name))
-        if log.is_file() and log.size() in SPREAD_FILE_BYTES:
-            cores = self.spark.sparkContext.defaultParallelism
-            return messages.repartition(cores, *schemas.MESSAGE_KEY)
-        return messages
+    def messages(self) -> DataFrame:
+        return self.read("post_messages")

@@ -15,10 +15,11 @@ from pyspark.sql.types import StructType
 from feedpulse.schemas import MESSAGE
 from feedpulse.sources.files import Folder
 from feedpulse.sources.sinks import Run, append_stream
-from feedpulse.sources.stored import StoredTable
-from feedpulse.sources.tables import file_source_options, stream_table
+from feedpulse.sources.stored import Load, StoredTable
+from feedpulse.sources.tables import BATCH_BYTES, stream_table
 
 _RECORD = StructType([MESSAGE["topic"], MESSAGE["value"]])
+_RECEIVED = StructType([*_RECORD, MESSAGE["received_at"]])
 
 
 class FolderTopics:
@@ -26,6 +27,7 @@ class FolderTopics:
 
     There is a topic per account, far too many for a folder each. The topic is a column instead, by
     which a bulk refill sorts its files, so that reading one topic skips the pages of the others.
+    A message is stamped with its ``received_at`` unless it brings one along.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -33,36 +35,55 @@ class FolderTopics:
 
     def begin(self, run: Run) -> None:
         """Set up the topics of ``run``, so that a consumer can subscribe before any sender."""
-        self._table.begin(run.name, _RECORD, file_sink=True)
+        self._table.begin(run.name, _RECEIVED, file_sink=True)
 
     def publish(self, messages: DataFrame) -> None:
         """Refill the topics with ``messages``, in place of what they held."""
-        self._table.replace(messages.select(*_RECORD.names))
+        self._table.replace(_received(messages))
+
+    def send(self, messages: DataFrame, purpose: str) -> None:
+        """Add ``messages``, all or none. Repeating an interrupted ``purpose`` sends none twice."""
+        self._table.append(_received(messages), Load(purpose, self._table.version()))
+
+    def reset(self, topics: DataFrame, messages: DataFrame) -> None:
+        """Refill just ``topics`` with ``messages``, possibly none, and leave all others alone."""
+        self._table.replace_groups(_received(messages), keys=topics)
 
     def publish_stream(self, messages: DataFrame, run: Run, run_folder: Folder) -> StreamingQuery:
         """Start sending a stream. A new run starts with empty topics, which hold its progress."""
-        return append_stream(messages.select(*_RECORD.names), self._table, run)
+        return append_stream(_received(messages), self._table, run)
 
     def read(self, topic: str | None = None) -> DataFrame:
         """The messages of one topic, or of all."""
-        messages = self._table.read()
+        messages = self._table.read().select(*_RECORD.names)
         return messages if topic is None else messages.where(F.col("topic") == topic)
 
-    def subscribe(self, files_per_batch: int | None = None) -> DataFrame:
-        """All topics as one stream, from the earliest message.
+    def subscribe(
+        self, files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES
+    ) -> DataFrame:
+        """All topics as one stream of the message log's columns, from the earliest message.
 
-        The location may also be a Parquet export of a broker's message log.
+        A folder has no partitions or offsets, so those are null. The location may also be a Parquet
+        export of a broker's message log, which has them.
         """
-        table = self._table
-        if table.exists():
-            return table.read_stream(file_source_options(files_per_batch))
-        return stream_table(table.spark, table.location, MESSAGE, files_per_batch)
+        table, batches = self._table, (files_per_batch, bytes_per_batch)
+        if not table.exists():
+            return stream_table(table.spark, table.location, MESSAGE, *batches)
+        messages = stream_table(table.spark, table.location, _RECEIVED, *batches)
+        unknown = dict.fromkeys(("partition_id", "log_offset"), F.lit(None).cast("long"))
+        return messages.withColumns(unknown).select(*MESSAGE.names)
 
     def generation(self) -> str:
         """Changes when the topics are refilled, which voids the progress of their consumers."""
         return self._table.generation()
 
 
+def _received(messages: DataFrame) -> DataFrame:
+    if "received_at" not in messages.columns:
+        messages = messages.withColumn("received_at", F.current_timestamp())
+    return messages.select(*_RECEIVED.names)
+
+
 @dataclass(frozen=True)
 class KafkaTopics:
     """Topics on a Kafka cluster; needs Spark's Kafka connector on the class path.
@@ -79,6 +100,12 @@ class KafkaTopics:
         writer = messages.select(*_RECORD.names).write.format("kafka")
         writer.options(**self.sink_options()).save()
 
+    def send(self, messages: DataFrame, purpose: str) -> None:
+        self.publish(messages)
+
+    def reset(self, topics: DataFrame, messages: DataFrame) -> None:
+        raise ValueError("only the broker's own tools can empty a Kafka topic")
+
     def publish_stream(self, messages: DataFrame, run: Run, run_folder: Folder) -> StreamingQuery:
         """Start sending a stream, keeping its progress under ``run_folder``."""
         writer = messages.select(*_RECORD.names).writeStream.format("kafka")
@@ -88,8 +115,10 @@ class KafkaTopics:
         options = self.source_options([topic] if topic else self.names)
         return as_message_log(self.spark.read.format("kafka").options(**options).load())
 
-    def subscribe(self, files_per_batch: int | None = None) -> DataFrame:
-        if files_per_batch:
+    def subscribe(
+        self, files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES
+    ) -> DataFrame:
+        if files_per_batch or bytes_per_batch != BATCH_BYTES:
             raise ValueError("size Kafka batches with the maxOffsetsPerTrigger option instead")
         options = self.source_options(self.names)
         return as_message_log(self.spark.readStream.format("kafka").options(**options).load())
@@ -102,8 +131,10 @@ class KafkaTopics:
         return {"kafka.bootstrap.servers": self.servers, **dict(self.options)}
 
     def source_options(self, names: Sequence[str]) -> dict[str, str]:
-        """Options that read ``names``, or else every topic but the broker's own, from the start."""
-        wanted = {"subscribe": ",".join(names)} if names else {"subscribePattern": "(?!__).*"}
+        """Options that read ``names``, or else the option ``subscribePattern``, from the start."""
+        if not names and "subscribePattern" not in dict(self.options):
+            raise ValueError("name the topics to read, or give the option subscribePattern")
+        wanted = {"subscribe": ",".join(names)} if names else {}
         # Without a minimum, the busiest account's partition would be read by a single task.
         tasks = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
         return {**wanted, **tasks, "startingOffsets": "earliest", **self.sink_options()}

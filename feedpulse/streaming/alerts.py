@@ -35,7 +35,7 @@ def start_follower_alerts(
     posts = with_team(delivered_posts(messages)).where(has_audience())
     reading = F.struct("event_time", "followers").alias("reading")
     readings = posts.select("team", *ARRIVAL_ORDER, reading)
-    alerts = StoredTable(messages.sparkSession, output)
+    alerts = StoredTable(messages.sparkSession, output, day_of="event_time")
     memory = StoredTable(messages.sparkSession, f"{output}/last_readings", key=["team"])
     alerts.begin(run.name, StructType.fromDDL(_ALERT))
     memory.begin(run.name, _last_fresh(readings).schema)
@@ -66,8 +66,10 @@ def _alerts(readings: DataFrame, percent: float) -> DataFrame:
     # Decimals keep a change of exactly the threshold from being rounded over it.
     allowed = before * F.lit(percent).cast("decimal(12,6)")
     exceeds = F.abs(now - before).cast("decimal(20,0)") * 100 > allowed
+    # Messages that arrived together and have no offsets are taken in the order of their times.
+    order = [*ARRIVAL_ORDER, "reading"]
     return (
-        with_earlier(readings, ["team"], ARRIVAL_ORDER, block, newest=earlier_max("reading"))
+        with_earlier(readings, ["team"], order, block, newest=earlier_max("reading"))
         .withColumn("last_fresh", F.coalesce("newest", "remembered"))
         .where(_is_newer_than("last_fresh") & exceeds)
         .select(

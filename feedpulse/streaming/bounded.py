@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedpulse.functions.columns import repeat_rows
 from feedpulse.functions.rates import TOTALS
 from feedpulse.functions.times import MINUTE, add_seconds, from_micros
 from feedpulse.operators.engagement import (
@@ -62,7 +63,7 @@ def start_closed_windows(
     post_columns = [*MESSAGE_KEY, "received_at", *TIMED_POST_COLUMNS]
     posts = with_event_time(decode_posts(messages)).select(*post_columns)
     closed, still_open = window_table(messages, output), window_table(messages, f"{output}/open")
-    too_late = StoredTable(messages.sparkSession, f"{output}/too_late")
+    too_late = StoredTable(messages.sparkSession, f"{output}/too_late", day_of="received_at")
     closed.begin(run.name, windowed_engagement(posts).schema, {"grace_seconds": grace_seconds})
     too_late.begin(run.name, posts.schema)
     still_open.begin(run.name, window_totals(posts).schema)
@@ -85,7 +86,8 @@ def start_closed_windows(
             pooled = still_open.read().unionByName(in_time.drop("straggler", "seen_at"))
             windows = pooled.groupBy(*WINDOW_KEY).agg(*TOTALS.added())
             is_due = closes_at <= from_micros(clock)
-            too_late.append(groups.where(F.isnotnull("straggler")).select("straggler.*"), load)
+            stragglers = repeat_rows(groups.where(F.isnotnull("straggler")), "post_count")
+            too_late.append(stragglers.select("straggler.*"), load)
             closed.append(with_rates(windows.where(is_due)), load)
             still_open.replace(windows.where(~is_due), load, {"clock": clock})
 

@@ -4,15 +4,14 @@ Both jobs pool the two streams and aggregate them under a shared key. Unlike a s
 that needs no watermark, so either stream may run any distance ahead of the other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedpulse.functions.errors import error_scores
+from feedpulse.functions.errors import error_sums, scores_of_sums
 from feedpulse.functions.rates import Totals
 from feedpulse.functions.times import HOUR, MINUTE, add_seconds, floor_time
 from feedpulse.operators.engagement import WINDOW_KEY, covering_windows, window_start, with_team
-from feedpulse.operators.lookup import restrict
 from feedpulse.operators.messages import delivered_posts, timed_posts
 from feedpulse.operators.posts import POST_KEY, identified
 from feedpulse.operators.reconcile import with_errors
@@ -55,8 +54,9 @@ def start_error_monitor(
 ) -> StreamingQuery:
     """Keep hourly MAE, RMSE and MAPE over all accounts current.
 
-    Every window's errors are kept in ``output/windows``, from which the hours that a batch touched
-    are scored again. Subtracting a window's old error instead would let rounding pile up.
+    Every window's errors are kept in ``output/windows``, and their sums per account and hour in
+    ``output/sums``. A batch adds up again only the sums that it touches, and reads only their days.
+    Subtracting a window's old error instead would let rounding pile up.
     """
     stream, batch = Totals("stream_"), Totals("batch_")
     counts, streamed = ["team", "likes", "comments", "followers"], F.col("streamed")
@@ -69,25 +69,31 @@ def start_error_monitor(
         .groupBy(*WINDOW_KEY)
         .agg(*stream.of_posts(streamed), *batch.of_posts(~streamed, "per_column"))
         .select(
-            F.unix_seconds(floor_time("window_start", HOUR)).alias("hour"),
+            floor_time("window_start", HOUR).alias("hour_start"),
             *WINDOW_KEY,
             stream.stream_rate().alias("engagement_rate"),
             batch.batch_rate().alias("batch_engagement_rate"),
         )
     )
-    windows = StoredTable(messages.sparkSession, f"{output}/windows", key=["hour", *WINDOW_KEY])
-    hours = StoredTable(messages.sparkSession, output, key=["hour_start"])
+    spark, account_hour = messages.sparkSession, ["hour_start", "team"]
+    windows = StoredTable(spark, f"{output}/windows", key=WINDOW_KEY, day_of="hour_start")
+    sums = StoredTable(spark, f"{output}/sums", key=account_hour, day_of="hour_start")
+    hours = StoredTable(spark, output, key=["hour_start"])
     windows.begin(run.name, errors.schema)
-    hours.begin(run.name, _score_hours(errors).schema)
+    sums.begin(run.name, windows.read([]).groupBy(*account_hour).agg(*error_sums()).schema)
+    hours.begin(run.name, sums.read([]).groupBy("hour_start").agg(*scores_of_sums()).schema)
 
     def rescore(changed: DataFrame, load: Load) -> None:
         with cached(changed):
-            windows.upsert(changed, load)
-            touched = restrict(windows.read(), changed, "hour")
-            hours.upsert(_score_hours(touched), load, removed=F.col("valid_windows") == 0)
+            days = windows.days_of(changed)
 
-    return each_batch(errors, rescore, hours, run)
+            def touched(table: StoredTable, key: list[str]) -> GroupedData:
+                keys = changed.select(*key).distinct().hint("rebalance")
+                return table.read(days).join(keys, key, "left_semi").groupBy(*key)
 
+            windows.upsert(changed, load)
+            sums.upsert(touched(windows, account_hour).agg(*error_sums()), load)
+            scores = touched(sums, ["hour_start"]).agg(*scores_of_sums())
+            hours.upsert(scores, load, removed=F.col("valid_windows") == 0)
 
-def _score_hours(windows: DataFrame) -> DataFrame:
-    return windows.groupBy(F.timestamp_seconds("hour").alias("hour_start")).agg(*error_scores())
+    return each_batch(errors, rescore, hours, run)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedpulse.operators.messages import encode_posts
+from feedpulse.operators.messages import decode_posts, encode_posts
+from feedpulse.schemas import POST
 from feedpulse.sources.archive import Archive
 from feedpulse.sources.sinks import Run
 from feedpulse.sources.topics import Topics
@@ -24,3 +25,20 @@ def start_replay(
     except BaseException:
         archiving.stop()
         raise
+
+
+def replay_accounts(posts: DataFrame, chosen: DataFrame, topics: Topics, archive: Archive) -> None:
+    """Empty the topics and archived rows of the ``chosen`` accounts, and send their ``posts``.
+
+    Each sink changes in one step and no other account's rows are rewritten, so runs may be repeated
+    or come in any order. Consumers of the topics start over the next time they run.
+    """
+    topics.reset(chosen, encode_posts(posts, chosen))
+    archive.reset_accounts(chosen, posts)
+
+
+def resend_lost(archived: DataFrame, accounts: DataFrame, topics: Topics) -> None:
+    """Send each archived post of ``accounts`` as often as the topics have fewer copies of it."""
+    delivered = decode_posts(topics.read()).select(*POST.names)
+    lost = archived.select(*POST.names).exceptAll(delivered)
+    topics.send(encode_posts(lost, accounts), "resend")

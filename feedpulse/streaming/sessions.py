@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions.rates import TOTALS
-from feedpulse.functions.times import add_seconds, floor_time
+from feedpulse.functions.times import DAY, add_seconds, floor_time
 from feedpulse.operators.engagement import with_team
 from feedpulse.operators.messages import delivered_posts
-from feedpulse.operators.spans import days_between, merge_spans, time_extent
+from feedpulse.operators.spans import days_between, merge_spans
 from feedpulse.schemas import RATE_INPUTS
 from feedpulse.sources.sinks import Run, each_batch
-from feedpulse.sources.stored import Load, StoredTable
+from feedpulse.sources.stored import NO_DAY, Load, StoredTable
 from feedpulse.workspace import cached
 
 SESSION_KEY = ["team", "first_seen"]
@@ -27,19 +27,22 @@ def start_sessions(
     can extend a session or join two.
     """
     posts = with_team(delivered_posts(messages)).select(*RATE_INPUTS)
-    table = StoredTable(messages.sparkSession, output, key=SESSION_KEY)
+    # A session is filed under the day it starts, or under no day if it lasts longer than one.
+    start = F.when(F.col("last_seen") <= add_seconds("first_seen", DAY), F.col("first_seen"))
+    table = StoredTable(messages.sparkSession, output, key=SESSION_KEY, day_of=start)
     schema = _with_rate(_cells(posts, gap_seconds)).schema
     table.begin(run.name, schema, {"gap_seconds": gap_seconds})
     sums = dict.fromkeys(TOTALS.names, F.sum)
 
     def merge_batch(batch: DataFrame, load: Load) -> None:
         with cached(_cells(batch, gap_seconds)) as cells:
-            nearby = _sessions_near(table.read(), cells, gap_seconds)
+            nearby = _sessions_near(table, cells, gap_seconds)
             spans = nearby.unionByName(cells)
             merged = merge_spans(spans, ["team"], "first_seen", "last_seen", gap_seconds, sums)
             # Every nearby session is withdrawn; those that survive come back among the merged.
-            changes = merged.unionByName(nearby.select(*SESSION_KEY), allowMissingColumns=True)
-            table.upsert(_with_rate(changes), load, removed=F.col("last_seen").isNull())
+            withdrawn = nearby.select(*SESSION_KEY, "last_seen")
+            changes = merged.unionByName(withdrawn, allowMissingColumns=True)
+            table.upsert(_with_rate(changes), load, removed=F.col("post_count").isNull())
 
     return each_batch(posts, merge_batch, table, run)
 
@@ -57,15 +60,13 @@ def _cells(posts: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _sessions_near(sessions: DataFrame, cells: DataFrame, gap_seconds: int) -> DataFrame:
+def _sessions_near(table: StoredTable, cells: DataFrame, gap_seconds: int) -> DataFrame:
     """The sessions that reach into a day on which their account has one of ``cells``."""
-    earliest, latest = time_extent(cells, "first_seen", "last_seen")
-    starts_in_time = F.col("first_seen") <= add_seconds(latest, gap_seconds)
-    ends_in_time = F.col("last_seen") >= add_seconds(earliest, -gap_seconds)
     reach = add_seconds("first_seen", -gap_seconds), add_seconds("last_seen", gap_seconds)
     active_days = cells.select("team", days_between(*reach).alias("day")).distinct()
+    days = {day for (day,) in active_days.select("day").distinct().collect()}
     return (
-        sessions.where(starts_in_time & ends_in_time)
+        table.read({NO_DAY, *days, *(day - 1 for day in days)})
         .withColumn("day", days_between("first_seen", "last_seen"))
         .join(active_days, ["team", "day"], "left_semi")
         .select(*cells.columns)

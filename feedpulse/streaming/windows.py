@@ -99,11 +99,11 @@ def start_deduplicated_engagement(messages: DataFrame, output: str, run: Run) ->
     def add_new_posts(batch: DataFrame, load: Load) -> None:
         # A cache alone would not do: Spark reruns a stateful batch that one plan reads twice.
         with cached(materialize(window_totals(batch))) as totals:
-            table.upsert(with_rates(add_to_stored(table.read(), totals)), load)
+            table.upsert(with_rates(add_to_stored(table, totals)), load)
 
     return each_batch(new_posts, add_new_posts, table, run)
 
 
 def window_table(stream: DataFrame, location: str) -> StoredTable:
-    """A table keyed by team and window, in the stream's session."""
-    return StoredTable(stream.sparkSession, location, key=WINDOW_KEY)
+    """A table keyed by team and window and filed by day, in the stream's session."""
+    return StoredTable(stream.sparkSession, location, key=WINDOW_KEY, day_of="window_start")

@@ -15,22 +15,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions.rates import NullRule
-from feedpulse.operators import reconcile
+from feedpulse.functions.times import DAY, instant, parse_bound
+from feedpulse.operators import ranges, reconcile
+from feedpulse.operators.accounts import account_posts
 from feedpulse.operators.collect import VISIT_LIMIT, collect_posts
 from feedpulse.operators.engagement import WINDOW_SECONDS, Bounds, with_team
 from feedpulse.operators.messages import encode_posts, timed_posts
 from feedpulse.operators.series import account_series
-from feedpulse.schemas import ACCOUNT, FEED_ENTRY, MESSAGE, POST, PROFILE
+from feedpulse.schemas import ACCOUNT, FEED_ENTRY, MESSAGE, POST, PROFILE, REPORT_RANGE
+from feedpulse.sources import loads
 from feedpulse.sources.archive import Archive
-from feedpulse.sources.backlog import in_arrival_order
+from feedpulse.sources.backlog import HOURS_PER_BATCH, in_arrival_order
 from feedpulse.sources.sinks import Run, finish, stopping
 from feedpulse.sources.snapshot import Snapshot
 from feedpulse.sources.stored import Load, StoredTable
-from feedpulse.sources.tables import read_table, stream_table
+from feedpulse.sources.tables import BATCH_BYTES, read_table, stream_table
 from feedpulse.sources.topics import open_topics
-from feedpulse.streaming.replay import start_replay
+from feedpulse.streaming.replay import replay_accounts, resend_lost, start_replay
 from feedpulse.streaming.views import VIEWS, OrderedView, View
 from feedpulse.streaming.windows import start_engagement
+from feedpulse.workspace import materialize
 
 # While senders are at work, the consumer that accompanies them catches up this often.
 CATCH_UP_SECONDS = 30
@@ -78,6 +82,60 @@ def replay(
     finish(*_start_senders(spark, source, accounts, topics, archive, run, files_per_batch))
 
 
+def replay_only(
+    spark: SparkSession,
+    source: str,
+    accounts: str,
+    topics: str,
+    archive: str,
+    teams: str | None = None,
+) -> None:
+    """Replay some accounts into existing topics and archive, resetting only what is theirs.
+
+    ``teams`` lists their codes, separated by commas. Without it, every registered account that has
+    posts at ``source`` is replayed. A code that is not registered is refused.
+    """
+    posts, registry = read_table(spark, source, POST), read_table(spark, accounts, ACCOUNT)
+    if teams is None:
+        chosen = registry.join(posts.select("team").distinct(), "team", "left_semi")
+    else:
+        chosen = registry.where(F.col("team").isin(teams.split(",")))
+        if unknown := set(teams.split(",")) - {account.team for account in chosen.collect()}:
+            raise ValueError(f"no account is registered as {sorted(unknown)}")
+    replay_accounts(posts, chosen, open_topics(spark, topics), Archive(spark, archive))
+
+
+def resend(
+    spark: SparkSession,
+    archive: str,
+    accounts: str,
+    topics: str,
+    snapshot: str,
+    run: str = Run.name,
+) -> DataFrame:
+    """Resend the archived posts that the topics lack, and show each account's error around that.
+
+    The consumer ``run`` catches up before and after. Doing it again sends nothing.
+    """
+    registry, log = read_table(spark, accounts, ACCOUNT), open_topics(spark, topics)
+    seconds = Snapshot(spark, snapshot).window_seconds()
+
+    def standing(moment: str) -> DataFrame:
+        consume(spark, topics, snapshot, seconds, run)
+        scores = metrics(spark, snapshot, archive).select("team", "valid_windows", "mae")
+        sizes = log.read().groupBy("topic").count()
+        both = registry.join(sizes, "topic", "left").join(scores, "team", "left")
+        figures = both.fillna(0, ["count", "valid_windows"]).select("count", *scores.columns)
+        return materialize(figures.toDF(moment, "team", f"valid_{moment}", f"mae_{moment}"))
+
+    before = standing("before")
+    resend_lost(read_table(spark, archive, POST), registry, log)
+    resent = (F.col("after") - F.col("before")).alias("resent_posts")
+    return before.join(standing("after"), "team").select(
+        "team", resent, "valid_before", "mae_before", "valid_after", "mae_after"
+    )
+
+
 def consume(
     spark: SparkSession,
     topics: str,
@@ -86,13 +144,14 @@ def consume(
     run: str = Run.name,
     every: str | None = None,
     files_per_batch: int | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> None:
     """Bring the engagement snapshot up to date with the topics, resuming where ``run`` stopped.
 
     With ``every``, such as ``"2 seconds"``, keep doing so until interrupted. If the topics have
     been refilled since the last time, the snapshot starts over with them.
     """
-    messages, consumer = _subscribe(spark, topics, run, every, files_per_batch)
+    messages, consumer = _subscribe(spark, topics, run, every, files_per_batch, bytes_per_batch)
     finish(start_engagement(messages, snapshot, consumer, window_seconds))
 
 
@@ -106,6 +165,7 @@ def follow(
     run: str = Run.name,
     every: str | None = None,
     files_per_batch: int | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> None:
     """Like ``consume``, for any of the other live views of Kafka topics or a stored message log.
 
@@ -116,12 +176,12 @@ def follow(
     if accounts:
         inputs["accounts"] = read_table(spark, accounts, ACCOUNT)
     if archive:
-        inputs["archive"] = stream_table(spark, archive, POST, files_per_batch)
+        inputs["archive"] = stream_table(spark, archive, POST, files_per_batch, bytes_per_batch)
         run += StoredTable(spark, archive).generation()
     needed = {"accounts", "archive"} & set(inspect.signature(start).parameters)
     if needed != set(inputs):
         raise ValueError(f"besides the topics, {view} reads {' and '.join(needed) or 'nothing'}")
-    messages, consumer = _subscribe(spark, topics, run, every, files_per_batch)
+    messages, consumer = _subscribe(spark, topics, run, every, files_per_batch, bytes_per_batch)
     finish(start(messages, output=output, run=consumer, **inputs))
 
 
@@ -130,16 +190,16 @@ def catch_up(
     view: OrderedView,
     log: str,
     output: str,
-    hours_per_batch: int = 24,
+    hours_per_batch: int = HOURS_PER_BATCH,
     run: str = Run.name,
 ) -> None:
-    """Take a finished message log through a live view that depends on the order of arrival.
+    """Take what is new in a stored log through a live view that depends on the order of arrival.
 
     The log's rows may lie in any order. They reach the view oldest first, ``hours_per_batch`` at a
     time, so its state stays as small as it would have been live.
     """
-    messages, job = read_table(spark, log, MESSAGE), Run(f"{run}-backlog")
-    for stream in in_arrival_order(messages, f"{output}/backlog", job.name, hours_per_batch):
+    messages, job = stream_table(spark, log, MESSAGE), Run(f"{run}-backlog")
+    for stream in in_arrival_order(messages, f"{output}/backlog", job, hours_per_batch):
         finish(VIEWS[view](stream, output=output, run=job))
 
 
@@ -151,6 +211,41 @@ def backfill(
     Snapshot(spark, snapshot).backfill(posts, window_seconds)
 
 
+def append(spark: SparkSession, source: str, load_number: int, archive: str) -> None:
+    """Add the posts at ``source`` to the archive. A load number is applied only once."""
+    Archive(spark, archive).append(read_table(spark, source, POST), load_number)
+
+
+def reload_accounts(spark: SparkSession, source: str, load_number: int, archive: str) -> None:
+    """Replace the archived posts of just the accounts that have posts at ``source``."""
+    Archive(spark, archive).reload_accounts(read_table(spark, source, POST), load_number)
+
+
+def merge(spark: SparkSession, source: str, load_number: int, snapshot: str) -> None:
+    """Add the posts at ``source`` to the snapshot's windows. A load number is applied only once."""
+    Snapshot(spark, snapshot).merge(timed_posts(read_table(spark, source, POST)), load_number)
+
+
+def apply_load(
+    spark: SparkSession, source: str, load_number: int, archive: str, snapshot: str
+) -> DataFrame:
+    """``append`` and ``merge`` one load, and return the record of what each load has changed."""
+    stores = Archive(spark, archive), Snapshot(spark, snapshot)
+    return loads.apply_load(read_table(spark, source, POST), load_number, *stores)
+
+
+def close_days(spark: SparkSession, archive: str, snapshot: str, before: str) -> None:
+    """Repair the snapshot's open days from the archive, up to the UTC day ``before`` (yyyy-MM-dd).
+
+    Run it while the consumer is stopped. From then on, that holds back messages for those days.
+    """
+    stored, cutoff = Snapshot(spark, snapshot), f"{before} 00:00:00"
+    # The last window that starts before the cutoff may reach beyond it.
+    last_day = _day_of(cutoff) + stored.window_seconds() // DAY
+    posts = read_table(spark, archive, POST, range(stored.first_open_day(), last_day + 1))
+    stored.repair(timed_posts(posts), instant(cutoff))
+
+
 def series(spark: SparkSession, snapshot: str, team: str | None = None) -> DataFrame:
     """The stored rates as a chart series; one account's, in time order, if ``team`` is given."""
     return account_series(Snapshot(spark, snapshot).read(), team)
@@ -184,6 +279,44 @@ def metrics(
     return reconcile.error_metrics(compare(spark, snapshot, archive, team, bounds, nulls))
 
 
+def report(
+    spark: SparkSession, snapshot: str, archive: str, accounts: str, team: str | None = None
+) -> DataFrame:
+    """The four ``metrics`` of every registered account, or of ``team``, formatted for reading."""
+    registry = read_table(spark, accounts, ACCOUNT)
+    return reconcile.metrics_report(metrics(spark, snapshot, archive, team), registry)
+
+
+def posts_of(spark: SparkSession, archive: str, accounts: str, name: str) -> DataFrame:
+    """All archived posts of the accounts with display name ``name``."""
+    registry = read_table(spark, accounts, ACCOUNT)
+    return account_posts(registry, read_table(spark, archive, POST), name)
+
+
+def posts_between(spark: SparkSession, archive: str, start: str, end: str) -> DataFrame:
+    """The archived posts from the second ``start`` through ``end``, read from just their days."""
+    posts = read_table(spark, archive, POST, range(_day_of(start), _day_of(end) + 1))
+    return ranges.posts_in_range(timed_posts(posts), start, end)
+
+
+def period_rates(spark: SparkSession, requests: str, archive: str) -> DataFrame:
+    """The batch engagement in the archive for each account and period listed at ``requests``."""
+    posts = timed_posts(read_table(spark, archive, POST))
+    return ranges.range_engagement(read_table(spark, requests, REPORT_RANGE), posts)
+
+
+def dashboard(
+    spark: SparkSession, requests: str, accounts: str, archive: str, snapshot: str
+) -> DataFrame:
+    """Display name, engagement and streaming accuracy for each request, from the stores alone."""
+    return ranges.range_dashboard(
+        read_table(spark, requests, REPORT_RANGE),
+        read_table(spark, accounts, ACCOUNT),
+        timed_posts(read_table(spark, archive, POST)),
+        compare(spark, snapshot, archive),
+    )
+
+
 def show(spark: SparkSession, table: str, team: str | None = None) -> DataFrame:
     """The current rows of any table that a job stored, or just those of ``team``."""
     rows = StoredTable(spark, table).read()
@@ -242,12 +375,12 @@ def collect_and_reconcile(
     run, collected, snapshot = run or _new_run_name(), f"{output}/collected", f"{output}/snapshot"
     collect(spark, profiles, raw_posts, collected, limit, run)
     replay_and_consume(spark, collected, accounts, output, window_seconds, run)
-    volumes = (
-        show(spark, snapshot)
-        .groupBy("team")
-        .agg(F.sum("post_count").alias("post_count"), F.count("*").alias("window_count"))
+    archived = timed_posts(read_table(spark, f"{output}/archive", POST))
+    windows = reconcile.compare(
+        show(spark, snapshot), archived, window_seconds, carried=["post_count"]
     )
-    return volumes.join(metrics(spark, snapshot, f"{output}/archive").drop("mape_pct"), "team")
+    volumes = F.sum("post_count").alias("post_count"), F.count("*").alias("window_count")
+    return reconcile.error_metrics(windows, *volumes).drop("mape_pct")
 
 
 def _start_senders(
@@ -266,10 +399,14 @@ def _start_senders(
 
 
 def _subscribe(
-    spark: SparkSession, topics: str, run: str, every: str | None, files_per_batch: int | None
+    spark: SparkSession, topics: str, run: str, every: str | None, *batch_limits: int | None
 ) -> tuple[DataFrame, Run]:
     source = open_topics(spark, topics)
-    return source.subscribe(files_per_batch), Run(run + source.generation(), every)
+    return source.subscribe(*batch_limits), Run(run + source.generation(), every)
+
+
+def _day_of(bound: str) -> int:
+    return int(parse_bound(bound).timestamp()) // DAY
 
 
 def _new_run_name() -> str:

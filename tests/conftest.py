@@ -21,6 +21,13 @@ def spark():
     # As on a cluster, a failed task gets another attempt.
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    # On a local disk the default manager starts processes for every rename. The tests of crashes
+    # and restarts take a new session, which has the default.
+    session.conf.set(
+        "spark.sql.streaming.checkpointFileManagerClass",
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager",
+    )
     return session
 
 

@@ -26,6 +26,8 @@ from feedpulse.sources.files import Folder
 from feedpulse.sources.tables import TABLE_SCHEMAS
 
 MIDNIGHT = datetime(2024, 3, 1)
+# The same day, counted from the epoch.
+TODAY = (MIDNIGHT - datetime(1970, 1, 1)).days
 
 
 def at(seconds: float) -> datetime:

@@ -1,8 +1,9 @@
 import pytest
 
+from feedpulse import workflows
 from feedpulse.cli import COMMANDS, build_parser, main
 from tests.awkward import ACCOUNTS
-from tests.support import post, write_tables
+from tests.support import Crash, assert_same_rows, crash_on_publish, post, write_tables
 
 
 @pytest.mark.parametrize("arguments", [[], *([name] for name in COMMANDS)], ids=" ".join)
@@ -44,3 +45,51 @@ def test_a_refused_parameter_ends_with_a_message(spark, empty_dir, capsys):
     with pytest.raises(SystemExit) as ended:
         main(["posts_in_range", "--data-dir", empty_dir, "--start", "yesterday"])
     assert ended.value.code == 2 and "'yesterday' is not a time" in capsys.readouterr().err
+
+
+def test_further_loads_reach_existing_stores_and_the_dashboard(spark, tmp_path, capsys):
+    request = (7, "C", "2024-03-01 00:00:00", "2024-03-01 00:00:59")
+    data = write_tables(
+        tmp_path / "data", accounts=ACCOUNTS, posts=[post(1, team="C")], report_ranges=[request]
+    )
+    tables = {"source": "posts", "accounts": "accounts", "requests": "report_ranges"}
+    source, accounts, requests = (
+        [f"--{option}", f"{data}/{table}.parquet"] for option, table in tables.items()
+    )
+    archive, snapshot = ([f"--{name}", str(tmp_path / name)] for name in ("archive", "snapshot"))
+
+    def shown(*arguments: str) -> str:
+        main(arguments)
+        return capsys.readouterr().out.replace(" ", "")
+
+    main(["append", *source, "--load-number", "1", *archive])
+    main(["merge", *source, "--load-number", "1", *snapshot])
+    with crash_on_publish(survive=1), pytest.raises(Crash):
+        main(["apply_load", *source, "--load-number", "2", *archive, *snapshot])
+    for number in "232":
+        record = shown("apply_load", *source, "--load-number", number, *archive, *snapshot)
+    assert "|2|2024-03-01|1|0|1|2|2.0|" in record and "|3|2024-03-01|1|0|1|3|3.0|" in record
+
+    stores = [*accounts, *archive, *snapshot]
+    assert "|7|C|Ceres|3.0|1|0.0|0.0|0.0|" in shown("dashboard", *requests, *stores)
+    assert "|C|Ceres|0.00|0.00|0.00%|3.00%|" in shown("report", *stores, "--team", "C")
+    assert shown("posts_of", *accounts, *archive, "--name", "Ceres").count("|Ceres|") == 3
+    assert "|7|C|true|3|30|1000.0|3.0|" in shown("period_rates", *requests, *archive)
+
+
+def test_replaying_one_account_keeps_the_others(spark, tmp_path):
+    waiting = [post(1), post(2, team="B"), post(3, team="B"), post(4, team="C")]
+    data = write_tables(tmp_path / "data", accounts=ACCOUNTS, original_posts=waiting)
+    topics, archive, snapshot = (
+        [f"--{name}", str(tmp_path / name)] for name in ("topics", "archive", "snapshot")
+    )
+    replay = ["replay_only", "--accounts", f"{data}/accounts.parquet", *topics, *archive]
+    for teams in ("A,C", "B", "B"):
+        main([*replay, "--source", f"{data}/original_posts.parquet", "--teams", teams])
+    main([*replay, "--source", f"{data}/posts.parquet", "--teams", "C"])
+    main(["consume", *topics, *snapshot])
+    assert_same_rows(workflows.show(spark, archive[1]).drop("load_number"), waiting[:3])
+    windows = workflows.show(spark, snapshot[1]).select("team", "post_count")
+    assert_same_rows(windows, [("A", 1), ("B", 2)])
+    with pytest.raises(SystemExit):
+        main([*replay, "--source", f"{data}/posts.parquet", "--teams", "ghost"])

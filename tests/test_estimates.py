@@ -52,10 +52,16 @@ def test_heavy_accounts_are_all_found(spark, data_dir):
     assert not found
 
 
-def test_a_watermark_drops_nothing_within_one_batch(spark, data_dir):
+def test_the_watermark_drops_only_posts_that_were_overtaken(spark, data_dir):
+    windows = {row[:2]: row for row in rows_of(live.stream_bounded_upsert(spark, data_dir))}
+    complete = rows_of(run_sql(data_dir, live_sql.WINDOWS_WITHOUT_FUTURE_POSTS))
+    overtaken = {row[:2]: row[2] for row in rows_of(run_sql(data_dir, live_sql.OVERTAKEN_POSTS))}
+    for row in complete:
+        counted = windows[row[:2]][2] if row[:2] in windows else 0
+        assert row[2] - overtaken.get(row[:2], 0) <= counted <= row[2]
     assert_same_rows(
-        live.stream_bounded_upsert(spark, data_dir),
-        run_sql(data_dir, live_sql.WINDOWS_WITHOUT_FUTURE_POSTS),
+        [row for key, row in windows.items() if key not in overtaken],
+        [row for row in complete if row[:2] not in overtaken],
     )
 
 

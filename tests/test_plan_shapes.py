@@ -4,11 +4,15 @@ import re
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedpulse import workflows
 from feedpulse.catalog import JOBS
+from feedpulse.models.likes import estimate_likes
+from feedpulse.operators.accounts import with_registered
 from feedpulse.operators.lookup import look_up
-from feedpulse.operators.messages import encode_posts
+from feedpulse.operators.messages import encode_posts, timed_posts
+from feedpulse.operators.ranking import first_rows
 from feedpulse.sources.tables import DataFolder
 
 
@@ -51,6 +55,8 @@ def nothing_is_small(spark):
         ("top_posts", 3, 1),
         ("window_length_sweep", 4, 2),
         ("sampled_reconciliation", 6, 2),
+        ("range_engagement", 9, 3),
+        ("collect_to_metrics", 3, 2),
     ],
 )
 def test_inputs_are_read_once_and_joined_on_keys(spark, tiny_dir, job, shuffles, scans):
@@ -80,17 +86,36 @@ def test_top_rows_are_cut_before_the_shuffle(spark, tiny_dir):
     )
 
 
-def test_the_busiest_account_is_split_in_joins(spark, sample_dir):
+def test_the_busiest_account_is_split_in_any_session(spark, sample_dir):
+    plain = spark.newSession()
     scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    data = DataFolder(spark, sample_dir)
-    posts = data.read("posts").repartition(8)
-    with settings(spark, scaled_down):
-        assert "skew=true" in final_plan(encode_posts(posts, data.read("accounts")))
-        assert "skew=true" in final_plan(look_up(posts, posts.groupBy("team").count(), "team"))
+    data = DataFolder(plain, sample_dir)
+    posts, accounts = data.read("posts").repartition(8), data.read("accounts")
+    with settings(plain, scaled_down):
+        joins = [
+            encode_posts(posts, accounts),
+            with_registered(posts, accounts).groupBy("team", "registered").agg(F.max("post_id")),
+            look_up(posts, posts.groupBy("team").count(), "team"),
+            estimate_likes(timed_posts(posts), "2024-02-28 00:00:00"),
+        ]
+        assert ["skew=true" in final_plan(joined) for joined in joins] == [True] * len(joins)
+
+
+@pytest.mark.parametrize("limit", [3, 5000])
+def test_any_limit_is_applied_before_the_only_shuffle(spark, tiny_dir, limit):
+    posts = DataFolder(spark.newSession(), tiny_dir).read("posts")
+    plan = final_plan(first_rows(posts, ["team"], ["likes"], limit, "place"))
+    assert f"{limit}, Partial" in plan and plan.count("- Exchange ") == 1
+
+
+def test_a_larger_log_is_decoded_where_it_is_read_too(spark, data_root):
+    decoded = JOBS["decode_messages"](spark, str(data_root / "sf0.1"))
+    assert "Exchange" not in decoded._jdf.queryExecution().executedPlan().toString()
 
 
 def test_an_account_lookup_filters_the_scan_and_shuffles_nothing(spark, tiny_dir):

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,15 +14,19 @@ from feedpulse.catalog import JOBS
 from feedpulse.operators.engagement import windowed_engagement
 from feedpulse.operators.messages import delivered_posts
 from feedpulse.plans import live
+from feedpulse.schemas import MESSAGE
 from feedpulse.sources import stored
+from feedpulse.sources.backlog import in_arrival_order
 from feedpulse.sources.files import Folder
 from feedpulse.sources.sinks import Run, finish, stopping
-from feedpulse.sources.stored import StoredTable
-from feedpulse.sources.tables import DataFolder
+from feedpulse.sources.snapshot import Snapshot
+from feedpulse.sources.stored import NO_DAY, StoredTable
+from feedpulse.sources.tables import DataFolder, stream_table
 from feedpulse.streaming.bounded import start_watermarked_engagement
 from feedpulse.streaming.windows import start_engagement
-from tests.awkward import ACCOUNTS, awkward_tables
+from tests.awkward import ACCOUNTS, DAY, awkward_tables
 from tests.support import (
+    TODAY,
     add_file,
     assert_same_rows,
     at,
@@ -44,10 +49,10 @@ ANY_ORDER = {
     "stream_latest_posts": 1,
     "stream_account_totals": 1,
     "stream_delivery_match": 1,
-    "stream_error_monitor": 2,
+    "stream_error_monitor": 3,
     "stream_archive_ingest": 0,
 }
-ARRIVAL_ORDER = {"stream_closed_windows": 3, "stream_follower_alerts": 2}
+ARRIVAL_ORDER = {"stream_closed_windows": 4, "stream_follower_alerts": 3}
 
 
 class Feed:
@@ -84,6 +89,8 @@ def test_restarts_and_crashes_do_not_change_the_result(feed, name, versions):
     tables, job = awkward_tables(seed=1), JOBS[name]
     messages = tables["post_messages"]
     if name in ARRIVAL_ORDER:
+        # What a later run finds has arrived later. Disorder within a run is tested below.
+        job = partial(job, hours=7 * 24)
         messages.sort(key=lambda row: (row[3], *row[:3]))
     first, second, third = zip(thirds(messages), thirds(tables["posts"]))
 
@@ -176,7 +183,9 @@ def test_the_watermark_drops_only_posts_ten_minutes_behind_and_bounds_the_state(
     evicted = sum(batch["stateOperators"][0]["numRowsRemoved"] for batch in query.recentProgress)
     assert evicted == 67, "of the 68 windows, only the newest is still held"
 
-    resumed = feed.run(live.stream_bounded_upsert, [message(105, 5061, post(5061))])
+    add_file(feed.data, "post_messages", [message(105, 5061, post(5061))])
+    finish(start_watermarked_engagement(messages, str(feed.store), Run()))
+    resumed = workflows.show(feed.spark, str(feed.store))
     expected = {at(15 * step): 1 for step in range(67)} | {at(390): 3, at(5055): 2}
     assert_same_rows(resumed.select("window_start", "post_count"), expected.items())
 
@@ -252,3 +261,62 @@ def test_alerts_resume_after_their_table_is_compacted(feed):
     workflows.compact(feed.spark, str(feed.store))
     alerts = [("A", at(2), 1020, 2040, 100.0), ("A", at(3), 2040, 1020, -50.0)]
     assert_same_rows(feed.run(job, messages[3:]), alerts)
+
+
+def test_a_shuffled_log_is_taken_in_order_with_little_state(feed):
+    log = [message(step, step * 1800, post(step * 1800)) for step in range(4 * 48)]
+    random.Random(3).shuffle(log)
+    for part in thirds(log):
+        add_file(feed.data, "post_messages", part)
+    files = stream_table(feed.spark, f"{feed.data}/post_messages.parquet", MESSAGE, None, 1)
+    held = peak = 0
+    for period in in_arrival_order(files, f"{feed.store}/backlog", Run(), hours=24):
+        finish(query := start_watermarked_engagement(period, str(feed.store), Run()))
+        for state in (batch["stateOperators"][0] for batch in query.recentProgress):
+            peak = max(peak, held + state["numRowsUpdated"])
+            held += state["numRowsUpdated"] - state["numRowsRemoved"]
+    assert peak <= 49 and workflows.show(feed.spark, str(feed.store)).count() == len(log)
+
+
+@pytest.mark.parametrize(
+    ("name", "also_read"),
+    [
+        ("stream_dedup_engagement", set()),
+        ("stream_error_monitor", set()),
+        ("stream_sessions", {TODAY + 2, TODAY + 12, NO_DAY}),
+    ],
+)
+def test_a_batch_reads_only_the_days_that_it_touches(feed, monkeypatch, name, also_read):
+    feed.run(JOBS[name], [message(day, day * DAY, post(day * DAY + 900)) for day in range(14)])
+    read, asked = StoredTable.read, set()
+
+    def watched(table: StoredTable, days=None):
+        if days is not None:
+            asked.update(days)
+            opened = read(table, days).inputFiles()
+            assert all(any(f"_day={day}/" in file for day in days) for file in opened)
+        return read(table, days)
+
+    monkeypatch.setattr(StoredTable, "read", watched)
+    late = [message(20 + day, 13 * DAY, post(day * DAY + 901)) for day in (3, 13)]
+    assert_same_rows(feed.run(JOBS[name], late), run_sql(feed.data, cross_check(name)))
+    assert asked == {TODAY + 3, TODAY + 13, *also_read}
+
+
+def test_a_session_of_several_days_is_still_found_and_extended(feed):
+    for first, stop in ((0, DAY // 2), (DAY // 2, 3 * DAY), (3 * DAY, 3 * DAY + 60)):
+        minutes = [message(second, second, post(second)) for second in range(first, stop, 60)]
+        sessions = feed.run(live.stream_sessions, minutes).drop("engagement_rate")
+        assert rows_of(sessions) == [("A", at(0), at(stop - 60), stop // 60)]
+
+
+def test_a_late_message_is_held_back_rather_than_undoing_a_repair(feed):
+    feed.run(live.stream_engagement, [message(0, -9, post(-9))], [post(-9), post(-8), post(-7)])
+    workflows.close_days(feed.spark, f"{feed.data}/posts.parquet", str(feed.store), "2024-03-01")
+    late = [message(1, 5, post(-8)), message(2, 6, post(-8)), message(3, 7, post(7))]
+    with crash_on_publish(survive=1), pytest.raises(StreamingQueryException, match="Crash"):
+        feed.run(live.stream_engagement, late)
+    windows = feed.run(live.stream_engagement).select("window_start", "interactions")
+    assert_same_rows(windows, [(at(-15), 30), (at(0), 10)])
+    held = Snapshot(feed.spark, str(feed.store)).held.read()
+    assert rows_of(held) == [("A", at(-15), late[0][-1].decode(), 2)]

@@ -2,9 +2,9 @@ import pytest
 
 from feedpulse.schemas import POST
 from feedpulse.sources.archive import Archive
-from feedpulse.sources.sinks import Run, finish
+from feedpulse.sources.sinks import Run, finish, stopping
 from feedpulse.sources.tables import read_table, stream_table
-from tests.support import assert_same_rows, frame, post
+from tests.support import Crash, assert_same_rows, crash_on_publish, frame, post, write_tables
 
 POSTS = [post(1.5, post_id='with "quotes", é'), post("soon", likes=None, team=None)]
 
@@ -22,12 +22,36 @@ def test_a_folder_or_a_file_of_each_format_is_read_and_streamed(spark, tmp_path,
     assert_same_rows(read_table(spark, copy, POST), POSTS)
 
 
-def test_a_stored_table_streams_its_loads_but_not_its_upserts(spark, tmp_path):
+def test_a_stored_table_streams_its_loads_without_superseded_rows(spark, tmp_path):
     source, copy = Archive(spark, str(tmp_path / "source")), Archive(spark, str(tmp_path / "copy"))
     for load_number in (1, 2):
         source.append(frame(spark, POSTS, POST), load_number)
         finish(copy.create_from_stream(stream_table(spark, source.table.location, POST), Run()))
         assert_same_rows(copy.read().drop("load_number"), POSTS * load_number)
     source.reload_accounts(frame(spark, POSTS, POST), load_number=3)
-    with pytest.raises(ValueError, match="compact"):
-        stream_table(spark, source.table.location, POST)
+    finish(copy.create_from_stream(stream_table(spark, source.table.location, POST), Run("anew")))
+    assert_same_rows(copy.read().drop("load_number"), [POSTS[0], POSTS[1], POSTS[1]])
+
+
+def test_streams_see_each_load_appended_to_a_replayed_archive_once(spark, tmp_path):
+    source, copy = Archive(spark, str(tmp_path / "source")), Archive(spark, str(tmp_path / "copy"))
+    data = write_tables(tmp_path / "data", posts=POSTS)
+    finish(source.create_from_stream(stream_table(spark, f"{data}/posts.parquet", POST), Run()))
+
+    def start(run: Run):
+        return copy.create_from_stream(stream_table(spark, source.table.location, POST), run)
+
+    with stopping(running := start(Run(every="1 second"))):
+        running.processAllAvailable()
+        with crash_on_publish(), pytest.raises(Crash):
+            source.append(frame(spark, [post(2)], POST), load_number=2)
+        source.append(frame(spark, [post(2)], POST), load_number=2)
+        # The first wait may end with a trigger that began before the load.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    assert_same_rows(copy.read().drop("load_number"), [*POSTS, post(2)])
+
+    source.append(frame(spark, [post(3)], POST), load_number=3)
+    finish(start(Run()))
+    for archive in (source, copy):
+        assert_same_rows(archive.read().drop("load_number"), [*POSTS, post(2), post(3)])

@@ -1,3 +1,5 @@
+import pytest
+
 from feedpulse.schemas import MESSAGE
 from feedpulse.sources.topics import as_message_log, open_topics
 from tests.support import assert_same_rows, at, frame, rows_of
@@ -23,7 +25,10 @@ def test_a_kafka_address_names_servers_topics_and_options(spark):
         ("startingOffsets", "earliest"),
         ("maxOffsetsPerTrigger", "5"),
     }
-    assert "subscribePattern" in open_topics(spark, "kafka://one.invalid:9092").source_options([])
+    by_pattern = open_topics(spark, "kafka://one.invalid:9092?subscribePattern=a.*")
+    assert by_pattern.source_options([])["subscribePattern"] == "a.*"
+    with pytest.raises(ValueError, match="name the topics"):
+        open_topics(spark, "kafka://one.invalid:9092").source_options([])
 
 
 def test_kafka_records_become_a_message_log(spark):

@@ -1,6 +1,7 @@
 """The entry points and stored tables, across loads, reruns and interruptions."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from feedpulse.sources.snapshot import Snapshot
 from feedpulse.sources.tables import DataFolder
 from feedpulse.sources.topics import FolderTopics
 from feedpulse.streaming.replay import start_replay
+from feedpulse.streaming.views import VIEWS
 from feedpulse.streaming.windows import start_engagement
 from tests.awkward import ACCOUNTS, awkward_tables
 from tests.support import (
@@ -184,6 +186,8 @@ def test_follower_history_does_not_depend_on_the_loads(spark, tmp_path, awkward_
             spark, write_tables(tmp_path / str(number), profiles=load), store
         )
     assert_same_rows(history, run_sql(awkward_dir, cross_check("follower_history")))
+    readings = workflows.show(spark, f"{store}/readings")
+    assert readings.count() == readings.select("team", "fetched_at").distinct().count()
 
 
 def test_a_live_view_is_followed_by_name_one_file_at_a_time(spark, tmp_path, store):
@@ -230,3 +234,34 @@ def test_leftovers_are_what_a_compacted_table_no_longer_reads(spark, tmp_path, s
     with pytest.raises(ValueError, match="compacted"):
         ingest.replay_posts(spark, data, store, run="monday")
     assert archive.read().count() == 2
+
+
+def test_every_view_runs_on_replayed_topics(spark, tmp_path, store):
+    posts = [post(1), post(1), post(2, followers=2000)]
+    data = DataFolder(spark, write_tables(tmp_path, accounts=ACCOUNTS, original_posts=posts))
+    topics, archive, accounts = f"{store}/topics", f"{store}/archive", data.location("accounts")
+    workflows.replay(spark, data.location("original_posts"), accounts, topics, archive)
+
+    def follow(view: str) -> int:
+        inputs = {"accounts": accounts} if view == "account_totals" else {}
+        inputs |= {"archive": archive} if view in ("delivery_match", "error_monitor") else {}
+        workflows.follow(spark, view, topics, f"{store}/{view}", **inputs)
+        return workflows.show(spark, f"{store}/{view}").count()
+
+    with ThreadPoolExecutor(4) as pool:
+        sizes = dict(zip(VIEWS, pool.map(follow, VIEWS)))
+    # Posts from years ago come too late for their windows.
+    assert [view for view, size in sizes.items() if not size] == ["closed_windows"]
+    assert workflows.show(spark, f"{store}/closed_windows/too_late").count() == len(posts)
+
+
+def test_an_interrupted_resend_sends_no_post_twice(spark, tmp_path, store):
+    data = DataFolder(spark, write_tables(tmp_path, accounts=ACCOUNTS[:1], posts=[post(1)] * 3))
+    topics = FolderTopics(spark, f"{store}/topics")
+    topics.publish(frame(spark, [message(0, 1, post(1))[::4]], "topic string, value binary"))
+    places = data.location("posts"), data.location("accounts"), f"{store}/topics", f"{store}/out"
+    with crash_on_publish(survive=2), pytest.raises(Crash):
+        workflows.resend(spark, *places)
+    workflows.resend(spark, *places)
+    assert topics.read().count() == 3
+    assert rows_of(workflows.resend(spark, *places)) == [("A", 0, 1, 0.0, 1, 0.0)]
