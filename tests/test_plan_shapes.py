@@ -69,7 +69,8 @@ def test_inputs_are_read_once_and_joined_on_keys(spark, tiny_dir, job, shuffles,
 def test_filters_do_not_repeat_the_parsing(spark, tiny_dir):
     plan = final_plan(JOBS["error_metrics"](spark, tiny_dir))
     assert plan.count("from_json(") == 2, "the plain parse and its fallback"
-    assert plan.count("RLIKE(") == 4, "two layouts of time on each side"
+    assert plan.count("RLIKE(") == 4 + 3, "two layouts of time on each side, and three text fields"
+    assert plan.count("(?!0000)") == 4, "the layouts of time alone"
 
 
 def test_one_accounts_filter_and_columns_reach_both_scans(spark, tiny_dir, tmp_path):
