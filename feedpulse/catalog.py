@@ -8,7 +8,7 @@ from feedpulse import workflows
 from feedpulse.plans import accuracy, audits, ingest, insights, live, predictions, rates
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
     return {
         name: member
         for module in modules
@@ -17,5 +17,5 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-WORKFLOWS = _public_functions(workflows)
-JOBS = _public_functions(ingest, rates, accuracy, audits, insights, live, predictions)
+WORKFLOWS = public_functions(workflows)
+JOBS = public_functions(ingest, rates, accuracy, audits, insights, live, predictions)

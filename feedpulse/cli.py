@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -15,13 +15,13 @@ COMMANDS = {**WORKFLOWS, **JOBS}
 EXPORT_FORMATS = ("parquet", "orc", "json", "csv")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] = COMMANDS) -> None:
+    parser = build_parser(offered)
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("feedpulse").setLevel(logging.INFO)
 
-    function = COMMANDS[options.command]
+    function = offered[options.command]
     names = [parameter.name for parameter in _parameters(function)]
     arguments = {name: getattr(options, name) for name in names}
     try:
@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(options.rows, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedpulse", description="Engagement analytics on Spark.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument(
@@ -49,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         help="a Spark setting; may be repeated",
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
+    for name, function in offered.items():
         text = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in _parameters(function):
