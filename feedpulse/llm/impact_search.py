@@ -190,7 +190,7 @@ class Shard:
                 scores[segments[segment]] += gains
 
     def _assured(self, scores: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-        """Per query, an exact score that ``k`` rows reach, taken from the leaders of some groups."""
+        """Per query, an exact score that ``k`` rows reach, from the leaders of some groups."""
         if len(scores) < k:
             return np.full(len(queries), -np.inf)
         bounds = np.linspace(0, len(scores), min(len(scores), 4 * k) + 1).round().astype(int)
