@@ -14,13 +14,16 @@ from feedpulse.functions.columns import once
 from feedpulse.llm.text import SLICE_BYTES, slices
 from feedpulse.operators.lookup import look_up
 from feedpulse.operators.ranking import first_rows
-from feedpulse.session import using_defaults
+from feedpulse.session import apply_defaults, using_defaults
 from feedpulse.sources.files import Folder
 from feedpulse.workspace import output_folder
 
 # This many rows of a few numbers each take about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A batch is held several times over on its way to Python, outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+
 # Once a result is written, the shuffle files that led to it are never read again.
 _DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -41,6 +44,7 @@ def per_text(
     ``measure`` gets about ``slice_bytes`` of whole texts at a time, with nulls as empty texts, and
     returns one array per field. Only the text travels to Python.
     """
+    apply_defaults(SparkSession.active(), _SMALL_BATCHES)
     fields = list(to_arrow_type(StructType.fromDDL(schema)))
 
     @F.arrow_udf(schema)
