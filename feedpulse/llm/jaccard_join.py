@@ -75,8 +75,10 @@ def jaccard_groups(
             largest = F.max(F.struct("size", "digest", "text_key")).alias("set")
             members = keep(leads.groupBy("doc_id").agg(largest).select("doc_id", "set.*"))
             sets = keep(_different_sets(members))
-            suspects = keep(_sets_with_shared_leads(_rows_of(sets, leads), sets, level))
-        whole = keep(_shingle_sets(_rows_of(suspects, texts), width, lambda size: size))
+            different_leads = _rows_of(sets.hint("merge"), leads)
+            suspects = keep(_sets_with_shared_leads(different_leads, sets, level))
+        suspect_texts = _rows_of(broadcast_if_few(suspects, suspects.count()), texts)
+        whole = keep(_shingle_sets(suspect_texts, width, lambda size: size))
         cells = keep(_cells(whole, keep(_shared_shingles(whole)), level))
         linked = keep(_join_tiles(_tiles(whole, cells, chunk_sets, chunk_shingles), level))
 
@@ -158,8 +160,7 @@ def _different_sets(members: DataFrame) -> DataFrame:
 def _rows_of(sets: DataFrame, rows: DataFrame) -> DataFrame:
     """The one of ``rows`` that stands for each of ``sets``, with its number of ``copies``."""
     key = ["doc_id", "text_key"]
-    wanted = broadcast_if_few(sets.select(*key, "copies"), sets.count())
-    return rows.join(wanted, key).dropDuplicates(key)
+    return rows.join(sets.select(*key, "copies"), key).dropDuplicates(key)
 
 
 def _least_overlap(size: Column, level: Fraction) -> Column:
