@@ -3,7 +3,8 @@
 Spark counts the character 4-grams of all labelled text. Each language's counts become a model held
 in sorted hash arrays. A text gets the language under which its cross-entropy per character is
 lowest. It is rejected if its cross-entropy stays too high even when each stretch of it may choose
-its own language, so that quoting one known language in another does not count against a text.
+its own language, so that quoting one known language in another does not count against a text. Codes
+such as hashes and keys, which mix ASCII letters with digits, belong to no language and are skipped.
 """
 
 import unicodedata
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.llm.arrays import Ragged, find, mix, offsets_of, ranges
+from feedpulse.llm.arrays import Ragged, distinct, find, mix, offsets_of, ranges
 from feedpulse.llm.calibration import fit_logistic, sigmoid
 from feedpulse.llm.frames import per_text, scratch_tables, with_fields
 from feedpulse.llm.text import slices, symbols_of
@@ -28,6 +29,7 @@ MAX_LANGUAGES = 1000
 
 # An n-gram is its symbols side by side in 64 bits, the newest lowest.
 ORDER, _SYMBOL_BITS = 4, 16
+_DIGIT = ord("0")
 
 # Every distinct n-gram of a slice is looked up once, so large slices save work.
 _SLICE_BYTES = 2 << 20
@@ -86,15 +88,21 @@ class LanguageIdentifier:
 
 
 def train_identifier(
-    labelled: DataFrame, max_ngrams: int = 4_000_000, calibration_texts: int = 4000
+    labelled: DataFrame,
+    max_ngrams: int = 4_000_000,
+    calibration_texts: int = 4000,
+    foreign_share: float = 0.02,
 ) -> LanguageIdentifier:
     """Learn from every row of ``labelled`` (text, lang) that has a language and a letter.
 
     The model has to fit each executor, so every language keeps its most frequent n-grams up to an
     equal share of ``max_ngrams``; the rest is left to backoff. More than ``MAX_LANGUAGES`` are
-    refused. Rejection is calibrated on at most ``calibration_texts`` texts. Repeated rows count
-    again, and without usable rows no language is learned.
+    refused. Rejection is calibrated on at most ``calibration_texts`` texts, for a corpus of which
+    ``foreign_share`` is expected to be in other languages. Repeated rows count again, and without
+    usable rows no language is learned.
     """
+    if not 0 < foreign_share < 1:
+        raise ValueError("foreign_share must lie between 0 and 1")
     held_back = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     labelled = labelled.select("lang", held_back.alias("held_back"), "text")
@@ -113,7 +121,7 @@ def train_identifier(
         counts = _most_frequent(counts, max_ngrams // len(sizes)).toArrow()
     models, trial = _estimate_all(counts, "total"), _estimate_all(counts, "fitted")
     sample = _calibration_sample(labelled, sizes, max(1, calibration_texts // len(sizes)))
-    typical, weights = _calibrate(sample, trial)
+    typical, weights = _calibrate(sample, trial, foreign_share)
     usual = np.median(list(typical.values())) if typical else _DEFAULT_ENTROPY
     return LanguageIdentifier(models, np.array([typical.get(x, usual) for x in models]), weights)
 
@@ -126,7 +134,8 @@ def identify_languages(
     ``score`` is the calibrated chance that the text is in a learned language; below ``min_score``
     the text is ``rejected``, but keeps its nearest language. Ties go to the first language by name.
     A null text or one without letters is ``und``, scores 0 and is rejected, as is every text if no
-    language was learned. All rows and other columns stay; columns of these names are replaced.
+    language was learned. A text of nothing but codes ties, scores 0 and is rejected too. All rows
+    and other columns stay; columns of these names are replaced.
     """
     languages = np.array([*identifier.models, UNDETERMINED], object)
 
@@ -137,12 +146,13 @@ def identify_languages(
         best = entropies.argmin(axis=1)
         features = _features(mixed - identifier.typical[best], lengths)
         readable = np.array([any(map(str.isalpha, text)) for text in texts])
-        scores = sigmoid(features @ identifier.weights) * readable
+        has_words = readable & (lengths > 0)
+        scores = sigmoid(features @ identifier.weights) * has_words
         return [
             languages[np.where(readable, best, -1)],
             scores,
-            np.ma.array(entropies.min(axis=1), mask=~readable),
-            ~readable | (scores < min_score),
+            np.ma.array(entropies.min(axis=1), mask=~has_words),
+            ~has_words | (scores < min_score),
         ]
 
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
@@ -152,18 +162,28 @@ def identify_languages(
 def _fold_letter(character: str) -> int:
     """Letters and marks in lower case; those beyond 16 bits share the unused surrogate range."""
     if unicodedata.category(character)[0] not in "LM":
-        return 0
+        return _DIGIT if "0" <= character <= "9" else 0
     point = ord(character.lower()[0])
     return point if point < 0x10000 else 0xD800 + point % 0x800
 
 
+def _letters_of(texts: list[str]) -> Ragged:
+    """Folded letters, with a blank for all else and for every ASCII run that holds a digit."""
+    symbols = symbols_of(texts, _fold_letter)
+    is_ascii = (symbols.values != 0) & (symbols.values < 128)
+    edges = np.flatnonzero(np.diff(is_ascii, prepend=False))
+    ends = distinct(np.searchsorted(edges, np.flatnonzero(symbols.values == _DIGIT), side="right"))
+    symbols.values[ranges(edges[ends - 1], edges[ends] - edges[ends - 1])] = 0
+    return symbols
+
+
 def _newest(grams: np.ndarray, count: int) -> np.ndarray:
     return grams & np.uint64((1 << _SYMBOL_BITS * count) - 1)
 
 
 def _grams_of(texts: list[str]) -> Ragged:
     """The n-gram that ends at each letter and each word's end. A text starts after blanks."""
-    symbols = symbols_of(texts, _fold_letter)
+    symbols = _letters_of(texts)
     kept = symbols.values != 0
     kept[1:] |= symbols.values[:-1] != 0
     places = np.flatnonzero(kept)
@@ -278,11 +298,14 @@ def _calibration_sample(labelled: DataFrame, sizes: dict[str, int], count: int)
     return first_rows(labelled.where(F.col("held_back") & likely), ["lang"], [lot], count, "draw")
 
 
-def _calibrate(sample: DataFrame, models: dict[str, KneserNey]) -> tuple[dict, np.ndarray]:
+def _calibrate(
+    sample: DataFrame, models: dict[str, KneserNey], foreign_share: float
+) -> tuple[dict, np.ndarray]:
     """Typical entropies by language, and the weights of the chance that a language is known.
 
     Each sampled text is judged twice: as it is, and with its own language withheld. The second
-    shows what a text in an unknown language looks like.
+    shows what a text in an unknown language looks like. That makes half of all cases foreign, so
+    the odds are then moved to those of ``foreign_share``.
     """
     languages = list(models)
 
@@ -306,4 +329,7 @@ def _calibrate(sample: DataFrame, models: dict[str, KneserNey]) -> tuple[dict, n
         foreign = _features(mixed_without[is_own] - typical[nearest], lengths)
         features = np.vstack([features, foreign])
     is_known = np.arange(len(features)) < len(rows)
-    return dict(zip(languages, typical)), fit_logistic(features, is_known, _PRIOR)
+    weights = fit_logistic(features, is_known, _PRIOR)
+    if not is_known.all():
+        weights[0] += np.log((1 - foreign_share) / foreign_share)
+    return dict(zip(languages, typical)), weights

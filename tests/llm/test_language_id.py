@@ -69,6 +69,24 @@ def test_known_languages_are_accepted_and_others_rejected(spark, identifier):
     assert all(0 <= row["score"] <= 1 and row["odd.name"] == "extra" for row in found.values())
 
 
+def test_codes_count_neither_for_nor_against_a_language(spark, identifier):
+    # Both keys are made up for the test.
+    codes, words = "d2b6787f62a7ff950a4955bc81d1d330 QXWZ4FYAHZRKKMDP2X", prose(107, 8)
+    texts = [words, f"7f {words} {codes}", codes, "語語a1b語", "語語 語"]
+    found = by_id(identify_languages(texts_frame(spark, texts), identifier))
+    verdicts = [[found[n][x] for x in ("lang_pred", "score", "rejected")] for n in range(5)]
+    assert verdicts[0] == verdicts[1] and not found[1]["rejected"]
+    assert verdicts[2] == ["ka", 0.0, True] and found[2]["cross_entropy"] is None
+    assert found[3]["cross_entropy"] == found[4]["cross_entropy"] > 0
+
+
+def test_the_expected_share_of_foreign_texts_moves_only_the_odds(spark, identifier):
+    even = train_identifier(frame(spark, TRAINING, LABELLED), foreign_share=0.5)
+    assert identifier.weights - even.weights == pytest.approx([math.log(49), 0, 0])
+    with pytest.raises(ValueError, match="foreign_share"):
+        train_identifier(frame(spark, TRAINING, LABELLED), foreign_share=0)
+
+
 def test_filtering_on_the_verdict_scores_once_and_shuffles_nothing(spark, identifier):
     plan = plan_of(identify_languages(texts_frame(spark, ["a"]), identifier).where("NOT rejected"))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
