@@ -1,26 +1,13 @@
 """Tasks that die halfway and are retried leave no trace in what is stored."""
 
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 
 from feedpulse.sources.archive import Archive
 from feedpulse.sources.sinks import Run, finish
 from feedpulse.sources.stored import StoredTable
 from feedpulse.sources.tables import DataFolder
 from feedpulse.streaming.views import VIEWS
-from tests.support import assert_same_rows
-
-
-def failing_once(rows: DataFrame) -> DataFrame:
-    """``rows``, from tasks whose first attempt fails after it has handed them on."""
-
-    def hand_on_then_fail(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("a failure made up for the test")
-
-    return rows.mapInArrow(hand_on_then_fail, rows.schema)
+from tests.support import assert_same_rows, failing_once
 
 
 def test_a_load_is_stored_once(spark, awkward_dir, tmp_path):
