@@ -41,17 +41,21 @@ def start_follower_alerts(
     memory.begin(run.name, _last_fresh(readings).schema)
 
     def alert_on(batch: DataFrame, load: Load) -> None:
-        # Of several readings for one instant, only the first to arrive can be fresh.
-        first = F.min(F.struct(*ARRIVAL_ORDER, "reading")).alias("first")
-        firsts = batch.groupBy("team", "reading.event_time").agg(first).select("team", "first.*")
-        known = memory.read().join(firsts, "team", "right")
-        with cached(known.where(_is_newer_than("remembered"))) as candidates:
+        with cached(possibly_fresh(batch, memory.read())) as candidates:
             alerts.append(_alerts(candidates, percent), load)
             memory.upsert(_last_fresh(candidates), load)
 
     return each_batch(readings, alert_on, memory, run)
 
 
+def possibly_fresh(readings: DataFrame, memory: DataFrame) -> DataFrame:
+    """The ``readings`` timed after their account's ``remembered`` one, each beside that one."""
+    # Of several readings for one instant, only the first to arrive can be fresh.
+    first = F.min(F.struct(*ARRIVAL_ORDER, "reading")).alias("first")
+    firsts = readings.groupBy("team", "reading.event_time").agg(first).select("team", "first.*")
+    return memory.join(firsts, "team", "right").where(_is_newer_than("remembered"))
+
+
 def _is_newer_than(other: str) -> Column:
     return F.col(other).isNull() | (F.col("reading.event_time") > F.col(f"{other}.event_time"))
 

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from feedpulse import workflows
 from feedpulse.catalog import JOBS
 from feedpulse.models.likes import estimate_likes
+from feedpulse.operators import posts as post_operators
 from feedpulse.operators.accounts import with_registered
 from feedpulse.operators.lookup import look_up
 from feedpulse.operators.messages import encode_posts, timed_posts
 from feedpulse.operators.ranking import first_rows
 from feedpulse.sources.tables import DataFolder
+from feedpulse.streaming.alerts import ARRIVAL_ORDER, possibly_fresh
+from feedpulse.workspace import cached, materialize
 
 
 def final_plan(result) -> str:
@@ -87,24 +90,61 @@ def test_top_rows_are_cut_before_the_shuffle(spark, tiny_dir):
     )
 
 
-def test_the_busiest_account_is_split_in_any_session(spark, sample_dir):
-    plain = spark.newSession()
+@pytest.fixture
+def plain(spark):
+    """A session that ``build_session`` has not set up, in which a few kilobytes count as skew."""
+    session = spark.newSession()
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
+    with settings(session, scaled_down):
+        yield session
+
+
+@pytest.fixture
+def lopsided_posts(plain, sample_dir):
+    """Timed posts of which one account has over a third."""
+    posts = timed_posts(DataFolder(plain, sample_dir).read("posts")).repartition(8)
+    team = F.when(F.xxhash64("post_id") % 3 == 0, "KVX").otherwise(F.col("team"))
+    with settings(plain, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield posts.withColumn("team", team)
+
+
+def test_the_busiest_account_is_split_in_any_session(plain, sample_dir):
     data = DataFolder(plain, sample_dir)
     posts, accounts = data.read("posts").repartition(8), data.read("accounts")
-    with settings(plain, scaled_down):
-        joins = [
-            encode_posts(posts, accounts),
-            with_registered(posts, accounts).groupBy("team", "registered").agg(F.max("post_id")),
-            look_up(posts, posts.groupBy("team").count(), "team"),
-            estimate_likes(timed_posts(posts), "2024-02-28 00:00:00"),
-        ]
-        assert ["skew=true" in final_plan(joined) for joined in joins] == [True] * len(joins)
+    joins = [
+        encode_posts(posts, accounts),
+        with_registered(posts, accounts).groupBy("team", "registered").agg(F.max("post_id")),
+        look_up(posts, posts.groupBy("team").count(), "team"),
+        estimate_likes(timed_posts(posts), "2024-02-28 00:00:00"),
+    ]
+    assert ["skew=true" in final_plan(joined) for joined in joins] == [True] * len(joins)
+
+
+def test_viral_posts_split_the_busiest_account_in_both_joins(lopsided_posts, monkeypatch):
+    steps = []
+
+    def noting(rows):
+        steps.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(post_operators, "materialize", noting)
+    viral = post_operators.viral_posts(lopsided_posts)
+    assert "skew=true" in final_plan(steps[-1]), "the join with the medians"
+    assert "skew=true" in final_plan(viral), "the join with the deviations"
+
+
+def test_alerts_split_the_busiest_account_while_caching_its_readings(lopsided_posts):
+    arrival = (F.col("event_time").alias(name) for name in ARRIVAL_ORDER)
+    reading = F.struct("event_time", "followers").alias("reading")
+    readings = lopsided_posts.select("team", *arrival, reading)
+    memory = materialize(readings.groupBy("team").agg(F.min("reading").alias("remembered")))
+    with cached(possibly_fresh(readings, memory)) as candidates:
+        assert "skew=true" in final_plan(candidates)
 
 
 @pytest.mark.parametrize("limit", [3, 5000])
