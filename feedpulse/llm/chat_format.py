@@ -14,16 +14,19 @@ from itertools import groupby, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedpulse.llm.arrays import cuts, offsets_of, ranges
-from feedpulse.llm.frames import with_fields
+from feedpulse.llm.frames import broadcast_if_few, with_fields, written
 from feedpulse.llm.text import SLICE_BYTES
 
 ESCAPE = "\\"
+TRAINED_ROLES = ("assistant",)
+BLOCK_TURNS, PIECE_BYTES = 4096, 8 << 20
+
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _SEGMENTS, _TEXT_SEGMENT = 5, 3
 _PIECE = "n_turns long, text string, loss_spans array<struct<start: long, end: long>>"
@@ -82,9 +85,9 @@ def unescape(text: str) -> str:
 def format_chats(
     turns: DataFrame,
     template: Template = Template(),
-    trained_roles: tuple[str, ...] = ("assistant",),
-    block_turns: int = 4096,
-    piece_bytes: int = 8 << 20,
+    trained_roles: tuple[str, ...] = TRAINED_ROLES,
+    block_turns: int = BLOCK_TURNS,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Format ``turns`` (conv_id, turn, role, text) as training text.
 
@@ -97,19 +100,12 @@ def format_chats(
     ties are ordered by role and text, and repeated rows stay repeated. Rows without ``conv_id`` are
     one conversation. Other columns are ignored, and no rows give no rows.
     """
-    last = F.lit(np.iinfo(np.int64).max)
-    turn = F.coalesce(F.col("turn").cast("long"), last)
-    role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
-    blocks = turns.select(
-        "conv_id",
-        F.call_function("div", turn, F.lit(block_turns)).alias("block"),
-        F.struct(turn.alias("turn"), role.alias("role"), text.alias("text")).alias("said"),
-    )
     so_far = Window.partitionBy("conv_id", "block").orderBy("said")
-    size = F.octet_length("said.role") + F.octet_length("said.text") + len(template.turn_end)
+    size = _turn_bytes(template)
     before = F.sum(size).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - size
     pieces = (
-        blocks.withColumn("piece", F.floor(before / piece_bytes))
+        _in_blocks(turns, block_turns)
+        .withColumn("piece", F.floor(before / piece_bytes))
         .groupBy("conv_id", "block", "piece")
         .agg(F.sort_array(F.collect_list("said")).alias("turns"))
     )
@@ -121,6 +117,22 @@ def format_chats(
     return with_fields(pieces, assemble("turns")).drop("turns")
 
 
+def _in_blocks(turns: DataFrame, block_turns: int) -> DataFrame:
+    """``conv_id, block`` and what was ``said``, as a struct that sorts the turns."""
+    last = F.lit(np.iinfo(np.int64).max)
+    turn = F.coalesce(F.col("turn").cast("long"), last)
+    role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
+    return turns.select(
+        "conv_id",
+        F.call_function("div", turn, F.lit(block_turns)).alias("block"),
+        F.struct(turn.alias("turn"), role.alias("role"), text.alias("text")).alias("said"),
+    )
+
+
+def _turn_bytes(template: Template) -> Column:
+    return F.octet_length("said.role") + F.octet_length("said.text") + len(template.turn_end)
+
+
 def _assemble(chats: pa.ListArray, template: Template, trained_roles: tuple[str, ...]) -> pa.Array:
     turns = chats.flatten()
     first_turns = offsets_of(chats.value_lengths().to_numpy())
@@ -172,6 +184,38 @@ def chat_digests(formatted: DataFrame, template: Template = Template()) -> DataF
     ``loss_chars`` cover the unescaped text under the loss mask. SHA-256 is sequential, so the
     pieces of a huge conversation stream through one task, which holds one batch at a time.
     """
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "block", "piece")
+    return _digest_in_place(ordered, template)
+
+
+def round_trip_digests(
+    turns: DataFrame,
+    template: Template = Template(),
+    trained_roles: tuple[str, ...] = TRAINED_ROLES,
+    block_turns: int = BLOCK_TURNS,
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
+    """The same rows as ``chat_digests`` of ``format_chats``, for about half the shuffle.
+
+    A first scan finds the conversations that may be cut. Only their pieces have to be brought
+    together again; all others are parsed back in the task that formatted them.
+    """
+    is_cut = (F.min("block") < F.max("block")) | (F.sum(_turn_bytes(template)) > piece_bytes)
+    chats = _in_blocks(turns, block_turns).groupBy(F.col("conv_id").alias("cut_id"))
+    cut = written(chats.agg(is_cut.alias("is_cut")).where("is_cut").select("cut_id"))
+    cut = broadcast_if_few(cut, cut.count())
+    turns = turns.select("conv_id", "turn", "role", "text")
+
+    def formatted(how: str) -> DataFrame:
+        own = turns.join(cut, F.col("conv_id").eqNullSafe(F.col("cut_id")), how)
+        return format_chats(own, template, trained_roles, block_turns, piece_bytes)
+
+    whole = _digest_in_place(formatted("left_anti"), template)
+    return whole.union(chat_digests(formatted("left_semi"), template))
+
+
+def _digest_in_place(formatted: DataFrame, template: Template) -> DataFrame:
+    """Fingerprint conversations whose pieces lie together and in order."""
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGEST)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -182,8 +226,7 @@ def chat_digests(formatted: DataFrame, template: Template = Template()) -> DataF
         while rows := list(islice(digests, _DIGESTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "block", "piece")
-    return ordered.select("conv_id", "text", "loss_spans").mapInArrow(digest, schema)
+    return formatted.select("conv_id", "text", "loss_spans").mapInArrow(digest, schema)
 
 
 def _digest(pieces: Iterable[dict], template: Template) -> dict:

@@ -9,7 +9,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from feedpulse.llm import jobs
-from feedpulse.llm.chat_format import Template, chat_digests, format_chats, unescape
+from feedpulse.llm.chat_format import (
+    Template,
+    chat_digests,
+    format_chats,
+    round_trip_digests,
+    unescape,
+)
 from feedpulse.llm.tables import SCHEMAS
 from tests.llm.support import by_id, plan_of, with_clashes
 from tests.support import frame
@@ -55,6 +61,8 @@ def test_odd_turns_read_back_as_they_were_however_they_are_cut(spark, cutting):
     formatted = format_chats(given_turns, **cutting)
     digests = by_id(chat_digests(formatted), "conv_id")
 
+    clashing = given_turns.withColumn("cut_id", given_turns["conv_id"])
+    assert by_id(round_trip_digests(clashing, **cutting), "conv_id") == digests
     assert set(digests) == {None, 1, 2, 3, 4, 5}
     assert (formatted.count() > 50) == bool(cutting)
     for conv_id, digest in digests.items():
@@ -66,6 +74,12 @@ def test_odd_turns_read_back_as_they_were_however_they_are_cut(spark, cutting):
         assert digest["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
 
 
+def test_conversations_on_either_side_of_a_cut_read_back_alike(spark):
+    rows = [(size, turn, "assistant", "x" * size) for size in range(40) for turn in range(3)]
+    expected = by_id(chat_digests(format_chats(turns(spark, rows))), "conv_id")
+    assert by_id(round_trip_digests(turns(spark, rows), piece_bytes=60), "conv_id") == expected
+
+
 def test_another_template_and_other_trained_roles(spark):
     template = Template("<start>", "<say>", "<end>", reserved=())
     rows = [(1, 0, "tool", "a<end>"), (1, 1, "assistant", "b")]
@@ -81,6 +95,7 @@ def test_ambiguous_markers_are_refused():
 
 def test_no_turns_give_no_rows(spark):
     assert chat_digests(format_chats(turns(spark, []))).collect() == []
+    assert round_trip_digests(turns(spark, [])).collect() == []
 
 
 def test_formatting_takes_one_shuffle(spark, tiny_dir):
