@@ -60,6 +60,16 @@ def nothing_is_small(spark):
         ("sampled_reconciliation", 6, 2),
         ("range_engagement", 9, 3),
         ("collect_to_metrics", 3, 2),
+        ("daily_account_series", 2, 1),
+        ("stream_batch_comparison", 2, 2),
+        ("delivery_audit", 2, 2),
+        ("error_metrics_by_day", 3, 2),
+        ("error_incidents", 4, 2),
+        ("offset_gaps", 4, 2),
+        ("metrics_report", 4, 3),
+        ("collection_audit", 5, 3),
+        ("topic_routing_audit", 5, 3),
+        ("dashboard_refresh", 15, 7),
     ],
 )
 def test_inputs_are_read_once_and_joined_on_keys(spark, tiny_dir, job, shuffles, scans):
