@@ -58,18 +58,21 @@ def mix_sources(
 
     Null is a source like any other. A source without schedule or weight, and a document of null or
     zero size, is never drawn. Null and negative weights count as 0. Repeated rows and rows without
-    id are documents of their own. No rows give no draws. The result does not depend on partitions.
+    id are documents of their own; the latter are shuffled by their content, which also breaks ties.
+    No rows give no draws. The result does not depend on partitions.
     """
     # Each source is cut into blocks by the leading bits of the shuffling hash, so that even the
     # largest is summed up in parallel. The number of blocks does not change the order.
     block_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
     size = F.greatest(size.cast("long"), F.lit(0))
-    lot = F.xxhash64("doc_id", F.lit(seed))
+    content = F.xxhash64(F.struct("*").cast("string"), F.lit(seed))
+    lot = F.when(F.isnull("doc_id"), content).otherwise(F.xxhash64("doc_id", F.lit(seed)))
     rows = docs.select(
         F.struct("source").alias("origin"),
         F.shiftright(lot, 64 - block_bits).alias("block"),
         lot.alias("lot"),
         size.alias("size"),
+        content.alias("content"),
         F.struct("*").alias("doc"),
     )
     blocks = written(rows.groupBy("origin", "block").agg(F.sum("size").alias("size")))
@@ -78,7 +81,7 @@ def mix_sources(
     earlier_blocks = Window.partitionBy("origin").orderBy("block").rowsBetween(*_EARLIER)
     carried = F.sum("size").over(earlier_blocks).alias("carried")
     plans = blocks.select("origin", "block", carried).join(targets, "origin")
-    earlier_rows = Window.partitionBy("origin", "block").orderBy("lot", "size", "doc.doc_id")
+    earlier_rows = Window.partitionBy("origin", "block").orderBy("lot", "size", "content")
     within = F.sum("size").over(earlier_rows.rowsBetween(*_EARLIER))
     placed = rows.withColumn("within", within).join(plans, ["origin", "block"])
     first = F.coalesce("carried", F.lit(0)) + F.coalesce("within", F.lit(0))

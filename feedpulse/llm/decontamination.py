@@ -89,7 +89,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **search) -> DataFrame:
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list]:
-    """The distinct items in lists of bounded size; at least one list."""
+    """The items that have a text, in lists of bounded size; at least one list."""
     rows = items.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     block, size = [], 0
     for item in rows.where(F.col("text").isNotNull()).toLocalIterator():

@@ -53,13 +53,17 @@ def curriculum_mix(spark: SparkSession, data_dir: str, store: str | None = None)
 
     The sources take ``SCHEDULES`` in turn and share 150% of all words, none for over two epochs.
     ``draws`` counts a document's uses, and ``first_position`` says when the first one is due.
+
+    Every input row gets a row of its own, also if it is repeated or has no id. Rows without id are
+    shuffled by their place in the scan, so their order holds only for the same input splits.
     """
     docs = read(spark, data_dir, "documents")
-    sizes = written(docs.select("doc_id", "source", word_count("text").alias("size")))
+    row = F.monotonically_increasing_id().alias("row")
+    sizes = written(docs.select(row, "doc_id", "source", word_count("text").alias("size")))
     mix = mix_sources(sizes, schedules_in_turn(sizes, SCHEDULES), F.col("size"))
     uses = (
         sizes.unionByName(written(mix.draws, store), allowMissingColumns=True)
-        .groupBy("doc_id", F.struct("source").alias("origin"), "size")
+        .groupBy("row", "doc_id", F.struct("source").alias("origin"), "size")
         .agg(
             F.coalesce(F.sum("words"), F.lit(0)).alias("taken"),
             F.count("words").alias("draws"),

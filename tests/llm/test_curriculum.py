@@ -88,5 +88,26 @@ def test_odd_rows_and_whole_documents(spark):
     assert all(0 < d.position <= 1 and d.size == d["odd.name"] == "extra" for d in draws)
 
 
+def test_repeated_rows_and_rows_without_id_are_reported_one_by_one(spark, tmp_path):
+    rows = [(doc_id, "one two three four", None, "a", 0) for doc_id in [1, 1, 1, None, None, 2]]
+    mix = jobs.curriculum_mix(spark, write_corpus(tmp_path, documents=rows)).collect()
+    assert Counter(row.doc_id for row in mix) == {1: 3, None: 2, 2: 1}
+    assert sorted(row.taken for row in mix) == [4, 4, 4, 8, 8, 8]
+
+
+def test_rows_that_no_id_tells_apart_keep_their_order_whatever_the_input_order(spark):
+    rows = [(doc_id, "a", 5, f"text {n}") for n in range(40) for doc_id in (None, 1)]
+    schedules = frame(spark, [("a", [1.0])], SCHEDULES)
+
+    def order(given: list) -> list:
+        docs = frame(spark, given, f"{DOCS}, text string")
+        docs = docs.withColumn("tags", F.create_map("source", "tokens"))
+        draws = mix_sources(docs, schedules, F.col("tokens"), budget=1.0).draws
+        return [(draw.doc_id, draw.text) for draw in draws.collect()]
+
+    drawn = order(rows)
+    assert len(drawn) == len(rows) and drawn == order(rows[::-1])
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert jobs.curriculum_mix(spark, write_corpus(tmp_path)).collect() == []
