@@ -126,36 +126,23 @@ def lateness_loss_curve(messages: DataFrame, limits: Sequence[int] = LATENESS_LI
     """What a watermark of each length would have dropped, had it advanced with every message.
 
     The watermark follows the posts' times, but never runs ahead of their arrival, so that one
-    wrong clock does not condemn everything after it.
+    wrong clock does not condemn everything after it. ``limits`` are whole seconds.
     """
     if not limits or min(limits) < 0:
         raise ValueError(f"limits on lateness must be at least 0, not {limits}")
-    arrivals = materialize(
-        delivered_posts(messages).select(
-            "team",
-            window_start(),
-            "received_at",
-            F.least("event_time", "received_at").alias("mark"),
-            F.lit(1).alias("messages"),
-            interactions().alias("interactions"),
-        )
-    )
+    arrivals = materialize(condensed_arrivals(delivered_posts(messages)))
     moments = arrivals.groupBy("received_at").agg(F.max("mark").alias("mark"))
     hour = floor_time("received_at", HOUR)
     progress = with_earlier(moments, [], ["received_at"], hour, progress=earlier_max("mark"))
 
-    def overdue(clock: str, limit: Column | int) -> Column:
-        return micros_between("window_start", clock) >= (limit + WINDOW_SECONDS) * MICROS
-
     def per_limit(rows: DataFrame) -> DataFrame:
         return rows.withColumn("limit_seconds", F.explode(F.lit(sorted(set(limits)))))
 
     sums = [F.sum(name).alias(name) for name in ("messages", "interactions")]
-    # Progress lags arrival, so only a message received after its window's end can be dropped.
-    late = arrivals.where(overdue("received_at", 0)).groupBy(*WINDOW_KEY, "received_at").agg(*sums)
+    late = arrivals.where(F.isnotnull("late")).select("late.*", "messages", "interactions")
     losses = (
         per_limit(late.join(progress.drop("mark"), "received_at"))
-        .where(overdue("progress", F.col("limit_seconds").cast("long")))
+        .where(_overdue("progress", F.col("limit_seconds").cast("long")))
         .groupBy("limit_seconds", *WINDOW_KEY)
         .agg(*sums)
         .groupBy("limit_seconds")
@@ -165,5 +152,29 @@ def lateness_loss_curve(messages: DataFrame, limits: Sequence[int] = LATENESS_LI
             F.count("*").alias("affected_windows"),
         )
     )
-    everything = per_limit(arrivals.agg(F.count("*").alias("message_count")))
+    everything = per_limit(arrivals.agg(sum_or_zero("messages").alias("message_count")))
     return everything.join(losses, "limit_seconds", "left").fillna(0)
+
+
+def condensed_arrivals(posts: DataFrame) -> DataFrame:
+    """All that a watermark's losses depend on, in far fewer rows than there are ``posts``.
+
+    A watermark lags arrival, so only a post received after its window's end can be dropped. These
+    keep their team, window and arrival in ``late``. All others just move the watermark: of those
+    whose ``mark`` falls in one second, only the first to be received matters.
+    """
+    late = F.when(_overdue("received_at", 0), F.struct(*WINDOW_KEY, "received_at"))
+    mark = floor_time(F.least("event_time", "received_at"), 1)
+    return (
+        posts.withColumn("window_start", window_start())
+        .groupBy(late.alias("late"), mark.alias("mark"))
+        .agg(
+            F.min("received_at").alias("received_at"),
+            F.count("*").alias("messages"),
+            F.sum(interactions()).alias("interactions"),
+        )
+    )
+
+
+def _overdue(clock: str, limit: Column | int) -> Column:
+    return micros_between("window_start", clock) >= (limit + WINDOW_SECONDS) * MICROS
