@@ -62,9 +62,15 @@ def finish(*queries: StreamingQuery) -> None:
 
 
 def append_stream(rows: DataFrame, table: StoredTable, run: Run) -> StreamingQuery:
-    """Start appending a stream to ``table`` through Spark's transactional file sink."""
+    """Start appending a stateless stream to ``table`` through Spark's transactional file sink.
+
+    Rows are gathered by folder first, so that not every task writes a file for every day. Adaptive
+    execution spreads a large day over several tasks again.
+    """
     table.begin(run.name, rows.schema, file_sink=True)
     folder, (rows, partition_by) = table.run_folder(), table.filed(rows)
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
     writer = rows.writeStream.format("parquet").option("path", f"{folder.location}/rows")
     return run.start(writer.partitionBy(*partition_by), folder)
 

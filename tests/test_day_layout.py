@@ -4,13 +4,17 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedpulse import workflows
 from feedpulse.functions.times import instant
 from feedpulse.schemas import POST
+from feedpulse.session import using_defaults
 from feedpulse.sources import stored
 from feedpulse.sources.archive import Archive
+from feedpulse.sources.sinks import Run, finish
 from feedpulse.sources.snapshot import Snapshot
+from feedpulse.sources.tables import stream_table
 from tests.awkward import DAY
 from tests.support import TODAY, assert_same_rows, at, frame, post, timed
 
@@ -56,6 +60,20 @@ def test_a_repaired_snapshot_holds_one_copy_of_each_day(spark, snapshot):
     assert_same_rows(windows.select("post_count"), zip([2, 3, 3, 1]))
 
 
+def test_a_stream_writes_one_file_per_small_day_and_spreads_a_large_one(spark, tmp_path):
+    posts = frame(spark, HISTORY * 16 + HISTORY[:1] * 8000, POST)
+    posts = posts.withColumn("post_id", F.sha2(F.rand(0).cast("string"), 256))
+    posts.repartition(8).write.parquet(source := str(tmp_path / "posts"))
+    archive = Archive(spark, str(tmp_path / "archive"))
+    with using_defaults(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        finish(archive.create_from_stream(stream_table(spark, source, POST), Run()))
+
+    days = (re.search(r"_day=(\d+)", file)[1] for file in archive.read().inputFiles())
+    files = Counter(int(day) - TODAY for day in days)
+    assert files.pop(0) > 1 and files == dict.fromkeys(range(1, 5), 1)
+    assert archive.read().count() == 8080
+
+
 def test_a_period_opens_only_its_days_of_the_archive(spark, tmp_path):
     shifted = post("2024-03-01T23:00:00-02:00")
     Archive(spark, str(tmp_path)).create(frame(spark, [*HISTORY, shifted, post("soon")], POST))
