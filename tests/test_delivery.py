@@ -1,8 +1,14 @@
 """Audits of the message log, on messages whose results were worked out by hand."""
 
-from feedpulse.operators.delivery import audit_delivery, audit_routing, lateness_loss_curve
+from feedpulse.operators.delivery import (
+    audit_delivery,
+    audit_routing,
+    condensed_arrivals,
+    lateness_loss_curve,
+)
+from feedpulse.operators.messages import delivered_posts
 from feedpulse.schemas import ACCOUNT, MESSAGE, POST
-from tests.support import assert_same_rows, frame, message, post
+from tests.support import assert_same_rows, at, frame, message, post
 
 
 def test_copies_are_matched_one_for_one(spark):
@@ -30,3 +36,13 @@ def test_only_earlier_arrivals_advance_the_watermark_and_never_beyond_their_arri
     arrivals = enumerate([from_the_future, with_it, after_it])
     messages = frame(spark, [message(offset, *arrival) for offset, arrival in arrivals], MESSAGE)
     assert_same_rows(lateness_loss_curve(messages, [15, 16]), [(15, 3, 1, 10, 1), (16, 3, 0, 0, 0)])
+
+
+def test_messages_on_time_condense_to_the_first_arrival_of_each_second(spark):
+    arrivals = [(5 + n / 8, post(1 + n / 8)) for n in range(16)] + [(15, post(1))]
+    messages = frame(spark, [message(n, *arrival) for n, arrival in enumerate(arrivals)], MESSAGE)
+    condensed = condensed_arrivals(delivered_posts(messages))
+    assert_same_rows(
+        condensed.select("late.team", "mark", "received_at", "messages"),
+        [(None, at(1), at(5), 8), (None, at(2), at(6), 8), ("A", at(1), at(15), 1)],
+    )
