@@ -5,11 +5,13 @@ in sorted hash arrays. A text gets the language under which its cross-entropy pe
 lowest. It is rejected if its cross-entropy stays too high even when each stretch of it may choose
 its own language, so that quoting one known language in another does not count against a text. Codes
 such as hashes and keys, which mix ASCII letters with digits, belong to no language and are skipped.
+What is too high depends on a text's length, since the entropy of a few words varies widely.
 """
 
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -39,11 +41,14 @@ _STRETCH = 64
 
 # One text in this many is held back from the model that the rejection is calibrated on.
 _CALIBRATION_FOLDS = 5
-# The entropy of a text much shorter than this many characters says little.
+# The entropy of a text much shorter than this many different n-grams says little.
 _SHORT_TEXT = 50
+# Where each band of lengths ends and the next begins. Every band has a cutoff of its own.
+_BAND_EDGES = (8, 16, 32, 64, 128, 256, 512)
 # Without calibration data: typical bits per character, and weights that reject at 3 bits more.
 _DEFAULT_ENTROPY = 4.0
 _PRIOR = np.array([6.0, -2.0, 0.0])
+_EVEN_ODDS = np.zeros(len(_BAND_EDGES) + 1)
 
 
 @dataclass(frozen=True)
@@ -71,6 +76,7 @@ KneserNey = list[tuple[_HashArray, _HashArray]]
 class Entropies(NamedTuple):
     """Bits per character, with a row per text and, where it applies, a column per language."""
 
+    # In different n-grams: repeating a word tells no more about its language.
     lengths: np.ndarray
     by_language: np.ndarray
     # With the best language for each stretch: of all, and of all but the column's.
@@ -80,29 +86,31 @@ class Entropies(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model per language, each one's typical bits per character, and the calibrated weights."""
+    """A model per language, each one's typical bits per character, and the calibration."""
 
     models: dict[str, KneserNey]
     typical: np.ndarray
     weights: np.ndarray
+    # Per band of lengths, the log odds below which a text is rejected.
+    cutoffs: np.ndarray
 
 
 def train_identifier(
     labelled: DataFrame,
     max_ngrams: int = 4_000_000,
     calibration_texts: int = 4000,
-    foreign_share: float = 0.02,
+    false_reject_rate: float = 0.002,
 ) -> LanguageIdentifier:
     """Learn from every row of ``labelled`` (text, lang) that has a language and a letter.
 
     The model has to fit each executor, so every language keeps its most frequent n-grams up to an
     equal share of ``max_ngrams``; the rest is left to backoff. More than ``MAX_LANGUAGES`` are
-    refused. Rejection is calibrated on at most ``calibration_texts`` texts, for a corpus of which
-    ``foreign_share`` is expected to be in other languages. Repeated rows count again, and without
-    usable rows no language is learned.
+    refused. Rejection is calibrated on at most ``calibration_texts`` texts, so that in no band of
+    lengths more than ``false_reject_rate`` of their clean excerpts is lost. Repeated rows count
+    again, and without usable rows no language is learned.
     """
-    if not 0 < foreign_share < 1:
-        raise ValueError("foreign_share must lie between 0 and 1")
+    if not 0 < false_reject_rate < 1:
+        raise ValueError("false_reject_rate must lie between 0 and 1")
     held_back = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     labelled = labelled.select("lang", held_back.alias("held_back"), "text")
@@ -110,7 +118,7 @@ def train_identifier(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not sizes:
-        return LanguageIdentifier({}, np.empty(0), _PRIOR)
+        return LanguageIdentifier({}, np.empty(0), _PRIOR, _EVEN_ODDS)
 
     with scratch_tables(labelled.sparkSession) as keep:
         counts = keep(
@@ -121,9 +129,10 @@ def train_identifier(
         counts = _most_frequent(counts, max_ngrams // len(sizes)).toArrow()
     models, trial = _estimate_all(counts, "total"), _estimate_all(counts, "fitted")
     sample = _calibration_sample(labelled, sizes, max(1, calibration_texts // len(sizes)))
-    typical, weights = _calibrate(sample, trial, foreign_share)
+    typical, weights, cutoffs = _calibrate(sample, trial, false_reject_rate)
     usual = np.median(list(typical.values())) if typical else _DEFAULT_ENTROPY
-    return LanguageIdentifier(models, np.array([typical.get(x, usual) for x in models]), weights)
+    typical = np.array([typical.get(language, usual) for language in models])
+    return LanguageIdentifier(models, typical, weights, cutoffs)
 
 
 def identify_languages(
@@ -131,8 +140,10 @@ def identify_languages(
 ) -> DataFrame:
     """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``, judged by ``text`` alone.
 
-    ``score`` is the calibrated chance that the text is in a learned language; below ``min_score``
-    the text is ``rejected``, but keeps its nearest language. Ties go to the first language by name.
+    ``score`` rises with the odds that the text is in a learned language, and is 0.5 at the cutoff
+    for its length; below ``min_score`` the text is ``rejected``, but keeps its nearest language.
+    Ties go to the first language by name.
+
     A null text or one without letters is ``und``, scores 0 and is rejected, as is every text if no
     language was learned. A text of nothing but codes ties, scores 0 and is rejected too. All rows
     and other columns stay; columns of these names are replaced.
@@ -147,7 +158,8 @@ def identify_languages(
         features = _features(mixed - identifier.typical[best], lengths)
         readable = np.array([any(map(str.isalpha, text)) for text in texts])
         has_words = readable & (lengths > 0)
-        scores = sigmoid(features @ identifier.weights) * has_words
+        cutoffs = identifier.cutoffs[np.digitize(lengths, _BAND_EDGES)]
+        scores = sigmoid(features @ identifier.weights - cutoffs) * has_words
         return [
             languages[np.where(readable, best, -1)],
             scores,
@@ -281,7 +293,9 @@ def cross_entropies(models: list[KneserNey], texts: list[str]) -> Entropies:
     two_best = np.sort(bits, axis=1)[:, :2]
     best, second = two_best[:, :1], two_best[:, -1:]
     without = per_character(np.where(bits == best, second, best))
-    return Entropies(grams.lengths, per_character(bits), per_character(best)[:, 0], without)
+    by_text = Ragged(encoded.indices.to_numpy(), grams.offsets)
+    lengths = np.array([len(distinct(by_text[text])) for text in range(len(texts))])
+    return Entropies(lengths, per_character(bits), per_character(best)[:, 0], without)
 
 
 def _features(excess: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -298,38 +312,73 @@ def _calibration_sample(labelled: DataFrame, sizes: dict[str, int], count: int)
     return first_rows(labelled.where(F.col("held_back") & likely), ["lang"], [lot], count, "draw")
 
 
+def _excerpts(text: str) -> list[str]:
+    """A piece from the middle of ``text`` for each shorter band, cut between words if possible."""
+    pieces = []
+    for length in (edge for edge in _BAND_EDGES if edge < len(text)):
+        piece = text[(len(text) - length) // 2 :][: length + 1]
+        pieces.append(" ".join(piece.split()[1:-1]) if " " in text else piece)
+    return pieces
+
+
 def _calibrate(
-    sample: DataFrame, models: dict[str, KneserNey], foreign_share: float
-) -> tuple[dict, np.ndarray]:
-    """Typical entropies by language, and the weights of the chance that a language is known.
+    sample: DataFrame, models: dict[str, KneserNey], false_reject_rate: float
+) -> tuple[dict, np.ndarray, np.ndarray]:
+    """Typical entropies by language, the weights of the odds that one is known, and the cutoffs.
 
     Each sampled text is judged twice: as it is, and with its own language withheld. The second
-    shows what a text in an unknown language looks like. That makes half of all cases foreign, so
-    the odds are then moved to those of ``foreign_share``.
+    shows what a text in an unknown language looks like. Short texts are too rare to set their own
+    cutoffs, so excerpts of the longer ones join them.
     """
     languages = list(models)
 
     def measure(texts: list[str]) -> list:
-        return [part.tolist() for part in cross_entropies(list(models.values()), texts)]
-
-    schema = "lengths long, by_language array<double>, mixed double, mixed_without array<double>"
+        pieces = [[text, *_excerpts(text)] for text in texts]
+        offsets = offsets_of([len(own) for own in pieces])
+        found = cross_entropies(list(models.values()), [piece for own in pieces for piece in own])
+        briefs = np.column_stack([found.lengths, found.by_language.argmin(axis=1), found.mixed])
+        wholes = [part[offsets[:-1]].tolist() for part in found]
+        return [*wholes, [own.tolist() for own in np.split(briefs, offsets[1:-1])]]
+
+    schema = (
+        "lengths long, by_language array<double>, mixed double, mixed_without array<double>,"
+        " pieces array<array<double>>"
+    )
     known = sample.where(F.col("lang").isin(languages))
     measured = with_fields(known, per_text(measure, schema, _SLICE_BYTES)("text"))
-    rows = sorted(measured.where("lengths > 0").select("lang", *Entropies._fields).collect())
+    measured = measured.where("lengths > 0").select("lang", *Entropies._fields, "pieces")
+    rows = sorted(measured.collect())
     if not rows:
-        return {}, _PRIOR
+        return {}, _PRIOR, _EVEN_ODDS
 
-    truth, lengths, entropies, mixed, mixed_without = map(np.array, zip(*rows))
+    *wholes, pieces = zip(*rows)
+    truth, lengths, entropies, mixed, mixed_without = map(np.array, wholes)
     is_own = truth[:, None] == np.array(languages)
     own = entropies[is_own]
     typical = np.array([np.median(own[mine] if mine.any() else own) for mine in is_own.T])
     features = _features(mixed - typical[entropies.argmin(axis=1)], lengths)
+    clean = np.vstack(list(compress(pieces, _is_ordinary(features[:, 1]))))
     if len(languages) > 1:
         nearest = np.where(is_own, np.inf, entropies).argmin(axis=1)
         foreign = _features(mixed_without[is_own] - typical[nearest], lengths)
         features = np.vstack([features, foreign])
-    is_known = np.arange(len(features)) < len(rows)
-    weights = fit_logistic(features, is_known, _PRIOR)
-    if not is_known.all():
-        weights[0] += np.log((1 - foreign_share) / foreign_share)
-    return dict(zip(languages, typical)), weights
+    weights = fit_logistic(features, np.arange(len(features)) < len(rows), _PRIOR)
+
+    lengths, nearest, mixed = clean.T
+    odds = _features(mixed - typical[nearest.astype(int)], lengths) @ weights
+    return dict(zip(languages, typical)), weights, _cutoffs(odds, lengths, false_reject_rate)
+
+
+def _is_ordinary(excess: np.ndarray) -> np.ndarray:
+    """Within Tukey's outer fence. Wrong labels and foreign quotes must not loosen the cutoffs."""
+    lower, upper = np.quantile(excess, [0.25, 0.75])
+    return excess <= upper + 3 * (upper - lower)
+
+
+def _cutoffs(odds: np.ndarray, lengths: np.ndarray, false_reject_rate: float) -> np.ndarray:
+    """Even odds, lowered in each band just as far as the log ``odds`` of known texts require."""
+    odds, bands = odds[lengths > 0], np.digitize(lengths[lengths > 0], _BAND_EDGES)
+    cutoffs = _EVEN_ODDS.copy()
+    for band in distinct(bands):
+        cutoffs[band] = min(0, np.quantile(odds[bands == band], false_reject_rate, method="lower"))
+    return cutoffs

@@ -4,9 +4,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedpulse.llm import jobs
-from feedpulse.llm.language_id import cross_entropies, identify_languages, train_identifier
+from feedpulse.llm.language_id import (
+    _cutoffs,
+    cross_entropies,
+    identify_languages,
+    train_identifier,
+)
+from feedpulse.llm.tables import read
 from tests.llm.support import by_id, plan_of, prose, stored_rows, texts_frame, with_clashes
 from tests.support import frame
 
@@ -80,11 +87,29 @@ def test_codes_count_neither_for_nor_against_a_language(spark, identifier):
     assert found[3]["cross_entropy"] == found[4]["cross_entropy"] > 0
 
 
-def test_the_expected_share_of_foreign_texts_moves_only_the_odds(spark, identifier):
-    even = train_identifier(frame(spark, TRAINING, LABELLED), foreign_share=0.5)
-    assert identifier.weights - even.weights == pytest.approx([math.log(49), 0, 0])
-    with pytest.raises(ValueError, match="foreign_share"):
-        train_identifier(frame(spark, TRAINING, LABELLED), foreign_share=0)
+@pytest.mark.parametrize("left_out", ["en", "de", "es", "fr"])
+def test_a_language_left_out_is_rejected_while_known_texts_stay(spark, data_root, left_out):
+    docs = read(spark, str(data_root / "sf0.1"), "documents")
+    is_foreign, is_unseen = F.col("lang") == left_out, F.col("doc_id") % 4 == 0
+    trained = train_identifier(docs.where(~is_foreign & ~is_unseen))
+
+    def rejected(rows) -> float:
+        return identify_languages(rows, trained).selectExpr("avg(int(rejected))").first()[0]
+
+    known = docs.where(~is_foreign & is_unseen)
+    openings = known.select(F.substring_index("text", " ", 2).alias("text"))
+    assert rejected(docs.where(is_foreign)) > 0.97
+    assert rejected(known) < 0.005
+    assert rejected(openings.where(F.col("text").rlike(r"^\p{L}+ \p{L}+$"))) < 0.01
+
+
+def test_the_false_reject_rate_lowers_only_the_cutoffs_that_need_it(spark):
+    odds = np.concatenate([np.arange(-3.0, 98), np.arange(1.0, 102)])
+    lengths = np.repeat([5, 1000], 101)
+    assert _cutoffs(odds, lengths, 0.001).tolist() == [-3, 0, 0, 0, 0, 0, 0, 0]
+    assert _cutoffs(odds, lengths, 0.025).tolist() == [-1, 0, 0, 0, 0, 0, 0, 0]
+    with pytest.raises(ValueError, match="false_reject_rate"):
+        train_identifier(frame(spark, TRAINING, LABELLED), false_reject_rate=0)
 
 
 def test_filtering_on_the_verdict_scores_once_and_shuffles_nothing(spark, identifier):
