@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.arrays import Ragged, distinct, find, mix, offsets_of, ranges
@@ -39,6 +39,9 @@ _SLICE_BYTES = 2 << 20
 # A text may change its language after every so many characters.
 _STRETCH = 64
 
+# N-grams are counted in all texts, and in those that are not held back.
+_COUNTS = ("total", "fitted")
+
 # One text in this many is held back from the model that the rejection is calibrated on.
 _CALIBRATION_FOLDS = 5
 # The entropy of a text much shorter than this many different n-grams says little.
@@ -65,6 +68,8 @@ class _HashArray:
         return _HashArray(keys[order], values[order].astype(np.float32))
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(hashes), default)
         places, found = find(self.keys, hashes)
         return np.where(found, self.values[places], default)
 
@@ -103,11 +108,12 @@ def train_identifier(
 ) -> LanguageIdentifier:
     """Learn from every row of ``labelled`` (text, lang) that has a language and a letter.
 
-    The model has to fit each executor, so every language keeps its most frequent n-grams up to an
-    equal share of ``max_ngrams``; the rest is left to backoff. More than ``MAX_LANGUAGES`` are
-    refused. Rejection is calibrated on at most ``calibration_texts`` texts, so that in no band of
-    lengths more than ``false_reject_rate`` of their clean excerpts is lost. Repeated rows count
-    again, and without usable rows no language is learned.
+    The models have to fit each executor, so together they keep at most ``max_ngrams`` of each
+    order. They are estimated from all n-grams, and the mass of the rarest, which do not fit, goes
+    to backoff. More than ``MAX_LANGUAGES`` are refused. Rejection is calibrated on at most
+    ``calibration_texts`` texts, so that in no band of lengths more than ``false_reject_rate`` of
+    their clean excerpts is lost. Repeated rows count again, and without usable rows no language is
+    learned.
     """
     if not 0 < false_reject_rate < 1:
         raise ValueError("false_reject_rate must lie between 0 and 1")
@@ -126,8 +132,10 @@ def train_identifier(
             .groupBy("lang", "gram")
             .agg(F.sum("total").alias("total"), F.sum("fitted").alias("fitted"))
         )
-        counts = _most_frequent(counts, max_ngrams // len(sizes)).toArrow()
-    models, trial = _estimate_all(counts, "total"), _estimate_all(counts, "fitted")
+        counts = keep(_with_lower_orders(counts))
+        tallies = _tallies(counts)
+        kept = keep(_most_frequent(_with_context_totals(counts), tallies, max_ngrams))
+        models, trial = _estimate_all(kept, tallies)
     sample = _calibration_sample(labelled, sizes, max(1, calibration_texts // len(sizes)))
     typical, weights, cutoffs = _calibrate(sample, trial, false_reject_rate)
     usual = np.median(list(typical.values())) if typical else _DEFAULT_ENTROPY
@@ -223,47 +231,88 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns, ["lang", "gram", "total", "fitted"])
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """Each language's most frequent n-grams, at most ``limit``, cut off by a histogram.
+def _with_lower_orders(counts: DataFrame) -> DataFrame:
+    """Each lower order counts the different symbols seen before an n-gram, not its occurrences."""
+    orders = counts.withColumn("order", F.lit(ORDER))
+    for order in range(ORDER - 1, 0, -1):
+        suffix = F.col("gram").bitwiseAND((1 << _SYMBOL_BITS * order) - 1).alias("gram")
+        seen = [F.count_if(F.col(column) > 0).alias(column) for column in _COUNTS]
+        counts = counts.groupBy("lang", suffix).agg(*seen)
+        orders = orders.unionByName(counts.withColumn("order", F.lit(order)))
+    return orders
+
+
+def _tallies(counts: DataFrame) -> list[Row]:
+    """By language and order: how many n-grams, their summed counts, and how many count 1 and 2."""
+    sums = [F.count("*").alias("ngrams"), *(F.sum(x).alias(x) for x in _COUNTS)]
+    rare = [F.count_if(F.col(x) == n).alias(f"{x}_{n}") for x in _COUNTS for n in (1, 2)]
+    return sorted(counts.groupBy("lang", "order").agg(*sums, *rare).collect())
+
+
+def _with_context_totals(counts: DataFrame) -> DataFrame:
+    """A context has at most one row per symbol, which bounds the window."""
+    context = Window.partitionBy("lang", "order", F.shiftrightunsigned("gram", _SYMBOL_BITS))
+    return counts.select("*", *(F.sum(x).over(context).alias(f"{x}_in_context") for x in _COUNTS))
+
+
+def _fair_share(sizes: list[int], room: int) -> int:
+    """The most that any one may take of ``room``, if the small leave what they don't need."""
+    for served, size in enumerate(sorted(sizes)):
+        if size > (share := room // (len(sizes) - served)):
+            return share
+        room -= size
+    return max(sizes, default=0)
+
+
+def _most_frequent(counts: DataFrame, tallies: list[Row], max_ngrams: int) -> DataFrame:
+    """Each language's most frequent n-grams of each order, cut at its share by a histogram.
 
     A level is a quarter of a doubling of the count, and a hash divides each into 16. That makes at
-    most 4,096 levels per language, and one cutoff per language to broadcast.
+    most 4,096 levels per language and order, and one cutoff for each to broadcast.
     """
+    sizes = [[x.ngrams for x in tallies if x.order == n + 1] for n in range(ORDER)]
+    limit = F.lit([_fair_share(own, max_ngrams) for own in sizes])[F.col("order") - 1]
     level = F.floor(4 * F.log2("total")) * 16 + F.pmod(F.xxhash64("gram"), 16)
-    from_top = Window.partitionBy("lang").orderBy(F.desc("level"))
+    from_top = Window.partitionBy("lang", "order").orderBy(F.desc("level"))
     cutoffs = (
-        counts.groupBy("lang", level.alias("level"))
+        counts.groupBy("lang", "order", level.alias("level"))
         .count()
         .withColumn("ngrams", F.sum("count").over(from_top))
         .where(F.col("ngrams") <= limit)
-        .groupBy("lang")
+        .groupBy("lang", "order")
         .agg(F.min("level").alias("cutoff"))
     )
-    return counts.join(F.broadcast(cutoffs), "lang").where(level >= F.col("cutoff")).drop("cutoff")
-
-
-def _estimate_all(counts: pa.Table, column: str) -> dict[str, KneserNey]:
-    counts, models = counts.filter(pc.greater(counts[column], 0)), {}
-    for language in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.equal(counts["lang"], language))
-        models[language] = _estimate(own["gram"].to_numpy().view(np.uint64), own[column].to_numpy())
-    return models
-
-
-def _estimate(grams: np.ndarray, counts: np.ndarray) -> KneserNey:
-    """Each lower order counts the different symbols seen before an n-gram, not its occurrences."""
-    orders = []
-    for order in range(ORDER, 0, -1):
-        contexts, context, followers = np.unique(
-            grams >> np.uint64(_SYMBOL_BITS), return_inverse=True, return_counts=True
-        )
-        totals = np.bincount(context, counts)
-        once, twice = np.sum(counts == 1) + 1, np.sum(counts == 2) + 1
-        discount = once / (once + 2 * twice)
-        shares = _HashArray.of(grams, (counts - discount) / totals[context])
-        orders.append((shares, _HashArray.of(contexts, discount * followers / totals)))
-        grams, counts = np.unique(_newest(grams, order - 1), return_counts=True)
-    return orders[::-1]
+    counts = counts.join(F.broadcast(cutoffs), ["lang", "order"])
+    return counts.where(level >= F.col("cutoff")).drop("cutoff")
+
+
+def _estimate_all(kept: DataFrame, tallies: list[Row]) -> list[dict[str, KneserNey]]:
+    """The models for each of ``_COUNTS``. Only one order's counts are in memory at a time."""
+    models = {column: {} for column in _COUNTS}
+    for order in range(1, ORDER + 1):
+        table = kept.where(F.col("order") == order).drop("order").toArrow()
+        for tally in (tally for tally in tallies if tally.order == order):
+            own = table.filter(pc.equal(table["lang"], tally.lang))
+            grams = own["gram"].to_numpy().view(np.uint64)
+            for column in (column for column in _COUNTS if tally[column]):
+                counts, totals = own[column].to_numpy(), own[f"{column}_in_context"].to_numpy()
+                once, twice = tally[f"{column}_1"] + 1, tally[f"{column}_2"] + 1
+                seen, discount = counts > 0, once / (once + 2 * twice)
+                estimate = _estimate(grams[seen], counts[seen], totals[seen], discount)
+                models[column].setdefault(tally.lang, []).append(estimate)
+    return list(models.values())
+
+
+def _estimate(
+    grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, discount: float
+) -> tuple[_HashArray, _HashArray]:
+    """A context backs off with all that its kept n-grams leave: discounts and pruned counts."""
+    contexts, first, context = np.unique(
+        grams >> np.uint64(_SYMBOL_BITS), return_index=True, return_inverse=True
+    )
+    spare = totals[first] - np.bincount(context, counts) + discount * np.bincount(context)
+    shares = _HashArray.of(grams, (counts - discount) / totals)
+    return shares, _HashArray.of(contexts, spare / totals[first])
 
 
 def cross_entropies(models: list[KneserNey], texts: list[str]) -> Entropies:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.llm import jobs
+from feedpulse.llm.arrays import mix
 from feedpulse.llm.language_id import (
     _cutoffs,
     cross_entropies,
@@ -32,6 +33,11 @@ def grams_of(text: str) -> list[str]:
     return [padded[start : start + 4] for start in range(len(padded) - 3)]
 
 
+def keys_of(grams) -> np.ndarray:
+    packed = (gram.replace(" ", "\0").encode("utf-16-be") for gram in grams)
+    return mix(np.array([int.from_bytes(gram, "big") for gram in packed], np.uint64))
+
+
 def textbook_chance(counts: Counter, gram: str) -> float:
     """Interpolated Kneser-Ney, straight from its recursive definition."""
     if not gram:
@@ -124,6 +130,27 @@ def test_the_model_is_bounded_and_ties_go_to_the_first_name(spark):
     assert identify_languages(texts_frame(spark, [prose(1, 9)]), small).first().lang_pred == "a"
 
 
+def test_pruning_keeps_the_estimates_and_gives_the_rest_to_backoff(spark, identifier):
+    pruned = train_identifier(frame(spark, TRAINING, LABELLED), max_ngrams=200)
+    for lang, model in pruned.models.items():
+        assert len(model[-1][0].keys) < len(identifier.models[lang][-1][0].keys)
+        grams = {gram for text, own in TRAINING if own == lang for gram in grams_of(text)}
+        for order, (shares, backoffs) in enumerate(model, 1):
+            whole, _ = identifier.models[lang][order - 1]
+            assert shares.values == pytest.approx(whole.get(shares.keys, 0.0))
+            suffixes = sorted({gram[-order:] for gram in grams})
+            contexts, context = np.unique(keys_of(x[:-1] for x in suffixes), return_inverse=True)
+            taken = np.bincount(context, shares.get(keys_of(suffixes), 0.0))
+            assert taken + backoffs.get(contexts, 1.0) == pytest.approx(1)
+
+
+def test_a_language_uses_the_room_that_another_leaves(spark, identifier):
+    needed = len(identifier.models["sch"][-1][0].keys)
+    rows = [("ka", "ka"), *(row for row in TRAINING if row[1] == "sch")]
+    shared = train_identifier(frame(spark, rows, LABELLED), max_ngrams=needed + 3)
+    assert [len(model[-1][0].keys) for model in shared.models.values()] == [3, needed]
+
+
 def test_empty_tables(spark, identifier):
     assert identify_languages(texts_frame(spark, []), identifier).collect() == []
     assert identify_languages(texts_frame(spark, [None]), identifier).first().lang_pred == "und"
