@@ -6,29 +6,34 @@ by powers of two, while each partition sees the documents in windows of about it
 
 A shingle that an item of size q shares with a window of size w is the minimum of both with a chance
 of at least 1 / (q + w). Containment t thus makes a hash agree in some window with a chance of at
-least t * q / (q + w), however the shingles are scattered. Each partition takes as many hashes as
+least t * q / (q + w), however the shingles are scattered. A signature has as many hashes as
 that bound requires. Candidates are verified on the shingles of the whole document.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.functions.columns import once
 from feedpulse.llm.arrays import HashIndex, Ragged, distinct, find, mix, offsets_of, ranges
-from feedpulse.llm.frames import per_text, with_fields, written
+from feedpulse.llm.frames import per_text, scratch_tables, with_fields, written
 from feedpulse.llm.text import Words, fold_alphanumeric, shingles_of, words_of
 
 _LEAKS = "leaks array<struct<item_id: long, containment: double>>"
 # Narrower windows only raise the chance of agreement; wider ones would mostly hold padding.
 _WIDEST_WINDOW = 64
 _SLICE_BYTES = 1 << 20
-# About what an item's signature takes in the index.
-_INDEX_BYTES_PER_ITEM = 2000
+# What the index takes at most for a MinHash, and for an item besides its hashes and shingles.
+_BYTES_PER_HASH, _BYTES_PER_ITEM = 44, 64
+# A key sets three bits in one word of a Bloom filter. These shifts pick the bits, and the word.
+_BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12), 18
 
 
 def find_leaks(
@@ -45,8 +50,9 @@ def find_leaks(
     ``width`` words. Words are runs of letters and digits in any case. An item with fewer words must
     occur as a whole. Reported containments are exact; a pair is missed with at most ``miss_rate``.
 
-    Items are indexed in blocks of ``block_bytes``, which bounds what is broadcast. One block takes
-    a scan of the documents and no shuffle. Several take a scan each and one join.
+    Tasks shingle and sign the items. If their index fits ``block_bytes`` it is broadcast, and the
+    documents take one scan and no shuffle. Otherwise signatures are joined, which takes three scans
+    of the documents however many items there are.
 
     Texts and items that are null or have no word match nothing, and so does an empty benchmark.
     Items of one id are reported once, with their highest containment. All rows and other columns
@@ -55,27 +61,24 @@ def find_leaks(
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and width > 0):
         raise ValueError("threshold and miss_rate must be fractions, and width positive")
 
-    def leaks_of(block: list) -> Column:
-        index = _ItemIndex(block, width, Fraction(str(threshold)), miss_rate)
-        return per_text(lambda texts: [index.search(texts)], _LEAKS, _SLICE_BYTES)("text")
-
-    blocks = _blocks(items, block_bytes)
-    block, following = next(blocks), next(blocks, None)
-    if following is None:
-        return with_fields(docs, leaks_of(block))
-
-    content, found = F.sha2("text", 256), None
-    while block is not None:
-        hits = written(docs.select(content.alias("content"), F.inline(leaks_of(block).leaks)))
-        found = hits if found is None else found.union(hits)
-        block, following = following, next(blocks, None)
-    by_text = (
-        found.groupBy("content", "item_id")
-        .agg(F.max("containment").alias("containment"))
-        .groupBy("content")
-        .agg(F.sort_array(F.collect_list(F.struct("item_id", "containment"))).alias("leaks"))
-        .hint("rebalance")
-    )
+    # A window is at most twice the size of its items, so q / (q + w) is at least a third.
+    factors = _factors(math.ceil(math.log(miss_rate) / math.log(1 - threshold / 3)))
+    with scratch_tables(docs.sparkSession) as keep:
+        signed = keep(_signed(items, width, Fraction(str(threshold)), factors))
+        size = 8 * F.size("shingles").cast("long") + _BYTES_PER_HASH * len(factors)
+        classes = signed.groupBy("width", "window").agg(F.sum(size + _BYTES_PER_ITEM)).collect()
+        if sum(size for _, _, size in classes) <= block_bytes:
+            index = _ItemIndex(signed.toArrow(), factors)
+            search = per_text(lambda texts: [index.search(texts)], _LEAKS, _SLICE_BYTES)
+            return with_fields(docs, search("text"))
+
+        windows, content = defaultdict(list), F.sha2("text", 256)
+        for own_width, window, _ in classes:
+            windows[own_width].append(window)
+        texts = docs.where(F.isnotnull("text")).select(content.alias("content"), "text")
+        pairs = keep(_joined_candidates(texts, signed, windows, factors, block_bytes))
+        by_text = written(_verified(pairs, texts, signed, list(windows)))
+
     keyed = docs.select(F.struct("*").alias("doc"), content.alias("content"))
     leaks = F.coalesce("leaks", F.array())
     joined = keyed.join(by_text, "content", "left")
@@ -88,60 +91,155 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **search) -> DataFrame:
     return find_leaks(packed, items, **search).where(F.size("leaks") == 0).select("doc.*")
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list]:
-    """The items that have a text, in lists of bounded size; at least one list."""
-    rows = items.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    block, size = [], 0
-    for item in rows.where(F.col("text").isNotNull()).toLocalIterator():
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-        block.append(tuple(item))
-        size += _INDEX_BYTES_PER_ITEM + 2 * len(item.text)
-    yield block
+def _factors(count: int) -> np.ndarray:
+    """Odd multipliers, each of which permutes the 32-bit hashes of shingles."""
+    return mix(np.arange(count)).astype(np.uint32) | np.uint32(1)
 
 
-class _Partition:
-    """The MinHash signatures of items of similar size, with an index per hash function."""
+def _signed(items: DataFrame, width: int, threshold: Fraction, factors: np.ndarray) -> DataFrame:
+    """Each item that has a word, numbered in ``item``, with size class, shingles and MinHashes."""
 
-    def __init__(self, members: np.ndarray, sets: Ragged, agreement: float, miss_rate: float):
-        self.members = members
-        count = math.ceil(math.log(miss_rate) / math.log(1 - agreement))
-        shingles = sets.values.astype(np.uint32)
-        self.indexes = [
-            HashIndex(np.minimum.reduceat(shingles * factor, sets.offsets[:-1]))
-            for factor in _factors(count)
+    def sign(texts: list[str]) -> list:
+        words = words_of(texts, fold_alphanumeric)
+        shingles = shingles_of(words, width)
+        sets = [distinct(shingles[text]) for text in range(len(texts))]
+        values, filled = shingles.values.astype(np.uint32), shingles.lengths > 0
+        signatures = np.zeros((len(factors), len(texts)), np.uint32)
+        for minima, factor in zip(signatures, factors):
+            minima[filled] = np.minimum.reduceat(values * factor, shingles.offsets[:-1][filled])
+        return [
+            np.minimum(words.hashes.lengths, width),
+            [min(1 << len(own).bit_length(), _WIDEST_WINDOW) for own in sets],
+            [math.ceil(threshold * len(own)) for own in sets],
+            [own.view(np.int64) for own in sets],
+            list(signatures.T.astype(np.int64, order="C")),
         ]
 
+    schema = "width long, window long, needed long, shingles array<long>, signature array<long>"
+    rows = items.select(F.col("item_id").cast("long"), "text")
+    rows = with_fields(rows, per_text(sign, schema)("text")).where("needed > 0").drop("text")
+    return rows.withColumn("item", F.monotonically_increasing_id())
 
-def _factors(count: int) -> np.ndarray:
-    """Odd multipliers, each of which permutes the 32-bit hashes of shingles."""
-    return mix(np.arange(count)).astype(np.uint32) | np.uint32(1)
+
+def _joined_candidates(
+    texts: DataFrame,
+    signed: DataFrame,
+    windows: dict[int, list[int]],
+    factors: np.ndarray,
+    filter_bytes: int,
+) -> DataFrame:
+    """``content, item``, wherever a window and an item agree on some MinHash.
+
+    Documents have several MinHashes per word. A Bloom filter spares the shuffle most of those that
+    no item has, and never turns away one that an item has.
+    """
+
+    def item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            item, width, window = (
+                np.repeat(batch[name].to_numpy(), len(factors))
+                for name in ("item", "width", "window")
+            )
+            numbers = np.tile(np.arange(len(factors)), len(batch))
+            keys = _keys(width, window, numbers, batch["signature"].flatten().to_numpy())
+            yield pa.record_batch([item, keys.view(np.int64)], ["item", "key"])
+
+    signatures = signed.select("item", "width", "window", "signature")
+    of_items = signatures.mapInArrow(item_keys, "item long, key long")
+    bloom = _bloom_filter(of_items, min(4 * len(factors) * signed.count(), filter_bytes))
+
+    def window_keys(texts: list[str]) -> list:
+        words, found = words_of(texts, fold_alphanumeric), [set() for _ in texts]
+        for width, own in windows.items():
+            for number, window, owners, minima in _minima(shingles_of(words, width), own, factors):
+                keys = _keys(width, window, np.array([number]), minima)
+                hits = np.flatnonzero(_may_hold(bloom, keys))
+                likely = keys[hits].view(np.int64).tolist()
+                for text, key in zip(owners[hits % len(owners)], likely):
+                    found[text].add(key)
+        return [[sorted(own) for own in found]]
+
+    of_texts = with_fields(texts, per_text(window_keys, "keys array<long>", _SLICE_BYTES)("text"))
+    of_texts = of_texts.select("content", F.explode("keys").alias("key"))
+    return of_texts.join(of_items.hint("merge"), "key").select("content", "item").distinct()
+
+
+def _keys(width, window, numbers: np.ndarray, minima: np.ndarray) -> np.ndarray:
+    """Size class, hash number and value in 64 bits. A collision only adds a candidate."""
+    size_class = width * 2 * _WIDEST_WINDOW + window
+    return mix(mix(size_class << 32 | numbers) ^ minima.astype(np.uint64))
+
+
+def _bloom_filter(keys: DataFrame, size: int) -> np.ndarray:
+    """About ``size`` bytes of 64-bit words, with the bits of every ``key`` set."""
+    words = np.zeros(max(1, size // 8), np.int64)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in _BIT_SHIFTS))
+    place = (F.shiftrightunsigned("key", _WORD_SHIFT) % len(words)).alias("place")
+    filled = keys.groupBy(place).agg(F.bit_or(bits).alias("bits")).toArrow()
+    words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    return words.view(np.uint64)
+
+
+def _may_hold(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    words = bloom[(keys >> np.uint64(_WORD_SHIFT)) % np.uint64(len(bloom))]
+    held = np.ones(len(keys), np.uint64)
+    for shift in _BIT_SHIFTS:
+        held &= words >> (keys >> np.uint64(shift) & np.uint64(63))
+    return held
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, signed: DataFrame, widths: list) -> DataFrame:
+    """``content, leaks`` for those of the candidate ``pairs`` that share enough shingles."""
+
+    def shingle(texts: list[str]) -> list:
+        words = words_of(texts, fold_alphanumeric)
+        by_width = [shingles_of(words, width) for width in widths]
+        joined = (np.concatenate([own[text] for own in by_width]) for text in range(len(texts)))
+        return [[distinct(own).view(np.int64) for own in joined]]
+
+    suspects = texts.join(pairs.select("content").distinct(), "content", "left_semi")
+    suspects = suspects.dropDuplicates(["content"])
+    suspects = with_fields(suspects, per_text(shingle, "present array<long>")("text")).drop("text")
+    return (
+        pairs.join(signed.drop("signature").hint("merge"), "item")
+        .join(suspects.hint("merge"), "content")
+        .withColumn("shared", once(F.size(F.array_intersect("present", "shingles"))))
+        .where(F.col("shared") >= F.col("needed"))
+        .groupBy("content", "item_id")
+        .agg(F.max(F.col("shared") / F.size("shingles")).alias("containment"))
+        .groupBy("content")
+        .agg(F.sort_array(F.collect_list(F.struct("item_id", "containment"))).alias("leaks"))
+    )
+
+
+class _Partition:
+    """The MinHash signatures of items of similar size, with an index per hash function."""
+
+    def __init__(self, members: np.ndarray, signatures: np.ndarray):
+        self.members = members
+        self.indexes = [HashIndex(minima) for minima in signatures[members].T]
 
 
 class _ItemIndex:
-    """Items by the width of their shingles, and then by the window that suits their size."""
-
-    def __init__(self, items: list, width: int, threshold: Fraction, miss_rate: float):
-        self.ids = [item_id for item_id, _ in items]
-        sets, widths = [np.empty(0, np.uint64)], []
-        for start in range(0, len(items), 1000):
-            words = words_of([text for _, text in items[start : start + 1000]], fold_alphanumeric)
-            sets += map(distinct, shingles_of(words, width))
-            widths += np.minimum(words.hashes.lengths, width).tolist()
-        sizes = [len(shingles) for shingles in sets[1:]]
-        self.sets = Ragged(np.concatenate(sets), offsets_of(sizes))
-        self.needed = np.array([math.ceil(threshold * size) for size in sizes])
+    """Signed items by the width of their shingles, and then by the window that suits their size."""
+
+    def __init__(self, signed: pa.Table, factors: np.ndarray):
+        self.factors = factors
+        self.ids = signed["item_id"].to_pylist()
+        self.needed = signed["needed"].to_numpy()
+        self.sets = Ragged(
+            pc.list_flatten(signed["shingles"]).to_numpy().view(np.uint64),
+            offsets_of(pc.list_value_length(signed["shingles"]).to_numpy()),
+        )
+        signatures = pc.list_flatten(signed["signature"]).to_numpy().astype(np.uint32)
+        signatures = signatures.reshape(-1, len(factors))
 
         classes = defaultdict(list)
-        for number, size in enumerate(sizes):
-            if size:
-                classes[widths[number], min(1 << size.bit_length(), _WIDEST_WINDOW)].append(number)
+        for number, own in enumerate(signed.select(["width", "window"]).to_pylist()):
+            classes[own["width"], own["window"]].append(number)
         self.partitions: dict[int, dict[int, _Partition]] = defaultdict(dict)
-        for (own_width, window), numbers in classes.items():
-            own = self.sets.take(members := np.array(numbers))
-            agreement = np.min(self.needed[members] / (own.lengths + window))
-            self.partitions[own_width][window] = _Partition(members, own, agreement, miss_rate)
+        for (width, window), numbers in classes.items():
+            self.partitions[width][window] = _Partition(np.array(numbers), signatures)
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
         words = words_of(texts, fold_alphanumeric)
@@ -153,7 +251,7 @@ class _ItemIndex:
     def _contained(self, words: Words) -> Iterator[tuple[int, int, float]]:
         for width, partitions in self.partitions.items():
             shingles = shingles_of(words, width)
-            texts, items = np.divmod(_candidates(shingles, partitions), 1 << 32)
+            texts, items = np.divmod(_candidates(shingles, partitions, self.factors), 1 << 32)
             suspects = Ragged(items, np.searchsorted(texts, np.arange(len(shingles) + 1)))
             for text in distinct(texts):
                 own = self.sets.take(suspects[text])
@@ -164,26 +262,36 @@ class _ItemIndex:
                         yield text, item, count / size
 
 
-def _candidates(shingles: Ragged, partitions: dict[int, _Partition]) -> np.ndarray:
-    """``text << 32 | item``, ascending, wherever a window and an item agree on some MinHash."""
+def _minima(shingles: Ragged, windows: Collection[int], factors: np.ndarray) -> Iterator[tuple]:
+    """Per hash number and window size: both, the texts in ``owners``, and each window's MinHash.
+
+    The MinHash at place ``i`` belongs to the text ``owners[i % len(owners)]``.
+    """
     # Every text is padded to whole windows by repeating its last shingle.
-    widest = max(partitions)
-    windows = -(-shingles.lengths // widest)
-    owners = np.repeat(np.arange(len(shingles)), windows)
-    places = ranges(shingles.offsets[:-1], windows * widest).reshape(-1, widest)
+    widest = max(windows)
+    counts = -(-shingles.lengths // widest)
+    owners = np.repeat(np.arange(len(shingles)), counts)
+    places = ranges(shingles.offsets[:-1], counts * widest).reshape(-1, widest)
     # A column per widest window: pairing up rows gives the minima of windows twice as wide.
     places = np.minimum(places.T, shingles.offsets[owners + 1] - 1, order="C")
     columns = shingles.values.astype(np.uint32).take(places)
 
-    pairs = np.empty(0, np.int64)
-    for number, factor in enumerate(_factors(max(len(p.indexes) for p in partitions.values()))):
+    for number, factor in enumerate(factors):
         minima = columns * factor
-        for window, partition in sorted(partitions.items()):
+        for window in sorted(windows):
             while len(minima) * window > widest:
                 minima = np.minimum(minima[::2], minima[1::2])
-            if number < len(partition.indexes):
-                hits, members = partition.indexes[number].matches(minima.ravel())
-                if len(hits):
-                    agreeing = owners[hits % len(owners)] << 32 | partition.members[members]
-                    pairs = distinct(np.append(pairs, agreeing))
+            yield number, window, owners, minima.ravel()
+
+
+def _candidates(
+    shingles: Ragged, partitions: dict[int, _Partition], factors: np.ndarray
+) -> np.ndarray:
+    """``text << 32 | item``, ascending, wherever a window and an item agree on some MinHash."""
+    pairs = np.empty(0, np.int64)
+    for number, window, owners, minima in _minima(shingles, partitions, factors):
+        hits, members = partitions[window].indexes[number].matches(minima)
+        if len(hits):
+            agreeing = owners[hits % len(owners)] << 32 | partitions[window].members[members]
+            pairs = distinct(np.append(pairs, agreeing))
     return pairs

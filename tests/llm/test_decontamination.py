@@ -48,6 +48,22 @@ def test_leaks_equal_brute_force(spark, blocking):
     assert found[0]["content"] == found[0]["odd.name"] == "extra"
 
 
+def test_a_large_benchmark_costs_no_further_scans(spark):
+    items = [(n, prose(n, 20)) for n in range(60)]
+    texts = [f"{prose(100, 40)} {items[7][1]}", prose(101, 40), items[59][1]]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = texts_frame(spark, texts).coalesce(1).mapInArrow(counted, "doc_id long, text string")
+    found = by_id(find_leaks(docs, frame(spark, items, SCHEMAS["benchmark"]), block_bytes=20_000))
+    assert [found[n]["leaks"] for n in range(3)] == [brute_force(text, items) for text in texts]
+    assert 0 < reads.value <= 3 * len(texts)
+
+
 def test_only_contaminated_rows_go(spark):
     item, clean = prose(1, 20), prose(2, 50)
     rows = [(1, f"{clean} {item}"), (None, item), (2, clean), (2, clean), (None, clean), (3, None)]
