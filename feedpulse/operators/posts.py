post_growth: shuffle the readings of ordinary posts once

Symptom: post_growth shuffled about five times the size of the posts table.
Evidence: On 1.4 million posts, three shuffles (by instant, by minute, by post) moved 43, 61 and 50 MB. The first two guard against a hot post and otherwise merge almost nothing: 1,320,548 rows became 1,285,889.
Fix: A counting pass finds hot posts, and only those are merged by instant and minute first. All others are shuffled by post once, and one sort both drops repeated instants and sums the post up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 341 -> 258 s, shuffle 1.60 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.62 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 537 -> 134 MB; at 6 GB of input CPU 1062 -> 849 s, shuffle 9.76 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 3.73 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 671 -> 235 MB; with hot keys, at 1 GB of input CPU 308 -> 277 s, shuffle 1.50 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.88 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 134 MB.

@@ -9,6 +9,7 @@ from feedpulse.operators.engagement import with_team
 from feedpulse.operators.lookup import look_up
 from feedpulse.operators.quantiles import medians
 from feedpulse.operators.ranking import first_rows, with_rank
+from feedpulse.operators.skew import has_hot_key
 from feedpulse.workspace import materialize
 
 POST_KEY = ["team", "post_id"]
@@ -48,23 +49,17 @@ def top_posts(posts: DataFrame, count: int = 10) -> DataFrame:
 def post_growth(posts: DataFrame) -> DataFrame:
     """How fast each post seen at several times gained interactions, and how often it lost some.
 
-    Readings are reduced to one stretch per post and minute before a post's stretches meet.
+    The readings of an ordinary post meet in a single shuffle. Those of a hot post, which a counting
+    pass over ``posts`` finds, are first reduced to one stretch per minute.
     """
-    time, value = F.col("event_time"), F.max("interactions")
-    single = _readings(posts).groupBy(*POST_KEY, time).agg(
-        F.lit(1).alias("reading_count"),
-        time.alias("first_seen"),
-        time.alias("last_seen"),
-        value.alias("opening"),
-        value.alias("closing"),
-        F.lit(0).alias("decline_count"),
-    )
-    by_minute = single.withColumn("minute", floor_time(time, MINUTE))
-    minutes = _join_stretches(by_minute, [*POST_KEY, "minute"])
+    readings = _readings(posts)
+    is_hot = has_hot_key(readings, POST_KEY)
+    ordinary = _join_stretches(_stretch_per_instant(readings.where(~is_hot)), POST_KEY)
+    hot = _join_stretches(_stretch_per_minute(readings.where(is_hot)), POST_KEY)
     gain = F.col("closing") - F.col("opening")
     hours = micros_between("first_seen", "last_seen") / (HOUR * MICROS)
     return (
-        _join_stretches(minutes, POST_KEY)
+        ordinary.unionByName(hot)
         .where(F.col("reading_count") > 1)
         .select(
             *POST_KEY,
@@ -121,18 +116,49 @@ def _readings(posts: DataFrame) -> DataFrame:
     return usable.select(*POST_KEY, "event_time", interactions().alias("interactions"))
 
 
-def _join_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:
-    """Join each key's consecutive stretches of readings into one."""
-    before = F.lag("closing").over(Window.partitionBy(*keys).orderBy("first_seen"))
-    return (
-        stretches.withColumn("fell", F.col("opening") < before)
-        .groupBy(*keys)
-        .agg(
-            F.sum("reading_count").alias("reading_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.min_by("opening", "first_seen").alias("opening"),
-            F.max_by("closing", "first_seen").alias("closing"),
-            (F.sum("decline_count") + F.count_if("fell")).alias("decline_count"),
-        )
+def _stretch_per_instant(readings: DataFrame) -> DataFrame:
+    """The greatest reading of each post and instant, picked in the sort that orders the post."""
+    in_order = Window.partitionBy(*POST_KEY).orderBy("event_time", "interactions")
+    is_outdone = F.lead("event_time").over(in_order).eqNullSafe(F.col("event_time"))
+    return _as_stretches(readings.withColumn("outdone", is_outdone).where(~F.col("outdone")))
+
+
+def _stretch_per_minute(readings: DataFrame) -> DataFrame:
+    """One stretch per post and minute. Copies of a reading are merged before any shuffle."""
+    greatest = F.max("interactions").alias("interactions")
+    single = _as_stretches(readings.groupBy(*POST_KEY, "event_time").agg(greatest))
+    by_minute = single.withColumn("minute", floor_time("first_seen", MINUTE))
+    return _join_stretches(by_minute, [*POST_KEY, "minute"]).drop("minute")
+
+
+def _as_stretches(readings: DataFrame) -> DataFrame:
+    time, value = F.col("event_time"), F.col("interactions")
+    return readings.select(
+        *POST_KEY,
+        F.lit(1).alias("reading_count"),
+        time.alias("first_seen"),
+        time.alias("last_seen"),
+        value.alias("opening"),
+        value.alias("closing"),
+        F.lit(0).alias("decline_count"),
     )
+
+
+def _join_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:
+    """Join each key's consecutive stretches of readings into one.
+
+    The last one keeps the running totals, so a task needs no hash table beside its sort.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("first_seen")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    neighbours = {
+        "fell": F.col("opening") < F.lag("closing").over(in_order),
+        "is_last": F.lead("first_seen").over(in_order).isNull(),
+    }
+    totals = {
+        "reading_count": F.sum("reading_count").over(so_far),
+        "first_seen": F.min("first_seen").over(so_far),
+        "opening": F.first("opening").over(so_far),
+        "decline_count": F.sum("decline_count").over(so_far) + F.count_if("fell").over(so_far),
+    }
+    return stretches.withColumns(neighbours).withColumns(totals).where("is_last").drop(*neighbours)

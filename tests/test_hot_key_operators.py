@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from feedpulse.catalog import JOBS
 from feedpulse.functions.columns import repeat_rows
-from feedpulse.operators import lookup, ordered, quantiles, ranking
+from feedpulse.operators import lookup, ordered, quantiles, ranking, skew
 from feedpulse.operators.clipping import clipped_baseline
 from feedpulse.operators.links import connected_groups
+from feedpulse.operators.posts import post_growth
 from feedpulse.operators.series import smoothed_engagement
 from feedpulse.operators.spans import merge_spans
 from feedpulse.schemas import POST
@@ -56,6 +57,38 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark, block_size):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_a_hot_key_is_found_with_all_its_rows_and_few_others(spark, hot_key):
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
+    rows = spark.range(30_000).select(key.alias("key"))
+    is_hot = skew.has_hot_key(rows, ["key"])
+    found = dict(rows.where(is_hot).groupBy("key").count().collect())
+    assert found.pop(hot_key) == 10_000 and len(found) < 400
+    assert rows.where(~is_hot).count() == 20_000 - len(found)
+
+
+@pytest.mark.parametrize("ordinary_rows", [0, 8, 1000], ids=["all hot", "one hot", "none hot"])
+def test_growth_does_not_depend_on_which_posts_are_hot(spark, monkeypatch, ordinary_rows):
+    monkeypatch.setattr(skew, "HOT_SHARE", 0)
+    monkeypatch.setattr(skew, "ALWAYS_ORDINARY_ROWS", ordinary_rows)
+    busy = [(0, 5), (0, 10), (0, 10), (30, 8), (59, 20), (60, 19), (60, 3), (90, 19), (1800, 40)]
+    most = 2**31 - 1
+    posts = [post(time, likes) for time, likes in busy]
+    posts += [post(0, most, most, team=""), post(3600, 0, team=""), post(3600, 0, team="")]
+    posts += [post(5, 1, post_id="seen once"), post(5, 2, post_id="seen once")]
+    unusable = [{"team": None}, {"post_id": None}, {"likes": None}, {"comments": -1}]
+    posts += [post(time, **fault) for fault in unusable for time in (10, 9000)]
+    posts += [post(None), post("soon")]
+    assert_same_rows(
+        post_growth(timed(spark, posts[::-1])),
+        [
+            ("A", "p", 6, at(0), at(1800), 30, 60.0, 2),
+            ("", "p", 2, at(0), at(3600), -2 * most, -2.0 * most, 1),
+        ],
+    )
+    assert post_growth(timed(spark, [])).isEmpty()
+
+
 VALUES = {
     "single": [4.0],
     "pair": [1.0, 1e12],

@@ -100,6 +100,21 @@ def test_top_rows_are_cut_before_the_shuffle(spark, tiny_dir):
     )
 
 
+def test_the_readings_of_ordinary_posts_are_shuffled_and_sorted_once(spark, tiny_dir):
+    plan = final_plan(JOBS["post_growth"](spark, tiny_dir))
+    assert plan.count("- Exchange ") == plan.count(" Sort [") == 1
+    assert "Aggregate" not in plan
+
+
+def test_a_hot_post_is_merged_before_any_shuffle_and_spread_by_minute(spark, sample_dir):
+    posts = timed_posts(DataFolder(spark, sample_dir).read("posts"))
+    is_hot = F.xxhash64("timestamp") % 2 == 0
+    key = {name: F.when(is_hot, "hot").otherwise(F.col(name)) for name in post_operators.POST_KEY}
+    plan = final_plan(post_operators.post_growth(posts.withColumns(key)))
+    assert "partial_max(interactions" in plan
+    assert re.search(r"Exchange hashpartitioning\(team#\d+, post_id#\d+, minute#", plan)
+
+
 @pytest.fixture
 def plain(spark):
     """A session that ``build_session`` has not set up, in which a few kilobytes count as skew."""
