lateness_profile: stop shuffling every delay four times for percentiles

Symptom: lateness_profile shuffled about three times the size of the message log.
Evidence: On 1.4 million messages, the percentiles took four shuffles of 31, 27, 32 and 37 MB. A small topic's histogram is nearly as large as its delays (1,101,121 bins for 1,416,045 delays), and all delays were shuffled twice more before the unwanted bins were dropped.
Fix: order_statistics can be told which keys are hot. The others are sorted in one narrow shuffle. Hot keys keep the histogram and drop unwanted bins before shuffling, by a broadcast list of bin numbers that the value's type bounds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 661 -> 494 s, shuffle 1.72 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 235 -> 210 MB; at 6 GB of input CPU 2341 -> 1771 s, shuffle 10.51 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 503 -> 438 MB; with hot keys, at 1 GB of input CPU 565 -> 480 s, shuffle 1.73 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 235 -> 210 MB.

@@ -13,6 +13,7 @@ from feedpulse.operators.feeds import union_feeds
 from feedpulse.operators.messages import decode_posts, delivered_posts
 from feedpulse.operators.ordered import Earlier, earlier_max, previous, with_earlier
 from feedpulse.operators.quantiles import order_statistics, percentile_position
+from feedpulse.operators.skew import has_hot_key
 from feedpulse.schemas import MESSAGE_KEY, POST
 from feedpulse.workspace import materialize
 
@@ -115,6 +116,7 @@ def lateness_profile(messages: DataFrame) -> DataFrame:
         arrivals,
         ["topic"],
         "delay",
+        is_hot=has_hot_key(arrivals, ["topic"]),
         median_delay_us=percentile_position(50),
         p99_delay_us=percentile_position(99),
         max_delay_us=percentile_position(100),

@@ -1,17 +1,18 @@
-"""Exact order statistics per key, without sorting or gathering a key's values.
+"""Exact order statistics per key, without sorting or gathering a hot key's values.
 
 A histogram per key finds the *stretches* of values that hold the wanted positions. A stretch that
 is still crowded is split again, and only what then remains is sorted.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import log_bin
+from feedpulse.session import shuffle_partitions
 from feedpulse.workspace import materialize
 
 # A position among a key's values, counted from 1, as a function of their number.
@@ -41,15 +42,46 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Data
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, **positions: Position
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    is_hot: Column | None = None,
+    **positions: Position,
 ) -> DataFrame:
     """Per key, its number of non-null values as ``value_count`` and those at ``positions``.
 
-    ``rows`` is read at least twice, so materialize it if it is expensive.
+    The histogram of a small key is as large as its values. So with ``is_hot``, a condition on the
+    keys that is never null, only hot keys get one, and all others are sorted in a single shuffle.
+
+    Null keys are left out. ``rows`` is read at least twice, so materialize it if it is expensive.
     """
+    values = rows.select(*keys, value).where(reduce(and_, map(F.isnotnull, [*keys, value])))
+    if is_hot is None:
+        return _by_histogram(values, keys, value, positions)
+    hot = _by_histogram(values.where(is_hot), keys, value, positions)
+    return hot.unionByName(_by_sorting(values.where(~is_hot), keys, value, positions))
+
+
+def _by_sorting(
+    values: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
+) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(value)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {
+        "value_count": F.count("*").over(whole),
+        "_below": F.row_number().over(in_order) - 1,
+        "count": F.lit(1),
+    }
+    # Spark merges partitions by compressed size, which would pile such narrow rows up in one sort.
+    spread = values.repartition(shuffle_partitions(values.sparkSession), *keys)
+    return _pick(spread.withColumns(places), keys, value, positions)
+
+
+def _by_histogram(
+    values: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
+) -> DataFrame:
     bin_key = [*keys, "_bin"]
-    binned = rows.where(F.isnotnull(value)).select(*keys, value, log_bin(value).alias("_bin"))
-    tallies = binned.groupBy(*bin_key, value).count()
+    binned = values.withColumn("_bin", log_bin(value))
     extent = [F.min(value).alias("_low"), F.max(value).alias("_high")]
     low, high = F.col("_low"), F.col("_high")
 
@@ -76,13 +108,22 @@ def order_statistics(
         .withColumn("value_count", F.sum("count").over(Window.partitionBy(*keys)))
     )
     stretches = materialize(wanted(histogram))
+    # The range of the value's type bounds the number of bins, whatever the number of rows or keys.
+    bins = F.broadcast(stretches.select("_bin").distinct())
+    tallies = binned.join(bins, "_bin", "left_semi").groupBy(*bin_key, value).count()
     is_crowded = (F.col("count") > MAX_SORTED_ROWS) & (low < high)
     while not stretches.where(is_crowded).isEmpty():
         narrower = wanted(split(stretches.where(is_crowded)))
         stretches = materialize(stretches.where(~is_crowded).unionByName(narrower))
 
+    return _pick(counted(members(stretches), value), keys, value, positions)
+
+
+def _pick(
+    placed: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
+) -> DataFrame:
     found = (F.max(F.when(_holds(at), F.col(value))).alias(name) for name, at in positions.items())
-    return counted(members(stretches), value).groupBy(*keys, "value_count").agg(*found)
+    return placed.groupBy(*keys, "value_count").agg(*found)
 
 
 def _holds(position: Position) -> Column:

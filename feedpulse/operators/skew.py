@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.session import shuffle_partitions
+
 # Keys are counted in this many hash buckets for each shuffle partition.
 BUCKETS_PER_PARTITION = 16
 
@@ -21,7 +23,7 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     It takes a pass over ``rows`` that keeps a count per hash bucket, however many keys there are.
     The few ordinary keys that share a bucket with a hot one count as hot too.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*keys), partitions * BUCKETS_PER_PARTITION)
     sizes = dict(rows.groupBy(bucket).count().collect())
     limit = max(HOT_SHARE * sum(sizes.values()) / partitions, ALWAYS_ORDINARY_ROWS)

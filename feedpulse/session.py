@@ -40,6 +40,11 @@ def build_session(
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles have before small ones are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, give ``defaults`` to the settings that the session leaves unset."""

@@ -1,10 +1,14 @@
 """Audits of the message log, on messages whose results were worked out by hand."""
 
+import pytest
+
+from feedpulse.operators import skew
 from feedpulse.operators.delivery import (
     audit_delivery,
     audit_routing,
     condensed_arrivals,
     lateness_loss_curve,
+    lateness_profile,
 )
 from feedpulse.operators.messages import delivered_posts
 from feedpulse.schemas import ACCOUNT, MESSAGE, POST
@@ -31,6 +35,25 @@ def test_a_topic_shared_by_accounts_does_not_double_its_messages(spark):
     )
 
 
+@pytest.mark.parametrize("ordinary_rows", [0, 4, 1000], ids=["all hot", "one hot", "none hot"])
+def test_lateness_does_not_depend_on_which_topics_are_hot(spark, monkeypatch, ordinary_rows):
+    monkeypatch.setattr(skew, "HOT_SHARE", 0)
+    monkeypatch.setattr(skew, "ALWAYS_ORDINARY_ROWS", ordinary_rows)
+    # The unreadable values are made up for the test.
+    contents = [post(9), post(12), post(7), post(7), post(3), post("soon"), b"junk", None]
+    log = [message(offset, 10, content) for offset, content in enumerate(contents)]
+    log += [message(0, 10, post(6), topic="b")] * 2
+    log += [message(0, 10, post(1), topic=None), message(0, 10, post(1), "b", partition=None)]
+    log += [(topic, 0, 5, None, log[0][-1]) for topic in ("b", "never received")]
+    assert_same_rows(
+        lateness_profile(frame(spark, log, MESSAGE)),
+        [
+            ("a", 5, 1, 3, 3_000_000, 7_000_000, 7_000_000),
+            ("b", 3, 0, 0, 4_000_000, 9_000_000, 9_000_000),
+        ],
+    )
+
+
 def test_only_earlier_arrivals_advance_the_watermark_and_never_beyond_their_arrival(spark):
     from_the_future, with_it, after_it = (30, post(9000)), (30, post(1)), (31, post(2))
     arrivals = enumerate([from_the_future, with_it, after_it])

@@ -113,6 +113,21 @@ def test_medians_are_exact(values, monkeypatch, max_sorted_rows):
     assert_same_rows(quantiles.medians(with_nulls, ["key"], "value", "median"), expected)
 
 
+@pytest.mark.parametrize("hot_keys", [[], ["ties", "crowded"], list(VALUES)])
+def test_percentiles_do_not_depend_on_which_keys_are_hot(spark, values, hot_keys):
+    odd = frame(spark, [(None, 1.0), ("pair", None), ("no value", None)], values.schema)
+    percents = (1, 50, 99, 100)
+    positions = {f"p{percent}": quantiles.percentile_position(percent) for percent in percents}
+    found = quantiles.order_statistics(
+        values.union(odd), ["key"], "value", is_hot=F.col("key").isin(hot_keys), **positions
+    )
+    expected = [
+        (key, len(group), *(sorted(group)[(len(group) * p - 1) // 100] for p in percents))
+        for key, group in VALUES.items()
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_ranks_are_shared_by_ties(values):
     expected = [
         (key, value, 1 + sum(other > value for other in group))

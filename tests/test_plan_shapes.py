@@ -10,7 +10,9 @@ from feedpulse import workflows
 from feedpulse.catalog import JOBS
 from feedpulse.models.likes import estimate_likes
 from feedpulse.operators import posts as post_operators
+from feedpulse.operators import quantiles
 from feedpulse.operators.accounts import with_registered
+from feedpulse.operators.delivery import lateness_profile
 from feedpulse.operators.lookup import look_up
 from feedpulse.operators.messages import encode_posts, timed_posts
 from feedpulse.operators.ranking import first_rows
@@ -115,6 +117,21 @@ def test_a_hot_post_is_merged_before_any_shuffle_and_spread_by_minute(spark, sam
     assert re.search(r"Exchange hashpartitioning\(team#\d+, post_id#\d+, minute#", plan)
 
 
+def test_only_hot_topics_get_a_histogram_of_delays(spark, sample_dir, monkeypatch):
+    histograms = []
+
+    def noting(rows):
+        histograms.append(materialize(rows))
+        return histograms[-1]
+
+    monkeypatch.setattr(quantiles, "materialize", noting)
+    topic = F.when(F.col("log_offset") % 2 == 0, "hot").otherwise(F.col("topic"))
+    profile = lateness_profile(DataFolder(spark, sample_dir).messages().withColumn("topic", topic))
+    binned = {row.topic for row in histograms[0].collect()}
+    assert "hot" in binned and len(binned) < len(profile.collect()) / 10
+    assert re.search(r"BroadcastHashJoin \[_bin#\w+\], \[_bin#\w+\], LeftSemi", final_plan(profile))
+
+
 @pytest.fixture
 def plain(spark):
     """A session that ``build_session`` has not set up, in which a few kilobytes count as skew."""
